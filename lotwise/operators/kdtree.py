@@ -101,23 +101,25 @@ def _roll_up(leaves: np.ndarray, merge: np.ufunc) -> np.ndarray:
 
 
 class PointIndex:
-    """Finds the nearest of a fixed, non-empty set of points. Ties go to the earlier point."""
+    """Finds the nearest of a fixed set of points. Ties go to the earlier point."""
 
     def __init__(self, points: np.ndarray):
         self.size = points.shape[1]
-        depth = ((self.size - 1) // _LEAF_POINTS).bit_length()
+        depth = (max(self.size - 1, 0) // _LEAF_POINTS).bit_length()
         padded = np.pad(points, [(0, 0), (0, -self.size % (1 << depth))], constant_values=np.nan)
         self.cuts, order = cut_evenly(padded, depth)
         self.order = order.reshape(1 << depth, -1)
         self.by_leaf = padded.take(self.order, axis=1)
-        low, high = np.fmin.reduce(self.by_leaf, axis=2), np.fmax.reduce(self.by_leaf, axis=2)
+        low, high = (end.reduce(self.by_leaf, axis=2, initial=np.nan) for end in (np.fmin, np.fmax))
         self.boxes = Boxes(low, high, (self.order < self.size).sum(axis=1))
 
     def nearest(self, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return positions and squared distances of each point's `k` nearest, or of all if there are fewer."""
-        k = min(k, self.size)
+        points, k = np.ascontiguousarray(points), min(k, self.size)
+        positions, distances = np.empty((points.shape[1], k), dtype=np.int64), np.empty((points.shape[1], k))
+        if k == 0:
+            return positions, distances
         bound = self._first_bound(points, k)
-        positions, distances = np.empty((len(bound), k), dtype=np.int64), np.empty((len(bound), k))
         for point, leaf in self.boxes.within(points, bound, k):
             squared = sum((own[leaf] - values[point, None]) ** 2 for own, values in zip(self.by_leaf, points))
             pair, slot = np.divmod(np.flatnonzero(squared <= bound[point, None]), squared.shape[1])

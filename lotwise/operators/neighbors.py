@@ -1,51 +1,60 @@
 """Exact k-nearest-neighbour joins, in any number of dimensions.
 
-1. Of the donors that share a point, only the few lowest ids can ever be chosen; the others are left out.
-2. Space is cut into cells of about equally many donors. A sample places the cuts, as in a range
-   partitioning, so dense towns get small cells. The sample affects balance only, never the result.
-3. Every row is searched in its own cell. That settles it, unless its k-th distance reaches the bounding
-   box of another cell's donors.
-4. The few unsettled rows visit exactly those other cells, and their partial lists are merged.
-
-A cell with too many rows on either side is split by hash into tiles, so no task holds more than a tile.
+Of the donors that share a point, only the few with the lowest ids can ever be chosen, so the others are left
+out first. If each group's donors then fit into one tile, every slice of its rows is searched against all of
+them. Larger groups take two passes:
+
+1. Space is cut into cells of about equally many donors, so dense towns get small cells. A sample places the
+   cuts, as in a range partitioning; it affects the balance, never the result. Every row is searched in its own
+   cell, which settles it unless its k-th distance reaches the bounding box of another cell's donors.
+2. The few unsettled rows visit exactly those cells, and their partial lists are merged.
+
+A cell with too many rows or donors is sliced by hash on that side, so no task holds more than a tile of each.
 """
 
 import logging
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.operators.kdtree import Boxes, Cuts, PointIndex, cut_evenly
+from lotwise.operators.kdtree import Boxes, Cuts, cut_evenly
+from lotwise.operators.neighbor_tiles import TileSearch
 from lotwise.operators.ranking import first_per_key
 from lotwise.operators.sizing import collect_bounded
+from lotwise.operators.unions import union_by_name
 
 log = logging.getLogger(__name__)
 
-TILE_ROWS = 200_000
-MIN_CELL_ROWS = 10_000
+NEIGHBORS = 5
+TILE_ROWS = 300_000
 MAX_CELLS = 1 << 16
-_MAX_CELLS_OVER_ALL_GROUPS = 1 << 20
+
+_MAX_CELLS_OVER_ALL_GROUPS = 1 << 19
+_MAX_TASKS = 1 << 17
 _SAMPLED_POINTS_PER_CELL = 64
 _NEIGHBOR_LIST = "array<struct<squared_distance: double, id: bigint, value: double>>"
 
+# Takes the name of a column of neighbour lists and their greatest length.
+Summary = Callable[[str, int], Column]
 
-def inverse_distance_mean(neighbors: Column) -> Column:
-    """Average a neighbour list by 1 / distance. Neighbours at distance 0, if any, share all the weight."""
 
-    def weight(neighbor: Column) -> Column:
-        squared = neighbor["squared_distance"]
-        touching = F.get(neighbors, 0)["squared_distance"] == 0
-        return F.when(squared == 0, 1.0).when(touching, 0.0).otherwise(1 / F.sqrt(squared))
+def whole_list(neighbors: str, k: int) -> Column:
+    """Keep a neighbour list as it is: an array of (squared_distance, id, value), nearest first."""
+    return F.col(neighbors)
 
-    weighted = F.aggregate(neighbors, F.lit(0.0), lambda total, neighbor: total + weight(neighbor) * neighbor["value"])
-    return F.try_divide(weighted, F.aggregate(neighbors, F.lit(0.0), lambda total, neighbor: total + weight(neighbor)))
+
+def inverse_distance_mean(neighbors: str, k: int) -> Column:
+    """Average a neighbour list by 1 / distance. Neighbours at distance 0, if any, share all the weight."""
+    # The sums are written out term by term, because Spark generates no code for array lambdas.
+    squared = [f"get({neighbors}, {rank}).squared_distance" for rank in range(k)]
+    weights = [f"CASE WHEN {own} = 0 THEN 1 WHEN {squared[0]} > 0 THEN 1 / sqrt({own}) END" for own in squared]
+    terms = [f"{weight} * get({neighbors}, {rank}).value" for rank, weight in enumerate(weights)]
+    return F.try_divide(*(F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts)) for parts in (terms, weights)))
 
 
 def nearest_neighbors(
@@ -55,41 +64,38 @@ def nearest_neighbors(
     coordinates: Sequence[str],
     values: Sequence[str],
     by: Sequence[str] = (),
-    k: int = 5,
+    k: int = NEIGHBORS,
     include_self: bool = False,
-    summarise: Callable[[Column], Column] = lambda neighbors: neighbors,
+    summary: Summary = whole_list,
     min_recall: float = 1.0,
 ) -> DataFrame:
-    """Return `by`, `key` and, for each of `values`, the row's `k` nearest donors that have that value.
+    """Return `by`, `key` and, for each of `values`, the `summary` of the `k` nearest donors that have that value.
 
-    `key` is an integer that identifies a row within its `by` group, on both sides; ties go to the lowest.
-    A neighbour list is an array of (squared_distance, id, value), nearest first, and passes through
-    `summarise` before it is stored. A row with a null coordinate or group has a null list.
-
-    With `min_recall` below 1, other cells are not visited if at least that share of the rows is proven
-    to have its exact list without them.
+    `key` is an integer that identifies a row within its `by` group, on both sides; ties go to the lowest. A row
+    with a null coordinate or group gets null. With `min_recall` below 1, the second pass is skipped if at least
+    that share of the rows is proven to have its exact lists without it.
     """
     if k < 1 or not coordinates or not values:
         raise ValueError("A neighbour search needs a positive k, a coordinate and a value.")
-    search = _Search(
-        groups=[f"group_{i}" for i in range(len(by))],
-        axes=[f"axis_{i}" for i in range(len(coordinates))],
-        values=[f"value_{i}" for i in range(len(values))],
-        k=k,
-        include_self=include_self,
-    )
-    points = [
-        *(F.col(name).alias(alias) for name, alias in zip(by, search.groups)),
-        F.col(key).cast("bigint").alias("id"),
-        *(F.col(name).cast("double").alias(alias) for name, alias in zip(coordinates, search.axes)),
-    ]
-    rows = rows.select(*points)
-    donors = donors.select(*points, *(F.col(name).cast("double").alias(a) for name, a in zip(values, search.values)))
-    located = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*search.groups, *search.axes]))
+    groups = {f"group_{index}": name for index, name in enumerate(by)}
+    axes = {f"axis_{index}": name for index, name in enumerate(coordinates)}
+    carried = {f"value_{index}": name for index, name in enumerate(values)}
+    search = TileSearch(list(groups), list(axes), list(carried), k, include_self)
+
+    identity = [*(F.col(name).alias(alias) for alias, name in groups.items()), F.col(key).cast("bigint").alias("id")]
+    rows = rows.select(*identity, *_finite(axes), F.lit(False).alias("is_donor"))
+    donors = donors.select(*identity, *_finite(axes), F.lit(True).alias("is_donor"), *_finite(carried))
+    located = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in [*groups, *axes]))
     donors = donors.where(located).dropna(how="all", subset=search.values)
-    found = search.run(rows.where(located), donors, summarise, min_recall)
-    unlocated = rows.where(~located).select(*search.groups, "id")
-    return found.unionByName(unlocated, allowMissingColumns=True).toDF(*by, key, *values)
+
+    summaries = [summary(name, k).alias(name) for name in search.values]
+    found = _NeighborJoin(search, summaries, min_recall).run(rows.where(located), donors)
+    return union_by_name([found, rows.where(~located).select(*groups, "id")]).toDF(*by, key, *values)
+
+
+def _finite(aliases: Mapping[str, str]) -> list[Column]:
+    numbers = {alias: F.col(name).cast("double") for alias, name in aliases.items()}
+    return [F.when(F.abs(number) < math.inf, number).alias(alias) for alias, number in numbers.items()]
 
 
 def neighbor_means(
@@ -98,26 +104,26 @@ def neighbor_means(
     targets: Sequence[str],
     coordinates: Sequence[str],
     by: Sequence[str] = (),
-    k: int = 5,
+    k: int = NEIGHBORS,
     include_self: bool = False,
 ) -> DataFrame:
-    """Return `by`, `key` and `neighbor_mean_<target>_wrt_<coordinates>`. The targets share one shuffle."""
+    """Return `by`, `key` and `neighbor_mean_<target>_wrt_<coordinates>`. The targets share all shuffles."""
     means = nearest_neighbors(table, table, key, coordinates, targets, by, k, include_self, inverse_distance_mean)
     return means.toDF(*by, key, *(f"neighbor_mean_{target}_wrt_{'_'.join(coordinates)}" for target in targets))
 
 
 def neighbor_mean(
-    table: DataFrame, key: str, target: str, traits: str | Sequence[str], output: str, by: Sequence[str] = (), k: int = 5
+    table: DataFrame, key: str, target: str, traits: str | Sequence[str], output: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Return `by`, `key` and, as `output`, one target's mean over the rows most alike in any number of traits."""
     if not isinstance(target, str):
         raise ValueError(f"Give exactly one target column, not {target!r}.")
     traits = [traits] if isinstance(traits, str) else traits
-    return neighbor_means(table, key, [target], traits, by, k).toDF(*by, key, output)
+    return neighbor_means(table, key, [target], traits, by).toDF(*by, key, output)
 
 
 def neighbor_table(
-    table: DataFrame, key: str, coordinates: Sequence[str], k: int = 5, min_recall: float = 1.0
+    table: DataFrame, key: str, coordinates: Sequence[str], k: int = NEIGHBORS, min_recall: float = 1.0
 ) -> DataFrame:
     """List each row's `k` nearest other rows as `key`, `neighbor_rank`, `neighbor_<key>` and `distance`."""
     donors = table.withColumn("neighbors", F.lit(0.0))
@@ -130,185 +136,134 @@ def neighbor_table(
     )
 
 
-@dataclass(frozen=True)
-class _Search:
-    """One search over tables with the columns `groups`, `id`, `axes` and, for donors, `values`."""
-
-    groups: list[str]
-    axes: list[str]
-    values: list[str]
-    k: int
-    include_self: bool
-
-    @property
-    def candidates(self) -> int:
-        """Return how many donors to find so that `k` remain without the row itself."""
-        return self.k if self.include_self else self.k + 1
-
-    @property
-    def cell_key(self) -> list[str]:
-        return [*self.groups, "cell"]
-
-    def run(
-        self, rows: DataFrame, donors: DataFrame, summarise: Callable[[Column], Column], min_recall: float
-    ) -> DataFrame:
-        placed = scratch.materialize(self._place(rows, donors), "neighbor-cells")
-        rows = placed.where(~F.col("is_donor")).drop("is_donor", *self.values)
-        donors = placed.where(F.col("is_donor")).drop("is_donor")
-        cells = scratch.checkpoint(self._describe_cells(placed))
-        # This check also bounds the broadcasts of cell sizes in `_search_tiles`.
-        described = collect_bounded(cells, _MAX_CELLS_OVER_ALL_GROUPS, "cells; search fewer groups at a time")
-
-        settled = F.col("whole_cell") & (F.array_size("visits") == 0)
-        at_home = self._search_tiles(rows, donors, cells, self._donor_boxes(described)).select(
-            *self.groups,
-            "id",
-            settled.alias("settled"),
-            F.when(settled, F.struct(*(summarise(F.col(name)).alias(name) for name in self.values))).alias("done"),
-            F.when(~settled, F.struct(*self.axes, *self.values, "visits")).alias("open"),
-        )
-        at_home = scratch.materialize(at_home, "neighbor-lists")
-        unsettled = at_home.where(~F.col("settled")).select(*self.groups, "id", "open.*")
-        partial_lists = unsettled.select(*self.groups, "id", *self.values)
-        if _needs_visits(at_home, min_recall):
-            visitors = unsettled.select(*self.groups, "id", *self.axes, F.explode("visits").alias("cell"))
-            visited = visitors.groupBy(*self.cell_key).agg(F.count("*").alias("rows"))
-            visited = visited.join(F.broadcast(cells.select(*self.cell_key, "donors")), self.cell_key)
-            away = self._search_tiles(visitors, donors, visited, {})
-            partial_lists = partial_lists.unionByName(away.select(*partial_lists.columns))
-        done = at_home.where(F.col("settled")).select(*self.groups, "id", "done.*")
-        return done.unionByName(self._merge(partial_lists, summarise))
-
-    def _place(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
-        """Give every row and every donor that can be chosen its cell."""
-        cuts = _plan_cells(donors.select(*self.axes))
-        alike = [*self.groups, *self.axes, *(F.isnull(name) for name in self.values)]
-        eligible = first_per_key(donors, alike, ["id"], self.candidates).withColumn("is_donor", F.lit(True))
-        both = eligible.unionByName(rows.withColumn("is_donor", F.lit(False)), allowMissingColumns=True)
+class _NeighborJoin:
+    """The Spark side of one search. A record is a row or a donor, as `TileSearch` describes them."""
+
+    def __init__(self, search: TileSearch, summaries: Sequence[Column], min_recall: float):
+        self.search = search
+        self.summaries = summaries
+        self.min_recall = min_recall
+        self.row_key = [*search.groups, "id"]
+        self.cell_key = [*search.groups, "cell"]
+
+    def run(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
+        alike = [*self.search.groups, *self.search.axes, *(F.isnull(name) for name in self.search.values)]
+        records = union_by_name([first_per_key(donors, alike, ["id"], self.search.candidates), rows])
+        groups = self._describe(union_by_name([donors, rows]).withColumn("cell", F.lit(0)))
+        donor_counts = groups["donors"].to_numpy()
+        if donor_counts.max(initial=0) <= TILE_ROWS:
+            return self._search_tiles(records.withColumn("cell", F.lit(0)), groups).select(*self.row_key, *self.summaries)
+
+        cuts = _plan_cells(donors.select(self.search.axes), donor_counts)
 
         @F.arrow_udf("int")
         def cell_of(*axes: pa.Array) -> pa.Array:
             return pa.array(cuts.leaf_of(np.array(axes)), pa.int32())
 
-        return both.withColumn("cell", cell_of(*self.axes))
+        return self._in_two_passes(scratch.materialize(records.withColumn("cell", cell_of(*self.search.axes)), "cells"))
 
-    def _describe_cells(self, placed: DataFrame) -> DataFrame:
-        """Count both sides of each cell, and box in its donors for each value."""
-        measures = [F.count_if(~F.col("is_donor")).alias("rows"), F.count_if("is_donor").alias("donors")]
-        for value in self.values:
-            measures.append(F.count(value).alias(f"{value}_count"))
-            for axis in self.axes:
-                position = F.when(F.isnotnull(value), F.col(axis))
-                measures += [F.min(position).alias(f"{value}_low_{axis}"), F.max(position).alias(f"{value}_high_{axis}")]
-        return placed.groupBy(*self.cell_key).agg(*measures)
-
-    def _donor_boxes(self, described: pa.Table) -> dict[tuple, Boxes]:
-        """Arrange the cells' boxes as one tree per group and value."""
+    def _in_two_passes(self, records: DataFrame) -> DataFrame:
+        axes, values = self.search.axes, self.search.values
+        cells = self._describe(records, *self._box_measures())
+        # With sliced donors a row has several lists from its own cell, so it must pass through the merge.
+        settled = (F.col("donor_slices") == 1) & (F.array_size("visits") == 0)
+        at_home = self._search_tiles(records, cells, self._boxes(cells)).select(
+            *self.row_key,
+            settled.alias("settled"),
+            F.struct(*self.summaries).alias("summaries"),
+            F.when(~settled, F.struct(*axes, *values, "visits")).alias("open"),
+        )
+        at_home = scratch.materialize(at_home, "neighbor-lists")
+        unsettled = at_home.where(~F.col("settled")).select(*self.row_key, "open.*")
+
+        lists = [unsettled]
+        if self._needs_visits(unsettled, cells["rows"].to_numpy().sum()):
+            visitors = unsettled.select(*self.row_key, *axes, F.explode("visits").alias("cell"))
+            away = union_by_name([records.where("is_donor"), visitors.withColumn("is_donor", F.lit(False))])
+            lists.append(self._search_tiles(away, self._describe(away)))
+        nearest = [F.slice(F.sort_array(F.flatten(F.collect_list(v))), 1, self.search.k).alias(v) for v in values]
+        merged = union_by_name(lists).groupBy(self.row_key).agg(*nearest).select(*self.row_key, *self.summaries)
+        return at_home.where("settled").select(*self.row_key, "summaries.*").unionByName(merged)
+
+    def _needs_visits(self, unsettled: DataFrame, row_count: int) -> bool:
+        if self.min_recall >= 1:
+            return True
+        proven = row_count - unsettled.where(F.array_size("visits") > 0).count()
+        log.info("%d of %d rows are proven to have all their neighbours in their own cell", proven, row_count)
+        return proven < self.min_recall * row_count
+
+    def _describe(self, records: DataFrame, *measures: Column) -> pa.Table:
+        """Count each cell's rows and donors. The check on this table also bounds the broadcasts made from it."""
+        counts = [F.count_if(~F.col("is_donor")).alias("rows"), F.count_if("is_donor").alias("donors")]
+        cells = records.groupBy(self.cell_key).agg(*counts, *measures)
+        return collect_bounded(cells, _MAX_CELLS_OVER_ALL_GROUPS, "cells; search fewer groups at a time")
+
+    def _box_measures(self) -> list[Column]:
+        corners = [
+            F.expr(f"{end}({axis}) FILTER (WHERE {value} IS NOT NULL) AS {value}_{end}_{axis}")
+            for value in self.search.values
+            for axis in self.search.axes
+            for end in ("min", "max")
+        ]
+        return [*corners, *(F.count(value).alias(f"{value}_count") for value in self.search.values)]
+
+    def _boxes(self, described: pa.Table) -> dict[tuple, Boxes]:
+        """Arrange the bounding boxes of the cells' donors as one tree per group and value."""
         cells = described.to_pandas()
-        if cells.empty:
-            return {}
-        all_cells = range(1 << int(cells["cell"].max()).bit_length())
+        every_cell = range(1 << int(cells["cell"].max()).bit_length())
         boxes = {}
-        for group, own in cells.groupby(self.groups) if self.groups else [((), cells)]:
-            own = own.set_index("cell").reindex(all_cells)
-            for value in self.values:
-                low, high = (own[[f"{value}_{end}_{a}" for a in self.axes]].to_numpy(float).T for end in ("low", "high"))
-                boxes[(*group, value)] = Boxes(low, high, own[f"{value}_count"].fillna(0).to_numpy())
+        for group, own in cells.groupby(self.search.groups) if self.search.groups else [((), cells)]:
+            own = own.set_index("cell").reindex(every_cell)
+            for value in self.search.values:
+                low, high = (own[[f"{value}_{end}_{axis}" for axis in self.search.axes]] for end in ("min", "max"))
+                counts = own[f"{value}_count"].fillna(0)
+                boxes[(*group, value)] = Boxes(low.to_numpy(float).T, high.to_numpy(float).T, counts.to_numpy())
         return boxes
 
-    def _search_tiles(self, rows: DataFrame, donors: DataFrame, cells: DataFrame, boxes: dict[tuple, Boxes]) -> DataFrame:
-        """Bring each slice of a cell's rows together with each slice of its donors, and search there."""
-        slices = F.broadcast(
-            cells.where(F.col("rows") > 0).select(
-                *self.cell_key,
-                F.ceil(F.col("rows") / TILE_ROWS).alias("row_slices"),
-                F.greatest(F.ceil(F.col("donors") / TILE_ROWS), F.lit(1)).alias("donor_slices"),
-            )
-        )
-
-        def by_tile(table: DataFrame, own: str, other: str):
-            tiled = (
-                table.join(slices, self.cell_key)
-                .withColumn(f"{own}_slice", F.pmod(F.xxhash64("id"), F.col(f"{own}_slices")))
-                .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)))
-            )
-            # Both sides stem from one table; renaming gives each its own column identities.
-            return tiled.toDF(*tiled.columns).groupBy(*self.cell_key, "row_slice", "donor_slice")
-
-        schema = rows.select(*self.groups, "id", *self.axes).schema.toDDL()
-        schema += "".join(f", {name} {_NEIGHBOR_LIST}" for name in self.values)
-        tiles = by_tile(rows, "row", "donor").cogroup(by_tile(donors, "donor", "row"))
-        return tiles.applyInArrow(
-            lambda tile_rows, tile_donors: self._search_tile(tile_rows, tile_donors, boxes),
-            f"{schema}, visits array<int>, whole_cell boolean",
+    def _search_tiles(self, records: DataFrame, cells: pa.Table, boxes: Mapping[tuple, Boxes] | None = None) -> DataFrame:
+        """Bring each slice of a cell's rows together with each slice of its donors, one task per such tile."""
+        spark, search = records.sparkSession, self.search
+        layout, tile_count = _lay_out_tiles(cells, spark.sparkContext.defaultParallelism)
+        own_slice = F.pmod(F.xxhash64("id"), F.when(F.col("is_donor"), F.col("donor_slices")).otherwise(F.col("row_slices")))
+        other_slices = F.when(F.col("is_donor"), F.col("row_slices")).otherwise(F.col("donor_slices"))
+        row_slice = F.when(F.col("is_donor"), F.col("other_slice")).otherwise(own_slice)
+        donor_slice = F.when(F.col("is_donor"), own_slice).otherwise(F.col("other_slice"))
+        tile = (F.col("first_tile") + row_slice * F.col("donor_slices") + donor_slice).cast("int")
+        tiled = (
+            records.join(F.broadcast(spark.createDataFrame(layout)), self.cell_key)
+            .withColumn("other_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
+            .select(*records.columns, "donor_slices", donor_slice.alias("donor_slice"), tile.alias("tile"))
         )
-
-    def _search_tile(self, rows: pa.Table, donors: pa.Table, boxes: dict[tuple, Boxes]) -> pa.Table:
-        """Find one tile's neighbour lists and, given `boxes`, the other cells that could improve them."""
-        tile = rows.slice(0, 1).to_pylist()[0] if rows.num_rows else None
-        points, ids = self._points(rows), rows["id"].to_numpy()
-        donors = donors.sort_by("id")
-        result, visits = rows.select([*self.groups, "id", *self.axes]), [np.empty(0, dtype=np.int64)]
-        for value in self.values:
-            lists, kth_distance = self._nearest_lists(points, ids, donors.filter(pc.is_valid(donors[value])), value)
-            result = result.append_column(value, lists)
-            if boxes and tile and tile["donor_slice"] == 0:
-                cells = boxes[(*(tile[name] for name in self.groups), value)]
-                for row, cell in cells.within(points, kth_distance, self.candidates):
-                    visits.append((row * MAX_CELLS + cell)[cell != tile["cell"]])
-        row, cell = np.divmod(np.unique(np.concatenate(visits)), MAX_CELLS)
-        visit_lists = _list_array(np.bincount(row, minlength=len(ids)), pa.array(cell, pa.int32()))
-        return result.append_column("visits", visit_lists).append_column("whole_cell", pc.equal(rows["donor_slices"], 1))
-
-    def _nearest_lists(
-        self, points: np.ndarray, ids: np.ndarray, donors: pa.Table, value: str
-    ) -> tuple[pa.ListArray, np.ndarray]:
-        """Return each point's neighbour list, and its k-th squared distance or infinity if the list is short."""
-        if donors.num_rows:
-            position, squared = PointIndex(self._points(donors)).nearest(points, self.candidates)
-        else:
-            position, squared = np.empty((len(ids), 0), dtype=np.int64), np.empty((len(ids), 0))
-        donor_ids = donors["id"].to_numpy()[position]
-        chosen = (donor_ids != ids[:, None]) | self.include_self
-        chosen &= chosen.cumsum(axis=1) <= self.k
-        lengths = chosen.sum(axis=1)
-        neighbors = pa.StructArray.from_arrays(
-            [squared[chosen], donor_ids[chosen], donors[value].to_numpy()[position[chosen]]],
-            ["squared_distance", "id", "value"],
+        lists = ", ".join(f"{name} {_NEIGHBOR_LIST}" for name in search.values)
+        schema = f"{tiled.select(search.kept).schema.toDDL()}, {lists}, visits array<int>"
+        return (
+            tiled.repartitionById(min(max(tile_count, 1), _MAX_TASKS), "tile")
+            .groupBy("tile")
+            .applyInArrow(lambda one_tile: search.search(one_tile, boxes), schema)
         )
-        farthest = squared.max(axis=1, where=chosen, initial=0.0)
-        return _list_array(lengths, neighbors), np.where(lengths == self.k, farthest, np.inf)
 
-    def _points(self, table: pa.Table) -> np.ndarray:
-        return np.array([table[axis].to_numpy() for axis in self.axes])
 
-    def _merge(self, partial_lists: DataFrame, summarise: Callable[[Column], Column]) -> DataFrame:
-        """Keep the `k` nearest of a row's lists. It has one list per tile that it was searched in."""
-        merged = partial_lists.groupBy(*self.groups, "id").agg(
-            *(F.slice(F.sort_array(F.flatten(F.collect_list(name))), 1, self.k).alias(name) for name in self.values)
-        )
-        return merged.withColumns({name: summarise(F.col(name)) for name in self.values})
+def _lay_out_tiles(cells: pa.Table, cores: int) -> tuple[pa.Table, int]:
+    """Add `row_slices`, `donor_slices` and `first_tile` to the cells that have rows, and count the tiles."""
+    cells = cells.filter(cells["rows"].to_numpy() > 0)
+    rows, donors = cells["rows"].to_numpy(), cells["donors"].to_numpy()
+    # Each slice of rows needs its own copy of the donors, so idle cores are filled only up to a point.
+    slice_rows = np.minimum(np.maximum(rows.sum() / cores, donors / 4 + 5000), TILE_ROWS)
+    row_slices = np.ceil(rows / slice_rows).astype(np.int32)
+    donor_slices = np.ceil(np.maximum(donors, 1) / TILE_ROWS).astype(np.int32)
+    tiles = row_slices * donor_slices
+    for name, values in {"row_slices": row_slices, "donor_slices": donor_slices, "first_tile": tiles.cumsum() - tiles}.items():
+        cells = cells.append_column(name, pa.array(values))
+    return cells, int(tiles.sum())
 
 
-def _plan_cells(points: DataFrame) -> Cuts:
-    """Choose cuts that keep every core busy and most cells within one tile."""
-    total = points.count()
-    for_cores = min(2 * points.sparkSession.sparkContext.defaultParallelism, total / MIN_CELL_ROWS)
-    depth = math.ceil(math.log2(min(max(1, for_cores, 2 * total / TILE_ROWS), MAX_CELLS)))
+def _plan_cells(points: DataFrame, group_sizes: np.ndarray) -> Cuts:
+    """Choose cuts that leave the largest group's cells well within a tile."""
+    depth = math.ceil(math.log2(min(1.5 * group_sizes.max() / TILE_ROWS, MAX_CELLS)))
     wanted = _SAMPLED_POINTS_PER_CELL << depth
-    sample = collect_bounded(points.sample(wanted / max(total, wanted), seed=0), 4 * wanted, "sampled points")
+    sample = collect_bounded(points.sample(min(1.0, wanted / int(group_sizes.sum())), seed=0), 4 * wanted, "sampled points")
     # A crowded point counts once, like the few donors that remain of it.
     distinct = np.unique(np.array([values.to_numpy() for values in sample.columns]), axis=1)
     depth = min(depth, (distinct.shape[1] // _SAMPLED_POINTS_PER_CELL).bit_length())
-    evenly_thinned = np.linspace(0, distinct.shape[1] - 1, distinct.shape[1] >> depth << depth, dtype=np.int64)
-    return cut_evenly(distinct[:, evenly_thinned], depth)[0]
-
-
-def _needs_visits(at_home: DataFrame, min_recall: float) -> bool:
-    visiting, proven = at_home.agg(F.count_if(F.array_size("open.visits") > 0), F.count_if("settled")).first()
-    log.info("%d rows were settled in their own cell; %d may have neighbours in other cells", proven, visiting)
-    return proven < min_recall * (proven + visiting)
-
-
-def _list_array(lengths: np.ndarray, items: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), items)
+    equal_shares = np.linspace(0, distinct.shape[1] - 1, distinct.shape[1] >> depth << depth, dtype=np.int64)
+    return cut_evenly(distinct[:, equal_shares], depth)[0]

@@ -92,12 +92,12 @@ def nearby_sale_error(spark: SparkSession, folder: str) -> DataFrame:
     sales = drop_outliers(SALES.read(spark, folder, [earlier]), LABEL, OUTLIER_THRESHOLD)
     donors = sales.groupBy(PARCEL).agg(F.avg(LABEL).alias(LABEL)).join(SNAPSHOTS.read(spark, folder, [earlier]), PARCEL)
 
-    def summary(nearest: Column) -> Column:
+    def summary(nearest: str, k: int) -> Column:
         return F.struct(
-            neighbors.inverse_distance_mean(nearest).alias(f"nearby_{LABEL}"),
-            F.sqrt(F.array_max(nearest["squared_distance"])).alias("farthest_distance"),
+            neighbors.inverse_distance_mean(nearest, k).alias(f"nearby_{LABEL}"),
+            F.sqrt(F.array_max(f"{nearest}.squared_distance")).alias("farthest_distance"),
         )
 
     parcels = SNAPSHOTS.read(spark, folder, [later])
-    found = neighbors.nearest_neighbors(parcels, donors, PARCEL, COORDINATES, [LABEL], summarise=summary)
+    found = neighbors.nearest_neighbors(parcels, donors, PARCEL, COORDINATES, [LABEL], summary=summary)
     return found.select(PARCEL, f"{LABEL}.*")

@@ -10,11 +10,14 @@ ColumnOrName = Column | str
 _CATEGORICAL = "categorical"
 
 
+def quoted(name: str) -> str:
+    """Return a column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(value: ColumnOrName) -> Column:
     """Return the column with exactly this name, dots and spaces included, or the expression given."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    return F.col(quoted(value)) if isinstance(value, str) else value
 
 
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:

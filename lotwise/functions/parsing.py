@@ -7,7 +7,6 @@ import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from lotwise.functions.columns import ColumnOrName, column
 
@@ -16,40 +15,48 @@ TRUE_WORDS = ["true", "Y"]
 NULL_WORDS = ["", "NA", "NaN", "NULL"]
 
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL_CHARACTERS = r"\A[0-9.eE+ -]*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """Read a finite decimal number; sign, exponent and outer spaces are allowed."""
-    text = column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) <= sys.float_info.max), number)
+    number = _matching(text, _DECIMAL).try_cast("double")
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def parse_integer(text: ColumnOrName) -> Column:
     """Read a 64-bit integer; sign, leading zeros and outer spaces are allowed."""
-    text = column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return _matching(text, _INTEGER).try_cast("bigint")
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """Read a real date written yyyy-MM-dd; outer spaces are allowed."""
-    text = column(text)
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return _matching(text, _DATE).try_cast("date")
+
+
+def _matching(text: ColumnOrName, pattern: str) -> Column:
+    return F.when(column(text).rlike(pattern), column(text))
 
 
-def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
-    """Read text as a bigint, double, date or string."""
+def parse_all(texts: Column, type_name: str) -> Column:
+    """Read every text of an array as a bigint, double, date or string."""
     parsers = {"bigint": parse_integer, "double": parse_decimal, "date": parse_date, "string": column}
-    if data_type.simpleString() not in parsers:
-        raise ValueError(f"Cannot read text as {data_type.simpleString()}; choose from {', '.join(parsers)}.")
-    return parsers[data_type.simpleString()](text)
+    if type_name not in parsers:
+        raise ValueError(f"Cannot read text as {type_name}; choose from {', '.join(parsers)}.")
+    one_by_one = F.transform(texts, parsers[type_name])
+    if type_name != "double":
+        return one_by_one
+    # Among digits, points, signs and exponents a cast is strict enough, so most arrays need one cheap test.
+    numbers = texts.try_cast("array<double>")
+    finite = F.greatest(F.array_max(numbers), -F.array_min(numbers)) <= sys.float_info.max
+    return F.when(F.array_join(texts, "").rlike(_DECIMAL_CHARACTERS) & finite, numbers).otherwise(one_by_one)
 
 
 def parse_flag(text: ColumnOrName) -> Column:
     """Read a flag: 1.0 for one of the true words, otherwise the number that it spells."""
-    return F.when(column(text).isin(TRUE_WORDS), 1.0).otherwise(parse_decimal(text))
+    return F.coalesce(parse_decimal(text), F.when(column(text).isin(TRUE_WORDS), 1.0))
 
 
 def without_null_words(text: ColumnOrName) -> Column:

@@ -5,10 +5,10 @@ or, at a node with `categories`, is one of them; any other row, also with a null
 2n. The walk ends where that node does not exist, and the tree contributes the last `node_value`.
 """
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,53 +62,42 @@ class TreeEnsemble:
     def prediction(self, inputs: Sequence[str]) -> Column:
         """Return the sum over all trees. Only `inputs` are read; other feature names count as unknown.
 
-        Thousands of nested conditions overflow Spark's generated code, so batches of rows walk the trees
-        as arrays instead. Only the inputs that some node tests are sent, and nothing is shuffled.
+        Thousands of nested conditions overflow Spark's generated code, so each tree is applied to whole batches
+        of rows as arrays instead. Only the inputs that some node tests are sent, and nothing is shuffled.
         """
         tested = set(pc.unique(self.nodes["feature_name"]).to_pylist())
         used = [name for name in inputs if name in tested]
-        walk = _Walk(self.nodes.to_pandas(), used)
+        by_tree = itertools.groupby(self.nodes.to_pylist(), lambda node: node["tree_id"])
+        trees = [_Tree(list(nodes)) for _, nodes in by_tree]
 
         @F.arrow_udf("double")
-        def sum_of_trees(*values: pa.Array) -> pa.Array:
-            return pa.array(walk.total(np.array([value.to_numpy(zero_copy_only=False) for value in values])))
-
-        unknown_input = F.lit(None)
-        return sum_of_trees(*(value.cast("double") for value in [unknown_input, *map(column, used)]))
-
-
-class _Walk:
-    """The nodes as flat arrays. Input 0 is always null, and a node stands in for its own missing children."""
-
-    def __init__(self, nodes: pd.DataFrame, inputs: Sequence[str]):
-        tree, number = nodes["tree_id"].to_numpy(), nodes["node_no"].to_numpy()
-        places = pd.MultiIndex.from_arrays([tree, number])
-        children = np.column_stack([places.get_indexer(pd.MultiIndex.from_arrays([tree, 2 * number + s])) for s in (0, 1)])
-        self.next_node = np.where(children < 0, np.arange(len(nodes))[:, None], children).ravel()
-        self.input = pd.Index(inputs).get_indexer(nodes["feature_name"]) + 1
-        self.threshold, self.value = nodes["threshold"].to_numpy(), nodes["node_value"].to_numpy()
-        deepest = nodes.groupby("tree_id")["node_no"].max()
-        self.roots = [(root, _level(deepest[tree[root]])) for root in np.flatnonzero(number == 1)]
-        self.category_splits: dict[tuple[int, int], list] = {}
-        for node, categories in nodes["categories"].dropna().items():
-            place = (places.get_loc((tree[node], 1)), _level(number[node]))
-            self.category_splits.setdefault(place, []).append((node, categories))
-
-    def total(self, inputs: np.ndarray) -> np.ndarray:
-        count = inputs.shape[1]
-        flat, rows, offsets, total = inputs.ravel(), np.arange(count), self.input * count, np.zeros(count)
-        for root, depth in self.roots:
-            node = np.full(count, root)
-            for level in range(depth):
-                value = flat[offsets[node] + rows]
-                right = value > self.threshold[node]
-                for split, categories in self.category_splits.get((root, level), ()):
-                    here = np.flatnonzero(node == split)
-                    right[here] = np.isin(value[here], categories)
-                node = self.next_node[2 * node + right]
-            total += self.value[node]
-        return total
-
-
-def _level(node_no: int) -> int:
-    return int(node_no).bit_length() - 1
+        def sum_of_trees(start: pa.Array, *values: pa.Array) -> pa.Array:
+            columns = {name: value.to_numpy(zero_copy_only=False) for name, value in zip(used, values)}
+            return pa.array(sum((tree.predict(columns) for tree in trees), start.to_numpy()))
+
+        return sum_of_trees(F.lit(0.0), *(column(name).cast("double") for name in used))
+
+
+class _Tree:
+    """One tree, applied to a batch of rows. Null inputs are NaN, which passes no test."""
+
+    def __init__(self, nodes: Sequence[dict]):
+        narrowest = np.min_scalar_type(len(nodes)).type
+        self.places = {node["node_no"]: narrowest(place) for place, node in enumerate(nodes)}
+        self.tests = [(node["feature_name"], node["threshold"], node["categories"]) for node in nodes]
+        self.values = np.array([node["node_value"] for node in nodes])
+
+    def predict(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+        return self.values.take(self._last_place(1, columns))
+
+    def _last_place(self, number: int, columns: Mapping[str, np.ndarray]) -> np.ndarray:
+        """Return where each row's walk ends if it is sent to node `number`."""
+        if number not in self.places:
+            return self.places[number // 2]
+        name, threshold, categories = self.tests[self.places[number]]
+        left = self._last_place(2 * number, columns)
+        if name not in columns:
+            return left
+        goes_right = columns[name] > threshold if categories is None else np.isin(columns[name], categories)
+        # Choosing by arithmetic on small integers is several times faster than np.where.
+        return left ^ ((left ^ self._last_place(2 * number + 1, columns)) * goes_right)

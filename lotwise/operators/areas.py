@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import require_columns
-from lotwise.operators.kdtree import PointIndex
+from lotwise.operators.kdtree import PointIndex, points_of
 from lotwise.operators.sizing import collect_bounded
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class Centres:
         """Load a table of `area_id` and the coordinates."""
         require_columns(table, [AREA, *coordinates], "The area model")
         rows = collect_bounded(table.select(AREA, *coordinates), MAX_CENTRES, "area centres").sort_by(AREA)
-        return cls(coordinates, rows[AREA].to_numpy(), _matrix(rows, coordinates))
+        return cls(coordinates, rows[AREA].to_numpy(), points_of(rows, coordinates))
 
     def to_table(self, spark: SparkSession, **extra: np.ndarray) -> DataFrame:
         """Return the table that `from_table` loads, with any `extra` columns after it."""
@@ -95,7 +95,7 @@ class Clusters:
         filled = np.searchsorted(centres.ids, totals[AREA].to_numpy())
         clusters.point_count[filled] = totals["count"].to_numpy()
         clusters.squared_distance_sum[filled] = totals["squared"].to_numpy()
-        clusters.means[:, filled] = _matrix(totals, centres.coordinates)
+        clusters.means[:, filled] = points_of(totals, centres.coordinates)
         return clusters
 
     def moved(self) -> Centres:
@@ -132,7 +132,7 @@ def fit_centres(table: DataFrame, coordinates: Sequence[str], count: int, seed:
         distinct, total, low, high = points.agg(F.count("*"), F.sum("weight"), *corners).first()
         log.info("Fitting %d centres to %d complete points at %d locations", count, total or 0, distinct)
         if distinct <= count:
-            positions = _matrix(collect_bounded(points.orderBy(*coordinates), count, "points"), coordinates)
+            positions = points_of(collect_bounded(points.orderBy(*coordinates), count, "points"), coordinates)
             return Clusters.measure(points, _numbered(coordinates, positions))
 
         vectors = points.select(array_to_vector(F.array(*coordinates)).alias("features"), "weight")
@@ -153,7 +153,7 @@ def _next_centres(points: DataFrame, clusters: Clusters, count: int) -> Centres:
     if spare := count - positions.shape[1]:
         error = F.col("weight") * F.col(AREA_DISTANCE) * F.col(AREA_DISTANCE)
         worst = clusters.centres.assign(points).orderBy(error.desc(), *coordinates).limit(spare).toArrow()
-        positions = np.hstack([positions, _matrix(worst, coordinates)])
+        positions = np.hstack([positions, points_of(worst, coordinates)])
     return _numbered(coordinates, positions)
 
 
@@ -171,7 +171,3 @@ def _weighted_points(table: DataFrame, coordinates: Sequence[str]) -> Iterator[D
 def _numbered(coordinates: Sequence[str], positions: np.ndarray) -> Centres:
     """Number centres from 0 in the order of their coordinates, so that near ids mean something to a tree."""
     return Centres(coordinates, np.arange(positions.shape[1]), positions[:, np.lexsort(positions[::-1])])
-
-
-def _matrix(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
-    return np.array([rows[name].to_numpy() for name in names], dtype=float)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import column
+from lotwise.functions.columns import column, quoted
 
 
 def mismatching_rows(table: DataFrame, a: str, b: str, missing: float = -1) -> DataFrame:
@@ -18,21 +18,13 @@ def find_problems(table: DataFrame, key: Sequence[str], checks: Mapping[str, tup
 
     `checks` gives, per column, the name of a problem and the condition under which a row has it.
     """
-    findings = [
-        F.when(
-            failed,
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(problem).alias("problem"),
-                column(name).cast("string").alias("value"),
-            ),
-        )
-        for name, (problem, failed) in checks.items()
-    ]
+    offending = [F.when(failed, column(name).cast("string")) for name, (_, failed) in checks.items()]
+    names, problems = F.lit(list(checks)), F.lit([problem for problem, _ in checks.values()])
     return (
-        table.select(*key, F.explode(F.array(*findings)).alias("finding"))
-        .where(F.isnotnull("finding"))
-        .select(*key, "finding.*")
+        table.select(*key, F.array(*offending).alias("values"))
+        .select(*key, F.posexplode("values").alias("check", "value"))
+        .where(F.isnotnull("value"))
+        .select(*key, F.get(names, "check").alias("column_name"), F.get(problems, "check").alias("problem"), "value")
     )
 
 
@@ -42,21 +34,15 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     Each table has one row per key. The columns that both have are compared, and two nulls are equal.
     """
     compared = sorted(set(before.columns) & set(after.columns) - {key})
-    old, new = (
-        table.select(key, F.struct(*map(column, compared)).alias(side))
-        for side, table in (("old", before), ("new", after))
-    )
-    differs = {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in compared}
-    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    names = F.array_remove(F.array(*(F.when(test, name).otherwise("") for name, test in differs.items())), "")
+    differs = {name: f"NOT old.{quoted(name)} <=> new.{quoted(name)}" for name in [key, *compared]}
+    old_key, new_key = (F.col(f"{side}.{quoted(key)}") for side in ("old", "new"))
+    kind = F.when(old_key.isNull(), "added").when(new_key.isNull(), "removed").otherwise("changed")
+    names = F.when(old_key == new_key, F.array_compact(F.array(*(F.when(F.expr(differs[n]), n) for n in compared))))
     return (
-        old.join(new, key, "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(key, kind.alias("change_kind"), F.when(kind == "changed", names).alias("names"))
-        .select(
-            key,
-            "change_kind",
-            F.array_size("names").alias("changed_count"),
-            F.array_join("names", ",").alias("changed_columns"),
-        )
+        before.alias("old")
+        .join(after.alias("new"), old_key == new_key, "full")
+        .where(F.expr(" OR ".join(differs.values())))
+        .select(F.coalesce(old_key, new_key).alias(key), kind.alias("change_kind"), names.alias("names"))
+        .withColumns({"changed_count": F.array_size("names"), "changed_columns": F.array_join("names", ",")})
+        .drop("names")
     )

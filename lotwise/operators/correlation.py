@@ -1,58 +1,91 @@
 """Pearson correlations, each over the rows where both of its columns are present.
 
-Spark ML's `Correlation` needs complete rows, and `corr` fails on a constant column. Here the present
-values of a row are paired up and folded into running moments before the shuffle, so what leaves a task
-depends only on the number of columns.
+Spark ML's `Correlation` needs complete rows, and `corr` fails on a constant column. Here each batch of rows
+is reduced to centred moments per pair of columns, and Spark pools those, so no row is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import column
+from lotwise.operators.sizing import small_table
+from lotwise.operators.unions import union_by_name
+
+# The rows of a pair (x, y), both means, and the sums of squares and products around those means.
+_MOMENTS = ["n", "x", "y", "xx", "yy", "xy"]
 
 
 def correlation_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Return `column_a`, `column_b`, `pair_count` and `correlation` for every ordered pair of `names`."""
-    firsts = (
-        table.select(F.array(*(column(name).cast("double") for name in names)).alias("values"))
-        .select("values", F.posexplode("values").alias("a", "x"))
-        .where(F.isnotnull("x"))
-    )
-    lower_half = firsts.select("a", "x", F.posexplode(F.slice("values", 1, F.col("a") + 1)).alias("b", "y"))
-    pairs = lower_half.select((F.col("a") * len(names) + F.col("b")).alias("pair"), "x", "y")
-
-    a, b = (F.col("pair") / len(names)).cast("int"), F.col("pair") % len(names)
-    first, second = F.get(F.lit(list(names)), a), F.get(F.lit(list(names)), b)
-    both_orders = F.array_distinct(F.array(F.array(first, second), F.array(second, first)))
-    return (
-        _correlate(pairs, len(names) ** 2)
-        .where(b <= a)
-        .withColumn("names", F.explode(both_orders))
-        .select(F.get("names", 0).alias("column_a"), F.get("names", 1).alias("column_b"), "pair_count", "correlation")
-    )
+    a, b = F.col("column_a"), F.col("column_b")
+    both_orders = F.array_distinct(F.array(F.struct(a, b), F.struct(b.alias("column_a"), a.alias("column_b"))))
+    lower_half = _correlate(table, {name: names[: place + 1] for place, name in enumerate(names)})
+    return lower_half.select(F.inline(both_orders), "pair_count", "correlation")
 
 
 def label_correlations(table: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """Return `column_name`, `pair_count` and `correlation` with `label` for each of `names`."""
-    values = F.array(*(column(name).cast("double") for name in names))
-    pairs = table.select(F.posexplode(values).alias("pair", "x"), column(label).cast("double").alias("y"))
-    return _correlate(pairs, len(names)).select(
-        F.get(F.lit(list(names)), "pair").alias("column_name"), "pair_count", "correlation"
-    )
+    return _correlate(table, {label: names}).select(F.col("column_b").alias("column_name"), "pair_count", "correlation")
 
 
-def _correlate(pairs: DataFrame, pair_count: int) -> DataFrame:
-    """Correlate `x` with `y` for each `pair` from 0 to `pair_count`, null where either is constant."""
-    # Rounding can leave a constant column with a tiny variance, so constancy is tested on the values.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = (
-        pairs.where(F.isnotnull("x") & F.isnotnull("y"))
+def _correlate(table: DataFrame, partners: dict[str, Sequence[str]]) -> DataFrame:
+    """Correlate each key of `partners` with each of its columns, giving null where either is constant."""
+    pairs = [(name, other) for name, others in partners.items() for other in others]
+    names = dict.fromkeys(name for pair in pairs for name in pair)
+    per_task = table.select(*(column(name).cast("double") for name in names)).mapInArrow(
+        partial(_task_moments, partners), ", ".join(["pair bigint", *(f"{name} double" for name in _MOMENTS)])
+    )
+    # Measuring from one task's mean keeps large values from cancelling, and a constant's spread at exactly 0.
+    offsets = {name: F.col(name) - F.min(name).over(Window.partitionBy("pair")) for name in ("x", "y")}
+    xx, yy, xy = (
+        F.expr(f"sum({a}{b}) + (sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n))") for a, b in _MOMENTS[3:]
+    )
+    named = [{"pair": number, "column_a": a, "column_b": b} for number, (a, b) in enumerate(pairs)]
+    every_pair = small_table(table.sparkSession, named, "pair bigint, column_a string, column_b string")
+    return (
+        union_by_name([per_task.withColumns(offsets), every_pair])
         .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), F.when(both_vary, pearson).alias("raw"))
+        .agg(
+            F.max("column_a").alias("column_a"),
+            F.max("column_b").alias("column_b"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("pair_count"),
+            F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)).alias("raw"),
+        )
         .withColumn("correlation", F.when(F.abs("raw") > 1, F.signum("raw")).otherwise(F.col("raw")))
     )
-    every_pair = pairs.sparkSession.range(pair_count, numPartitions=1).select(F.col("id").cast("int").alias("pair"))
-    return every_pair.join(measured, "pair", "left").fillna({"pair_count": 0})
+
+
+def _task_moments(partners: dict[str, Sequence[str]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield one row of `_MOMENTS` for each pair that this task has seen."""
+    total = None
+    for batch in batches:
+        values = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+        present = {name: ~np.isnan(own) for name, own in values.items()}
+        pairs = ((name, other) for name, others in partners.items() for other in others)
+        moments = np.array([_moments(values[a], values[b], np.flatnonzero(present[a] & present[b])) for a, b in pairs])
+        total = moments.T if total is None else _pooled(total, moments.T)
+    if total is not None:
+        seen = np.flatnonzero(total[0])
+        yield pa.record_batch([seen, *total[:, seen]], ["pair", *_MOMENTS])
+
+
+def _moments(x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> tuple[float, ...]:
+    if not len(rows):
+        return (0.0,) * len(_MOMENTS)
+    first_x, first_y, n = x[rows[0]], y[rows[0]], len(rows)
+    x, y = x.take(rows) - first_x, y.take(rows) - first_y
+    mean_x, mean_y = x.sum() / n, y.sum() / n
+    x, y = x - mean_x, y - mean_y
+    return n, first_x + mean_x, first_y + mean_y, x @ x, y @ y, x @ y
+
+
+def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    share = second[0] / np.maximum(first[0] + second[0], 1)
+    step_x, step_y = steps = second[1:3] - first[1:3]
+    between = first[0] * share * np.array([step_x * step_x, step_y * step_y, step_x * step_y])
+    return np.vstack([first[0] + second[0], first[1:3] + share * steps, first[3:] + second[3:] + between])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
@@ -27,8 +27,10 @@ def dominant_values(rows: DataFrame, keys: Sequence[str], value: str, order: str
     groups = scratch.checkpoint(_starting_centres(counted, keys))
     values = counted.select(*keys, "value", "weight")
     to_groups = ManyToOne.measured(values, groups, keys)
+    nearest, moved = _nearest_centre(), _moved_centres()
     for _ in range(iterations):
-        groups = scratch.checkpoint(_move_centres(to_groups.join(values, groups, "inner"), keys))
+        assigned = to_groups.join(values, groups, "inner").withColumn("cluster", nearest)
+        groups = scratch.checkpoint(assigned.groupBy(*keys).agg(*moved))
 
     largest = F.greatest(
         *(F.struct(F.col(f"size_{c}").alias("size"), (-F.col(f"centre_{c}")).alias("negated")) for c in _CLUSTERS)
@@ -58,14 +60,17 @@ def _starting_centres(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _move_centres(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Assign each value to its nearest centre, the earliest on ties, and move the centres to their means."""
+def _nearest_centre() -> Column:
+    """Return the number of the value's nearest centre, the earliest on ties."""
     first, second, third = (F.abs(F.col("value") - F.col(f"centre_{c}")) for c in _CLUSTERS)
-    nearest = F.when(first <= F.least(second, third), 0).when(second <= third, 1).otherwise(2)
-    moved = []
+    return F.when(first <= F.least(second, third), 0).when(second <= third, 1).otherwise(2)
+
+
+def _moved_centres() -> list[Column]:
+    """Aggregate each cluster's size and mean, next to the group's facts. A centre without values stays."""
+    moved = [F.min(name).alias(name) for name in _FACTS]
     for c in _CLUSTERS:
         weight = F.when(F.col("cluster") == c, F.col("weight")).otherwise(0)
         mean = F.try_divide(F.sum(weight * F.col("value")), F.sum(weight))
         moved += [F.sum(weight).alias(f"size_{c}"), F.coalesce(mean, F.min(f"centre_{c}")).alias(f"centre_{c}")]
-    carried = [F.min(name).alias(name) for name in _FACTS]
-    return values.withColumn("cluster", nearest).groupBy(*keys).agg(*carried, *moved)
+    return moved

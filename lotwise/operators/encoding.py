@@ -19,20 +19,22 @@ def mark_categorical(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumns({name: categorical(name, name) for name in names})
 
 
-def encode_fixed_lists(table: DataFrame, code_lists: Mapping[str, Sequence]) -> DataFrame:
+def encode_fixed_lists(table: DataFrame, code_lists: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each value by its position in its column's list: -1 for null, the list's length if unknown."""
-    return table.withColumns(
-        {
-            name: categorical(F.coalesce(_position(name, listed), F.lit(MISSING_CODE)), name)
-            for name, listed in code_lists.items()
-        }
-    )
+    codes = {
+        name: F.when(column(name).isNull(), MISSING_CODE).otherwise(
+            F.coalesce(_position(name, [float(code) for code in listed]), F.lit(len(listed)))
+        )
+        for name, listed in code_lists.items()
+    }
+    return table.withColumns({name: categorical(code, name) for name, code in codes.items()})
 
 
 def _position(name: str, listed: Sequence) -> Column:
-    """Return the value's position from 0, the list's length if it is not listed, and null for null."""
-    found = F.array_position(F.lit(list(listed)), column(name))
-    return F.pmod(found - 1, len(listed) + 1).cast("int")
+    """Return the value's position from 0, or null if it is null or not listed."""
+    if not listed:
+        return F.lit(None).cast("int")
+    return F.map_from_arrays(F.lit(list(listed)), F.sequence(F.lit(0), F.lit(len(listed) - 1)))[column(name)]
 
 
 def encode_min_shift(table: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -86,7 +88,7 @@ class OneHotLayout:
         """Return the sparse form of `widen`: per column, the number of the indicator that is 1, if any."""
         slots, first = {}, 0
         for name, levels in self.levels.items():
-            position = F.nullif(_position(name, levels), F.lit(len(levels))) if levels else F.lit(None).cast("int")
+            position = _position(name, levels)
             if self.null_indicator:
                 position = F.when(column(name).isNull(), len(levels)).otherwise(position)
             slots[f"{name}_slot"] = first + position

@@ -5,11 +5,13 @@ group in a single task.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.joins import join_lookup
+from lotwise import scratch
+from lotwise.operators.joins import ManyToOne
 
 
 def group_means(table: DataFrame, keys: Sequence[str], measures: Sequence[str], count_as: str) -> DataFrame:
@@ -21,25 +23,34 @@ def group_means(table: DataFrame, keys: Sequence[str], measures: Sequence[str],
     )
 
 
-def add_group_deviations(
-    table: DataFrame,
-    group: str,
-    measures: Sequence[str],
-    by: Sequence[str] = (),
-    min_group_size: int = 0,
-    skip_percent: Sequence[str] = (),
-) -> DataFrame:
-    """Add `<group>_groupcnt`, and each measure's `_diff` from its group's mean and `_percent` of that mean.
-
-    Groups are formed within `by`. Differences are null in groups under `min_group_size`, whose means say
-    little. Rows with a null group stay, with null in all new columns.
-    """
-    keys, size = [*by, group], f"{group}_groupcnt"
-    means = group_means(table, keys, measures, size)
-    deviations = {}
-    for name in measures:
-        mean = F.when(F.col(size) >= min_group_size, F.col(f"{name}_mean"))
-        deviations[f"{group}_{name}_diff"] = F.col(name) - mean
-        if name not in skip_percent:
-            deviations[f"{group}_{name}_percent"] = F.try_divide(F.col(name) - mean, mean)
-    return join_lookup(table, means, keys).withColumns(deviations).drop(*(f"{name}_mean" for name in measures))
+@dataclass(frozen=True)
+class PeerGroups:
+    """The size of each group and its means of `measures`, and the way to join them to rows."""
+
+    group: str
+    measures: Sequence[str]
+    means: DataFrame
+    to_groups: ManyToOne
+
+    @classmethod
+    def fit(cls, table: DataFrame, group: str, measures: Sequence[str], by: Sequence[str] = ()) -> "PeerGroups":
+        """Measure the groups, which are formed within `by`, in one pass."""
+        keys = [*by, group]
+        means = scratch.checkpoint(group_means(table, keys, measures, f"{group}_groupcnt"))
+        return cls(group, measures, means, ManyToOne.measured(table, means, keys))
+
+    def add_deviations(self, table: DataFrame, min_group_size: int = 0, skip_percent: Sequence[str] = ()) -> DataFrame:
+        """Add `<group>_groupcnt`, and each measure's `_diff` from its group's mean and `_percent` of that mean.
+
+        Differences are null in groups under `min_group_size`, whose means say little. Rows with a null group
+        stay, with null in all new columns.
+        """
+        mean_names = [f"{name}_mean" for name in self.measures]
+        large_enough = F.col(f"{self.group}_groupcnt") >= min_group_size
+        means = self.means.withColumns({name: F.when(large_enough, F.col(name)) for name in mean_names})
+        deviations = {}
+        for name, mean in zip(self.measures, mean_names):
+            deviations[f"{self.group}_{name}_diff"] = difference = F.col(name) - F.col(mean)
+            if name not in skip_percent:
+                deviations[f"{self.group}_{name}_percent"] = F.try_divide(difference, mean)
+        return self.to_groups.join(table, means).withColumns(deviations).drop(*mean_names)

@@ -84,5 +84,11 @@ def join_lookup(
 
 
 def join_large(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a table that grows with the data and has one row per key, such as the parcels of sales."""
+    """Join a table that grows with the data and has one row per key, such as the parcels of sales.
+
+    If `rows` prove few, as in a micro-batch, their keys filter `other` at its scan, so only matches are shuffled.
+    """
+    wanted = rows.select(*keys)
+    if fits_broadcast(wanted):
+        other = other.join(F.broadcast(wanted), list(keys), "left_semi")
     return ManyToOne.shuffled(rows, keys).join(rows, other, how)

@@ -4,15 +4,21 @@ Points are arrays of shape (dimensions, count). Trees are complete and stored li
 root and the children of n are 2n and 2n + 1. Distances are squared, so that ties are exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 _LEAF_POINTS = 16
 _PAIRS_PER_STEP = 16_384
 
 
+def points_of(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
+    """Return columns without nulls as points."""
+    return np.array([rows[axis].to_numpy() for axis in axes], dtype=float)
+
+
 @dataclass(frozen=True)
 class Cuts:
     """Axis-parallel cuts that divide space into `2 ** depth` leaves."""

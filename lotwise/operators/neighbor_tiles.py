@@ -1,13 +1,13 @@
 """The part of a neighbour join that runs inside a task, on one tile of rows and donors."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotwise.operators.kdtree import Boxes, PointIndex
+from lotwise.operators.kdtree import Boxes, PointIndex, points_of
 
 # With a few spare candidates, one search serves all the values that most donors have.
 _SPARE_CANDIDATES = 2
@@ -33,54 +33,75 @@ class TileSearch:
         """Return the columns of a row that its result repeats."""
         return [*self.groups, "id", *self.axes, "donor_slices"]
 
-    def search(self, tile: pa.Table, cell_boxes: Mapping[tuple, Boxes] | None) -> pa.Table:
-        """Return the tile's rows with a neighbour list per value, and `visits`: the cells that could improve them.
+    def search(self, tile: Iterator[pa.RecordBatch], boxes: Mapping[tuple, Boxes] | None) -> Iterator[pa.RecordBatch]:
+        """Yield the tile's rows with a neighbour list per value, and `visits`: the cells that could improve them.
 
-        `cell_boxes` holds the donors' boxes per group and value; without it no visits are planned.
+        `boxes` holds the cells' bounding boxes per group and value; without it no visits are planned.
         """
-        rows, donors = tile.filter(~pc.field("is_donor")), tile.filter(pc.field("is_donor")).sort_by("id")
-        place = tile.slice(0, 1).to_pylist()[0]
-        points, ids = self._points(rows), rows["id"].to_numpy()
-        donor_points, donor_ids = self._points(donors), donors["id"].to_numpy()
-        spare = _SPARE_CANDIDATES if len(self.values) > 1 else 0
-        nearest, nearest_squared = PointIndex(donor_points).nearest(points, self.candidates + spare)
-        is_other = (donor_ids[nearest] != ids[:, None]) | self.include_self
-
+        batches = list(tile)
+        of_donors = [batch.select(["id", *self.axes, *self.values]).filter(batch["is_donor"]) for batch in batches]
+        donors = _Donors(self, pa.Table.from_batches(of_donors).sort_by("id"))
+        for batch in batches:
+            rows = batch.filter(pc.invert(batch["is_donor"]))
+            if rows.num_rows:
+                yield self._search_batch(rows, donors, boxes)
+
+    def _search_batch(self, rows: pa.RecordBatch, donors: "_Donors", boxes: Mapping | None) -> pa.RecordBatch:
+        place, points = rows.slice(0, 1).to_pylist()[0], points_of(rows, self.axes)
         result, visits = rows.select(self.kept), [np.empty((2, 0), dtype=np.int64)]
-        for name in self.values:
-            values = donors[name].to_numpy()
-            has_value = ~np.isnan(values)
-            chosen, squared = self._first_usable(nearest, nearest_squared, is_other & has_value[nearest])
-            short = np.flatnonzero(chosen[:, -1] < 0)
-            if len(short) and not has_value.all():
-                own = np.flatnonzero(has_value)
-                found, found_squared = PointIndex(donor_points[:, own]).nearest(points[:, short], self.candidates)
-                usable = (donor_ids[own[found]] != ids[short, None]) | self.include_self
-                chosen[short], squared[short] = self._first_usable(own[found], found_squared, usable)
-
+        for name, chosen, squared in donors.nearest(points, rows["id"].to_numpy()):
             filled = chosen >= 0
-            fields = {"squared_distance": squared[filled], "id": donor_ids[chosen[filled]], "value": values[chosen[filled]]}
-            neighbors = pa.StructArray.from_arrays(fields.values(), list(fields))
+            fields = [squared[filled], donors.ids[chosen[filled]], donors.values[name][chosen[filled]]]
+            neighbors = pa.StructArray.from_arrays(fields, ["squared_distance", "id", "value"])
             result = result.append_column(name, _lists(filled.sum(axis=1), neighbors))
             # Every slice of a cell's donors gives a valid reach, so the first alone plans the visits.
-            if cell_boxes and place["donor_slice"] == 0:
-                boxes = cell_boxes[(*(place[group] for group in self.groups), name)]
-                for row, cell in boxes.within(points, squared[:, -1], self.candidates):
+            if boxes and place["donor_slice"] == 0:
+                own_boxes = boxes[(*(place[group] for group in self.groups), name)]
+                for row, cell in own_boxes.within(points, squared[:, -1], self.candidates):
                     visits.append(np.array([row, cell])[:, cell != place["cell"]])
 
         row, cell = np.unique(np.hstack(visits), axis=1)
-        return result.append_column("visits", _lists(np.bincount(row, minlength=len(ids)), pa.array(cell, pa.int32())))
+        return result.append_column("visits", _lists(np.bincount(row, minlength=len(rows)), pa.array(cell, pa.int32())))
 
-    def _points(self, table: pa.Table) -> np.ndarray:
-        return np.array([table[axis].to_numpy() for axis in self.axes])
 
-    def _first_usable(self, donors: np.ndarray, squared: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+class _Donors:
+    """The donors of a tile in the order of their ids, indexed together and, where needed, per value."""
+
+    def __init__(self, search: TileSearch, table: pa.Table):
+        self.search, self.ids, self.points = search, table["id"].to_numpy(), points_of(table, search.axes)
+        self.values = {name: table[name].to_numpy() for name in search.values}
+        self.index = PointIndex(self.points)
+        self.by_value: dict[str, tuple[np.ndarray, PointIndex]] = {}
+
+    def nearest(self, points: np.ndarray, ids: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """Yield each value's name with the positions and squared distances of every row's chosen donors."""
+        spare = _SPARE_CANDIDATES if len(self.values) > 1 else 0
+        found, found_squared = self.index.nearest(points, self.search.candidates + spare)
+        allowed = self._allowed(found, ids)
+        for name, values in self.values.items():
+            chosen, squared = self._first_usable(found, found_squared, allowed & ~np.isnan(values[found]))
+            if len(short := np.flatnonzero(chosen[:, -1] < 0)):
+                chosen[short], squared[short] = self._nearest_with(name, points[:, short], ids[short])
+            yield name, chosen, squared
+
+    def _nearest_with(self, name: str, points: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if name not in self.by_value:
+            holders = np.flatnonzero(~np.isnan(self.values[name]))
+            self.by_value[name] = holders, PointIndex(self.points[:, holders])
+        holders, index = self.by_value[name]
+        found, squared = index.nearest(points, self.search.candidates)
+        return self._first_usable(holders[found], squared, self._allowed(holders[found], ids))
+
+    def _allowed(self, found: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return (self.ids[found] != ids[:, None]) | self.search.include_self
+
+    def _first_usable(self, found: np.ndarray, squared: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, ...]:
         """Keep each row's first `k` usable candidates, padding short rows with donor -1 at infinity."""
-        kept = usable & (usable.cumsum(axis=1) <= self.k)
-        slots = np.arange(self.k) < kept.sum(axis=1)[:, None]
-        first_donors, first_squared = np.full(slots.shape, -1), np.full(slots.shape, np.inf)
-        first_donors[slots], first_squared[slots] = donors[kept], squared[kept]
-        return first_donors, first_squared
+        kept = usable & (usable.cumsum(axis=1, dtype=np.int32) <= self.search.k)
+        slots = np.arange(self.search.k) < kept.sum(axis=1)[:, None]
+        first_found, first_squared = np.full(slots.shape, -1), np.full(slots.shape, np.inf)
+        first_found[slots], first_squared[slots] = found[kept], squared[kept]
+        return first_found, first_squared
 
 
 def _lists(lengths: np.ndarray, items: pa.Array) -> pa.ListArray:

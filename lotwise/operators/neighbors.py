@@ -14,7 +14,7 @@ A cell with too many rows or donors is sliced by hash on that side, so no task h
 
 import logging
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.operators.kdtree import Boxes, Cuts, cut_evenly
+from lotwise.operators.kdtree import Boxes, Cuts, cut_evenly, points_of
 from lotwise.operators.neighbor_tiles import TileSearch
 from lotwise.operators.ranking import first_per_key
 from lotwise.operators.sizing import collect_bounded
@@ -69,7 +69,7 @@ def nearest_neighbors(
     summary: Summary = whole_list,
     min_recall: float = 1.0,
 ) -> DataFrame:
-    """Return `by`, `key` and, for each of `values`, the `summary` of the `k` nearest donors that have that value.
+    """Return `by`, `key`, `coordinates` and, for each of `values`, the `summary` of the `k` nearest donors with it.
 
     `key` is an integer that identifies a row within its `by` group, on both sides; ties go to the lowest. A row
     with a null coordinate or group gets null. With `min_recall` below 1, the second pass is skipped if at least
@@ -90,7 +90,8 @@ def nearest_neighbors(
 
     summaries = [summary(name, k).alias(name) for name in search.values]
     found = _NeighborJoin(search, summaries, min_recall).run(rows.where(located), donors)
-    return union_by_name([found, rows.where(~located).select(*groups, "id")]).toDF(*by, key, *values)
+    unlocated = rows.where(~located).drop("is_donor")
+    return union_by_name([found, unlocated]).toDF(*by, key, *coordinates, *values)
 
 
 def _finite(aliases: Mapping[str, str]) -> list[Column]:
@@ -107,9 +108,10 @@ def neighbor_means(
     k: int = NEIGHBORS,
     include_self: bool = False,
 ) -> DataFrame:
-    """Return `by`, `key` and `neighbor_mean_<target>_wrt_<coordinates>`. The targets share all shuffles."""
+    """Return `by`, `key`, `coordinates` and `neighbor_mean_<target>_wrt_<coordinates>`. Targets share all shuffles."""
     means = nearest_neighbors(table, table, key, coordinates, targets, by, k, include_self, inverse_distance_mean)
-    return means.toDF(*by, key, *(f"neighbor_mean_{target}_wrt_{'_'.join(coordinates)}" for target in targets))
+    names = [f"neighbor_mean_{target}_wrt_{'_'.join(coordinates)}" for target in targets]
+    return means.toDF(*by, key, *coordinates, *names)
 
 
 def neighbor_mean(
@@ -119,7 +121,7 @@ def neighbor_mean(
     if not isinstance(target, str):
         raise ValueError(f"Give exactly one target column, not {target!r}.")
     traits = [traits] if isinstance(traits, str) else traits
-    return neighbor_means(table, key, [target], traits, by).toDF(*by, key, output)
+    return neighbor_means(table, key, [target], traits, by).drop(*traits).toDF(*by, key, output)
 
 
 def neighbor_table(
@@ -143,7 +145,7 @@ class _NeighborJoin:
         self.search = search
         self.summaries = summaries
         self.min_recall = min_recall
-        self.row_key = [*search.groups, "id"]
+        self.row_columns = [*search.groups, "id", *search.axes]
         self.cell_key = [*search.groups, "cell"]
 
     def run(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
@@ -152,7 +154,8 @@ class _NeighborJoin:
         groups = self._describe(union_by_name([donors, rows]).withColumn("cell", F.lit(0)))
         donor_counts = groups["donors"].to_numpy()
         if donor_counts.max(initial=0) <= TILE_ROWS:
-            return self._search_tiles(records.withColumn("cell", F.lit(0)), groups).select(*self.row_key, *self.summaries)
+            lists = self._search_tiles(records.withColumn("cell", F.lit(0)), groups)
+            return lists.select(*self.row_columns, *self.summaries)
 
         cuts = _plan_cells(donors.select(self.search.axes), donor_counts)
 
@@ -163,27 +166,27 @@ class _NeighborJoin:
         return self._in_two_passes(scratch.materialize(records.withColumn("cell", cell_of(*self.search.axes)), "cells"))
 
     def _in_two_passes(self, records: DataFrame) -> DataFrame:
-        axes, values = self.search.axes, self.search.values
+        values = self.search.values
         cells = self._describe(records, *self._box_measures())
         # With sliced donors a row has several lists from its own cell, so it must pass through the merge.
         settled = (F.col("donor_slices") == 1) & (F.array_size("visits") == 0)
         at_home = self._search_tiles(records, cells, self._boxes(cells)).select(
-            *self.row_key,
+            *self.row_columns,
             settled.alias("settled"),
             F.struct(*self.summaries).alias("summaries"),
-            F.when(~settled, F.struct(*axes, *values, "visits")).alias("open"),
+            F.when(~settled, F.struct(*values, "visits")).alias("open"),
         )
         at_home = scratch.materialize(at_home, "neighbor-lists")
-        unsettled = at_home.where(~F.col("settled")).select(*self.row_key, "open.*")
+        unsettled = at_home.where(~F.col("settled")).select(*self.row_columns, "open.*")
 
         lists = [unsettled]
         if self._needs_visits(unsettled, cells["rows"].to_numpy().sum()):
-            visitors = unsettled.select(*self.row_key, *axes, F.explode("visits").alias("cell"))
+            visitors = unsettled.select(*self.row_columns, F.explode("visits").alias("cell"))
             away = union_by_name([records.where("is_donor"), visitors.withColumn("is_donor", F.lit(False))])
             lists.append(self._search_tiles(away, self._describe(away)))
         nearest = [F.slice(F.sort_array(F.flatten(F.collect_list(v))), 1, self.search.k).alias(v) for v in values]
-        merged = union_by_name(lists).groupBy(self.row_key).agg(*nearest).select(*self.row_key, *self.summaries)
-        return at_home.where("settled").select(*self.row_key, "summaries.*").unionByName(merged)
+        merged = union_by_name(lists).groupBy(self.row_columns).agg(*nearest).select(*self.row_columns, *self.summaries)
+        return at_home.where("settled").select(*self.row_columns, "summaries.*").unionByName(merged)
 
     def _needs_visits(self, unsettled: DataFrame, row_count: int) -> bool:
         if self.min_recall >= 1:
@@ -236,11 +239,12 @@ class _NeighborJoin:
         )
         lists = ", ".join(f"{name} {_NEIGHBOR_LIST}" for name in search.values)
         schema = f"{tiled.select(search.kept).schema.toDDL()}, {lists}, visits array<int>"
-        return (
-            tiled.repartitionById(min(max(tile_count, 1), _MAX_TASKS), "tile")
-            .groupBy("tile")
-            .applyInArrow(lambda one_tile: search.search(one_tile, boxes), schema)
-        )
+
+        def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return search.search(batches, boxes)
+
+        tasks = min(max(tile_count, 1), _MAX_TASKS)
+        return tiled.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(search_tile, schema)
 
 
 def _lay_out_tiles(cells: pa.Table, cores: int) -> tuple[pa.Table, int]:
@@ -263,7 +267,7 @@ def _plan_cells(points: DataFrame, group_sizes: np.ndarray) -> Cuts:
     wanted = _SAMPLED_POINTS_PER_CELL << depth
     sample = collect_bounded(points.sample(min(1.0, wanted / int(group_sizes.sum())), seed=0), 4 * wanted, "sampled points")
     # A crowded point counts once, like the few donors that remain of it.
-    distinct = np.unique(np.array([values.to_numpy() for values in sample.columns]), axis=1)
+    distinct = np.unique(points_of(sample, sample.column_names), axis=1)
     depth = min(depth, (distinct.shape[1] // _SAMPLED_POINTS_PER_CELL).bit_length())
     equal_shares = np.linspace(0, distinct.shape[1] - 1, distinct.shape[1] >> depth << depth, dtype=np.int64)
     return cut_evenly(distinct[:, equal_shares], depth)[0]

@@ -5,14 +5,13 @@ Every function returns one row per column, also for a table without rows.
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from lotwise import scratch
 from lotwise.functions.columns import column
-from lotwise.operators.sizing import collect_bounded
+from lotwise.operators.sizing import collect_bounded, small_table
 from lotwise.operators.unions import union_by_name
 
 # 2 ** 14 buckets give a standard error of 0.8%.
@@ -35,11 +34,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         .select("column_name", "count", F.isnotnull("value").alias("filled"))
         for names in names_by_type.values()
     )
-    columns = table.sparkSession.createDataFrame(
-        pa.table({"column_name": table.columns, "data_type": [data_type for _, data_type in table.dtypes]})
-    )
     return (
-        union_by_name([counts, columns])
+        union_by_name([counts, _column_types(table)])
         .groupBy("column_name")
         .agg(
             F.max("data_type").alias("data_type"),
@@ -51,6 +47,11 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
+def _column_types(table: DataFrame) -> DataFrame:
+    rows = [{"column_name": name, "data_type": data_type} for name, data_type in table.dtypes]
+    return small_table(table.sparkSession, rows, "column_name string, data_type string")
+
+
 def profile_with_values(table: DataFrame, max_listed: int = 20) -> DataFrame:
     """Add `listed_values` to the profile: the sorted values, for columns with at most `max_listed` of them."""
     profile = scratch.checkpoint(profile_columns(table))
@@ -120,15 +121,17 @@ def estimate_profile(tables: Mapping[str, DataFrame], pooled_scope: str = "all")
 
 def smallest_positive_values(table: DataFrame) -> DataFrame:
     """Return each numeric column's smallest value above 0, and its counts of zeros and negative values."""
-    measures = {
-        name: {
-            "min_positive": F.min(F.when(column(name) > 0, column(name))).cast("double"),
-            "zero_count": F.count_if(column(name) == 0),
-            "negative_count": F.count_if(column(name) < 0),
-        }
-        for name in table.columns
-    }
-    return _aggregate_per_column(table, measures)
+    value = F.col("value").cast("double")
+    values = table.unpivot([], [column(name) for name in table.columns], "column_name", "value")
+    return (
+        union_by_name([values.where(value.isNotNull()), _column_types(table)])
+        .groupBy("column_name")
+        .agg(
+            F.min(F.when(value > 0, value)).alias("min_positive"),
+            F.count_if(value == 0).alias("zero_count"),
+            F.count_if(value < 0).alias("negative_count"),
+        )
+    )
 
 
 def column_agreement(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

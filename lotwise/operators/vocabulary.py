@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import categorical
 from lotwise.operators.encoding import MISSING_CODE
-from lotwise.operators.joins import join_lookup
+from lotwise.operators.joins import ManyToOne
 from lotwise.operators.ranking import number_rows
 
 
@@ -34,5 +34,5 @@ def apply_vocabulary(table: DataFrame, vocabulary: DataFrame, names: Sequence[st
     for name in names:
         ids = vocabulary.where(F.col("column_name") == name).select(F.col("code").alias(name), "code_id")
         code = categorical(F.coalesce("code_id", F.lit(MISSING_CODE)), f"{name}id")
-        table = join_lookup(table, ids, [name]).select("*", code).drop(name, "code_id")
+        table = ManyToOne.measured(table, ids, [name]).join(table, ids).select("*", code).drop(name, "code_id")
     return table

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise import scratch
 from lotwise.operators.areas import AREA, AREA_DISTANCE, Centres, fit_centres, refine_centres
-from lotwise.operators.groups import add_group_deviations
+from lotwise.operators.groups import PeerGroups
 from lotwise.schema import COORDINATES, LABEL, PARCEL_KEY, SNAPSHOT
 from lotwise.settings import Settings
 from lotwise.sources.store import StoredTable, read_table
@@ -66,12 +66,6 @@ def summarise_areas(snapshots: DataFrame, sales: DataFrame, centres: Centres, ye
 
 def area_deviations(snapshots: DataFrame, centres: Centres) -> DataFrame:
     """Compare each parcel with its area's means in the same year, unless the area is too small to tell."""
-    located = centres.assign(snapshots).select(*PARCEL_KEY, AREA, *_AREA_MEASURES)
-    return add_group_deviations(
-        scratch.materialize(located, "parcel-areas"),
-        AREA,
-        _AREA_MEASURES,
-        by=[SNAPSHOT],
-        min_group_size=_MIN_AREA_PARCELS,
-        skip_percent=["yearbuilt"],
-    ).drop(*_AREA_MEASURES)
+    located = scratch.materialize(centres.assign(snapshots).select(*PARCEL_KEY, AREA, *_AREA_MEASURES), "parcel-areas")
+    peers = PeerGroups.fit(located, AREA, _AREA_MEASURES, by=[SNAPSHOT])
+    return peers.add_deviations(located, _MIN_AREA_PARCELS, skip_percent=["yearbuilt"]).drop(*_AREA_MEASURES)

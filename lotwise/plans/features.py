@@ -11,7 +11,7 @@ from lotwise.functions.parsing import integer_suffix, parse_decimal
 from lotwise.operators.areas import Centres
 from lotwise.operators.cleaning import combine_columns, downcast_doubles, parse_flags
 from lotwise.operators.encoding import encode_fixed_lists
-from lotwise.operators.groups import add_group_deviations
+from lotwise.operators.groups import PeerGroups
 from lotwise.operators.neighbors import neighbor_means
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.areas import load_centres
@@ -89,27 +89,34 @@ def census_columns() -> dict[str, Column]:
 def property_features(snapshots: DataFrame, centres: Centres, years: Sequence[int]) -> DataFrame:
     """Encode and enrich every parcel. Vocabularies and centres are shared; peers come from the same year.
 
-    Vocabularies, ZIP means and neighbours are computed from the few columns that each needs. The wide table
-    itself is shuffled once, to meet the neighbour means.
+    Vocabularies, ZIP means and neighbours are computed from the few columns that each needs. The wide table is
+    shuffled once, to meet the spatial features, and at its narrowest: with its text encoded and nothing derived yet.
     """
 
-    def own_features() -> DataFrame:
-        parcels = (
+    def encoded() -> DataFrame:
+        vocabulary = fit_vocabulary(snapshots, VOCABULARY_THRESHOLDS, SNAPSHOT, years)
+        return (
             snapshots.transform(parse_flags, FLAGS)
-            .transform(encode_fixed_lists, CODE_LISTS)
-            .transform(merge_duplicate_columns)
-            .withColumns({**census_columns(), **room_columns(), **ratio_columns(), **location_columns()})
+            .withColumns(census_columns())
             .drop("rawcensustractandblock")
+            .transform(apply_vocabulary, vocabulary, list(VOCABULARY_THRESHOLDS))
+            .transform(encode_fixed_lists, CODE_LISTS)
         )
-        vocabulary = fit_vocabulary(snapshots, VOCABULARY_THRESHOLDS, SNAPSHOT, years)
-        parcels = add_group_deviations(parcels, ZIP, ZIP_MEASURES, by=[SNAPSHOT])
-        return apply_vocabulary(parcels, vocabulary, list(VOCABULARY_THRESHOLDS))
 
-    def neighbors() -> DataFrame:
-        return neighbor_means(snapshots, PARCEL, NEIGHBOR_TARGETS, COORDINATES, by=[SNAPSHOT])
+    def surroundings() -> DataFrame:
+        means = neighbor_means(snapshots, PARCEL, NEIGHBOR_TARGETS, COORDINATES, by=[SNAPSHOT])
+        return centres.assign(means).drop(*COORDINATES)
+
+    def zip_areas() -> PeerGroups:
+        return PeerGroups.fit(snapshots.withColumns(ratio_columns()), ZIP, ZIP_MEASURES, by=[SNAPSHOT])
 
-    parcels, means = run_together(snapshots.sparkSession, [own_features, neighbors])
-    return centres.assign(parcels.join(means, PARCEL_KEY, "left"))
+    parcels, spatial, peers = run_together(snapshots.sparkSession, [encoded, surroundings, zip_areas])
+    return (
+        merge_duplicate_columns(parcels)
+        .join(spatial, PARCEL_KEY, "left")
+        .withColumns({**room_columns(), **ratio_columns(), **location_columns()})
+        .transform(peers.add_deviations)
+    )
 
 
 def feature_table(spark: SparkSession, settings: Settings) -> StoredTable:

@@ -61,11 +61,6 @@ def model_inputs(training: DataFrame, settings: Settings) -> ModelInputs:
     return inputs
 
 
-def preview(training: DataFrame) -> DataFrame:
-    """Return a few training rows to look at, the same ones every time."""
-    return training.orderBy(SALE_KEY, SNAPSHOT).limit(PREVIEW_ROWS)
-
-
 def training_table(spark: SparkSession, settings: Settings) -> StoredTable:
     """Return the stored training table."""
     return StoredTable(spark, settings.output(TRAINING), partition_by=[SNAPSHOT])
@@ -77,5 +72,5 @@ def run_training_table(spark: SparkSession, settings: Settings) -> DataFrame:
     rows = training_rows(sales, feature_table(spark, settings).read()).drop(SALE_DATE)
     stored = training_table(spark, settings).replace(rows)
     with Output(spark, settings.output("training_preview")).publish() as version:
-        write_csv(preview(stored), version.folder)
+        write_csv(stored.limit(PREVIEW_ROWS), version.folder)
     return stored

@@ -61,7 +61,8 @@ def area_deviation_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def neighbor_means(spark: SparkSession, folder: str) -> DataFrame:
     """Give every parcel the distance-weighted means of four measures over its five nearest neighbours."""
-    return neighbors.neighbor_means(SNAPSHOTS.read(spark, folder), PARCEL, NEIGHBOR_TARGETS, COORDINATES, by=[SNAPSHOT])
+    snapshots = SNAPSHOTS.read(spark, folder)
+    return neighbors.neighbor_means(snapshots, PARCEL, NEIGHBOR_TARGETS, COORDINATES, by=[SNAPSHOT]).drop(*COORDINATES)
 
 
 def neighbor_mean_by_size(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from lotwise.functions.columns import column
-from lotwise.functions.parsing import parse_as, parse_decimal, parse_integer, without_null_words
+from lotwise.functions.parsing import parse_decimal, parse_integer, without_null_words
+from lotwise.sources.fields import parse_fields
 
 # Quotes are doubled, backslashes are ordinary and spaces belong to the field.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -34,22 +35,21 @@ def read_csv(spark: SparkSession, path: str, declared: StructType | None = None,
     the job. With `multiline` off, no field may hold a line break, and Spark can split large files.
     """
     text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
-    text = text.select([without_null_words(name).alias(name) for name in text.columns])
     types = {field.name: field.dataType for field in declared or []}
-    undeclared = [name for name in text.columns if name not in types]
-    if undeclared:
-        widest = text.agg(*(F.max(narrowest_type(column(name))) for name in undeclared)).first()
-        for name, position in zip(undeclared, widest):
-            types[name] = DoubleType() if position is None else INFERRED_TYPES[position]
-    return text.select([_parse_or_stop(name, types[name], path).alias(name) for name in text.columns])
-
-
-def _parse_or_stop(name: str, data_type: DataType, path: str) -> Column:
-    text = column(name)
-    if data_type == StringType():
-        return text
-    complaint = F.concat(F.lit(f"{name} in {path} is not a {data_type.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(parse_as(text, data_type), F.raise_error(complaint)))
+    if undeclared := [name for name in text.columns if name not in types]:
+        types.update(_infer_types(text, undeclared))
+    schema = StructType([StructField(name, types[name]) for name in text.columns])
+    return parse_fields(text, {name: column(name) for name in text.columns}, schema, strict=True)
+
+
+def _infer_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:
+    widest = (
+        text.select(F.posexplode(F.array(*map(column, names))).alias("position", "text"))
+        .groupBy("position")
+        .agg(F.max(narrowest_type(without_null_words("text"))))
+    )
+    found = {names[position]: INFERRED_TYPES[choice] for position, choice in widest.take(len(names))}
+    return {name: found.get(name, DoubleType()) for name in names}
 
 
 def write_csv(table: DataFrame, folder: str) -> None:

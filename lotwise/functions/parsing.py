@@ -26,6 +26,11 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
+def is_decimal(text: ColumnOrName) -> Column:
+    """Test for text that `parse_decimal` can read."""
+    return column(text).rlike(_DECIMAL) & (F.abs(column(text).try_cast("double")) <= sys.float_info.max)
+
+
 def parse_integer(text: ColumnOrName) -> Column:
     """Read a 64-bit integer; sign, leading zeros and outer spaces are allowed."""
     return _matching(text, _INTEGER).try_cast("bigint")

@@ -1,6 +1,6 @@
 """Checks of one table against another, and of values against rules."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,17 @@ def mismatching_rows(table: DataFrame, a: str, b: str, missing: float = -1) -> D
     return table.fillna(missing, [a, b]).where(F.col(a) != F.col(b))
 
 
-def find_problems(table: DataFrame, key: Sequence[str], checks: Mapping[str, tuple[str, Column]]) -> DataFrame:
-    """Return `key`, `column_name`, `problem` and the `value` as text for every failed check.
+def find_problems(
+    table: DataFrame, key: Sequence[str], names: Sequence[str], problem: str, has_problem: Column
+) -> DataFrame:
+    """Return `key`, `column_name`, `problem` and the `value` as text for every non-null value with a problem.
 
-    `checks` gives, per column, the name of a problem and the condition under which a row has it.
+    `names` are columns of one type, and `has_problem` is a condition on `column_name` and `value`.
     """
-    offending = [F.when(failed, column(name).cast("string")) for name, (_, failed) in checks.items()]
-    names, problems = F.lit(list(checks)), F.lit([problem for problem, _ in checks.values()])
     return (
-        table.select(*key, F.array(*offending).alias("values"))
-        .select(*key, F.posexplode("values").alias("check", "value"))
-        .where(F.isnotnull("value"))
-        .select(*key, F.get(names, "check").alias("column_name"), F.get(problems, "check").alias("problem"), "value")
+        table.unpivot(list(key), [column(name) for name in names], "column_name", "value")
+        .where(F.isnotnull("value") & has_problem)
+        .select(*key, "column_name", F.lit(problem).alias("problem"), F.col("value").cast("string"))
     )
 
 
@@ -34,15 +33,17 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     Each table has one row per key. The columns that both have are compared, and two nulls are equal.
     """
     compared = sorted(set(before.columns) & set(after.columns) - {key})
-    differs = {name: f"NOT old.{quoted(name)} <=> new.{quoted(name)}" for name in [key, *compared]}
-    old_key, new_key = (F.col(f"{side}.{quoted(key)}") for side in ("old", "new"))
-    kind = F.when(old_key.isNull(), "added").when(new_key.isNull(), "removed").otherwise("changed")
-    names = F.when(old_key == new_key, F.array_compact(F.array(*(F.when(F.expr(differs[n]), n) for n in compared))))
+    old, new = (
+        table.select(key, F.struct(*map(column, compared)).alias(side))
+        for side, table in (("old", before), ("new", after))
+    )
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = [F.when(F.expr(f"NOT old.{quoted(name)} <=> new.{quoted(name)}"), name) for name in compared]
+    names = F.when(kind == "changed", F.array_compact(F.array(*differing)))
     return (
-        before.alias("old")
-        .join(after.alias("new"), old_key == new_key, "full")
-        .where(F.expr(" OR ".join(differs.values())))
-        .select(F.coalesce(old_key, new_key).alias(key), kind.alias("change_kind"), names.alias("names"))
+        old.join(new, key, "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(key, kind.alias("change_kind"), names.alias("names"))
         .withColumns({"changed_count": F.array_size("names"), "changed_columns": F.array_join("names", ",")})
         .drop("names")
     )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.arithmetic import combine, within
 from lotwise.functions.columns import column, double_columns
-from lotwise.functions.parsing import parse_flag
+from lotwise.functions.parsing import TRUE_WORDS, is_decimal, parse_flag
 
 
 def is_invalid_flag(name: str) -> Column:
     """Test for text that is neither a true word nor a number. Null is not invalid."""
-    return column(name).isNotNull() & parse_flag(name).isNull()
+    return column(name).isNotNull() & ~column(name).isin(TRUE_WORDS) & ~is_decimal(name)
 
 
 def parse_flags(table: DataFrame, flags: Sequence[str], strict: bool = False, count_as: str | None = None) -> DataFrame:

@@ -9,15 +9,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import column
 from lotwise.operators.sizing import small_table
 from lotwise.operators.unions import union_by_name
 
-# The rows of a pair (x, y), both means, and the sums of squares and products around those means.
-_MOMENTS = ["n", "x", "y", "xx", "yy", "xy"]
+# Of a pair (x, y): its rows, one of them, both means measured from that one, and the sums of squares and products
+# around the means. Measuring from a real row keeps the digits of huge ids, and a constant's spread at exactly 0.
+_MOMENTS = ["n", "origin_x", "origin_y", "x", "y", "xx", "yy", "xy"]
 
 
 def correlation_matrix(table: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -40,15 +41,14 @@ def _correlate(table: DataFrame, partners: dict[str, Sequence[str]]) -> DataFram
     per_task = table.select(*(column(name).cast("double") for name in names)).mapInArrow(
         partial(_task_moments, partners), ", ".join(["pair bigint", *(f"{name} double" for name in _MOMENTS)])
     )
-    # Measuring from one task's mean keeps large values from cancelling, and a constant's spread at exactly 0.
-    offsets = {name: F.col(name) - F.min(name).over(Window.partitionBy("pair")) for name in ("x", "y")}
+    means = {name: F.expr(f"origin_{name} - min(origin_{name}) OVER (PARTITION BY pair) + {name}") for name in "xy"}
     xx, yy, xy = (
-        F.expr(f"sum({a}{b}) + (sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n))") for a, b in _MOMENTS[3:]
+        F.expr(f"sum({a}{b}) + (sum(n * {a} * {b}) - sum(n * {a}) * sum(n * {b}) / sum(n))") for a, b in _MOMENTS[-3:]
     )
     named = [{"pair": number, "column_a": a, "column_b": b} for number, (a, b) in enumerate(pairs)]
     every_pair = small_table(table.sparkSession, named, "pair bigint, column_a string, column_b string")
     return (
-        union_by_name([per_task.withColumns(offsets), every_pair])
+        union_by_name([per_task.withColumns(means), every_pair])
         .groupBy("pair")
         .agg(
             F.max("column_a").alias("column_a"),
@@ -77,15 +77,17 @@ def _task_moments(partners: dict[str, Sequence[str]], batches: Iterator[pa.Recor
 def _moments(x: np.ndarray, y: np.ndarray, rows: np.ndarray) -> tuple[float, ...]:
     if not len(rows):
         return (0.0,) * len(_MOMENTS)
-    first_x, first_y, n = x[rows[0]], y[rows[0]], len(rows)
-    x, y = x.take(rows) - first_x, y.take(rows) - first_y
+    origin_x, origin_y, n = x[rows[0]], y[rows[0]], len(rows)
+    x, y = x.take(rows) - origin_x, y.take(rows) - origin_y
     mean_x, mean_y = x.sum() / n, y.sum() / n
     x, y = x - mean_x, y - mean_y
-    return n, first_x + mean_x, first_y + mean_y, x @ x, y @ y, x @ y
+    return n, origin_x, origin_y, mean_x, mean_y, x @ x, y @ y, x @ y
 
 
 def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    share = second[0] / np.maximum(first[0] + second[0], 1)
-    step_x, step_y = steps = second[1:3] - first[1:3]
-    between = first[0] * share * np.array([step_x * step_x, step_y * step_y, step_x * step_y])
-    return np.vstack([first[0] + second[0], first[1:3] + share * steps, first[3:] + second[3:] + between])
+    n, origin, means, sums = np.split(first, [1, 3, 5])
+    other_n, other_origin, other_means, other_sums = np.split(second, [1, 3, 5])
+    origin, share = np.where(n > 0, origin, other_origin), other_n / np.maximum(n + other_n, 1)
+    step_x, step_y = steps = other_origin - origin + other_means - means
+    between = n * share * np.array([step_x * step_x, step_y * step_y, step_x * step_y])
+    return np.vstack([n + other_n, origin, means + share * steps, sums + other_sums + between])

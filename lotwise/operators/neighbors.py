@@ -33,9 +33,9 @@ log = logging.getLogger(__name__)
 NEIGHBORS = 5
 TILE_ROWS = 300_000
 MAX_CELLS = 1 << 16
+MAX_TASKS = 1 << 17
 
 _MAX_CELLS_OVER_ALL_GROUPS = 1 << 19
-_MAX_TASKS = 1 << 17
 _SAMPLED_POINTS_PER_CELL = 64
 _NEIGHBOR_LIST = "array<struct<squared_distance: double, id: bigint, value: double>>"
 
@@ -243,7 +243,7 @@ class _NeighborJoin:
         def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return search.search(batches, boxes)
 
-        tasks = min(max(tile_count, 1), _MAX_TASKS)
+        tasks = min(max(tile_count, 1), MAX_TASKS)
         return tiled.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(search_tile, schema)
 
 

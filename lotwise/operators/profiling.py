@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType
 
 from lotwise import scratch
-from lotwise.functions.columns import column
+from lotwise.functions.columns import column, quoted
 from lotwise.operators.sizing import collect_bounded, small_table
 from lotwise.operators.unions import union_by_name
 
@@ -21,24 +21,20 @@ _SKETCH_BITS = 14
 def profile_columns(table: DataFrame) -> DataFrame:
     """Return each column's type, row count, exact distinct count (null is a value) and filled share.
 
-    Values are counted by (column, value), which spreads over all tasks. Columns of one type are unpivoted
+    Values are counted by (column, value), which spreads over all tasks. Columns of one type are counted
     together, so no number is turned into text.
     """
-    names_by_type: dict[str, list[Column]] = {}
-    for name, data_type in table.dtypes:
-        names_by_type.setdefault(data_type, []).append(column(name))
-    counts = union_by_name(
-        table.unpivot([], names, "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-        .select("column_name", "count", F.isnotnull("value").alias("filled"))
-        for names in names_by_type.values()
-    )
+    types = dict(table.dtypes)
+    counts = [
+        _value_counts(table, [name for name in types if types[name] == data_type])
+        for data_type in sorted(set(types.values()))
+    ]
+    type_of = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
     return (
-        union_by_name([counts, _column_types(table)])
+        union_by_name([*counts, _every_column(table)])
         .groupBy("column_name")
         .agg(
-            F.max("data_type").alias("data_type"),
+            type_of[F.col("column_name")].alias("data_type"),
             F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
             F.count("count").alias("distinct_count"),
             F.sum(F.when(F.col("filled"), F.col("count")).otherwise(0)).alias("non_null_count"),
@@ -47,9 +43,17 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def _column_types(table: DataFrame) -> DataFrame:
-    rows = [{"column_name": name, "data_type": data_type} for name, data_type in table.dtypes]
-    return small_table(table.sparkSession, rows, "column_name string, data_type string")
+def _value_counts(table: DataFrame, names: list[str]) -> DataFrame:
+    return (
+        table.select(F.posexplode(F.array(*map(column, names))).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .select(F.get(F.lit(names), "position").alias("column_name"), "count", F.isnotnull("value").alias("filled"))
+    )
+
+
+def _every_column(table: DataFrame) -> DataFrame:
+    return small_table(table.sparkSession, [{"column_name": name} for name in table.columns], "column_name string")
 
 
 def profile_with_values(table: DataFrame, max_listed: int = 20) -> DataFrame:
@@ -59,8 +63,11 @@ def profile_with_values(table: DataFrame, max_listed: int = 20) -> DataFrame:
     names = few["column_name"].to_pylist()
     if not names:
         return profile.withColumn("listed_values", F.lit(None).cast("string"))
-    listings = {name: {"listed_values": _listing(name, table.schema[name].dataType)} for name in names}
-    return profile.join(_aggregate_per_column(table, listings), "column_name", "left")
+    listings = [
+        F.struct(F.lit(name).alias("column_name"), _listing(name, table.schema[name].dataType).alias("listed_values"))
+        for name in names
+    ]
+    return profile.join(table.agg(F.array(*listings).alias("rows")).select(F.inline("rows")), "column_name", "left")
 
 
 def _listing(name: str, data_type: DataType) -> Column:
@@ -76,47 +83,35 @@ def _listing(name: str, data_type: DataType) -> Column:
     return F.array_join(F.transform(F.sort_array(values), as_text), "|")
 
 
-def _aggregate_per_column(table: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Compute every column's aggregates in one pass, and return them as one row per column."""
-    return table.agg(_column_rows(measures).alias("rows")).select(F.inline("rows"))
-
-
-def _column_rows(measures: Mapping[str, Mapping[str, Column]]) -> Column:
-    return F.array(
-        *(
-            F.struct(F.lit(name).alias("column_name"), *(value.alias(title) for title, value in own.items()))
-            for name, own in measures.items()
-        )
-    )
-
-
 def estimate_profile(tables: Mapping[str, DataFrame], pooled_scope: str = "all") -> DataFrame:
     """Profile each table with estimated distinct counts, and all of them together, in a single pass.
 
     Only one fixed-size sketch per column leaves each task. The pooled figures merge those sketches.
     """
+    per_table = union_by_name(
+        _sketch_columns(table).withColumn("profile_scope", F.explode(F.lit([scope, pooled_scope])))
+        for scope, table in tables.items()
+    )
+    rows, filled = (F.coalesce(F.sum(name), F.lit(0)) for name in ("rows", "filled"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), filled) + (filled < rows).cast("bigint")
+    return per_table.groupBy("profile_scope", "column_name").agg(
+        rows.alias("row_count"), filled.alias("non_null_count"), estimate.alias("distinct_estimate")
+    )
 
-    def sketches(scope: str, table: DataFrame) -> DataFrame:
-        measures = {
-            name: {
-                "rows": F.count("*"),
-                "filled": F.count(column(name)),
-                "sketch": F.hll_sketch_agg(F.xxhash64(column(name)), _SKETCH_BITS),
-            }
-            for name in table.columns
-        }
-        return _aggregate_per_column(table, measures).withColumn("profile_scope", F.explode(F.lit([scope, pooled_scope])))
-
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return (
-        union_by_name(sketches(scope, table) for scope, table in tables.items())
-        .groupBy("profile_scope", "column_name")
+
+def _sketch_columns(table: DataFrame) -> DataFrame:
+    hashes = F.array(*(F.expr(f"nvl2({name}, xxhash64({name}), NULL)") for name in map(quoted, table.columns)))
+    sketches = (
+        table.select(F.posexplode(hashes).alias("position", "hash"))
+        .groupBy("position")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum("filled").alias("non_null_count"),
-            F.least(estimate, F.sum("rows")).alias("distinct_estimate"),
+            F.count("*").alias("rows"),
+            F.count("hash").alias("filled"),
+            F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
         )
+        .withColumn("column_name", F.get(F.lit(table.columns), "position"))
     )
+    return union_by_name([sketches, _every_column(table)])
 
 
 def smallest_positive_values(table: DataFrame) -> DataFrame:
@@ -124,7 +119,7 @@ def smallest_positive_values(table: DataFrame) -> DataFrame:
     value = F.col("value").cast("double")
     values = table.unpivot([], [column(name) for name in table.columns], "column_name", "value")
     return (
-        union_by_name([values.where(value.isNotNull()), _column_types(table)])
+        union_by_name([values.where(value.isNotNull()), _every_column(table)])
         .groupBy("column_name")
         .agg(
             F.min(F.when(value > 0, value)).alias("min_positive"),

@@ -1,5 +1,6 @@
-"""Size checks that come before anything is collected or broadcast."""
+"""Size checks that come before anything is collected, broadcast or repartitioned."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -9,10 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotwise.functions.columns import column
+from lotwise.sources import files
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
+_FEW_FILES = 32
+_ROW_GROUP_BYTES = 64 * 1024 * 1024
+_MIN_TASK_BYTES = 256 * 1024
+
 
 def collect_bounded(table: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Collect a table whose size is set by a parameter, such as a model. More rows are an error."""
@@ -37,3 +43,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     ]
     row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def spread(table: DataFrame, *key: str) -> DataFrame:
+    """Shuffle a table by its unique `key` if its files would leave most cores idle, and leave it alone otherwise.
+
+    A task reads at least one whole Parquet row group. Use this before work that costs much more than a shuffle.
+    """
+    spark, paths = table.sparkSession, table.inputFiles()
+    if not 0 < len(paths) <= _FEW_FILES:
+        return table
+    sizes = [files.size(spark, path) for path in paths]
+    reading_tasks = sum(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, sum(sizes) // _MIN_TASK_BYTES)
+    return table.repartition(useful_tasks, *key) if useful_tasks > 2 * reading_tasks else table

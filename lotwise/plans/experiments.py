@@ -19,6 +19,7 @@ from lotwise.operators.sizing import small_table
 from lotwise.plans.features import feature_table
 from lotwise.plans.training import learnable_rows, model_inputs, split_sales, training_rows, training_table
 from lotwise.schema import LABEL, PARCEL, PARCEL_KEY, SALE_DATE, SNAPSHOT
+from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.store import Output, StoredTable
 
@@ -54,6 +55,7 @@ def _dated_training_rows(spark: SparkSession, settings: Settings) -> DataFrame:
     return scratch.materialize(training_rows(sales, feature_table(spark, settings).read()), "dated-sales")
 
 
+@tuned_for_wide_tables
 def run_holdout_fit(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit one model on the train side, save it in `holdout_model`, and predict every labelled sale."""
     training = _dated_training_rows(spark, settings)
@@ -63,6 +65,7 @@ def run_holdout_fit(spark: SparkSession, settings: Settings) -> DataFrame:
     return model.predict(holdout.rows).select(*PARCEL_KEY, SALE_DATE, LABEL, SPLIT, PREDICTION)
 
 
+@tuned_for_wide_tables
 def run_early_stopping(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit until validation stops improving. Save the best round in `best_round_model`, and report the curve."""
     training = training_table(spark, settings).read()
@@ -72,6 +75,7 @@ def run_early_stopping(spark: SparkSession, settings: Settings) -> DataFrame:
     return StoredTable(spark, settings.output("report/learning_curve")).replace(curve.to_table(spark))
 
 
+@tuned_for_wide_tables
 def run_search(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit every parameter combination on one split. Save each model in `search_models`, and report its errors."""
     training = training_table(spark, settings).read()
@@ -93,6 +97,7 @@ def run_search(spark: SparkSession, settings: Settings) -> DataFrame:
     return StoredTable(spark, settings.output("report/search")).replace(small_table(spark, results, schema))
 
 
+@tuned_for_wide_tables
 def run_ablation(spark: SparkSession, settings: Settings) -> DataFrame:
     """Refit with each dropped column group put back, and report what it does to the errors."""
     training = training_table(spark, settings).read()
@@ -110,6 +115,7 @@ def run_ablation(spark: SparkSession, settings: Settings) -> DataFrame:
     return StoredTable(spark, settings.output("report/ablation")).replace(small_table(spark, results, schema))
 
 
+@tuned_for_wide_tables
 def run_backtest(spark: SparkSession, settings: Settings) -> DataFrame:
     """Train on the earlier years, predict every sale of the last one, and report the errors."""
     if len(settings.years) < 2:

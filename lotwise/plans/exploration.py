@@ -17,6 +17,7 @@ from lotwise.operators.joins import join_large
 from lotwise.operators.profiling import level_counts, profile_with_values, smallest_positive_values
 from lotwise.operators.unions import union_by_name
 from lotwise.schema import CENSUS_IDS, CODE_LISTS, LABEL, PARCEL_KEY, SALE_DATE, SNAPSHOT, TEXT_CODES
+from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.store import StoredTable
 
@@ -105,6 +106,7 @@ def code_level_counts(sales: DataFrame, snapshots: DataFrame, years: Sequence[in
     return level_counts(snapshots.join(sales_per_parcel, PARCEL_KEY, "left"), list(CODE_LISTS), weights)
 
 
+@tuned_for_wide_tables
 def run_exploration(spark: SparkSession, settings: Settings) -> DataFrame:
     """Audit the row counts, then profile and correlate the sold parcels. Reports go to `report/`."""
 

@@ -17,6 +17,7 @@ from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.areas import load_centres
 from lotwise.plans.validation import invalid_flags
 from lotwise.schema import CODE_LISTS, COORDINATES, FLAGS, PARCEL, PARCEL_KEY, SNAPSHOT, ZIP
+from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.store import StoredTable
 
@@ -90,17 +91,19 @@ def property_features(snapshots: DataFrame, centres: Centres, years: Sequence[in
     """Encode and enrich every parcel. Vocabularies and centres are shared; peers come from the same year.
 
     Vocabularies, ZIP means and neighbours are computed from the few columns that each needs. The wide table is
-    shuffled once, to meet the spatial features, and at its narrowest: with its text encoded and nothing derived yet.
+    shuffled once, to meet the spatial features, and before anything is added to it.
     """
 
     def encoded() -> DataFrame:
         vocabulary = fit_vocabulary(snapshots, VOCABULARY_THRESHOLDS, SNAPSHOT, years)
         return (
-            snapshots.transform(parse_flags, FLAGS)
+            snapshots.transform(encode_fixed_lists, CODE_LISTS)
+            .transform(merge_duplicate_columns)
+            .repartition(*PARCEL_KEY)
+            .transform(parse_flags, FLAGS)
             .withColumns(census_columns())
             .drop("rawcensustractandblock")
             .transform(apply_vocabulary, vocabulary, list(VOCABULARY_THRESHOLDS))
-            .transform(encode_fixed_lists, CODE_LISTS)
         )
 
     def surroundings() -> DataFrame:
@@ -112,8 +115,7 @@ def property_features(snapshots: DataFrame, centres: Centres, years: Sequence[in
 
     parcels, spatial, peers = run_together(snapshots.sparkSession, [encoded, surroundings, zip_areas])
     return (
-        merge_duplicate_columns(parcels)
-        .join(spatial, PARCEL_KEY, "left")
+        parcels.join(spatial, PARCEL_KEY, "left")
         .withColumns({**room_columns(), **ratio_columns(), **location_columns()})
         .transform(peers.add_deviations)
     )
@@ -124,6 +126,7 @@ def feature_table(spark: SparkSession, settings: Settings) -> StoredTable:
     return StoredTable(spark, settings.output(FEATURES), partition_by=[SNAPSHOT])
 
 
+@tuned_for_wide_tables
 def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
     """Build the `features` table of all parcels. Invalid flags go to `report/invalid_flags`."""
     centres = load_centres(spark, settings)

@@ -11,6 +11,7 @@ from lotwise.operators.cleaning import drop_outliers
 from lotwise.operators.joins import join_large
 from lotwise.plans.features import feature_table
 from lotwise.schema import BASE_YEAR, DROP_GROUPS, LABEL, PARCEL_KEY, SALE_DATE, SALE_KEY, SALES_SCHEMA, SNAPSHOT
+from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.csv_files import write_csv
 from lotwise.sources.store import Output, StoredTable
@@ -66,6 +67,7 @@ def training_table(spark: SparkSession, settings: Settings) -> StoredTable:
     return StoredTable(spark, settings.output(TRAINING), partition_by=[SNAPSHOT])
 
 
+@tuned_for_wide_tables
 def run_training_table(spark: SparkSession, settings: Settings) -> DataFrame:
     """Join the sales to the stored features, and write `training` and a `training_preview` CSV."""
     sales = settings.sales(spark)

@@ -1,33 +1,33 @@
 """Finding the snapshot values that the feature job cannot read or does not know."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.parsing import parse_decimal
+from lotwise.functions.parsing import is_decimal
 from lotwise.operators.audits import find_problems
 from lotwise.operators.cleaning import is_invalid_flag
+from lotwise.operators.unions import union_by_name
 from lotwise.schema import CENSUS_IDS, CODE_LISTS, FLAGS, PARCEL_KEY
 from lotwise.settings import Settings
 from lotwise.sources.store import StoredTable
 
 
-def _flag_checks() -> dict[str, tuple[str, Column]]:
-    return {name: ("invalid_flag", is_invalid_flag(name)) for name in FLAGS}
-
-
 def invalid_flags(snapshots: DataFrame) -> DataFrame:
     """List every flag that is neither a true word nor a number."""
-    return find_problems(snapshots, PARCEL_KEY, _flag_checks())
+    return find_problems(snapshots, PARCEL_KEY, FLAGS, "invalid_flag", is_invalid_flag("value"))
 
 
 def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     """List invalid flags, census ids that are no numbers, and codes outside their lists. Null is no problem."""
-    checks = {
-        **_flag_checks(),
-        **{name: ("not_a_number", F.isnotnull(name) & parse_decimal(name).isNull()) for name in CENSUS_IDS},
-        **{name: ("unknown_code", ~F.col(name).isin(codes)) for name, codes in CODE_LISTS.items()},
-    }
-    return find_problems(snapshots, PARCEL_KEY, checks)
+    code_lists = F.map_from_arrays(F.lit(list(CODE_LISTS)), F.lit(list(CODE_LISTS.values())).cast("array<array<double>>"))
+    is_listed = F.array_contains(code_lists[F.col("column_name")], F.col("value"))
+    return union_by_name(
+        [
+            invalid_flags(snapshots),
+            find_problems(snapshots, PARCEL_KEY, CENSUS_IDS, "not_a_number", ~is_decimal("value")),
+            find_problems(snapshots, PARCEL_KEY, list(CODE_LISTS), "unknown_code", ~is_listed),
+        ]
+    )
 
 
 def run_validation(spark: SparkSession, settings: Settings) -> DataFrame:

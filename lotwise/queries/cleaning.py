@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise import scratch
 from lotwise.functions.arithmetic import COMBINE_METHODS, combine
 from lotwise.operators import cleaning, encoding
+from lotwise.operators.sizing import spread
 from lotwise.operators.target_encoding import TargetEncoding
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.exploration import sold_parcels
@@ -52,7 +53,8 @@ def combine_columns(spark: SparkSession, folder: str) -> DataFrame:
 def typed_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the snapshots over as typed CSV, and return them as the receiving job reads them."""
     path = scratch.new_folder(spark, "typed-csv")
-    write_typed_csv(encoding.mark_categorical(SNAPSHOTS.read(spark, folder), _MAIN_CATEGORIES), path)
+    snapshots = spread(SNAPSHOTS.read(spark, folder), PARCEL)
+    write_typed_csv(encoding.mark_categorical(snapshots, _MAIN_CATEGORIES), path)
     return read_typed_csv(spark, path)
 
 

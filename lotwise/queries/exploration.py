@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.functions.columns import double_columns
 from lotwise.operators import correlation, profiling
 from lotwise.operators.audits import changed_rows
+from lotwise.operators.sizing import spread
 from lotwise.operators.unions import union_tagged
 from lotwise.plans import exploration
 from lotwise.queries.defaults import scratch_settings
@@ -42,12 +43,13 @@ def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every column of each full snapshot, to see which are nearly empty or constant."""
-    return _per_snapshot(spark, folder, profiling.profile_columns)
+    return _per_snapshot(spark, folder, lambda snapshot: profiling.profile_columns(spread(snapshot, PARCEL)))
 
 
 def approx_profile_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the snapshots in one pass, with estimated distinct counts per year and for both together."""
-    return profiling.estimate_profile({str(year): SNAPSHOTS.read_year(spark, folder, year) for year in YEARS})
+    snapshots = {str(year): spread(SNAPSHOTS.read_year(spark, folder, year), PARCEL) for year in YEARS}
+    return profiling.estimate_profile(snapshots)
 
 
 def numeric_sales_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,7 +66,8 @@ FROM {SOLD}"""
 
 CORRELATION_MATRIX = f"""
 WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, COLUMNS(* EXCLUDE (snapshot_year))::DOUBLE FROM ({NUMERIC_SALES})),
+    SELECT row_number() OVER () AS row_no, COLUMNS(* EXCLUDE (snapshot_year))::DOUBLE FROM ({NUMERIC_SALES})
+    UNION ALL BY NAME SELECT 0 AS row_no),
 cells AS (FROM numbered UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (row_no))))),
 pairs AS (
     SELECT a.name AS column_a, b.name AS column_b, a.value + 0 * b.value AS x, b.value + 0 * a.value AS y

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.functions.columns import double_columns
 from lotwise.operators import quantiles
 from lotwise.operators.dominant import dominant_values
+from lotwise.operators.sizing import spread
 from lotwise.schema import LABEL, PARCEL, PARCEL_KEY, SALE_DATE, SALES_SCHEMA, SNAPSHOT, YEARS, ZIP
 from lotwise.sources.inputs import SALES, SNAPSHOTS
 
@@ -51,5 +52,5 @@ def dominant_value_by_zip(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the borders of 255 equally filled bins per numeric column, to bin both snapshots alike."""
-    snapshots = SNAPSHOTS.read(spark, folder)
+    snapshots = spread(SNAPSHOTS.read(spark, folder), PARCEL)
     return quantiles.bin_edges(snapshots, double_columns(snapshots), _BINS)

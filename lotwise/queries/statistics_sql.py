@@ -51,7 +51,8 @@ def _dominant_values(values: str, keys: str) -> str:
 
 DOMINANT_VALUE_BY_COLUMN = _dominant_values(
     f"""SELECT snapshot_year, parcelid, column_name, value
-    FROM {SNAPSHOTS} UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(TYPICAL_COLUMNS)}))""",
+    FROM (FROM {SNAPSHOTS} UNION ALL BY NAME SELECT unnest([2016, 2017]) AS snapshot_year)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(TYPICAL_COLUMNS)}))""",
     "snapshot_year, column_name",
 )
 

@@ -1,9 +1,17 @@
-"""The Spark session used by the command line and the tests."""
+"""The Spark session used by the command line and the tests, and the tuning that jobs run with."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# Whole-stage code generation puts all columns of a stage into one method. For tables as wide as these, the JVM
+# optimises that method late or never, and stages run two to three times slower than with a method per operator.
+WIDE_TABLE_TUNING = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without `master`, the one that `spark-submit` was given applies."""
@@ -20,3 +28,20 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def tuned_for_wide_tables(job: Callable[..., T]) -> Callable[..., T]:
+    """Apply `WIDE_TABLE_TUNING` while a job runs, except where the session has values of its own."""
+
+    @wraps(job)
+    def tuned(spark: SparkSession, *arguments, **options) -> T:
+        applied = [name for name in WIDE_TABLE_TUNING if spark.conf.get(name, None) is None]
+        for name in applied:
+            spark.conf.set(name, WIDE_TABLE_TUNING[name])
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
+
+    return tuned

@@ -10,6 +10,7 @@ from lotwise.plans.areas import load_centres
 from lotwise.plans.features import ZIP_MEASURES, ratio_columns
 from lotwise.plans.prediction import load_snapshot_model, score_month
 from lotwise.schema import PARCEL, PARCEL_KEY, PARCEL_TRAITS, SNAPSHOT, ZIP
+from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.inputs import SNAPSHOTS
 from lotwise.sources.store import KeyedTable, StoredTable
@@ -35,6 +36,7 @@ def newest_records(parcels: DataFrame) -> DataFrame:
     return merged.select(PARCEL, "first_year", "newest.*").select(PARCEL, SNAPSHOT, "first_year", *PARCEL_TRAITS)
 
 
+@tuned_for_wide_tables
 def run_current_parcel_stream(spark: SparkSession, settings: Settings) -> DataFrame:
     """Keep each parcel's most recent record in `stream/current_parcels`, in whatever order the years arrive."""
     parcels = _arriving_parcels(spark, settings).withColumn("first_year", F.col(SNAPSHOT))

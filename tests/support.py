@@ -1,13 +1,23 @@
 """Test data folders, DuckDB views over them, and comparison of tables regardless of row order."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lotwise.sources import files
 
 TABLES = [
     "properties_2016",
@@ -59,7 +69,7 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 
 def rows_of(table: DataFrame, *names: str) -> list[tuple]:
-    """Return some columns, or all, as tuples in the order of the table's first column."""
+    """Return some columns, or all, as tuples, sorted by the table's columns from left to right."""
     return [tuple(row) for row in table.orderBy(table.columns).select(*(names or ["*"])).collect()]
 
 
@@ -70,4 +80,33 @@ def frame(table: DataFrame) -> pd.DataFrame:
 
 def physical_plan(table: DataFrame) -> str:
     """Return the physical plan as text."""
-    return table._jdf.queryExecution().executedPlan().toString()
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
+def write_rows(path: Path, rows: list[dict], schema: StructType | None = None) -> None:
+    """Write rows as one Parquet file. Columns of `schema` that a row lacks are null."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema) if schema else None), path)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_finish(monkeypatch: pytest.MonkeyPatch, output: str, after: int = 0) -> Iterator[None]:
+    """Let `after` versions of an output finish, and stop the job when the files of the next are written."""
+    write_json, finished = files.write_json, []
+
+    def write_or_stop(spark: SparkSession, path: str, content: dict) -> None:
+        if f"/{output}/output_version" in path:
+            if len(finished) == after:
+                raise Stop
+            finished.append(path)
+        write_json(spark, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises((Stop, StreamingQueryException)):
+        patch.setattr(files, "write_json", write_or_stop)
+        yield

@@ -7,7 +7,17 @@ from dataclasses import asdict
 
 from lotwise import scratch
 from lotwise.modeling.parameters import DEFAULTS
-from lotwise.plans import areas, deliveries, experiments, exploration, features, prediction, training, validation, workflow
+from lotwise.plans import (
+    areas,
+    deliveries,
+    experiments,
+    exploration,
+    features,
+    prediction,
+    training,
+    validation,
+    workflow,
+)
 from lotwise.session import build_session
 from lotwise.settings import Settings
 from lotwise.sources.store import Output
@@ -80,7 +90,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lotwise").setLevel(logging.INFO)
     spark = build_session(master)
     Output(spark, settings.output(f"settings/{job}")).note(**asdict(settings))
-    try:
+    with scratch.temporary(spark):
         JOBS[job](spark, settings)
-    finally:
-        scratch.release(spark)

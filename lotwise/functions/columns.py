@@ -20,6 +20,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(quoted(value)) if isinstance(value, str) else value
 
 
+def select_exactly(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select the columns with exactly these names. On wide tables this is far quicker than a `column` for each."""
+    return table.selectExpr(*map(quoted, names))
+
+
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
     """Stop with an error that names every one of `names` that `table` lacks."""
     present = set(table.columns)

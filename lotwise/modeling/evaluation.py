@@ -7,7 +7,9 @@ from lotwise.functions.columns import ColumnOrName, column
 from lotwise.modeling.inputs import SPLIT, TRAIN, VALIDATION
 from lotwise.modeling.trees import PREDICTION
 
-HOLDOUT_SCHEMA = "train_rows bigint, validation_rows bigint, train_mae double, validation_mae double, baseline_mae double"
+HOLDOUT_SCHEMA = (
+    "train_rows bigint, validation_rows bigint, train_mae double, validation_mae double, baseline_mae double"
+)
 
 
 def mean_absolute_error(label: ColumnOrName, prediction: ColumnOrName = PREDICTION) -> Column:

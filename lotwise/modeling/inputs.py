@@ -30,7 +30,8 @@ class ModelInputs:
         kept = [field for field in table.schema if field.name not in excluded]
         if unusable := [field.name for field in kept if not isinstance(field.dataType, (NumericType, BooleanType))]:
             raise ValueError(f"Model inputs must be numbers; encode or exclude {', '.join(unusable)}.")
-        return cls([field.name for field in kept], [name for name in categorical_columns(table) if name not in excluded])
+        categorical = [name for name in categorical_columns(table) if name not in excluded]
+        return cls([field.name for field in kept], categorical)
 
 
 def holdout_split(

@@ -39,6 +39,11 @@ class Parameters:
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}.")
 
+    @property
+    def preparation(self) -> tuple[str, int, float]:
+        """Return the parameters that shape the training vectors. All others only shape the trees."""
+        return self.learner, self.max_bins, self.smoothing
+
     @property
     def depth(self) -> int:
         """Return the greatest depth that keeps within `max_leaves`; Spark ML grows trees level by level."""

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise import scratch
 from lotwise.functions.columns import require_columns
 from lotwise.operators.kdtree import PointIndex, points_of
 from lotwise.operators.sizing import collect_bounded
@@ -88,10 +89,10 @@ class Clusters:
             F.least(F.greatest(F.sum(weight * F.col(name)) / F.sum(weight), F.min(name)), F.max(name)).alias(name)
             for name in centres.coordinates
         ]
-        squared = F.sum(weight * F.col(AREA_DISTANCE) * F.col(AREA_DISTANCE))
-        totals = centres.assign(points).groupBy(AREA).agg(F.sum(weight).alias("count"), squared.alias("squared"), *means)
-        totals = collect_bounded(totals, MAX_CENTRES, "areas").drop_null()
-        clusters = cls(centres, np.zeros(len(centres.ids), np.int64), np.zeros(len(centres.ids)), centres.positions.copy())
+        sums = [F.sum(weight).alias("count"), F.sum(_weighted_error()).alias("squared")]
+        totals = collect_bounded(centres.assign(points).groupBy(AREA).agg(*sums, *means), MAX_CENTRES, "areas")
+        totals, size = totals.drop_null(), len(centres.ids)
+        clusters = cls(centres, np.zeros(size, np.int64), np.zeros(size), centres.positions.copy())
         filled = np.searchsorted(centres.ids, totals[AREA].to_numpy())
         clusters.point_count[filled] = totals["count"].to_numpy()
         clusters.squared_distance_sum[filled] = totals["squared"].to_numpy()
@@ -151,21 +152,22 @@ def _next_centres(points: DataFrame, clusters: Clusters, count: int) -> Centres:
     coordinates = clusters.centres.coordinates
     positions = clusters.means[:, clusters.point_count > 0]
     if spare := count - positions.shape[1]:
-        error = F.col("weight") * F.col(AREA_DISTANCE) * F.col(AREA_DISTANCE)
-        worst = clusters.centres.assign(points).orderBy(error.desc(), *coordinates).limit(spare).toArrow()
+        worst = clusters.centres.assign(points).orderBy(_weighted_error().desc(), *coordinates).limit(spare).toArrow()
         positions = np.hstack([positions, points_of(worst, coordinates)])
     return _numbered(coordinates, positions)
 
 
+def _weighted_error() -> Column:
+    return F.col("weight") * F.col(AREA_DISTANCE) * F.col(AREA_DISTANCE)
+
+
 @contextmanager
 def _weighted_points(table: DataFrame, coordinates: Sequence[str]) -> Iterator[DataFrame]:
-    """Cache each distinct complete point once, with its number of rows as `weight`."""
+    """Store each distinct complete point once, with its number of rows as `weight`, for the block's iterations."""
     complete = table.select(*(F.col(name).cast("double") for name in coordinates)).dropna()
-    points = complete.groupBy(*coordinates).agg(F.count("*").alias("weight")).sortWithinPartitions(*coordinates).persist()
-    try:
-        yield points
-    finally:
-        points.unpersist()
+    weighted = complete.groupBy(*coordinates).agg(F.count("*").alias("weight"))
+    with scratch.temporary(table.sparkSession):
+        yield scratch.materialize(weighted.sortWithinPartitions(*coordinates), "points")
 
 
 def _numbered(coordinates: Sequence[str], positions: np.ndarray) -> Centres:

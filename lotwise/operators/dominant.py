@@ -9,6 +9,7 @@ from lotwise import scratch
 from lotwise.operators.joins import ManyToOne
 
 _CLUSTERS = range(3)
+_ITERATIONS_PER_PLAN = 5
 _FACTS = ["value_count", "ends_mean", "low", "high"]
 
 
@@ -19,18 +20,20 @@ def dominant_values(rows: DataFrame, keys: Sequence[str], value: str, order: str
     midrange and maximum. Three values or fewer give the mean of the first and last in `order` instead.
     All groups move together, one aggregation per iteration, so no group is ever gathered in one task.
     """
-    counted = scratch.checkpoint(
+    counted = scratch.materialize(
         rows.dropna(subset=list(keys))
         .groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .agg(F.count(value).alias("weight"), F.min(order).alias("first_seen"), F.max(order).alias("last_seen"))
+        .agg(F.count(value).alias("weight"), F.min(order).alias("first_seen"), F.max(order).alias("last_seen")),
+        "value-counts",
     )
     groups = scratch.checkpoint(_starting_centres(counted, keys))
     values = counted.select(*keys, "value", "weight")
     to_groups = ManyToOne.measured(values, groups, keys)
     nearest, moved = _nearest_centre(), _moved_centres()
-    for _ in range(iterations):
-        assigned = to_groups.join(values, groups, "inner").withColumn("cluster", nearest)
-        groups = scratch.checkpoint(assigned.groupBy(*keys).agg(*moved))
+    for done in range(iterations):
+        if done and done % _ITERATIONS_PER_PLAN == 0:
+            groups = scratch.checkpoint(groups)
+        groups = to_groups.join(values, groups, "inner").withColumn("cluster", nearest).groupBy(*keys).agg(*moved)
 
     largest = F.greatest(
         *(F.struct(F.col(f"size_{c}").alias("size"), (-F.col(f"centre_{c}")).alias("negated")) for c in _CLUSTERS)

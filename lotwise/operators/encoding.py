@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import categorical, categorical_columns, column
+from lotwise.functions.columns import categorical, categorical_columns, column, quoted
 from lotwise.operators.joins import join_lookup
 from lotwise.operators.sizing import collect_bounded
 
@@ -34,7 +35,7 @@ def _position(name: str, listed: Sequence) -> Column:
     """Return the value's position from 0, or null if it is null or not listed."""
     if not listed:
         return F.lit(None).cast("int")
-    return F.map_from_arrays(F.lit(list(listed)), F.sequence(F.lit(0), F.lit(len(listed) - 1)))[column(name)]
+    return F.map_from_arrays(F.lit(np.array(listed)), F.lit(np.arange(len(listed), dtype=np.int32)))[column(name)]
 
 
 def encode_min_shift(table: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -79,10 +80,11 @@ class OneHotLayout:
         if len({name.lower() for name in [*kept, *self.names]}) < len(kept) + len(self.names):
             raise ValueError("Some indicators would share a name with another column; encode the levels first.")
         indicators = [
-            column(name).eqNullSafe(level).cast("int").alias(_indicator_name(name, level))
-            for name, level in self._indicators()
+            f"int({quoted(f'_{name}_slot')} <=> {number}) AS {quoted(_indicator_name(name, level))}"
+            for number, (name, level) in enumerate(self._indicators())
         ]
-        return table.select(*map(column, kept), *indicators)
+        slots = {f"_{name}": slot for name, slot in self.slots().items()}
+        return table.withColumns(slots).selectExpr(*map(quoted, kept), *indicators)
 
     def slots(self) -> dict[str, Column]:
         """Return the sparse form of `widen`: per column, the number of the indicator that is 1, if any."""

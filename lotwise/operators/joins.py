@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.operators.sizing import fits_broadcast
+from lotwise.operators.sizing import TableSize
 
 HOT_KEY_ROWS = 200_000
 # Keys beyond the hottest thousand hold under 0.1% of the rows each and are joined unsalted.
@@ -45,7 +45,7 @@ class ManyToOne:
     @classmethod
     def measured(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "ManyToOne":
         """Broadcast if the already computed `lookup` proves small, and shuffle otherwise."""
-        return cls(keys, broadcast=True) if fits_broadcast(lookup) else cls.shuffled(rows, keys)
+        return cls(keys, broadcast=True) if TableSize.measure(lookup).fits_broadcast else cls.shuffled(rows, keys)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", match_nulls: bool = False) -> DataFrame:
         """Return the columns of `rows`, then the other columns of `lookup`. `how` is left or inner."""
@@ -89,6 +89,8 @@ def join_large(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     If `rows` prove few, as in a micro-batch, their keys filter `other` at its scan, so only matches are shuffled.
     """
     wanted = rows.select(*keys)
-    if fits_broadcast(wanted):
+    size = TableSize.measure(wanted)
+    if size.fits_broadcast:
         other = other.join(F.broadcast(wanted), list(keys), "left_semi")
-    return ManyToOne.shuffled(rows, keys).join(rows, other, how)
+    method = ManyToOne.shuffled(rows, keys) if size.rows > HOT_KEY_ROWS else ManyToOne(keys)
+    return method.join(rows, other, how)

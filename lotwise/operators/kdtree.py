@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 _LEAF_POINTS = 16
-_PAIRS_PER_STEP = 16_384
+_PAIRS_PER_STEP = 4096
 
 
 def points_of(rows: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Exact k-nearest-neighbour joins, in any number of dimensions.
 
 Of the donors that share a point, only the few with the lowest ids can ever be chosen, so the others are left
-out first. If each group's donors then fit into one tile, every slice of its rows is searched against all of
+out first. If each group's donors then fit into one cell, every slice of its rows is searched against all of
 them. Larger groups take two passes:
 
 1. Space is cut into cells of about equally many donors, so dense towns get small cells. A sample places the
@@ -31,12 +31,15 @@ from lotwise.operators.unions import union_by_name
 log = logging.getLogger(__name__)
 
 NEIGHBORS = 5
-TILE_ROWS = 300_000
-MAX_CELLS = 1 << 16
-MAX_TASKS = 1 << 17
+# Cells aim at `CELL_ROWS` donors. Once there are `MAX_CELLS` they grow instead, and past `TILE_ROWS` they are sliced.
+CELL_ROWS = 300_000
+MAX_CELLS = 1 << 17
+TILE_ROWS = 4_000_000
+MAX_TASKS = 1 << 18
 
 _MAX_CELLS_OVER_ALL_GROUPS = 1 << 19
 _SAMPLED_POINTS_PER_CELL = 64
+_MIN_SLICE_ROWS = 5000
 _NEIGHBOR_LIST = "array<struct<squared_distance: double, id: bigint, value: double>>"
 
 # Takes the name of a column of neighbour lists and their greatest length.
@@ -153,7 +156,7 @@ class _NeighborJoin:
         records = union_by_name([first_per_key(donors, alike, ["id"], self.search.candidates), rows])
         groups = self._describe(union_by_name([donors, rows]).withColumn("cell", F.lit(0)))
         donor_counts = groups["donors"].to_numpy()
-        if donor_counts.max(initial=0) <= TILE_ROWS:
+        if donor_counts.max(initial=0) <= CELL_ROWS:
             lists = self._search_tiles(records.withColumn("cell", F.lit(0)), groups)
             return lists.select(*self.row_columns, *self.summaries)
 
@@ -223,18 +226,18 @@ class _NeighborJoin:
                 boxes[(*group, value)] = Boxes(low.to_numpy(float).T, high.to_numpy(float).T, counts.to_numpy())
         return boxes
 
-    def _search_tiles(self, records: DataFrame, cells: pa.Table, boxes: Mapping[tuple, Boxes] | None = None) -> DataFrame:
+    def _search_tiles(self, records: DataFrame, cells: pa.Table, boxes: Mapping | None = None) -> DataFrame:
         """Bring each slice of a cell's rows together with each slice of its donors, one task per such tile."""
         spark, search = records.sparkSession, self.search
-        layout, tile_count = _lay_out_tiles(cells, spark.sparkContext.defaultParallelism)
-        own_slice = F.pmod(F.xxhash64("id"), F.when(F.col("is_donor"), F.col("donor_slices")).otherwise(F.col("row_slices")))
-        other_slices = F.when(F.col("is_donor"), F.col("row_slices")).otherwise(F.col("donor_slices"))
-        row_slice = F.when(F.col("is_donor"), F.col("other_slice")).otherwise(own_slice)
-        donor_slice = F.when(F.col("is_donor"), own_slice).otherwise(F.col("other_slice"))
+        counts = cells.select([*self.cell_key, "rows", "donors"])
+        layout, tile_count = _lay_out_tiles(counts, spark.sparkContext.defaultParallelism)
+        own_slice = "pmod(xxhash64(id), if(is_donor, donor_slices, row_slices))"
+        row_slice = F.expr(f"if(is_donor, other_slice, {own_slice})")
+        donor_slice = F.expr(f"if(is_donor, {own_slice}, other_slice)")
         tile = (F.col("first_tile") + row_slice * F.col("donor_slices") + donor_slice).cast("int")
         tiled = (
             records.join(F.broadcast(spark.createDataFrame(layout)), self.cell_key)
-            .withColumn("other_slice", F.explode(F.sequence(F.lit(0), other_slices - 1)))
+            .withColumn("other_slice", F.expr("explode(sequence(0, if(is_donor, row_slices, donor_slices) - 1))"))
             .select(*records.columns, "donor_slices", donor_slice.alias("donor_slice"), tile.alias("tile"))
         )
         lists = ", ".join(f"{name} {_NEIGHBOR_LIST}" for name in search.values)
@@ -252,20 +255,26 @@ def _lay_out_tiles(cells: pa.Table, cores: int) -> tuple[pa.Table, int]:
     cells = cells.filter(cells["rows"].to_numpy() > 0)
     rows, donors = cells["rows"].to_numpy(), cells["donors"].to_numpy()
     # Each slice of rows needs its own copy of the donors, so idle cores are filled only up to a point.
-    slice_rows = np.minimum(np.maximum(rows.sum() / cores, donors / 4 + 5000), TILE_ROWS)
+    most_rows = np.minimum(np.maximum(2 * donors, CELL_ROWS), TILE_ROWS)
+    slice_rows = np.minimum(np.maximum(rows.sum() / cores, donors / 4 + _MIN_SLICE_ROWS), most_rows)
     row_slices = np.ceil(rows / slice_rows).astype(np.int32)
     donor_slices = np.ceil(np.maximum(donors, 1) / TILE_ROWS).astype(np.int32)
     tiles = row_slices * donor_slices
-    for name, values in {"row_slices": row_slices, "donor_slices": donor_slices, "first_tile": tiles.cumsum() - tiles}.items():
-        cells = cells.append_column(name, pa.array(values))
-    return cells, int(tiles.sum())
+    layout = (
+        cells.append_column("row_slices", pa.array(row_slices))
+        .append_column("donor_slices", pa.array(donor_slices))
+        .append_column("first_tile", pa.array(tiles.cumsum() - tiles))
+    )
+    return layout, int(tiles.sum())
 
 
 def _plan_cells(points: DataFrame, group_sizes: np.ndarray) -> Cuts:
-    """Choose cuts that leave the largest group's cells well within a tile."""
-    depth = math.ceil(math.log2(min(1.5 * group_sizes.max() / TILE_ROWS, MAX_CELLS)))
+    """Choose cuts that leave the largest group's cells well below `CELL_ROWS`."""
+    most_cells = min(MAX_CELLS, _MAX_CELLS_OVER_ALL_GROUPS // len(group_sizes))
+    depth = min(math.ceil(math.log2(1.5 * group_sizes.max() / CELL_ROWS)), most_cells.bit_length() - 1)
     wanted = _SAMPLED_POINTS_PER_CELL << depth
-    sample = collect_bounded(points.sample(min(1.0, wanted / int(group_sizes.sum())), seed=0), 4 * wanted, "sampled points")
+    fraction = min(1.0, wanted / int(group_sizes.sum()))
+    sample = collect_bounded(points.sample(fraction, seed=0), 4 * wanted, "sampled points")
     # A crowded point counts once, like the few donors that remain of it.
     distinct = np.unique(points_of(sample, sample.column_names), axis=1)
     depth = min(depth, (distinct.shape[1] // _SAMPLED_POINTS_PER_CELL).bit_length())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwise import scratch
 from lotwise.functions.columns import ColumnOrName
 from lotwise.operators.joins import join_lookup
-from lotwise.operators.sizing import fits_broadcast
+from lotwise.operators.sizing import TableSize
 
 
 def first_per_key(
@@ -30,11 +30,11 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name:
     A large table is cut into ranges that are numbered separately and then shifted by their offsets.
     """
     rows = scratch.checkpoint(rows)
-    if fits_broadcast(rows):
+    if TableSize.measure(rows).fits_broadcast:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1)
     ranged = scratch.checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    rows_so_far = F.sum("count").over(Window.partitionBy(*by).orderBy("_range"))
-    offsets = ranged.groupBy(*by, "_range").count().select(*by, "_range", (rows_so_far - F.col("count")).alias("_offset"))
+    rows_before = F.sum("count").over(Window.partitionBy(*by).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(*by, "_range").count().select(*by, "_range", rows_before.alias("_offset"))
     place_in_range = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order)) - 1
     return (
         join_lookup(ranged, offsets, [*by, "_range"], match_nulls=True)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,28 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema)).coalesce(1)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table of flat columns is small enough to copy to every executor."""
-    text_bytes = [
-        F.coalesce(F.octet_length(column(name)), F.lit(0))
-        for name, data_type in table.dtypes
-        if data_type in ("string", "binary")
-    ]
-    row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+@dataclass(frozen=True)
+class TableSize:
+    """The rows of a table of flat columns, and the bytes that they take in memory."""
+
+    rows: int
+    bytes: int
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> "TableSize":
+        """Count both exactly. Spark's own estimates go by compressed file sizes and can be far too low."""
+        text_bytes = [
+            F.coalesce(F.octet_length(column(name)), F.lit(0))
+            for name, data_type in table.dtypes
+            if data_type in ("string", "binary")
+        ]
+        row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+        return cls(*table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Say whether the table is small enough to copy to every executor."""
+        return self.bytes <= BROADCAST_BYTES
 
 
 def spread(table: DataFrame, *key: str) -> DataFrame:

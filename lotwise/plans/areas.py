@@ -61,7 +61,8 @@ def summarise_areas(snapshots: DataFrame, sales: DataFrame, centres: Centres, ye
         )
     )
     every_area = centres.to_table(snapshots.sparkSession).select(F.explode(F.lit(list(years))).alias(SNAPSHOT), AREA)
-    return every_area.join(scratch.checkpoint(measured), [SNAPSHOT, AREA], "left").fillna(0, ["parcel_count", "sale_count"])
+    summary = every_area.join(scratch.checkpoint(measured), [SNAPSHOT, AREA], "left")
+    return summary.fillna(0, ["parcel_count", "sale_count"])
 
 
 def area_deviations(snapshots: DataFrame, centres: Centres) -> DataFrame:

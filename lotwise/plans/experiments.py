@@ -11,10 +11,10 @@ from lotwise import scratch
 from lotwise.concurrency import run_together
 from lotwise.modeling.boosting import fit_regressor, fit_with_early_stopping
 from lotwise.modeling.evaluation import HOLDOUT_SCHEMA, holdout_errors, mean_absolute_error
-from lotwise.modeling.inputs import SPLIT, TRAIN, VALIDATION
+from lotwise.modeling.inputs import SPLIT, TRAIN, VALIDATION, ModelInputs
 from lotwise.modeling.parameters import PARAMETER_SCHEMA, Parameters
-from lotwise.modeling.regressor import Regressor
 from lotwise.modeling.trees import PREDICTION
+from lotwise.modeling.vectors import TrainingSet
 from lotwise.operators.sizing import small_table
 from lotwise.plans.features import feature_table
 from lotwise.plans.training import learnable_rows, model_inputs, split_sales, training_rows, training_table
@@ -42,10 +42,14 @@ class Holdout:
         train, validation = (rows.where(F.col(SPLIT) == side) for side in (TRAIN, VALIDATION))
         return cls(rows, train, validation, train.agg(F.avg(LABEL)).first()[0])
 
-    def errors(self, model: Regressor) -> dict[str, float | None]:
-        """Measure and log a model's errors on both sides."""
-        errors = holdout_errors(model.predict(self.rows), LABEL, self.train_mean)
-        log.info("%s gives %s", model.parameters, errors)
+    def prepare(self, inputs: ModelInputs, parameters: Parameters) -> TrainingSet:
+        """Turn both sides into vectors."""
+        return TrainingSet.prepare(self.train, LABEL, inputs, parameters, self.validation)
+
+    def errors(self, scored: DataFrame) -> dict[str, float | None]:
+        """Measure and log the errors on both sides, given a model's predictions for `rows`."""
+        errors = holdout_errors(scored, LABEL, self.train_mean)
+        log.info("The holdout split gives %s", errors)
         return errors
 
 
@@ -61,8 +65,10 @@ def run_holdout_fit(spark: SparkSession, settings: Settings) -> DataFrame:
     training = _dated_training_rows(spark, settings)
     holdout = Holdout.of(training, settings)
     model = fit_regressor(holdout.train, LABEL, model_inputs(training, settings), settings.first_parameters())
-    model.save(spark, settings.output("holdout_model"), **holdout.errors(model))
-    return model.predict(holdout.rows).select(*PARCEL_KEY, SALE_DATE, LABEL, SPLIT, PREDICTION)
+    scored = model.predict(holdout.rows).select(*PARCEL_KEY, SALE_DATE, LABEL, SPLIT, PREDICTION)
+    scored = StoredTable(spark, settings.output("report/holdout")).replace(scored)
+    model.save(spark, settings.output("holdout_model"), **holdout.errors(scored))
+    return scored
 
 
 @tuned_for_wide_tables
@@ -70,8 +76,9 @@ def run_early_stopping(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit until validation stops improving. Save the best round in `best_round_model`, and report the curve."""
     training = training_table(spark, settings).read()
     holdout, inputs = Holdout.of(training, settings), model_inputs(training, settings)
-    model, curve = fit_with_early_stopping(holdout.train, holdout.validation, LABEL, inputs, settings.first_parameters())
-    model.save(spark, settings.output("best_round_model"), **holdout.errors(model))
+    parameters = settings.first_parameters()
+    model, curve = fit_with_early_stopping(holdout.prepare(inputs, parameters), parameters)
+    model.save(spark, settings.output("best_round_model"), **holdout.errors(model.predict(holdout.rows)))
     return StoredTable(spark, settings.output("report/learning_curve")).replace(curve.to_table(spark))
 
 
@@ -80,17 +87,20 @@ def run_search(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit every parameter combination on one split. Save each model in `search_models`, and report its errors."""
     training = training_table(spark, settings).read()
     holdout, inputs = Holdout.of(training, settings), model_inputs(training, settings)
+    grid = settings.parameter_grid()
+    one_of_each = {parameters.preparation: parameters for parameters in grid}
+    prepared = {preparation: holdout.prepare(inputs, parameters) for preparation, parameters in one_of_each.items()}
 
     def attempt(parameters: Parameters, path: str) -> dict:
-        model, curve = fit_with_early_stopping(holdout.train, holdout.validation, LABEL, inputs, parameters)
-        errors = holdout.errors(model)
+        model, curve = fit_with_early_stopping(prepared[parameters.preparation], parameters)
+        errors = holdout.errors(model.predict(holdout.rows))
         model.save(spark, path, **errors)
         return {**asdict(parameters), "rounds_kept": curve.best_round, **errors, "model_path": path}
 
     with Output(spark, settings.output("search_models")).publish() as models:
         attempts = [
             partial(attempt, parameters, f"{models.folder}/combination_{number:03d}")
-            for number, parameters in enumerate(settings.parameter_grid(), start=1)
+            for number, parameters in enumerate(grid, start=1)
         ]
         results = run_together(spark, attempts, settings.parallel_fits)
     schema = f"{PARAMETER_SCHEMA}, rounds_kept int, {HOLDOUT_SCHEMA}, model_path string"
@@ -107,7 +117,8 @@ def run_ablation(spark: SparkSession, settings: Settings) -> DataFrame:
         still_dropped = [group for group in settings.drop_groups if group != restored]
         inputs = model_inputs(training, replace(settings, drop_groups=still_dropped))
         model = fit_regressor(holdout.train, LABEL, inputs, settings.first_parameters())
-        return {"restored_group": restored, "input_count": len(inputs.names), **holdout.errors(model)}
+        errors = holdout.errors(model.predict(holdout.rows))
+        return {"restored_group": restored, "input_count": len(inputs.names), **errors}
 
     attempts = [partial(attempt, restored) for restored in ["none", *settings.drop_groups]]
     results = run_together(spark, attempts, settings.parallel_fits)

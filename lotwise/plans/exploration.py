@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from lotwise.concurrency import run_together
 from lotwise.functions.parsing import parse_decimal
 from lotwise.operators.audits import mismatching_rows
 from lotwise.operators.cleaning import binarize_flags
-from lotwise.operators.correlation import correlation_matrix, label_correlations
+from lotwise.operators.correlation import correlation_matrix
 from lotwise.operators.joins import join_large
 from lotwise.operators.profiling import level_counts, profile_with_values, smallest_positive_values
 from lotwise.operators.unions import union_by_name
@@ -117,13 +116,18 @@ def run_exploration(spark: SparkSession, settings: Settings) -> DataFrame:
     sales = settings.sales(spark)
     _report_mismatches(report("row_counts", audit_pairing(sales, snapshots, settings.years)), settings.strict)
 
-    sold = scratch.materialize(sold_parcels(sales, snapshots), "sold-parcels")
-    numeric = numeric_view(sold).drop(SNAPSHOT)
-    reports = {
-        "correlations": correlation_matrix(numeric, numeric.columns),
-        "label_correlations": label_correlations(numeric, numeric.columns, LABEL),
-        "census_id_mismatches": census_id_mismatches(sold),
-        "smallest_census_ids": smallest_positive_values(numeric.select(CENSUS_IDS)),
-    }
-    jobs = [partial(report, name, table) for name, table in reports.items()]
-    return run_together(spark, [lambda: report("profile", profile_with_values(sold.drop(SNAPSHOT))), *jobs])[0]
+    def correlate(numeric: DataFrame) -> None:
+        matrix = report("correlations", correlation_matrix(numeric, numeric.columns))
+        with_label = matrix.where(F.col("column_b") == LABEL).drop("column_b")
+        report("label_correlations", with_label.withColumnRenamed("column_a", "column_name"))
+
+    with scratch.temporary(spark):
+        sold = scratch.materialize(sold_parcels(sales, snapshots), "sold-parcels")
+        numeric = numeric_view(sold).drop(SNAPSHOT)
+        jobs = [
+            lambda: report("profile", profile_with_values(sold.drop(SNAPSHOT))),
+            lambda: correlate(numeric),
+            lambda: report("census_id_mismatches", census_id_mismatches(sold)),
+            lambda: report("smallest_census_ids", smallest_positive_values(numeric.select(CENSUS_IDS))),
+        ]
+        return run_together(spark, jobs)[0]

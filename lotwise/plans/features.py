@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from lotwise import scratch
 from lotwise.concurrency import run_together
 from lotwise.functions.arithmetic import combine, missing_indicator, ratio, rotated
 from lotwise.functions.parsing import integer_suffix, parse_decimal
@@ -139,5 +140,6 @@ def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
             raise ValueError(message)
         log.warning(message)
 
-    features = property_features(snapshots, centres, settings.years)
-    return feature_table(spark, settings).replace(downcast_doubles(features) if settings.downcast else features)
+    with scratch.temporary(spark):
+        features = property_features(snapshots, centres, settings.years)
+        return feature_table(spark, settings).replace(downcast_doubles(features) if settings.downcast else features)

@@ -19,8 +19,8 @@ def invalid_flags(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     """List invalid flags, census ids that are no numbers, and codes outside their lists. Null is no problem."""
-    code_lists = F.map_from_arrays(F.lit(list(CODE_LISTS)), F.lit(list(CODE_LISTS.values())).cast("array<array<double>>"))
-    is_listed = F.array_contains(code_lists[F.col("column_name")], F.col("value"))
+    cases = " ".join(f"WHEN '{name}' THEN value IN ({', '.join(map(str, own))})" for name, own in CODE_LISTS.items())
+    is_listed = F.expr(f"CASE column_name {cases} END")
     return union_by_name(
         [
             invalid_flags(snapshots),

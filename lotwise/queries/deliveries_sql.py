@@ -38,7 +38,8 @@ def _accepted(table: str, schema: StructType) -> str:
     SELECT file_name, line_no, file_name[-8:-5]::INT AS snapshot_year,
         {", ".join(f"{value} AS {name}" for name, value in values.items())}
     FROM records
-    WHERE parcelid IS NOT NULL AND {" AND ".join(f"({text} IS NULL) = ({name} IS NULL)" for name, text in texts.items())}"""
+    WHERE parcelid IS NOT NULL
+        AND {" AND ".join(f"({text} IS NULL) = ({name} IS NULL)" for name, text in texts.items())}"""
 
 
 DELIVERED_PARCELS = _accepted("property_csv_lines", SNAPSHOT_SCHEMA)

@@ -84,7 +84,8 @@ def nearest_parcels(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_nearest_parcels(spark: SparkSession, folder: str) -> DataFrame:
     """Like `nearest_parcels` without the search across cell borders, provided 95% of the lists are proven exact."""
-    return neighbors.neighbor_table(SNAPSHOTS.read(spark, folder, YEARS[-1:]), PARCEL, COORDINATES, min_recall=_MIN_RECALL)
+    parcels = SNAPSHOTS.read(spark, folder, YEARS[-1:])
+    return neighbors.neighbor_table(parcels, PARCEL, COORDINATES, min_recall=_MIN_RECALL)
 
 
 def nearby_sale_error(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ _OWN_PERIOD = """CASE WHEN transactiondate IS NOT NULL
 PERIOD_MEDIAN_FEATURES = f"SELECT snapshot_year, parcelid, logerror, {each(_OWN_PERIOD, _KINDS)} FROM {SALES}"
 
 _PRIOR_PERIOD = """(
-    SELECT median(e.logerror) FROM train_2016 e WHERE {0}(e.transactiondate) = {0}(s.transactiondate)) AS logerror_{0}"""
+    SELECT median(e.logerror) FROM train_2016 e
+    WHERE {0}(e.transactiondate) = {0}(s.transactiondate)) AS logerror_{0}"""
 PRIOR_YEAR_MEDIAN_FEATURES = f"""
 SELECT parcelid, transactiondate, logerror, {each(_PRIOR_PERIOD, ["month", "quarter"])} FROM train_2017 s"""
 

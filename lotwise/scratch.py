@@ -7,12 +7,15 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.sources import files
 
-_RUN_FOLDER = f"lotwise-{uuid.uuid4().hex}"
+_SUBFOLDER = ContextVar("scratch_subfolder", default="lotwise")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -37,7 +40,7 @@ def _local_folder(master: str) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Return a shared path that nothing has been written to yet."""
-    return f"{checkpoint_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_folder(spark)}/{_SUBFOLDER.get()}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
@@ -53,8 +56,14 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the folders that `new_folder` made in this process, once nothing reads them any more."""
-    if spark.sparkContext.getCheckpointDir() is not None:
-        file_system, own_folder = files.locate(spark, f"{checkpoint_folder(spark)}/{_RUN_FOLDER}")
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """Gather the folders that the block makes under a fresh name, and remove them when it ends."""
+    name = f"lotwise-{uuid.uuid4().hex}"
+    file_system, own_folder = files.locate(spark, f"{checkpoint_folder(spark)}/{name}")
+    outer = _SUBFOLDER.set(name)
+    try:
+        yield
+    finally:
+        _SUBFOLDER.reset(outer)
         file_system.delete(own_folder, True)

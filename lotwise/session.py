@@ -19,6 +19,7 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every expression makes wide plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -19,7 +19,6 @@ class Settings:
     input_folder: str
     output_folder: str
     years: Sequence[int] = YEARS
-    multiline_csv: bool = True
     strict: bool = False
     seed: int = 42
 
@@ -63,11 +62,11 @@ class Settings:
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """Read the parcel snapshots of all years as one table."""
-        return SNAPSHOTS.read(spark, self.input_folder, self.years, self.multiline_csv)
+        return SNAPSHOTS.read(spark, self.input_folder, self.years)
 
     def sales(self, spark: SparkSession) -> DataFrame:
         """Read the sales of all years as one table. A sale belongs to its file's year, whatever its date."""
-        return SALES.read(spark, self.input_folder, self.years, self.multiline_csv)
+        return SALES.read(spark, self.input_folder, self.years)
 
     def output(self, name: str) -> str:
         """Return the path of one of the outputs."""

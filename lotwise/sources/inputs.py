@@ -42,19 +42,19 @@ class YearlyInput:
                 return path
         raise FileNotFoundError(f"Missing input: found neither {' nor '.join(candidates)}.")
 
-    def read_year(self, spark: SparkSession, folder: str, year: int, multiline: bool = True) -> DataFrame:
+    def read_year(self, spark: SparkSession, folder: str, year: int) -> DataFrame:
         """Read one year. The declared columns must be there; any others pass through."""
         path = self.find(spark, folder, year)
-        table = read_csv(spark, path, self.schema, multiline) if path.endswith(".csv") else spark.read.parquet(path)
+        table = read_csv(spark, path, self.schema) if path.endswith(".csv") else spark.read.parquet(path)
         require_columns(table, self.schema.names, path)
         return table
 
-    def read(self, spark: SparkSession, folder: str, years: Sequence[int] = YEARS, multiline: bool = True) -> DataFrame:
+    def read(self, spark: SparkSession, folder: str, years: Sequence[int] = YEARS) -> DataFrame:
         """Read `years` as one table, with each file's year as `snapshot_year`.
 
         Jobs scan their inputs several times, so CSV is parsed once into Parquet in the scratch folder.
         """
-        tables = {full_year(year): self.read_year(spark, folder, year, multiline) for year in years}
+        tables = {full_year(year): self.read_year(spark, folder, year) for year in years}
         pooled = union_tagged(SNAPSHOT, tables)
         any_csv = any(self.find(spark, folder, year).endswith(".csv") for year in years)
         return scratch.materialize(pooled, self.stem) if any_csv else pooled

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotwise.functions.columns import column
+from lotwise.functions.columns import select_exactly
 from lotwise.sources import files
 
 _MARKER = "_finished.json"
@@ -110,7 +110,7 @@ class StoredTable(Output):
     def _scan(self, parts: list[str], schema: dict) -> DataFrame:
         columns = StructType.fromJson(schema)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part}" for part in parts)).select(*map(column, columns.names))
+        return select_exactly(reader.parquet(*(f"{self.path}/{part}" for part in parts)), columns.names)
 
 
 class KeyedTable(StoredTable):
@@ -143,7 +143,7 @@ class KeyedTable(StoredTable):
         changes = self._scan(notes["parts"][1:], notes["schema"])
         changed_keys = changes.select(self.key)
         changed = self.merge(base.join(changed_keys, self.key, "left_semi").unionByName(changes))
-        return base.join(changed_keys, self.key, "left_anti").unionByName(changed).select(*map(column, base.columns))
+        return select_exactly(base.join(changed_keys, self.key, "left_anti").unionByName(changed), base.columns)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Update and insert `rows`, and return them as stored. Once many changes are pending, they are folded in."""

@@ -66,8 +66,9 @@ def run_error_stream(spark: SparkSession, settings: Settings) -> DataFrame:
         )
         if so_far is None:
             return weeks
-        pooled_mae = F.sum(F.col("mae") * F.col("sale_count")) / F.sum("sale_count")
-        return weeks.unionByName(so_far).groupBy("week_start").agg(F.sum("sale_count").alias("sale_count"), pooled_mae.alias("mae"))
+        count = F.sum("sale_count")
+        mae = F.sum(F.col("mae") * F.col("sale_count")) / count
+        return weeks.unionByName(so_far).groupBy("week_start").agg(count.alias("sale_count"), mae.alias("mae"))
 
     table = StoredTable(spark, settings.output("stream/weekly_errors"))
     return run_stream(_arriving_sales(spark, settings), table, folding(table, add_batch), settings.stream_interval)

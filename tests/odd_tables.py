@@ -15,7 +15,7 @@ FIRST_ID = 9_000_000_000_000_000_001
 SAVED_MODELS = ["area_centres", "model_nodes"]
 
 _TEXTS = ["", " ", "NULL", "NA", "%", "%0A", '"', "a,b", "a\\", "line\r\nbreak", "#x", "é", "é", "\U0001f3e0", "￮"]
-_NUMBER_TEXTS = ["1e3", " -.5 ", "5.", "+7", "1d", "Infinity", "NaN", "1e999", "0x10", "1\n", "\t1", "١", "60371066 007 "]
+_NUMERALS = ["1e3", " -.5 ", "5.", "+7", "1d", "Infinity", "NaN", "1e999", "0x10", "1\n", "\t1", "١", "60371066 007 "]
 
 
 def _odd_parcels(year: int) -> list[dict]:
@@ -29,7 +29,7 @@ def _odd_parcels(year: int) -> list[dict]:
         {"storytypeid": 1e12, "heatingorsystemtypeid": -1.0, "lotsizesquarefeet": 1e15, "yearbuilt": float(year)},
         *({**tower, "taxvaluedollarcnt": 1000.0 * floor if floor % 3 else None} for floor in range(20)),
         *({"propertyzoningdesc": text, "hashottuborspa": text} for text in _TEXTS),
-        *({"fireplaceflag": text, "censustractandblock": text, "rawcensustractandblock": "7"} for text in _NUMBER_TEXTS),
+        *({"fireplaceflag": text, "censustractandblock": text, "rawcensustractandblock": "7"} for text in _NUMERALS),
         *({"propertycountylandusecode": code} for code in _TEXTS[-2:] for _ in range(300 if year == 2016 else 1)),
     ]
     return [{"parcelid": FIRST_ID + number, **row} for number, row in enumerate(rows)] + [{"parcelid": -year}]

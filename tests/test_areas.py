@@ -22,7 +22,8 @@ def squared_distances(points, centres):
 
 
 def test_ties_go_to_the_lowest_id(spark):
-    centres = Centres.from_table(spark.createDataFrame([(9, 10, 0), (4, 0, 0)], "area_id long, x int, y int"), ["x", "y"])
+    saved = spark.createDataFrame([(9, 10, 0), (4, 0, 0)], "area_id long, x int, y int")
+    centres = Centres.from_table(saved, ["x", "y"])
     points = spark.createDataFrame([(None, 1), (3, 4), (5, 0), (9, 0)], "x int, y int")
     assert rows_of(centres.assign(points), "area_id", "area_center_distance") == [(None, None), (4, 5), (4, 5), (9, 1)]
 

@@ -11,6 +11,7 @@ from lotwise.modeling.evaluation import mean_absolute_error
 from lotwise.modeling.inputs import ModelInputs
 from lotwise.modeling.parameters import BOOSTED, DEFAULTS, parameter_grid
 from lotwise.modeling.regressor import Regressor
+from lotwise.modeling.vectors import TrainingSet
 from lotwise.operators.encoding import mark_categorical
 from lotwise.queries import common_sql
 from lotwise.queries.features import holdout_split
@@ -27,7 +28,11 @@ def quick(learner=BOOSTED, **changes):
 def planted(spark, first, last, noise=0.0):
     """Return rows whose label depends on a number, on its being null, and on a set of categories."""
     rows = spark.range(first, last, numPartitions=2).selectExpr(
-        "id", "nullif(pmod(hash(id), 10), 9) AS size", "int(id % 7) - 1 AS kind", "1.5D AS constant", "double(NULL) AS blank"
+        "id",
+        "nullif(pmod(hash(id), 10), 9) AS size",
+        "int(id % 7) - 1 AS kind",
+        "1.5D AS constant",
+        "double(NULL) AS blank",
     )
     signal = F.expr("CASE WHEN size IS NULL THEN -2 WHEN size > 4 THEN 1 ELSE 0 END + if(kind IN (-1, 2, 4), 3, 0)")
     return mark_categorical(rows, ["kind"]).withColumn("label", signal + F.xxhash64("id") / 2.0**63 * noise)
@@ -66,7 +71,8 @@ def test_a_handful_of_rows_gives_finite_predictions(spark, learner, row_count):
 
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(spark):
     train, validation = planted(spark, 0, 300, noise=3), planted(spark, 300, 600, noise=3)
-    model, curve = fit_with_early_stopping(train, validation, "label", INPUTS, quick(rounds=1000, patience=3))
+    data = TrainingSet.prepare(train, "label", INPUTS, quick(), validation)
+    model, curve = fit_with_early_stopping(data, quick(rounds=1000, patience=3))
     assert curve.best_round == np.argmin(curve.validation_mae) + 1 == len(model.trees)
     assert len(curve.validation_mae) == len(curve.train_mae) == curve.best_round + 3
     assert error_of(model, validation) == pytest.approx(min(curve.validation_mae))
@@ -74,7 +80,8 @@ def test_boosting_stops_after_its_patience_and_keeps_the_best_round(spark):
 
 
 def test_without_validation_rows_all_rounds_are_kept(spark):
-    model, curve = fit_with_early_stopping(planted(spark, 0, 99), planted(spark, 0, 0), "label", INPUTS, quick(rounds=2))
+    data = TrainingSet.prepare(planted(spark, 0, 99), "label", INPUTS, quick(), planted(spark, 0, 0))
+    model, curve = fit_with_early_stopping(data, quick(rounds=2))
     assert len(model.trees) == 2
     assert rows_of(curve.to_table(spark), "validation_mae", "is_best") == [(None, False), (None, True)]
 
@@ -93,7 +100,8 @@ def test_inputs_are_the_numeric_columns_that_are_not_excluded(spark):
 
 def test_a_grid_holds_every_combination_with_first_values_first():
     grid = parameter_grid(BOOSTED, {"max_leaves": [191, 31], "rounds": 5, "seed": [1, 2]})
-    assert [(each.max_leaves, each.rounds, each.seed) for each in grid] == [(191, 5, 1), (191, 5, 2), (31, 5, 1), (31, 5, 2)]
+    chosen = [(each.max_leaves, each.rounds, each.seed) for each in grid]
+    assert chosen == [(191, 5, 1), (191, 5, 2), (31, 5, 1), (31, 5, 2)]
     assert all(2**each.depth <= each.max_leaves for each in grid)
 
 

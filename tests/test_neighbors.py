@@ -39,6 +39,12 @@ def test_several_targets_are_refused(spark):
         neighbors.neighbor_mean(spark.range(1), "id", ["a", "b"], "x", "mean")
 
 
+def use_small_cells(monkeypatch, cell_rows, tile_rows=neighbors.TILE_ROWS):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbors, "MAX_TASKS", 4)
+
+
 def crowded_points() -> pd.DataFrame:
     """Return a tower with a third of all rows, a lattice full of ties, remote points and two tiny groups."""
     random = np.random.default_rng(1)
@@ -46,13 +52,13 @@ def crowded_points() -> pd.DataFrame:
     places = np.vstack([np.full((250, 2), 7), lattice, random.integers(-(10**6), 10**6, (100, 2))])
     points = pd.DataFrame(places, columns=["x", "y"]).assign(id=random.permutation(len(places)), group="main")
     points.loc[[0, 300, 700], "group"] = ["pair", "pair", "alone"]
-    return points.assign(common=points["id"].where(points["id"] % 9 > 0), rare=points["id"].where(points["id"] % 97 == 0))
+    ids = points["id"]
+    return points.assign(common=ids.where(ids % 9 > 0), rare=ids.where(ids % 97 == 0))
 
 
-@pytest.mark.parametrize("tile_rows", [neighbors.TILE_ROWS, 100, 10])
-def test_crowded_and_remote_points_get_exact_lists(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
-    monkeypatch.setattr(neighbors, "MAX_TASKS", 4)
+@pytest.mark.parametrize(("cell_rows", "tile_rows"), [(1000, 1000), (100, 1000), (100, 100), (10, 10)])
+def test_crowded_and_remote_points_get_exact_lists(spark, monkeypatch, cell_rows, tile_rows):
+    use_small_cells(monkeypatch, cell_rows, tile_rows)
     points = crowded_points()
     table = spark.createDataFrame(points)
     found = neighbors.nearest_neighbors(table, table, "id", ["x", "y"], ["common", "rare"], by=["group"]).collect()
@@ -76,19 +82,24 @@ def test_crowded_and_remote_points_get_exact_lists(spark, monkeypatch, tile_rows
     ids=["location", "size", "traits", "sales"],
 )
 def test_two_passes_give_the_brute_force_result(spark, monkeypatch, odd_folder, query, statement):
-    monkeypatch.setattr(neighbors, "TILE_ROWS", 60)
-    monkeypatch.setattr(neighbors, "MAX_TASKS", 4)
+    use_small_cells(monkeypatch, 60, 60)
     assert_same_rows(query(spark, odd_folder), run_sql(odd_folder, statement))
 
 
-@pytest.mark.parametrize("tile_rows", [neighbors.TILE_ROWS, 900, 60])
-def test_the_cheaper_search_keeps_its_recall(spark, monkeypatch, odd_folder, tile_rows):
-    monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
-    monkeypatch.setattr(neighbors, "MAX_TASKS", 4)
+def test_cells_beyond_the_size_of_a_tile_are_sliced_without_loss(spark, monkeypatch, odd_folder):
+    use_small_cells(monkeypatch, 100, 100)
+    monkeypatch.setattr(neighbors, "MAX_CELLS", 4)
+    assert_same_rows(spatial.nearest_parcels(spark, odd_folder), run_sql(odd_folder, spatial_sql.NEAREST_PARCELS))
+
+
+@pytest.mark.parametrize("cell_rows", [neighbors.CELL_ROWS, 900, 60])
+def test_the_cheaper_search_keeps_its_recall(spark, monkeypatch, odd_folder, cell_rows):
+    use_small_cells(monkeypatch, cell_rows)
     found = frame(spatial.approx_nearest_parcels(spark, odd_folder)).sort_values(["parcelid", "neighbor_rank"])
     exact = run_sql(odd_folder, spatial_sql.NEAREST_PARCELS).to_pandas()
     places = run_sql(odd_folder, "SELECT parcelid, latitude, longitude FROM properties_2017").to_pandas()
-    own, other = (places.set_index("parcelid").loc[found[name]].to_numpy() for name in ("parcelid", "neighbor_parcelid"))
+    places = places.set_index("parcelid")
+    own, other = (places.loc[found[name]].to_numpy() for name in ("parcelid", "neighbor_parcelid"))
 
     np.testing.assert_allclose(found["distance"], np.hypot(*(own - other).T))
     assert found.equals(found.sort_values(["parcelid", "distance", "neighbor_parcelid"]))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise import scratch, session
+from lotwise.concurrency import run_together
 from lotwise.operators import joins, sizing
 from lotwise.operators.cleaning import drop_outliers
 from lotwise.operators.groups import PeerGroups
@@ -46,8 +47,8 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, join, how)
 
 def test_a_lookup_is_measured_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
-    assert sizing.fits_broadcast(spark.range(10).selectExpr("repeat('x', 10) AS text"))
-    assert not sizing.fits_broadcast(spark.range(10).selectExpr("repeat('x', 1000) AS text"))
+    assert sizing.TableSize.measure(spark.range(10).selectExpr("repeat('x', 10) AS text")).fits_broadcast
+    assert not sizing.TableSize.measure(spark.range(10).selectExpr("repeat('x', 1000) AS text")).fits_broadcast
 
 
 def test_collecting_more_than_the_bound_is_an_error(spark):
@@ -106,6 +107,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_only_the_tables_made_within_a_temporary_block_are_removed(spark):
+    kept = scratch.materialize(spark.range(3), "numbers")
+    with scratch.temporary(spark):
+        [inner] = run_together(spark, [lambda: scratch.materialize(kept, "copy").inputFiles()])
+    assert inner and not any(files.exists(spark, path) for path in inner)
+    assert kept.count() == 3
+
+
 def test_job_tuning_yields_to_the_session_and_is_undone(spark):
     own, other = session.WIDE_TABLE_TUNING
     job = session.tuned_for_wide_tables(lambda active: [active.conf.get(own), active.conf.get(other)])

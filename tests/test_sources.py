@@ -3,6 +3,8 @@
 The broken CSV text here is made up for the tests.
 """
 
+import csv
+import itertools
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -15,6 +17,7 @@ from lotwise.functions.columns import categorical_columns
 from lotwise.operators.encoding import mark_categorical
 from lotwise.operators.ranking import latest_per_key
 from lotwise.schema import SNAPSHOT_SCHEMA
+from lotwise.sources import csv_files
 from lotwise.sources.csv_files import read_csv
 from lotwise.sources.inputs import SALES
 from lotwise.sources.predictions import read_predictions, write_predictions
@@ -38,6 +41,37 @@ def test_declared_types_bind_by_name_and_others_are_inferred(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def tiny_blocks(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 101)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("texts", [["plain", 'a "b", c'], ["plain", "a\nb", '"\n\n"x"\n1,2,3\n', "é\r\n,"]])
+def test_large_files_are_read_block_by_block(spark, tmp_path, tiny_blocks, texts, ending):
+    rows = [(key, *pair) for key, pair in enumerate(list(itertools.product(texts, repeat=2)) * 6)]
+    for part in (0, 1):
+        with (tmp_path / f"part_{part}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=ending).writerows([("id", "first", "second"), *rows[part::2], ()])
+    table = read_csv(spark, str(tmp_path))
+    assert rows_of(table) == rows
+
+
+@pytest.mark.parametrize(
+    ("contents", "complaint"),
+    [(['a\n"1\n2\n'], "left open"), (['a\n"' + "1\n" * 500 + '"\n'], "left open"), (["a,b\n", "b,a\n"], "headers")],
+    ids=["unclosed", "runaway", "swapped"],
+)
+def test_large_files_that_cannot_be_cut_into_records_are_refused(spark, tmp_path, tiny_blocks, contents, complaint):
+    for part, content in enumerate(contents):
+        (tmp_path / f"part_{part}.csv").write_text(content)
+    with pytest.raises(ValueError, match=complaint):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("record", ["1,2016-01-01,much", "1,2016-02-30,0", "1,2016-01-01"])
 def test_a_broken_input_record_stops_the_job(spark, tmp_path, record):
     (tmp_path / "train_2016.csv").write_text(f"parcelid,transactiondate,logerror\n{record}\n")

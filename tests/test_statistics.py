@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.operators import quantiles
 from lotwise.operators.correlation import correlation_matrix
@@ -31,8 +32,7 @@ def test_narrowed_medians_are_exact(spark, monkeypatch):
     }
     stacked = ", ".join(f"'{name}', double({value})" for name, value in shapes.items())
     rows = spark.range(20_000, numPartitions=4).selectExpr(f"stack({len(shapes)}, {stacked}) AS (shape, value)")
-    rows.createOrReplaceTempView("shapes")
-    expected = spark.sql("SELECT shape, count(value) AS value_count, median(value) AS median FROM shapes GROUP BY shape")
+    expected = rows.groupBy("shape").agg(F.count("value").alias("value_count"), F.median("value").alias("median"))
     assert_same_rows(quantiles.exact_medians(rows, ["shape"], "value"), expected)
 
 
@@ -75,7 +75,8 @@ def test_estimated_distinct_counts_are_close(spark, folder):
 
 def test_an_empty_snapshot_has_no_distinct_values(spark, empty_folder):
     profile = exploration.approx_profile_snapshots(spark, empty_folder)
-    assert rows_of(profile, "row_count", "non_null_count", "distinct_estimate") == [(0, 0, 0)] * 3 * len(SNAPSHOT_SCHEMA)
+    counts = rows_of(profile, "row_count", "non_null_count", "distinct_estimate")
+    assert counts == [(0, 0, 0)] * 3 * len(SNAPSHOT_SCHEMA)
 
 
 def test_dominant_values_of_small_groups(spark):

@@ -31,6 +31,8 @@ JOBS = {
     "refine-areas": areas.run_area_refinement,
     "features": features.run_features,
     "training-table": training.run_training_table,
+    "export": training.run_export,
+    "one-hot": features.run_one_hot,
     "fit": experiments.run_holdout_fit,
     "early-stopping": experiments.run_early_stopping,
     "search": experiments.run_search,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.functions.columns import require_columns
 from lotwise.modeling.inputs import ModelInputs
 from lotwise.modeling.parameters import Parameters
-from lotwise.modeling.trees import PREDICTION, TreeEnsemble
+from lotwise.modeling.trees import AS_GIVEN, Scenarios, TreeEnsemble
 from lotwise.operators.target_encoding import TargetEncoding
 from lotwise.sources.store import Output
 
@@ -27,12 +27,13 @@ class Regressor:
     trees: TreeEnsemble
     encoding: TargetEncoding | None = None
 
-    def predict(self, table: DataFrame) -> DataFrame:
-        """Add `prediction` to a table that has the model's inputs."""
-        require_columns(table, self.inputs.names, "The table to score")
+    def predict(self, table: DataFrame, scenarios: Scenarios = AS_GIVEN) -> DataFrame:
+        """Add `prediction`, or a column per scenario, to a table that has the model's other inputs."""
+        for replaced in scenarios.values():
+            require_columns(table, [name for name in self.inputs.names if name not in replaced], "The table to score")
         tested = tree_inputs(self.inputs, self.encoding)
         encoded = self.encoding.apply(table) if self.encoding else table
-        return encoded.withColumn(PREDICTION, self.trees.prediction(tested)).drop(*set(tested) - set(table.columns))
+        return encoded.withColumns(self.trees.predictions(tested, scenarios)).drop(*set(tested) - set(table.columns))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Rank every input by its number of splits, and give its share of the splits' loss reduction."""

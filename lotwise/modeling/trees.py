@@ -14,12 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.functions.columns import column, require_columns
+from lotwise.functions.columns import quoted, require_columns
 from lotwise.operators.sizing import collect_bounded
 
 PREDICTION = "prediction"
 MAX_NODES = 5_000_000
 
+# The prediction columns to make, each with the values that stand in for some of the row's own inputs.
+Scenarios = Mapping[str, Mapping[str, Column]]
+AS_GIVEN: Scenarios = {PREDICTION: {}}
+
 NODE_SCHEMA = pa.schema(
     {
         "tree_id": pa.int64(),
@@ -59,11 +63,11 @@ class TreeEnsemble:
         """Return the model as it was after its first `count` trees."""
         return TreeEnsemble(self.nodes.filter(pc.field("tree_id").isin(pc.unique(self.nodes["tree_id"])[:count])))
 
-    def prediction(self, inputs: Sequence[str]) -> Column:
-        """Return the sum over all trees. Only `inputs` are read; other feature names count as unknown.
+    def predictions(self, inputs: Sequence[str], scenarios: Scenarios) -> dict[str, Column]:
+        """Return the sum over all trees per scenario. Only `inputs` are read; other feature names count as unknown.
 
         Thousands of nested conditions overflow Spark's generated code, so each tree is applied to whole batches
-        of rows as arrays instead. Only the inputs that some node tests are sent, and nothing is shuffled.
+        of rows as arrays instead. Only the inputs that some node tests are sent, once for all scenarios.
         """
         tested = set(pc.unique(self.nodes["feature_name"]).to_pylist())
         used = [name for name in inputs if name in tested]
@@ -75,7 +79,11 @@ class TreeEnsemble:
             columns = {name: value.to_numpy(zero_copy_only=False) for name, value in zip(used, values)}
             return pa.array(sum((tree.predict(columns) for tree in trees), start.to_numpy()))
 
-        return sum_of_trees(F.lit(0.0), *(column(name).cast("double") for name in used))
+        own = {name: F.expr(f"double({quoted(name)})") for name in used}
+        return {
+            output: sum_of_trees(F.lit(0.0), *(replaced.get(name, own[name]) for name in used))
+            for output, replaced in scenarios.items()
+        }
 
 
 class _Tree:

@@ -11,9 +11,10 @@ from lotwise.functions.arithmetic import combine, missing_indicator, ratio, rota
 from lotwise.functions.parsing import integer_suffix, parse_decimal
 from lotwise.operators.areas import Centres
 from lotwise.operators.cleaning import combine_columns, downcast_doubles, parse_flags
-from lotwise.operators.encoding import encode_fixed_lists
+from lotwise.operators.encoding import OneHotLayout, encode_fixed_lists
 from lotwise.operators.groups import PeerGroups
 from lotwise.operators.neighbors import neighbor_means
+from lotwise.operators.sizing import spread
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.areas import load_centres
 from lotwise.plans.validation import invalid_flags
@@ -143,3 +144,19 @@ def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
     with scratch.temporary(spark):
         features = property_features(snapshots, centres, settings.years)
         return feature_table(spark, settings).replace(downcast_doubles(features) if settings.downcast else features)
+
+
+def one_hot_layout(snapshots: DataFrame) -> OneHotLayout:
+    """Find the indicators of the nine coded columns, alike for all years, and log their names."""
+    layout = OneHotLayout.fit(snapshots, list(CODE_LISTS))
+    log.info("%d indicator columns: %s", len(layout.names), layout.names)
+    return layout
+
+
+@tuned_for_wide_tables
+def run_one_hot(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Write `one_hot`: the snapshots with a 0/1 column per code, for models that take no categories."""
+    snapshots = settings.snapshots(spark)
+    layout = one_hot_layout(snapshots)
+    table = StoredTable(spark, settings.output("one_hot"), partition_by=[SNAPSHOT])
+    return table.replace(layout.widen(spread(snapshots, PARCEL)), indicators=layout.names)

@@ -9,7 +9,7 @@ from lotwise.functions.dates import year_month
 from lotwise.modeling.evaluation import mean_absolute_error
 from lotwise.modeling.trees import PREDICTION
 from lotwise.plans.exploration import sold_parcels
-from lotwise.plans.prediction import OCTOBER, PREDICTED_MONTHS, Model, score_month
+from lotwise.plans.prediction import OCTOBER, PREDICTED_MONTHS, Model, score_months
 from lotwise.plans.training import with_calendar
 from lotwise.schema import LABEL, PARCEL, SALE_DATE, SNAPSHOT, ZIP
 
@@ -38,15 +38,12 @@ def error_by_month_mode(sales: DataFrame, parcels: DataFrame, model: Model, year
     in_all_years = parcels.groupBy(PARCEL).count().where(F.col("count") == len(years))
     predicted = (F.year(SALE_DATE) == F.col(SNAPSHOT)) & F.month(SALE_DATE).isin(PREDICTED_MONTHS) & F.isnotnull(LABEL)
     covered = sold_parcels(sales.where(predicted), parcels.join(in_all_years, PARCEL, "left_semi"))
-
-    own_month = F.col("own_month")
-    in_both_modes = covered.withColumn("own_month", F.explode(F.lit([False, True])))
     return (
-        score_month(in_both_modes, model, F.when(own_month, F.month(SALE_DATE)).otherwise(OCTOBER))
+        score_months(covered, model, {"october": OCTOBER, "own_month": F.month(SALE_DATE)})
         .groupBy(year_month(SALE_DATE).alias("sale_period"))
         .agg(
-            F.count_if(own_month).alias("sale_count"),
-            mean_absolute_error(F.when(~own_month, F.col(LABEL))).alias("october_mae"),
-            mean_absolute_error(F.when(own_month, F.col(LABEL))).alias("each_month_mae"),
+            F.count("*").alias("sale_count"),
+            mean_absolute_error(LABEL, "october").alias("october_mae"),
+            mean_absolute_error(LABEL, "own_month").alias("each_month_mae"),
         )
     )

@@ -9,12 +9,13 @@ from lotwise.functions.dates import calendar_parts
 from lotwise.modeling.inputs import ModelInputs, holdout_split
 from lotwise.operators.cleaning import drop_outliers
 from lotwise.operators.joins import join_large
-from lotwise.plans.features import feature_table
+from lotwise.plans.features import FEATURES, feature_table
 from lotwise.schema import BASE_YEAR, DROP_GROUPS, LABEL, PARCEL_KEY, SALE_DATE, SALE_KEY, SALES_SCHEMA, SNAPSHOT
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.csv_files import write_csv
 from lotwise.sources.store import Output, StoredTable
+from lotwise.sources.typed_csv import read_typed_csv, write_typed_csv
 
 log = logging.getLogger(__name__)
 
@@ -76,3 +77,11 @@ def run_training_table(spark: SparkSession, settings: Settings) -> DataFrame:
     with Output(spark, settings.output("training_preview")).publish() as version:
         write_csv(stored.limit(PREVIEW_ROWS), version.folder)
     return stored
+
+
+@tuned_for_wide_tables
+def run_export(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Copy the feature and training tables to `export/` as typed CSV, for tools that cannot read Parquet."""
+    for name, table in ((FEATURES, feature_table), (TRAINING, training_table)):
+        write_typed_csv(table(spark, settings).read(), settings.output(f"export/{name}"))
+    return read_typed_csv(spark, settings.output(f"export/{TRAINING}"))

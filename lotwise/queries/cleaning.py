@@ -1,7 +1,5 @@
 """Cleaning and encoding the snapshots."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,15 +10,13 @@ from lotwise.operators.sizing import spread
 from lotwise.operators.target_encoding import TargetEncoding
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.exploration import sold_parcels
-from lotwise.plans.features import VOCABULARY_THRESHOLDS
+from lotwise.plans.features import VOCABULARY_THRESHOLDS, one_hot_layout
 from lotwise.plans.validation import run_validation
 from lotwise.queries.defaults import scratch_settings
 from lotwise.schema import CODE_LISTS, FLAGS, LABEL, OUTLIER_THRESHOLD, PARCEL, PARCEL_KEY, SNAPSHOT, YEARS, ZIP
 from lotwise.sources.inputs import SALES, SNAPSHOTS
 from lotwise.sources.typed_csv import read_typed_csv, write_typed_csv
 
-log = logging.getLogger(__name__)
-
 _MAIN_CATEGORIES = ["heatingorsystemtypeid", "propertylandusetypeid", "airconditioningtypeid"]
 
 
@@ -70,16 +66,10 @@ def encode_min_shift(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.encode_min_shift(parcels, names, by=[SNAPSHOT]).drop(*names)
 
 
-def _one_hot_layout(snapshots: DataFrame) -> encoding.OneHotLayout:
-    layout = encoding.OneHotLayout.fit(snapshots, list(CODE_LISTS))
-    log.info("%d indicator columns: %s", len(layout.names), layout.names)
-    return layout
-
-
 def encode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Give, per coded column, the number of the indicator that is 1. `one_hot_table` is the wide form."""
     snapshots = SNAPSHOTS.read(spark, folder)
-    layout = _one_hot_layout(snapshots)
+    layout = one_hot_layout(snapshots)
     slots = [slot.alias(name) for name, slot in layout.slots().items()]
     return snapshots.select(*PARCEL_KEY, *slots, F.lit(len(layout.names)).alias("indicator_count"))
 
@@ -87,7 +77,7 @@ def encode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
 def one_hot_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the nine coded columns by one 0/1 column per level and for null, alike in both years."""
     snapshots = SNAPSHOTS.read(spark, folder)
-    return _one_hot_layout(snapshots).widen(snapshots)
+    return one_hot_layout(snapshots).widen(snapshots)
 
 
 def frequent_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

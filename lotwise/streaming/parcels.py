@@ -8,7 +8,7 @@ from lotwise.operators.areas import AREA
 from lotwise.operators.groups import group_means
 from lotwise.plans.areas import load_centres
 from lotwise.plans.features import ZIP_MEASURES, ratio_columns
-from lotwise.plans.prediction import load_snapshot_model, score_month
+from lotwise.plans.prediction import load_snapshot_model, score_october
 from lotwise.schema import PARCEL, PARCEL_KEY, PARCEL_TRAITS, SNAPSHOT, ZIP
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
@@ -24,7 +24,7 @@ def _arriving_parcels(spark: SparkSession, settings: Settings) -> DataFrame:
 def run_scoring_stream(spark: SparkSession, settings: Settings) -> DataFrame:
     """Append each arriving parcel's area and October prediction to `stream/scored_parcels`."""
     located = load_centres(spark, settings).assign(_arriving_parcels(spark, settings))
-    scored = score_month(located.select(*PARCEL_KEY, AREA, *PARCEL_TRAITS), load_snapshot_model(spark, settings))
+    scored = score_october(located.select(*PARCEL_KEY, AREA, *PARCEL_TRAITS), load_snapshot_model(spark, settings))
     table = StoredTable(spark, settings.output("stream/scored_parcels"), [SNAPSHOT])
     return run_stream(scored.select(*PARCEL_KEY, AREA, PREDICTION), table, appending(table), settings.stream_interval)
 

@@ -64,6 +64,20 @@ def test_stored_tables_keep_all_columns_and_marks(spark, finished):
     assert (header.split(","), len(rows)) == (sales.columns, 10)
 
 
+def test_the_export_equals_the_stored_table(spark, finished):
+    stored, exported = training.training_table(spark, finished).read(), training.run_export(spark, finished)
+    assert_same_rows(exported, stored)
+    assert categorical_columns(exported) == categorical_columns(stored)
+
+
+def test_the_one_hot_job_stores_the_wide_table_and_its_new_names(spark, small_folder):
+    settings = scratch_settings(spark, small_folder)
+    wide = features.run_one_hot(spark, settings)
+    names = Output(spark, settings.output("one_hot")).current().notes["indicators"]
+    assert wide.columns == [*(name for name in settings.snapshots(spark).columns if name not in CODE_LISTS), *names]
+    assert {"fips_6037", "fips_null"} <= set(names)
+
+
 def test_column_groups_and_the_outlier_filter_can_be_switched_off(spark, finished):
     sales = training.training_table(spark, finished).read()
     everything = replace(finished, drop_groups=[], outlier_threshold=None)

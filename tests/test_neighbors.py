@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.operators import neighbors
+from lotwise.operators import neighbor_join, neighbors
 from lotwise.operators.kdtree import PointIndex
 from lotwise.queries import spatial, spatial_sql
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -39,10 +39,10 @@ def test_several_targets_are_refused(spark):
         neighbors.neighbor_mean(spark.range(1), "id", ["a", "b"], "x", "mean")
 
 
-def use_small_cells(monkeypatch, cell_rows, tile_rows=neighbors.TILE_ROWS):
-    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
-    monkeypatch.setattr(neighbors, "TILE_ROWS", tile_rows)
-    monkeypatch.setattr(neighbors, "MAX_TASKS", 4)
+def use_small_cells(monkeypatch, cell_rows, tile_rows=neighbor_join.TILE_ROWS):
+    monkeypatch.setattr(neighbor_join, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(neighbor_join, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(neighbor_join, "MAX_TASKS", 4)
 
 
 def crowded_points() -> pd.DataFrame:
@@ -88,11 +88,11 @@ def test_two_passes_give_the_brute_force_result(spark, monkeypatch, odd_folder,
 
 def test_cells_beyond_the_size_of_a_tile_are_sliced_without_loss(spark, monkeypatch, odd_folder):
     use_small_cells(monkeypatch, 100, 100)
-    monkeypatch.setattr(neighbors, "MAX_CELLS", 4)
+    monkeypatch.setattr(neighbor_join, "MAX_CELLS", 4)
     assert_same_rows(spatial.nearest_parcels(spark, odd_folder), run_sql(odd_folder, spatial_sql.NEAREST_PARCELS))
 
 
-@pytest.mark.parametrize("cell_rows", [neighbors.CELL_ROWS, 900, 60])
+@pytest.mark.parametrize("cell_rows", [neighbor_join.CELL_ROWS, 900, 60])
 def test_the_cheaper_search_keeps_its_recall(spark, monkeypatch, odd_folder, cell_rows):
     use_small_cells(monkeypatch, cell_rows)
     found = frame(spatial.approx_nearest_parcels(spark, odd_folder)).sort_values(["parcelid", "neighbor_rank"])

@@ -9,6 +9,8 @@ from lotwise.operators import joins, sizing
 from lotwise.operators.cleaning import drop_outliers
 from lotwise.operators.groups import PeerGroups
 from lotwise.operators.ranking import latest_per_key, number_rows
+from lotwise.plans.prediction import load_snapshot_model, prediction_table
+from lotwise.queries.defaults import saved_model_settings
 from lotwise.queries.features import ratio_features
 from lotwise.queries.spatial import assign_nearest_area
 from lotwise.schema import LABEL, PARCEL
@@ -96,6 +98,14 @@ def test_row_wise_queries_prune_columns_and_do_not_shuffle(spark, small_folder,
     assert "propertyzoningdesc" not in plan
 
 
+def test_all_months_are_scored_in_one_pass(spark, small_folder):
+    settings = saved_model_settings(spark, small_folder)
+    model = load_snapshot_model(spark, settings)
+    plan = physical_plan(prediction_table(SNAPSHOTS.read(spark, small_folder, [2016]), model, [2016], each_month=True))
+    assert plan.count(") ArrowEvalPython") == 1
+    assert "Generate" not in plan
+
+
 def test_the_outlier_filter_reaches_the_scan(spark, small_folder):
     kept = drop_outliers(SALES.read(spark, small_folder), LABEL, 0.4)
     assert "LessThanOrEqual(logerror,0.4)" in physical_plan(kept)

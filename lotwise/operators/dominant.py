@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
 from lotwise.operators.joins import ManyToOne
 
 _CLUSTERS = range(3)
-_ITERATIONS_PER_PLAN = 5
-_FACTS = ["value_count", "ends_mean", "low", "high"]
 
 
 def dominant_values(rows: DataFrame, keys: Sequence[str], value: str, order: str, iterations: int = 10) -> DataFrame:
@@ -20,27 +18,31 @@ def dominant_values(rows: DataFrame, keys: Sequence[str], value: str, order: str
     midrange and maximum. Three values or fewer give the mean of the first and last in `order` instead.
     All groups move together, one aggregation per iteration, so no group is ever gathered in one task.
     """
-    counted = scratch.materialize(
-        rows.dropna(subset=list(keys))
-        .groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .agg(F.count(value).alias("weight"), F.min(order).alias("first_seen"), F.max(order).alias("last_seen")),
-        "value-counts",
+    if iterations < 1:
+        raise ValueError("Clustering needs at least one iteration.")
+    rows = rows.dropna(subset=list(keys)).select(
+        *keys, F.col(value).cast("double").alias("value"), F.when(F.isnotnull(value), F.col(order)).alias("place")
     )
-    groups = scratch.checkpoint(_starting_centres(counted, keys))
-    values = counted.select(*keys, "value", "weight")
-    to_groups = ManyToOne.measured(values, groups, keys)
-    nearest, moved = _nearest_centre(), _moved_centres()
-    for done in range(iterations):
-        if done and done % _ITERATIONS_PER_PLAN == 0:
-            groups = scratch.checkpoint(groups)
-        groups = to_groups.join(values, groups, "inner").withColumn("cluster", nearest).groupBy(*keys).agg(*moved)
+    groups = scratch.checkpoint(
+        rows.groupBy(*keys)
+        .agg(
+            F.count("value").alias("value_count"),
+            ((F.min_by("value", "place") + F.max_by("value", "place")) / 2).alias("ends_mean"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        .withColumn("group_no", F.monotonically_increasing_id())
+    )
+    numbered = ManyToOne.measured(rows, groups, keys).join(rows.where(F.isnotnull("value")), groups, "inner")
+    counts = numbered.groupBy("group_no", "value").agg(F.count("*").alias("weight"))
+    clusters = _cluster(scratch.materialize(counts, "value-counts"), groups, iterations)
 
     largest = F.greatest(
         *(F.struct(F.col(f"size_{c}").alias("size"), (-F.col(f"centre_{c}")).alias("negated")) for c in _CLUSTERS)
     )
     clustered = F.col("value_count") > len(_CLUSTERS)
     centre = F.least(F.greatest(-largest["negated"], F.col("low")), F.col("high"))
-    return groups.select(
+    return groups.join(clusters, "group_no", "left").select(
         *keys,
         "value_count",
         F.when(clustered, centre).otherwise(F.col("ends_mean")).alias("dominant_value"),
@@ -48,32 +50,19 @@ def dominant_values(rows: DataFrame, keys: Sequence[str], value: str, order: str
     )
 
 
-def _starting_centres(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    present = F.isnotnull("value")
-    first = F.min_by("value", F.when(present, F.col("first_seen")))
-    last = F.max_by("value", F.when(present, F.col("last_seen")))
-    return counted.groupBy(*keys).agg(
-        F.sum("weight").alias("value_count"),
-        ((first + last) / 2).alias("ends_mean"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.min("value").alias("centre_0"),
-        ((F.min("value") + F.max("value")) / 2).alias("centre_1"),
-        F.max("value").alias("centre_2"),
-    )
-
-
-def _nearest_centre() -> Column:
-    """Return the number of the value's nearest centre, the earliest on ties."""
+def _cluster(values: DataFrame, groups: DataFrame, iterations: int) -> DataFrame:
+    """Return each group's three centres and cluster sizes. Ties go to the earlier centre, and an unused one stays."""
     first, second, third = (F.abs(F.col("value") - F.col(f"centre_{c}")) for c in _CLUSTERS)
-    return F.when(first <= F.least(second, third), 0).when(second <= third, 1).otherwise(2)
-
-
-def _moved_centres() -> list[Column]:
-    """Aggregate each cluster's size and mean, next to the group's facts. A centre without values stays."""
-    moved = [F.min(name).alias(name) for name in _FACTS]
+    nearest = F.when(first <= F.least(second, third), 0).when(second <= third, 1).otherwise(2)
+    moved = []
     for c in _CLUSTERS:
         weight = F.when(F.col("cluster") == c, F.col("weight")).otherwise(0)
         mean = F.try_divide(F.sum(weight * F.col("value")), F.sum(weight))
         moved += [F.sum(weight).alias(f"size_{c}"), F.coalesce(mean, F.min(f"centre_{c}")).alias(f"centre_{c}")]
-    return moved
+
+    centres = groups.selectExpr("group_no", "low AS centre_0", "(low + high) / 2 AS centre_1", "high AS centre_2")
+    to_centres = ManyToOne.measured(values, centres, ["group_no"])
+    for _ in range(iterations):
+        assigned = to_centres.join(values, centres, "inner").withColumn("cluster", nearest)
+        centres = scratch.checkpoint(assigned.groupBy("group_no").agg(*moved))
+    return centres

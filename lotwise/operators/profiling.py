@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType
 from lotwise import scratch
 from lotwise.functions.columns import column, quoted
 from lotwise.operators.sizing import collect_bounded, small_table
-from lotwise.operators.unions import union_by_name
+from lotwise.operators.unions import name_at_position, stack_columns, union_by_name
 
 # 2 ** 14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -45,15 +45,16 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 def _value_counts(table: DataFrame, names: list[str]) -> DataFrame:
     return (
-        table.select(F.posexplode(F.array(*map(column, names))).alias("position", "value"))
+        stack_columns(table, [column(name) for name in names])
         .groupBy("position", "value")
         .count()
-        .select(F.get(F.lit(names), "position").alias("column_name"), "count", F.isnotnull("value").alias("filled"))
+        .select(name_at_position(names), "count", F.isnotnull("value").alias("filled"))
     )
 
 
 def _every_column(table: DataFrame) -> DataFrame:
-    return small_table(table.sparkSession, [{"column_name": name} for name in table.columns], "column_name string")
+    rows = [{"position": position, "column_name": name} for position, name in enumerate(table.columns)]
+    return small_table(table.sparkSession, rows, "position int, column_name string")
 
 
 def profile_with_values(table: DataFrame, max_listed: int = 20) -> DataFrame:
@@ -100,16 +101,16 @@ def estimate_profile(tables: Mapping[str, DataFrame], pooled_scope: str = "all")
 
 
 def _sketch_columns(table: DataFrame) -> DataFrame:
-    hashes = F.array(*(F.expr(f"nvl2({name}, xxhash64({name}), NULL)") for name in map(quoted, table.columns)))
+    hashes = [F.expr(f"nvl2({name}, xxhash64({name}), NULL)") for name in map(quoted, table.columns)]
     sketches = (
-        table.select(F.posexplode(hashes).alias("position", "hash"))
+        stack_columns(table, hashes)
         .groupBy("position")
         .agg(
             F.count("*").alias("rows"),
-            F.count("hash").alias("filled"),
-            F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
+            F.count("value").alias("filled"),
+            F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch"),
+            name_at_position(table.columns),
         )
-        .withColumn("column_name", F.get(F.lit(table.columns), "position"))
     )
     return union_by_name([sketches, _every_column(table)])
 
@@ -117,15 +118,17 @@ def _sketch_columns(table: DataFrame) -> DataFrame:
 def smallest_positive_values(table: DataFrame) -> DataFrame:
     """Return each numeric column's smallest value above 0, and its counts of zeros and negative values."""
     value = F.col("value").cast("double")
-    values = table.unpivot([], [column(name) for name in table.columns], "column_name", "value")
+    values = stack_columns(table, [column(name) for name in table.columns]).where(value.isNotNull())
     return (
-        union_by_name([values.where(value.isNotNull()), _every_column(table)])
-        .groupBy("column_name")
+        union_by_name([values, _every_column(table)])
+        .groupBy("position")
         .agg(
+            name_at_position(table.columns),
             F.min(F.when(value > 0, value)).alias("min_positive"),
             F.count_if(value == 0).alias("zero_count"),
             F.count_if(value < 0).alias("negative_count"),
         )
+        .drop("position")
     )
 
 

@@ -9,6 +9,7 @@ from lotwise import scratch
 from lotwise.functions.columns import column
 from lotwise.functions.dates import PERIOD_KINDS
 from lotwise.operators.joins import ManyToOne
+from lotwise.operators.unions import name_at_position, stack_columns
 
 MEDIAN_BUFFER_VALUES = 100_000
 # The sketch behind percentile_approx misses a rank by at most one part in this many.
@@ -107,10 +108,10 @@ def bin_edges(table: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
     """Estimate the borders of `bins` equally filled bins for each column that has a value."""
     edges = F.percentile_approx("value", _fractions(range(1, bins), bins), SKETCH_ACCURACY)
     return (
-        table.unpivot([], [column(name) for name in names], "column_name", "value")
+        stack_columns(table, [column(name) for name in names])
         .where(F.isnotnull("value"))
-        .groupBy("column_name")
+        .groupBy("position")
         .agg(F.count("*").alias("value_count"), F.sort_array(edges).alias("edges"))
-        .select("column_name", "value_count", F.posexplode("edges").alias("position", "edge_value"))
-        .select("column_name", (F.col("position") + 1).alias("edge_no"), "value_count", "edge_value")
+        .select(name_at_position(names), "value_count", F.posexplode("edges").alias("edge", "edge_value"))
+        .select("column_name", (F.col("edge") + 1).alias("edge_no"), "value_count", "edge_value")
     )

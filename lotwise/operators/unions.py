@@ -1,11 +1,13 @@
-"""Appending tables."""
+"""Appending tables, and stacking the columns of one."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COLUMNS_PER_SCAN = 9
+
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, keeping repeats and filling absent columns with null."""
@@ -15,3 +17,22 @@ def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
 def union_tagged(tag: str, tables: Mapping[object, DataFrame]) -> DataFrame:
     """Append tables, with each one's key in a new first column named `tag`."""
     return union_by_name(table.select(F.lit(key).alias(tag), "*") for key, table in tables.items())
+
+
+def stack_columns(table: DataFrame, values: Sequence[Column]) -> DataFrame:
+    """Return a row for each row and each of `values`, which have one type: its `position` among them and `value`.
+
+    Each scan reads a few columns, so the tasks of a wide Parquet table stay short without a shuffle. Materialize
+    a table that is costly to compute first.
+    """
+    return union_by_name(
+        table.select(F.posexplode(F.array(*values[first : first + _COLUMNS_PER_SCAN]))).selectExpr(
+            f"pos + {first} AS position", "col AS value"
+        )
+        for first in range(0, len(values), _COLUMNS_PER_SCAN)
+    )
+
+
+def name_at_position(names: Sequence[str]) -> Column:
+    """Return the `column_name` behind a `position` of `stack_columns`."""
+    return F.get(F.lit(list(names)), "position").alias("column_name")

@@ -83,9 +83,14 @@ def neighbor_means(
     by: Sequence[str] = (),
     k: int = NEIGHBORS,
     include_self: bool = False,
+    donors: DataFrame | None = None,
 ) -> DataFrame:
-    """Return `by`, `key`, `coordinates` and `neighbor_mean_<target>_wrt_<coordinates>`. Targets share all shuffles."""
-    means = nearest_neighbors(table, table, key, coordinates, targets, by, k, include_self, inverse_distance_mean)
+    """Return `by`, `key`, `coordinates` and `neighbor_mean_<target>_wrt_<coordinates>`. Targets share all shuffles.
+
+    The neighbours come from `donors`, by default the table itself.
+    """
+    donors = table if donors is None else donors
+    means = nearest_neighbors(table, donors, key, coordinates, targets, by, k, include_self, inverse_distance_mean)
     names = [f"neighbor_mean_{target}_wrt_{'_'.join(coordinates)}" for target in targets]
     return means.toDF(*by, key, *coordinates, *names)
 

@@ -16,7 +16,6 @@ from lotwise.modeling.parameters import PARAMETER_SCHEMA, Parameters
 from lotwise.modeling.trees import PREDICTION
 from lotwise.modeling.vectors import TrainingSet
 from lotwise.operators.sizing import small_table
-from lotwise.plans.features import feature_table
 from lotwise.plans.training import learnable_rows, model_inputs, split_sales, training_rows, training_table
 from lotwise.schema import LABEL, PARCEL, PARCEL_KEY, SALE_DATE, SNAPSHOT
 from lotwise.session import tuned_for_wide_tables
@@ -55,8 +54,7 @@ class Holdout:
 
 def _dated_training_rows(spark: SparkSession, settings: Settings) -> DataFrame:
     """Return training rows that still have their date, for results that list single sales."""
-    sales = settings.sales(spark)
-    return scratch.materialize(training_rows(sales, feature_table(spark, settings).read()), "dated-sales")
+    return scratch.materialize(training_rows(spark, settings), "dated-sales")
 
 
 @tuned_for_wide_tables

@@ -89,8 +89,8 @@ def census_columns() -> dict[str, Column]:
     }
 
 
-def property_features(snapshots: DataFrame, centres: Centres, years: Sequence[int]) -> DataFrame:
-    """Encode and enrich every parcel. Vocabularies and centres are shared; peers come from the same year.
+def property_features(parcels: DataFrame, snapshots: DataFrame, centres: Centres, years: Sequence[int]) -> DataFrame:
+    """Encode and enrich `parcels`, which are rows of `snapshots`. Their peers are all parcels of the same year.
 
     Vocabularies, ZIP means and neighbours are computed from the few columns that each needs. The wide table is
     shuffled once, to meet the spatial features, and before anything is added to it.
@@ -99,7 +99,7 @@ def property_features(snapshots: DataFrame, centres: Centres, years: Sequence[in
     def encoded() -> DataFrame:
         vocabulary = fit_vocabulary(snapshots, VOCABULARY_THRESHOLDS, SNAPSHOT, years)
         return (
-            snapshots.transform(encode_fixed_lists, CODE_LISTS)
+            parcels.transform(encode_fixed_lists, CODE_LISTS)
             .transform(merge_duplicate_columns)
             .repartition(*PARCEL_KEY)
             .transform(parse_flags, FLAGS)
@@ -109,15 +109,15 @@ def property_features(snapshots: DataFrame, centres: Centres, years: Sequence[in
         )
 
     def surroundings() -> DataFrame:
-        means = neighbor_means(snapshots, PARCEL, NEIGHBOR_TARGETS, COORDINATES, by=[SNAPSHOT])
+        means = neighbor_means(parcels, PARCEL, NEIGHBOR_TARGETS, COORDINATES, by=[SNAPSHOT], donors=snapshots)
         return centres.assign(means).drop(*COORDINATES)
 
     def zip_areas() -> PeerGroups:
         return PeerGroups.fit(snapshots.withColumns(ratio_columns()), ZIP, ZIP_MEASURES, by=[SNAPSHOT])
 
-    parcels, spatial, peers = run_together(snapshots.sparkSession, [encoded, surroundings, zip_areas])
+    traits, spatial, peers = run_together(snapshots.sparkSession, [encoded, surroundings, zip_areas])
     return (
-        parcels.join(spatial, PARCEL_KEY, "left")
+        traits.join(spatial, PARCEL_KEY, "left")
         .withColumns({**room_columns(), **ratio_columns(), **location_columns()})
         .transform(peers.add_deviations)
     )
@@ -128,24 +128,42 @@ def feature_table(spark: SparkSession, settings: Settings) -> StoredTable:
     return StoredTable(spark, settings.output(FEATURES), partition_by=[SNAPSHOT])
 
 
-@tuned_for_wide_tables
-def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Build the `features` table of all parcels. Invalid flags go to `report/invalid_flags`."""
-    centres = load_centres(spark, settings)
+def _checked_snapshots(spark: SparkSession, settings: Settings) -> DataFrame:
     snapshots = settings.snapshots(spark)
-
     flag_report = StoredTable(spark, settings.output("report/invalid_flags"))
     if invalid := flag_report.replace(invalid_flags(snapshots)).count():
         message = f"{invalid} flags are invalid; they are listed in {flag_report.path}."
         if settings.strict:
             raise ValueError(message)
         log.warning(message)
+    return snapshots
+
 
+@tuned_for_wide_tables
+def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Build the `features` table of all parcels. Invalid flags go to `report/invalid_flags`."""
+    centres = load_centres(spark, settings)
     with scratch.temporary(spark):
-        features = property_features(snapshots, centres, settings.years)
+        snapshots = _checked_snapshots(spark, settings)
+        features = property_features(snapshots, snapshots, centres, settings.years)
         return feature_table(spark, settings).replace(downcast_doubles(features) if settings.downcast else features)
 
 
+def features_for_sales(spark: SparkSession, settings: Settings, sales: DataFrame) -> DataFrame:
+    """Return the stored feature table or, if there is none yet, the rows of it that `sales` would match.
+
+    Most parcels are never sold, so experiments need not wait for the features of all of them.
+    """
+    stored = feature_table(spark, settings)
+    if stored.latest():
+        return stored.read()
+    centres, snapshots = load_centres(spark, settings), _checked_snapshots(spark, settings)
+    sold_keys = scratch.materialize(sales.select(PARCEL_KEY).distinct(), "sold-keys")
+    sold = snapshots.join(sold_keys, PARCEL_KEY, "left_semi")
+    features = property_features(sold, snapshots, centres, settings.years)
+    return downcast_doubles(features) if settings.downcast else features
+
+
 def one_hot_layout(snapshots: DataFrame) -> OneHotLayout:
     """Find the indicators of the nine coded columns, alike for all years, and log their names."""
     layout = OneHotLayout.fit(snapshots, list(CODE_LISTS))

@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise import scratch
 from lotwise.functions.dates import calendar_parts
 from lotwise.modeling.inputs import ModelInputs, holdout_split
 from lotwise.operators.cleaning import drop_outliers
 from lotwise.operators.joins import join_large
-from lotwise.plans.features import FEATURES, feature_table
+from lotwise.plans.features import FEATURES, feature_table, features_for_sales
 from lotwise.schema import BASE_YEAR, DROP_GROUPS, LABEL, PARCEL_KEY, SALE_DATE, SALE_KEY, SALES_SCHEMA, SNAPSHOT
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
@@ -39,10 +40,10 @@ def with_parcel_traits(sales: DataFrame, snapshots: DataFrame, traits: list[str]
     return join_large(with_calendar(sales), parcels, PARCEL_KEY).fillna({"has_parcel": False})
 
 
-def training_rows(sales: DataFrame, features: DataFrame) -> DataFrame:
+def training_rows(spark: SparkSession, settings: Settings) -> DataFrame:
     """Give every sale its parcel's features and calendar parts. Without a parcel, the features are null."""
-    keyed = sales.select(*PARCEL_KEY, SALE_DATE, LABEL, sale_key().alias(SALE_KEY))
-    return with_calendar(join_large(keyed, features, PARCEL_KEY))
+    sales = settings.sales(spark).select(*PARCEL_KEY, SALE_DATE, LABEL, sale_key().alias(SALE_KEY))
+    return with_calendar(join_large(sales, features_for_sales(spark, settings, sales), PARCEL_KEY))
 
 
 def split_sales(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -70,10 +71,9 @@ def training_table(spark: SparkSession, settings: Settings) -> StoredTable:
 
 @tuned_for_wide_tables
 def run_training_table(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Join the sales to the stored features, and write `training` and a `training_preview` CSV."""
-    sales = settings.sales(spark)
-    rows = training_rows(sales, feature_table(spark, settings).read()).drop(SALE_DATE)
-    stored = training_table(spark, settings).replace(rows)
+    """Join the sales to their features, and write `training` and a `training_preview` CSV."""
+    with scratch.temporary(spark):
+        stored = training_table(spark, settings).replace(training_rows(spark, settings).drop(SALE_DATE))
     with Output(spark, settings.output("training_preview")).publish() as version:
         write_csv(stored.limit(PREVIEW_ROWS), version.folder)
     return stored

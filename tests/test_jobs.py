@@ -64,6 +64,23 @@ def test_stored_tables_keep_all_columns_and_marks(spark, finished):
     assert (header.split(","), len(rows)) == (sales.columns, 10)
 
 
+def test_training_rows_are_the_same_without_the_feature_table(spark, finished, tmp_path):
+    direct = replace(finished, output_folder=str(tmp_path), area_model=finished.output("areas"))
+    rows, stored = training.run_training_table(spark, direct), training.training_table(spark, finished).read()
+    assert not (tmp_path / "features").exists()
+    assert_same_rows(rows, stored)
+    assert categorical_columns(rows) == categorical_columns(stored)
+
+
+def test_a_run_scores_again_when_its_saved_model_is_replaced(spark, finished, tmp_path):
+    model, settings = Regressor.load(spark, finished.output("model")), replace(finished, saved_model=str(tmp_path))
+    *earlier_stages, predictions = versions(finished)
+    for _ in range(2):
+        model.save(spark, settings.saved_model)
+        workflow.run_workflow(spark, settings)
+    assert versions(finished) == [*earlier_stages, predictions + 2]
+
+
 def test_the_export_equals_the_stored_table(spark, finished):
     stored, exported = training.training_table(spark, finished).read(), training.run_export(spark, finished)
     assert_same_rows(exported, stored)

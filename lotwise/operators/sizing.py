@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lotwise.functions.columns import column
 from lotwise.sources import files
@@ -37,7 +37,7 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schem
 
 @dataclass(frozen=True)
 class TableSize:
-    """The rows of a table of flat columns, and the bytes that they take in memory."""
+    """The rows of a table, and the bytes that they take in memory."""
 
     rows: int
     bytes: int
@@ -45,12 +45,12 @@ class TableSize:
     @classmethod
     def measure(cls, table: DataFrame) -> "TableSize":
         """Count both exactly. Spark's own estimates go by compressed file sizes and can be far too low."""
-        text_bytes = [
-            F.coalesce(F.octet_length(column(name)), F.lit(0))
-            for name, data_type in table.dtypes
-            if data_type in ("string", "binary")
+        contents = [
+            _content_bytes(column(field.name), field.dataType)
+            for field in table.schema
+            if isinstance(field.dataType, (StringType, BinaryType, ArrayType, StructType))
         ]
-        row_bytes = sum(text_bytes, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+        row_bytes = sum(contents, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
         return cls(*table.agg(F.count("*"), F.coalesce(F.sum(row_bytes), F.lit(0))).first())
 
     @property
@@ -59,6 +59,18 @@ class TableSize:
         return self.bytes <= BROADCAST_BYTES
 
 
+def _content_bytes(value: Column, data_type: DataType) -> Column:
+    """Return the bytes that a value takes beyond the eight of its slot."""
+    size = nothing = F.lit(0).cast("long")
+    if isinstance(data_type, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(data_type, ArrayType):
+        size = F.aggregate(value, nothing + 16, lambda sum_, item: sum_ + 8 + _content_bytes(item, data_type.elementType))
+    elif isinstance(data_type, StructType):
+        size = sum((8 + _content_bytes(value[field.name], field.dataType) for field in data_type), nothing + 8)
+    return F.coalesce(size, nothing)
+
+
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Shuffle a table by its unique `key` if its files would leave most cores idle, and leave it alone otherwise.
 

@@ -45,16 +45,21 @@ def modified(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Read a file made by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file whole."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a file made by `write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write a new file that appears whole or not at all."""
     folder, name = posixpath.split(path)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.llm import bpe, decontamination, line_dedup, simhash, token_store
+from lotwise.llm import bpe, decontamination, html_extraction, line_dedup, simhash, token_store, top_k
 from lotwise.llm.language_id import LanguageIdentifier
+from lotwise.llm.lm_scoring import LanguageModel
 from lotwise.operators.sizing import spread
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -64,6 +65,21 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode_texts(_documents(spark, folder), ranks, decode=True).select("doc_id", *token_digests())
 
 
+def html_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every page, with wrappers inferred from its host's pages."""
+    extracted = html_extraction.extract_main_text(spread(read_table(spark, folder, "pages"), "page_id"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that is learned from six sevenths of them."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    model = LanguageModel.fit(documents.where(~_held_out(folds=7)))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = model.score(documents)
+    return scored.select("doc_id", _held_out(folds=7), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them."""
     documents = _documents(spark, folder).select("doc_id", "text", "lang", _held_out(folds=4))
@@ -71,6 +87,12 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     return identifier.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, find the 20 others with the largest quantized inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.quantize("embedding", 64).alias("vector"))
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
 def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Store the token ids of all documents, and report from the files where each document lies."""
     path = scratch.new_folder(spark, "tokens")

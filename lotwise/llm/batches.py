@@ -63,15 +63,15 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices by the size of their `text` column."""
     for batch in batches:
-        for rows in _text_ranges(batch["text"]):
+        for rows in _text_ranges(batch["text"], slice_bytes):
             yield batch[rows]
 
 
-def _text_ranges(texts: pa.Array) -> Iterator[slice]:
-    return bounded_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def _text_ranges(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    return bounded_ranges(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
 def flatten_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def with_text_results(
-    documents: DataFrame, text: ColumnOrName, schema: str, compute: Callable[[pa.Array], Sequence]
+    documents: DataFrame,
+    text: ColumnOrName,
+    schema: str,
+    compute: Callable[[pa.Array], Sequence],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives from slices of texts given as bytes.
 
@@ -100,7 +104,7 @@ def with_text_results(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in _text_ranges(texts):
+            for rows in _text_ranges(texts, slice_bytes):
                 results = zip(compute(texts[rows]), fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(new, field.type) for new, field in results], fields=fields)
 

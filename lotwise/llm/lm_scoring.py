@@ -9,10 +9,10 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ from lotwise.operators.joins import ManyToOne
 
 _RARE = 0
 _GRADIENT_SHARDS = 64
+_SLICE_BYTES = 5 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class LanguageModel:
         total, distinct, word_counts = int(values @ tokens), int(tokens.sum()), frequent["count"].to_numpy()
 
         classes = WordClasses.by_frequency(_smoothed(word_counts, total, distinct))
-        model = MaxEntModel(classes, settings.features, np.zeros((CLASS_SIZE, 2**settings.table_bits), np.float32))
+        model = MaxEntModel(classes, settings.features, np.zeros((2**settings.table_bits, CLASS_SIZE), np.float32))
         unigrams = cls(counts, total, distinct, frequent["token"].combine_chunks(), word_counts, model)
         return unigrams._trained(texts, settings)
 
@@ -93,7 +94,7 @@ class LanguageModel:
         shared = self._shared(np.log10(frequencies / frequencies.sum()))
         texts = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
         schema = "n_tokens long, base_score double, score double, rare array<binary>"
-        scored = with_text_results(texts, "text", schema, lambda texts: _score_texts(texts, *shared.get()))
+        scored = with_text_results(texts, "text", schema, lambda texts: _score_texts(texts, *shared.get()), _SLICE_BYTES)
         scored = scratch.materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "scores")
 
         rare = scored.select("row", F.explode("rare").alias("token"))
@@ -110,12 +111,8 @@ class LanguageModel:
         )
 
     def _shared(self, *more: np.ndarray) -> PerWorker:
-        words, model = self.words, self.model
-
-        def load() -> tuple:
-            return dict(zip(words.to_numpy(zero_copy_only=False), range(1, len(words) + 1))), model, *more
-
-        return PerWorker(self.counts.sparkSession, load)
+        parts = (self.words.cast(pa.large_binary()), self.model, *more)
+        return PerWorker(self.counts.sparkSession, lambda: parts)
 
     def _trained(self, texts: DataFrame, settings: TrainingSettings) -> "LanguageModel":
         """Step along each batch's gradient, scaled for each weight by the counts that it has gathered so far."""
@@ -157,28 +154,24 @@ def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return cut_bytes(letters, offsets_of(sizes)).dictionary_encode(), np.diff(words_before) + 1
 
 
-def _ids(tokens: pa.DictionaryArray, vocabulary: Mapping[bytes, int]) -> np.ndarray:
-    distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(vocabulary.get, distinct, repeat(_RARE)), np.int32)[tokens.indices.to_numpy()]
+def _ids(tokens: pa.DictionaryArray, words: pa.Array) -> np.ndarray:
+    return pc.add(pc.index_in(tokens.dictionary, words), 1).fill_null(_RARE).take(tokens.indices).to_numpy()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slices = (_tokenize(rows["text"])[0] for rows in text_slices([batch]))
+        slices = (_tokenize(rows["text"])[0] for rows in text_slices([batch], _SLICE_BYTES))
         counts = [pa.table({"token": own.dictionary.cast(pa.binary()), "n": np.bincount(own.indices)}) for own in slices]
         summed = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("n", "sum")])
         yield from summed.rename_columns({"n_sum": "count"}).to_batches()
 
 
 def _task_feature_counts(batches: Iterator[pa.RecordBatch], shared: PerWorker) -> Iterator[pa.RecordBatch]:
-    vocabulary, model = shared.get()
-    totals = np.zeros((2, *model.weights.shape), np.float32)
-    for rows in text_slices(batches):
+    words, model = shared.get()
+    totals = np.zeros((2, *model.weights.shape), np.uint32)
+    for rows in text_slices(batches, _SLICE_BYTES):
         tokens, text_sizes = _tokenize(rows["text"])
-        # Each slice is summed apart, because single precision loses small terms in a large running total.
-        counts = np.zeros_like(totals)
-        model.add_feature_counts(_ids(tokens, vocabulary), text_sizes, counts)
-        totals += counts
+        model.add_feature_counts(_ids(tokens, words), text_sizes, totals)
     yield from _shard_rows(dict(enumerate(totals.reshape(_GRADIENT_SHARDS, -1))))
 
 
@@ -195,10 +188,10 @@ def _shard_rows(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"shard": [shard], "counts": [counts.astype(np.float32).tobytes()]})
 
 
-def _score_texts(texts: pa.Array, vocabulary: Mapping[bytes, int], model: MaxEntModel, unigram_logs: np.ndarray) -> list:
+def _score_texts(texts: pa.Array, words: pa.Array, model: MaxEntModel, unigram_logs: np.ndarray) -> list:
     """Score the texts' ids, and list the rare tokens, whose share of their id's probability is still missing."""
     tokens, text_sizes = _tokenize(texts)
-    ids, offsets = _ids(tokens, vocabulary), offsets_of(text_sizes)
+    ids, offsets = _ids(tokens, words), offsets_of(text_sizes)
     rare = np.flatnonzero(ids == _RARE)
     rare_tokens = tokens.take(rare).dictionary_decode().cast(pa.binary())
     return [

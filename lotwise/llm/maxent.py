@@ -11,19 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lotwise.llm.batches import places_in_runs
+from lotwise.llm.batches import offsets_of, places_in_runs
 from lotwise.llm.bits import mix
 
 CLASS_SIZE = 16
 
-_TOKENS_AT_ONCE = 32_768
+_TOKENS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class WordClasses:
     """Nested classes of `CLASS_SIZE` members each. Members are numbered words first, then classes, the outermost last.
 
-    `parents` and `slots` give each member's class and its place there. `log_shares[slot, class]` is the member's share
+    `parents` and `slots` give each member's class and its place there. `log_shares[class, slot]` is the member's share
     of the class's frequency.
     """
 
@@ -48,24 +48,27 @@ class WordClasses:
             parents[members], slots[members] = number, range(len(members))
             mass.append(sum(mass[member] for member in members))
             waiting_classes.append(words + number)
-        log_mass, log_shares = np.log(mass), np.full((CLASS_SIZE, classes), -np.inf, np.float32)
-        log_shares[slots[:-1], parents[:-1]] = log_mass[:-1] - log_mass[words + parents[:-1]]
+        log_mass, log_shares = np.log(mass), np.full((classes, CLASS_SIZE), -np.inf, np.float32)
+        log_shares[parents[:-1], slots[:-1]] = log_mass[:-1] - log_mass[words + parents[:-1]]
         return cls(words, parents, slots, log_shares)
 
 
 @dataclass(frozen=True)
 class _Choices:
-    """One softmax for each of some tokens: the table columns of its features, the slot chosen, and all probabilities."""
+    """One softmax for each of some tokens: the table rows of its features, the slot chosen, and the odds of all."""
 
     tokens: np.ndarray
-    columns: np.ndarray
+    rows: np.ndarray
     chosen: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
 
 
 @dataclass(frozen=True)
 class MaxEntModel:
-    """`weights[slot, column]` over word ids. Each of `features` names distances back: (1, 2) is a trigram, (2,) a skip."""
+    """A model over word ids. Each of `features` names distances back: (1, 2) is a trigram, and (2,) skips a word.
+
+    A feature's words and a class hash to a row of `weights`, which has a weight for each member of the class.
+    """
 
     classes: WordClasses
     features: Sequence[Sequence[int]]
@@ -73,45 +76,47 @@ class MaxEntModel:
 
     def log_probabilities(self, ids: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
         """Return the natural log of each token's probability, for texts laid end to end."""
-        logs = np.zeros(len(ids))
+        probabilities = np.ones(len(ids))
         for choices in self._choices(ids, text_sizes):
-            logs[choices.tokens] += np.log(choices.probabilities[choices.chosen, np.arange(len(choices.chosen))])
-        return logs
+            chosen_odds = choices.odds.take(CLASS_SIZE * np.arange(len(choices.chosen)) + choices.chosen)
+            probabilities[choices.tokens] *= chosen_odds / np.einsum("ij->i", choices.odds)
+        return np.log(probabilities)
 
     def add_feature_counts(self, ids: np.ndarray, text_sizes: np.ndarray, counts: np.ndarray) -> None:
-        """Add each weight's observed count to `counts[0]` and its expected one to `counts[1]`.
+        """Count each weight's use by the texts' own choices in `counts[0]`, and by the model's in `counts[1]`.
 
-        Their difference is the gradient of the log-likelihood.
+        The model's choices are drawn from its softmaxes, so the difference is an unbiased estimate of the gradient of
+        the log-likelihood. A draw depends on its text alone, so sums do not depend on how texts are dealt out.
         """
-        observed, expected = counts
+        observed, expected = counts[0].ravel(), counts[1].ravel()
+        text_hashes = np.add.reduceat(mix(ids.astype(np.uint64)), offsets_of(text_sizes)[:-1])
+        seeds = mix(np.repeat(text_hashes, text_sizes) + places_in_runs(text_sizes).astype(np.uint64))
+        running_sum = np.tri(CLASS_SIZE, dtype=np.float32)
         for choices in self._choices(ids, text_sizes):
-            for columns in choices.columns:
-                np.add.at(observed.ravel(), choices.chosen * observed.shape[1] + columns, observed.dtype.type(1))
-            for slot in range(CLASS_SIZE):
-                for columns in choices.columns:
-                    np.add.at(expected[slot], columns, choices.probabilities[slot])
+            uniform = (mix(seeds.take(choices.tokens) + choices.rows[0].view(np.uint64)) >> np.uint64(40)) / 2**24
+            cumulative = running_sum @ choices.odds.T
+            drawn = (cumulative[:-1] <= uniform.astype(np.float32) * cumulative[-1]).sum(axis=0, dtype=np.uint8)
+            for rows in CLASS_SIZE * choices.rows:
+                np.add.at(observed, rows + choices.chosen, counts.dtype.type(1))
+                np.add.at(expected, rows + drawn, counts.dtype.type(1))
 
     def _choices(self, ids: np.ndarray, text_sizes: np.ndarray) -> Iterator[_Choices]:
         """Follow the tokens from their words out to the outermost class."""
         classes, histories = self.classes, self._histories(ids, text_sizes)
-        shift = np.uint64(65 - self.weights.shape[1].bit_length())
-        multipliers = mix(np.arange(1, classes.log_shares.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
-        for start in range(0, len(ids), _TOKENS_AT_ONCE):
-            members = ids[start : start + _TOKENS_AT_ONCE]
-            tokens = start + np.arange(len(members))
-            while len(tokens):
-                inside = classes.parents[members].astype(np.intp)
-                columns = (histories.take(tokens, axis=1) * multipliers[inside] >> shift).view(np.intp)
-                logits = classes.log_shares.take(inside, axis=1)
-                for slot, weights in enumerate(self.weights):
-                    for own in columns:
-                        logits[slot] += weights.take(own, mode="wrap")
-                logits -= logits.max(axis=0)
-                odds = np.exp(logits, out=logits)
-                odds /= odds.sum(axis=0)
-                yield _Choices(tokens, columns, classes.slots[members].astype(np.intp), odds)
-                nested = inside < len(multipliers) - 1
-                tokens, members = tokens[nested], classes.words + inside[nested]
+        shift = np.uint64(65 - len(self.weights).bit_length())
+        multipliers = mix(np.arange(1, len(classes.log_shares) + 1, dtype=np.uint64)) | np.uint64(1)
+        tokens, members = np.arange(len(ids)), ids
+        while len(tokens):
+            inside, chosen = classes.parents.take(members), classes.slots.take(members)
+            for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+                part = slice(start, start + _TOKENS_AT_ONCE)
+                rows = (histories.take(tokens[part], axis=1) * multipliers.take(inside[part]) >> shift).view(np.intp)
+                logits = classes.log_shares.take(inside[part], axis=0)
+                for own in rows:
+                    logits += self.weights.take(own, axis=0)
+                yield _Choices(tokens[part], rows, chosen[part], np.exp(logits, out=logits))
+            nested = np.flatnonzero(inside < len(multipliers) - 1)
+            tokens, members = tokens.take(nested), classes.words + inside.take(nested)
 
     def _histories(self, ids: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
         """Hash, for each feature and token, the words that the feature looks back at. Before a text's start they are 0."""

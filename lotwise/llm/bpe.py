@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import column
 from lotwise.llm.batches import PerWorker, cut_bytes, flatten_bytes, offsets_of, with_text_results
-from lotwise.llm.chunk_cache import SPLIT_PATTERN, ChunkCache
+from lotwise.llm.chunk_cache import ENCODING_SLICE_BYTES, SPLIT_PATTERN, ChunkCache, as_strings, end_to_end
 from lotwise.sources import files
 
 _REMEMBERED_PAIRS = 300_000
@@ -52,7 +52,7 @@ def encode_texts(
         return [token_ids, decoder.decode(token_ids)] if decode else [token_ids]
 
     schema = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
-    return with_text_results(documents, text_column, schema, encode)
+    return with_text_results(documents, text_column, schema, encode, ENCODING_SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:
@@ -81,9 +81,13 @@ class Encoder:
         self._automaton.make_automaton()
         self._next_shorter = {token: self._longest_tail(token) for token in self._ranks}
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        """Return the ids of each text."""
-        return [[rank for piece in self._split(text) for rank in self._encode_piece(piece)] for text in texts]
+    def encode(self, text: str) -> list[int]:
+        """Return the ids of a text."""
+        return [rank for piece in self._split(text) for rank in self._encode_piece(piece)]
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the ids of several texts end to end, and the offsets of the texts in them."""
+        return end_to_end(map(self.encode, as_strings(texts)))
 
     def _encode_piece(self, piece: str) -> list[int]:
         piece = piece.encode().decode("latin-1")

@@ -1,59 +1,85 @@
 """Tokenizing each distinct word of a corpus once instead of at every occurrence.
 
 Byte-level BPE first splits a text by `SPLIT_PATTERN`. That pattern always starts a new piece at white space that
-follows a visible character or precedes a letter. The chunks between such places can therefore be encoded on their
-own, and their ids looked up when they recur.
+follows a visible character or precedes a letter, and at a sign that follows a letter. The chunks between such places
+can therefore be encoded on their own, and their ids looked up when they recur.
 """
 
-from array import array
+import string
 from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from lotwise.llm.batches import cut_bytes, flatten_bytes
+from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of
 
 # The pieces of byte-level BPE: contractions, then letters, digits or signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_CHUNKS = 600_000
-_LONGEST_CACHED_CHUNK = 40
+# Takes texts as bytes. Returns their 32-bit ids end to end, and the offsets of the texts in them.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+CACHE_BYTES = 48 * 1024 * 1024
+# Every call reads through the cache, so texts should come in slices of about this size.
+ENCODING_SLICE_BYTES = 8 * 1024 * 1024
+
+# The kind of each ASCII byte that is known to be one of these. All other bytes are of kind 0.
+_SPACE, _SIGN, _DIGIT, _LETTER = range(1, 5)
+_CHARACTERS = {_SPACE: " \n", _SIGN: string.punctuation, _DIGIT: string.digits, _LETTER: string.ascii_letters}
+_KINDS = bytes(sum(kind for kind, own in _CHARACTERS.items() if chr(byte) in own) for byte in range(256))
 
 
 class ChunkCache:
-    """Encodes texts through `encode_chunks`, which it calls for the chunks that it has not met lately."""
+    """Encodes texts through `encode_chunks`, which it calls for the chunks that it does not remember."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_chunks: Encode):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        self._chunks = self._packed_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets of the texts in them."""
         data, text_offsets = flatten_bytes(texts)
         cuts = _chunk_offsets(data, text_offsets)
         chunks = cut_bytes(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, byte_offsets = flatten_bytes(packed.take(chunks.indices))
+        places = self._remember(chunks.dictionary)
+        ids, byte_offsets = flatten_bytes(self._packed_ids.take(places).take(chunks.indices))
         return ids.view(np.int32), byte_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _packed_ids(self, chunks: Sequence[bytes]) -> list[bytes]:
-        if len(self._known) > CACHED_CHUNKS:
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """Add the new ones among these chunks to the cache, and return the places of all."""
+        while self._chunks.nbytes + self._packed_ids.nbytes > CACHE_BYTES:
             # Frequent chunks are met early, so the later half holds the rare ones.
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        packed = list(map(self._known.get, chunks))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_chunks([chunks[place].decode(errors="replace") for place in new])):
-            packed[place] = array("i", ids).tobytes()
-            if len(chunks[place]) <= _LONGEST_CACHED_CHUNK:
-                self._known[chunks[place]] = packed[place]
-        return packed
+            self._chunks, self._packed_ids = (own[: len(own) // 2] for own in (self._chunks, self._packed_ids))
+        places = np.full(len(distinct), -1)
+        matches = pc.index_in(self._chunks, distinct)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._chunks) + np.arange(len(new))
+        ids, offsets = self._encode_chunks(distinct.take(new))
+        self._chunks = pa.concat_arrays([self._chunks, distinct.take(new)])
+        self._packed_ids = pa.concat_arrays([self._packed_ids, cut_bytes(ids.view(np.uint8), 4 * offsets)])
+        return places
+
+
+def as_strings(texts: pa.Array) -> list[str]:
+    """Decode texts that are given as bytes."""
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def end_to_end(id_lists: Iterable[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Turn the ids of each text into what an `Encode` function returns."""
+    ids, sizes = [], []
+    for own in id_lists:
+        ids += own
+        sizes.append(len(own))
+    return np.array(ids, np.int32), offsets_of(sizes)
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    spaces = 1 + np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n")))
-    before, folded_after = data[spaces - 1], data[spaces + 1] | 0x20
-    safe = ((before >= ord("!")) & (before <= ord("~"))) | ((folded_after >= ord("a")) & (folded_after <= ord("z")))
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    before, own, after = kinds[:-2], kinds[1:-1], kinds[2:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[safe]] = is_cut[text_offsets] = True
+    is_cut[1:-2] = (own == _SPACE) & ((before > _SPACE) | (after == _LETTER)) | (own == _SIGN) & (before == _LETTER)
+    is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

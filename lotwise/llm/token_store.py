@@ -10,11 +10,8 @@ Parquet is only the container. It lets Spark commit the files once on any file s
 and skip to the segment of a document by the id range that each segment states.
 """
 
-import json
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from lotwise.functions.columns import column
 from lotwise.llm.batches import PerWorker, bounded_ranges, cut_bytes, offsets_of, text_bytes, text_slices
-from lotwise.llm.chunk_cache import ChunkCache
+from lotwise.llm.chunk_cache import ENCODING_SLICE_BYTES, Encode
 from lotwise.llm.elias_fano import EliasFano
+from lotwise.llm.tokenizer_files import load_encoder
 from lotwise.operators.joins import ManyToOne
 from lotwise.sources import files
 
-Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 TOKENS_PER_SEGMENT = 256 * 1024
 
 _SEGMENT = pa.schema(
@@ -73,7 +68,7 @@ def write_token_store(
     their spellings in a text. Other columns are ignored, and no documents give an empty store.
     """
     spark = documents.sparkSession
-    encoder = PerWorker(spark, partial(_load_encoder, files.read_bytes(spark, tokenizer_file).decode()))
+    encoder = PerWorker(spark, partial(load_encoder, files.read_bytes(spark, tokenizer_file).decode()))
     texts = documents.select(column(id_column).cast("long").alias("doc_id"), text_bytes(text_column).alias("text"))
     # The hash and the input partition let ranges split a crowd of rows with one id, or of identical rows.
     texts = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
@@ -105,41 +100,11 @@ def _segments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{path}/segments")
 
 
-def _load_encoder(definition: str) -> Encode:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_each(texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), 1000):
-            for encoding in tokenizer.encode_batch_fast(texts[start : start + 1000], add_special_tokens=False):
-                yield encoding.ids
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = list(encode_each([text.decode(errors="replace") for text in texts.to_pylist()]))
-        return np.fromiter(chain.from_iterable(ids), np.int32), offsets_of([len(own) for own in ids])
-
-    return ChunkCache(encode_each).encode if _encodes_words_apart(json.loads(definition)) else encode_whole
-
-
-def _encodes_words_apart(definition: dict) -> bool:
-    """Say whether a tokenizer splits texts by the byte-level pattern alone, as `ChunkCache` requires."""
-    splitter = definition["pre_tokenizer"] or {}
-    spans_a_cut = (
-        added["lstrip"] or added["rstrip"] or added["content"][0].isalpha() or any(map(str.isspace, added["content"]))
-        for added in definition["added_tokens"]
-    )
-    plain_split = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return plain_split and not (splitter["add_prefix_space"] or definition["normalizer"] or any(spans_a_cut))
-
-
 def _shard_segments(
     batches: Iterator[pa.RecordBatch], encoder: PerWorker[Encode], end_id: int
 ) -> Iterator[pa.RecordBatch]:
     shard, written = TaskContext.get().partitionId(), 0
-    for documents in text_slices(batches):
+    for documents in text_slices(batches, ENCODING_SLICE_BYTES):
         ids, offsets = encoder.get()(documents["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         for rows in bounded_ranges(np.diff(offsets), TOKENS_PER_SEGMENT):

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import column
-from lotwise.llm.batches import PerWorker, cut_bytes, flatten_bytes, offsets_of, with_text_results
+from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of, with_text_results
 from lotwise.llm.chunk_cache import ENCODING_SLICE_BYTES, SPLIT_PATTERN, ChunkCache, as_strings, end_to_end
 from lotwise.sources import files
+from lotwise.workers import PerWorker
 
 _REMEMBERED_PAIRS = 300_000
 _NO_MERGE = float("inf")

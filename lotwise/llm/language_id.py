@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.columns import column
-from lotwise.llm.batches import PerWorker, flatten_bytes, with_text_results
+from lotwise.llm.batches import flatten_bytes, with_text_results
 from lotwise.llm.byte_cnn import PADDING, ByteNetwork, NetworkSettings, cut_windows
 from lotwise.operators.sizing import collect_bounded
+from lotwise.workers import PerWorker
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from lotwise import scratch
 from lotwise.functions.columns import quoted
-from lotwise.llm.batches import PerWorker, offsets_of, places_in_runs, text_bytes, text_slices, with_text_results
+from lotwise.llm.batches import offsets_of, places_in_runs, text_bytes, text_slices, with_text_results
 from lotwise.llm.perfect_hash import PerfectHash
 from lotwise.llm.rows import DOCUMENT_KEY, attach, document_key
 from lotwise.operators.joins import ManyToOne
 from lotwise.operators.sizing import TableSize
+from lotwise.workers import PerWorker
 
 KEYS_PER_SHARD = 500_000
 PROBES_PER_TASK = 2_000_000
@@ -107,7 +108,7 @@ class LineIndex:
         )
         lines = F.split(F.coalesce(F.col("row")[text_column], F.lit("")), "\n")
         marked = attach(documents, dropped, identity, text_column).withColumn("lines", lines)
-        return marked.select(F.inline(F.array(cleaned)))
+        return marked.select(cleaned.alias("row")).select("row.*")
 
     def _in_lanes(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal each shard's probes over as many lanes as its load needs, and give each lane a copy of the shard."""
@@ -118,8 +119,8 @@ class LineIndex:
         own_lane = F.floor(F.col("draw") * F.col("lanes")) % F.col("lanes")
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
         return (
-            ManyToOne.measured(probes, loads, ["shard"]).join(probes, loads).withColumn("lane", own_lane),
-            self.shards.join(loads, "shard").withColumn("lane", every_lane),
+            ManyToOne.measured(probes, loads, ["shard"]).join(probes, loads).withColumn("lane", own_lane).drop("lanes"),
+            self.shards.join(loads, "shard").withColumn("lane", every_lane).drop("lanes"),
         )
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from lotwise import scratch
 from lotwise.functions.columns import column
 from lotwise.llm.batches import (
-    PerWorker,
     cut_bytes,
     flatten_bytes,
     offsets_of,
@@ -29,6 +28,7 @@ from lotwise.llm.batches import (
 )
 from lotwise.llm.maxent import CLASS_SIZE, MaxEntModel, WordClasses
 from lotwise.operators.joins import ManyToOne
+from lotwise.workers import PerWorker
 
 _RARE = 0
 _GRADIENT_SHARDS = 64

@@ -18,6 +18,7 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies copyright footer header hidden masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe".split()
 )
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # A name such as has-sidebar describes the layout around an element, not the element.
 _LAYOUT_STATE = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _WORD = re.compile("[a-z]+")
@@ -26,11 +27,13 @@ _WORD = re.compile("[a-z]+")
 _TEMPLATE_PAGES = 3
 # A box is the article, rather than its frame, once running text directly inside it has this share of its weight.
 _OWN_TEXT_SHARE = 0.15
+# Without a headline, a box must outweigh each of its neighbours this many times to be the article alone.
+_LEAD = 2
 
 
 def main_blocks(page: Term, wrapper: Term | None) -> list[int]:
     """Return, in page order, the numbers of the article's blocks. Where the wrapper lacks a term, the page's own stands in."""
-    return sorted(_Region.of(page, wrapper).article_blocks())
+    return sorted(_Region.of(page, wrapper, page.characters).article_blocks())
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,14 @@ class _Region:
     declares_article: bool
 
     @classmethod
-    def of(cls, own: Term, site: Term | None, in_article: bool = False) -> "_Region":
+    def of(cls, own: Term, site: Term | None, page_characters: int, in_article: bool = False) -> "_Region":
         site, in_article = site or own, in_article or own.tag == "article"
         if own.tag == TEXT:
             weight = (site.characters - site.link_characters) / site.pages
             return cls(own, site, [], weight if site.digest is None else weight / site.pages, False)
         known = {term.key: term for term in site.children}
-        content = [term for term in own.children if term.characters and not _is_furniture(term, in_article)]
-        children = [cls.of(term, known.get(term.key), in_article) for term in content]
+        content = [term for term in own.children if term.characters and not _is_furniture(term, page_characters, in_article)]
+        children = [cls.of(term, known.get(term.key), page_characters, in_article) for term in content]
         declares_article = own.tag in ("article", "main") or any(child.declares_article for child in children)
         return cls(own, site, children, sum(child.weight for child in children), declares_article)
 
@@ -81,12 +84,23 @@ class _Region:
         yield from core.article_blocks()
 
     def _only_frames(self, core: "_Region", boxes: list["_Region"]) -> bool:
+        """Say whether `core` stands out, rather than being one of the article's paragraphs or sections."""
         own_text = sum(child.weight for child in self.children if not child.is_box and child.own.tag not in HEADINGS)
-        return own_text <= _OWN_TEXT_SHARE * self.weight and 2 * core.prominence >= sum(box.prominence for box in boxes)
+        rivals = [box for box in boxes if box is not core]
+        if core._is_paragraph() and any(box._is_paragraph() for box in rivals):
+            return False
+        stands_out = all(core.prominence >= _LEAD * box.prominence for box in rivals) or any(core._headline())
+        return stands_out and own_text <= _OWN_TEXT_SHARE * self.weight
+
+    def _is_paragraph(self) -> bool:
+        return not self.own.names and not self._is_template() and [child.own.tag for child in self.children] == [TEXT]
 
     def _headline(self) -> Iterator[int]:
         if self.own.tag == "h1" and not self._is_template():
             yield from self._all_blocks(False)
+        elif self.is_box:
+            for child in self.children:
+                yield from child._headline()
 
     def _is_template(self) -> bool:
         return self.site.digest is not None and self.site.pages >= _TEMPLATE_PAGES
@@ -95,19 +109,20 @@ class _Region:
         """Yield all blocks but those of boxes that hold links, or the same text in articles that differ."""
         yield from self.own.blocks
         for child in self.children:
-            is_insert = child.is_box and child.own.tag in ("div", "section") and 2 * child.own.characters < self.own.characters
+            is_insert = child.own.tag in ("div", "section") and 2 * child.weight < self.weight
             holds_links = 2 * child.site.link_characters > child.site.characters
             if not (is_insert and (holds_links or article_varies and child._is_template())):
                 yield from child._all_blocks(article_varies)
 
 
-def _is_furniture(term: Term, in_article: bool) -> bool:
-    words = _FURNITURE_WORDS.intersection(_WORD.findall(_LAYOUT_STATE.sub("", term.names))) if term.names else set()
-    marks = words | ({term.tag} & _FURNITURE_TAGS)
-    if not marks or term.tag == "main":
+def _is_furniture(term: Term, page_characters: int, in_article: bool) -> bool:
+    words = set(_WORD.findall(_LAYOUT_STATE.sub("", term.names))) if term.names else set()
+    marks = (words & _FURNITURE_WORDS) | ({term.tag} & _FURNITURE_TAGS)
+    if not marks:
         return False
     inner_tags = {inner.tag for inner in term.walk()}
-    if marks == {"header"} and in_article:
+    if marks == {"header"} and (in_article or words & _ARTICLE_WORDS):
         return not inner_tags & HEADINGS
     # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-    return not ("main" in inner_tags or {"article", "h1"} <= inner_tags)
+    wraps_page = term.tag in ("div", "form") and {"h1", "p"} <= inner_tags and 2 * term.characters > page_characters
+    return not (wraps_page and "header" not in marks or "main" in inner_tags or {"article", "h1"} <= inner_tags)

@@ -10,6 +10,7 @@ one page's token stream and is generalised by aligning further streams with it,
 """
 
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -17,7 +18,8 @@ from itertools import groupby
 from lotwise.llm.html_tokens import FLOW_TAGS, Block, Start
 
 TEXT = "#text"
-_UNTITLED_BOXES = frozenset({"center", "div", "section", "table", "tbody", "td", "tr"})
+_PLAIN_BOXES = frozenset({"center", "div", "table", "tbody", "td", "tr"})
+_NUMBERED_BOXES = 4
 
 
 @dataclass
@@ -116,18 +118,28 @@ def page_wrapper(tokens: Iterable[Start | Block | None]) -> tuple[Term, list[str
 
 
 def _finish(element: Term) -> Term:
-    """Fold an element's repeats, and give it its key. A box without names is known by how its content starts."""
+    """Fold an element's repeats, and give it its key.
+
+    A box without names is known by how its content starts, and by its place among the first few that start alike.
+    """
     element.key = f"{element.tag} {element.names}"
-    if element.children and not element.names and element.tag in _UNTITLED_BOXES:
+    if element.children and _is_nameless_box(element):
         first = element.children[0]
         is_menu = 2 * first.link_characters > first.characters
         element.key += "links" if is_menu else "flow" if first.tag in FLOW_TAGS else first.key
     if len(element.children) > 1:
-        found, element.children = element.children, []
+        found, element.children, alike = element.children, [], Counter()
+        for box in filter(_is_nameless_box, found):
+            alike[box.key] += 1
+            box.key += "'" * (min(alike[box.key], _NUMBERED_BOXES) - 1)
         _align(element.children, found, same_page=True, first_reading=True)
     return element
 
 
+def _is_nameless_box(term: Term) -> bool:
+    return not term.names and term.tag in _PLAIN_BOXES
+
+
 def _align(terms: list[Term], incoming: list[Term], same_page: bool, first_reading: bool = False) -> None:
     """Generalise the sequence `terms`, in place, until it also matches `incoming`."""
     places = {term.key: place for place, term in enumerate(terms)}

@@ -12,9 +12,10 @@ TARGET_ENCODED = "target_encoded"
 class Parameters:
     """Settings of one fit.
 
-    `boosted` splits categories as unordered sets. `target_encoded` first replaces them by their mean label,
-    pulled towards the overall mean by `smoothing` rows. `patience` is the number of rounds without a gain
-    on validation rows after which boosting stops.
+    `boosted` splits categories as unordered sets, and treats levels with fewer than `min_level_rows` training
+    rows like unseen ones. `target_encoded` first replaces categories by their mean label, pulled towards the
+    overall mean by `smoothing` rows. `patience` is the number of rounds without a gain on validation rows after
+    which boosting stops.
     """
 
     learner: str
@@ -29,9 +30,11 @@ class Parameters:
     row_share: float = 1.0
     smoothing: float = 17.0
     seed: int = 42
+    min_level_rows: int = 1
 
     def __post_init__(self):
-        smallest = {"rounds": 1, "patience": 1, "max_leaves": 2, "min_leaf_rows": 1, "max_bins": 2, "smoothing": 0}
+        smallest = dict.fromkeys(["rounds", "patience", "min_leaf_rows", "min_level_rows"], 1)
+        smallest |= {"max_leaves": 2, "max_bins": 2, "smoothing": 0}
         for name, limit in smallest.items():
             if getattr(self, name) < limit:
                 raise ValueError(f"{name} must be at least {limit}, not {getattr(self, name)}.")
@@ -40,9 +43,9 @@ class Parameters:
                 raise ValueError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}.")
 
     @property
-    def preparation(self) -> tuple[str, int, float]:
+    def preparation(self) -> tuple[str, int, float, int]:
         """Return the parameters that shape the training vectors. All others only shape the trees."""
-        return self.learner, self.max_bins, self.smoothing
+        return self.learner, self.max_bins, self.smoothing, self.min_level_rows
 
     @property
     def depth(self) -> int:
@@ -53,7 +56,8 @@ class Parameters:
 
 PARAMETER_SCHEMA = (
     "learner string, rounds int, learning_rate double, patience int, max_leaves int, min_leaf_rows int, "
-    "max_depth int, max_bins int, feature_share double, row_share double, smoothing double, seed bigint"
+    "max_depth int, max_bins int, feature_share double, row_share double, smoothing double, seed bigint, "
+    "min_level_rows int"
 )
 
 DEFAULTS = {

@@ -33,7 +33,7 @@ class Regressor:
             require_columns(table, [name for name in self.inputs.names if name not in replaced], "The table to score")
         tested = tree_inputs(self.inputs, self.encoding)
         encoded = self.encoding.apply(table) if self.encoding else table
-        return encoded.withColumns(self.trees.predictions(tested, scenarios)).drop(*set(tested) - set(table.columns))
+        return self.trees.predict(encoded, tested, scenarios).drop(*set(tested) - set(table.columns))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Rank every input by its number of splits, and give its share of the splits' loss reduction."""

@@ -1,8 +1,8 @@
 """A sum of regression trees, stored as a table with one row per node.
 
 Node 1 is a tree's root. A row goes from node n to 2n + 1 if its input `feature_name` exceeds `threshold`
-or, at a node with `categories`, is one of them; any other row, also with a null or unknown input, goes to
-2n. The walk ends where that node does not exist, and the tree contributes the last `node_value`.
+or, at a node with `categories`, is one of them, where NaN stands for null. Any other row, also with a null or
+unknown input, goes to 2n. The walk ends where that node does not exist, and the tree contributes the last `node_value`.
 """
 
 import itertools
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import quoted, require_columns
 from lotwise.operators.sizing import collect_bounded
+from lotwise.workers import PerWorker
 
 PREDICTION = "prediction"
 MAX_NODES = 5_000_000
@@ -63,49 +64,83 @@ class TreeEnsemble:
         """Return the model as it was after its first `count` trees."""
         return TreeEnsemble(self.nodes.filter(pc.field("tree_id").isin(pc.unique(self.nodes["tree_id"])[:count])))
 
-    def predictions(self, inputs: Sequence[str], scenarios: Scenarios) -> dict[str, Column]:
-        """Return the sum over all trees per scenario. Only `inputs` are read; other feature names count as unknown.
+    def predict(self, table: DataFrame, inputs: Sequence[str], scenarios: Scenarios) -> DataFrame:
+        """Add the sum over all trees per scenario. Only `inputs` are read; other feature names count as unknown.
 
-        Thousands of nested conditions overflow Spark's generated code, so each tree is applied to whole batches
-        of rows as arrays instead. Only the inputs that some node tests are sent, once for all scenarios.
+        Thousands of nested conditions overflow Spark's generated code, so the trees are broadcast as flat arrays and
+        walked by whole batches of rows. A tree that tests no input in which the scenarios differ is walked once.
         """
         tested = set(pc.unique(self.nodes["feature_name"]).to_pylist())
-        used = [name for name in inputs if name in tested]
-        by_tree = itertools.groupby(self.nodes.to_pylist(), lambda node: node["tree_id"])
-        trees = [_Tree(list(nodes)) for _, nodes in by_tree]
-
-        @F.arrow_udf("double")
-        def sum_of_trees(start: pa.Array, *values: pa.Array) -> pa.Array:
-            columns = {name: value.to_numpy(zero_copy_only=False) for name, value in zip(used, values)}
-            return pa.array(sum((tree.predict(columns) for tree in trees), start.to_numpy()))
+        used, outputs = [name for name in inputs if name in tested], list(scenarios)
+        replaced = [name for name in used if any(name in scenario for scenario in scenarios.values())]
+        shared = [name for name in used if name not in replaced]
+        nodes = self.nodes.drop_columns("gain")
+        forest = PerWorker(table.sparkSession, lambda: _flat_trees(nodes, [*shared, *replaced]))
+
+        @F.arrow_udf("array<double>")
+        def sums_of_trees(zero: pa.Array, *values: pa.Array) -> pa.Array:
+            columns = np.array([value.to_numpy(zero_copy_only=False) for value in (*values, zero)])
+            own_rows = len(shared) + np.arange(len(outputs) * len(replaced)).reshape(len(outputs), -1)
+            layouts = [np.concatenate([np.arange(len(shared)), own, [len(values)]]) for own in own_rows]
+            sums = _sum_trees(forest.get(), columns, layouts)
+            return pa.ListArray.from_arrays(np.arange(len(zero) + 1, dtype=np.int32) * len(outputs), sums.T.ravel())
 
         own = {name: F.expr(f"double({quoted(name)})") for name in used}
-        return {
-            output: sum_of_trees(F.lit(0.0), *(replaced.get(name, own[name]) for name in used))
-            for output, replaced in scenarios.items()
-        }
+        varying = [scenario.get(name, own[name]).cast("double") for scenario in scenarios.values() for name in replaced]
+        summed = table.withColumn("_sums", sums_of_trees(F.lit(0.0), *map(own.get, shared), *varying))
+        return summed.withColumns({name: F.col("_sums")[place] for place, name in enumerate(outputs)}).drop("_sums")
 
 
 class _Tree:
-    """One tree, applied to a batch of rows. Null inputs are NaN, which passes no test."""
+    """One tree as arrays over its nodes. A walk that has ended stays where it is. Null inputs are NaN."""
 
-    def __init__(self, nodes: Sequence[dict]):
-        narrowest = np.min_scalar_type(len(nodes)).type
-        self.places = {node["node_no"]: narrowest(place) for place, node in enumerate(nodes)}
-        self.tests = [(node["feature_name"], node["threshold"], node["categories"]) for node in nodes]
+    def __init__(self, nodes: Sequence[dict], inputs: Mapping[str, int]):
+        places = {node["node_no"]: place for place, node in enumerate(nodes)}
+        self.depth = max(places).bit_length() - 1
+        self.next = np.array([places.get(2 * number + side, place) for number, place in places.items() for side in (0, 1)])
         self.values = np.array([node["node_value"] for node in nodes])
-
-    def predict(self, columns: Mapping[str, np.ndarray]) -> np.ndarray:
-        return self.values.take(self._last_place(1, columns))
-
-    def _last_place(self, number: int, columns: Mapping[str, np.ndarray]) -> np.ndarray:
-        """Return where each row's walk ends if it is sent to node `number`."""
-        if number not in self.places:
-            return self.places[number // 2]
-        name, threshold, categories = self.tests[self.places[number]]
-        left = self._last_place(2 * number, columns)
-        if name not in columns:
-            return left
-        goes_right = columns[name] > threshold if categories is None else np.isin(columns[name], categories)
-        # Choosing by arithmetic on small integers is several times faster than np.where.
-        return left ^ ((left ^ self._last_place(2 * number + 1, columns)) * goes_right)
+        # Nodes without a known input test the one after the last, which never passes.
+        self.inputs = np.array([inputs.get(node["feature_name"], len(inputs)) for node in nodes])
+        self.thresholds = np.where(self.inputs < len(inputs), [node["threshold"] for node in nodes], np.inf)
+        listed = [node["categories"] if node["feature_name"] in inputs else None for node in nodes]
+        self.has_categories = np.array([own is not None for own in listed])
+        self.categories = np.sort(np.concatenate([_at_node(place, np.array(own or [])) for place, own in enumerate(listed)]))
+
+    def predict(self, columns: np.ndarray, layout: np.ndarray) -> np.ndarray:
+        """Walk all rows level by level. Input i is row `layout[i]` of `columns`."""
+        rows, starts = np.arange(columns.shape[1]), layout[self.inputs] * columns.shape[1]
+        node = np.zeros_like(rows)
+        for _ in range(self.depth):
+            value = columns.take(starts.take(node) + rows)
+            goes_right = value > self.thresholds.take(node)
+            if self.has_categories.any():
+                asked = np.flatnonzero(self.has_categories.take(node))
+                keys = _at_node(node[asked], value[asked])
+                goes_right[asked] = self.categories.searchsorted(keys, "right") > self.categories.searchsorted(keys)
+            node = self.next.take(2 * node + goes_right)
+        return self.values.take(node)
+
+
+def _at_node(places: np.ndarray | int, levels: np.ndarray) -> np.ndarray:
+    """Pair nodes with category levels as complex numbers, which sort by node first. Null sorts as infinity."""
+    pairs = np.empty(len(levels), complex)
+    pairs.real, pairs.imag = places, np.where(np.isnan(levels), np.inf, levels)
+    return pairs
+
+
+def _flat_trees(nodes: pa.Table, inputs: Sequence[str]) -> list[_Tree]:
+    rows = (node for batch in nodes.to_batches(10_000) for node in batch.to_pylist())
+    places = {name: place for place, name in enumerate(inputs)}
+    return [_Tree(list(own), places) for _, own in itertools.groupby(rows, lambda node: node["tree_id"])]
+
+
+def _sum_trees(trees: Sequence[_Tree], columns: np.ndarray, layouts: Sequence[np.ndarray]) -> np.ndarray:
+    """Return a row of sums for each scenario's layout."""
+    differs = np.zeros(len(layouts[0]), bool)
+    for layout in layouts[1:]:
+        for place in np.flatnonzero(layout != layouts[0]):
+            differs[place] |= not np.array_equal(columns[layout[place]], columns[layouts[0][place]], equal_nan=True)
+    sums = np.zeros((len(layouts), columns.shape[1]))
+    for tree in trees:
+        sums += [tree.predict(columns, layout) for layout in (layouts if differs[tree.inputs].any() else layouts[:1])]
+    return sums

@@ -142,9 +142,9 @@ def fit_centres(table: DataFrame, coordinates: Sequence[str], count: int, seed:
         clusters = Clusters.measure(points, _numbered(coordinates, positions))
         for _ in range(_MAX_SETTLING_STEPS):
             if clusters.is_settled() and np.count_nonzero(clusters.point_count) == count:
-                break
+                return clusters
             clusters = Clusters.measure(points, _next_centres(points, clusters, count))
-        return clusters
+    raise RuntimeError(f"The centres have not settled after {_MAX_SETTLING_STEPS} steps; try fewer or another seed.")
 
 
 def _next_centres(points: DataFrame, clusters: Clusters, count: int) -> Centres:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import scratch
@@ -11,6 +11,8 @@ from lotwise.operators.joins import ManyToOne
 
 DEFAULT_SMOOTHING = 17.0
 
+_TOTALS = ["rows", "label_sum"]
+
 
 @dataclass(frozen=True)
 class TargetEncoding:
@@ -23,29 +25,45 @@ class TargetEncoding:
     names: Sequence[str]
     levels: DataFrame
     prior: float | None
+    fold: str | None = None
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, names: Sequence[str], label: str, smoothing: float = DEFAULT_SMOOTHING
+        cls,
+        rows: DataFrame,
+        names: Sequence[str],
+        label: str,
+        smoothing: float = DEFAULT_SMOOTHING,
+        fold: str | None = None,
     ) -> "TargetEncoding":
-        """Learn all columns in one pass. Each mean is pulled towards the prior by `smoothing` imagined rows."""
+        """Learn all columns in one pass. Each mean is pulled towards the prior by `smoothing` imagined rows.
+
+        With a `fold` column, each fold of `rows` is encoded by the other folds alone. Rows that a model trains on
+        need this, because the mean of a rare level would otherwise give their own label away.
+        """
+        folds = [fold] if fold else []
         grouped_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
-        totals = scratch.checkpoint(
+        totals = (
             rows.where(F.isnotnull(label))
-            .groupingSets([[name] for name in names], *names)
+            .groupingSets([[name, *folds] for name in names], *names, *folds)
             .agg(grouped_name.alias("column_name"), F.count("*").alias("rows"), F.sum(label).alias("label_sum"))
         )
+        level = Window.partitionBy("column_name", *names)
+        seen = {f"seen_{name}": F.sum(name).over(level) - F.col(name) if fold else F.col(name) for name in _TOTALS}
+        totals = scratch.checkpoint(totals.withColumns(seen))
         prior = totals.where(F.col("column_name") == names[0]).agg(F.sum("label_sum") / F.sum("rows")).first()[0]
-        encoded = (F.col("label_sum") + smoothing * F.lit(prior).cast("double")) / (F.col("rows") + smoothing)
-        return cls(list(names), totals.select("column_name", *names, encoded.alias("encoded")), prior)
+        imagined_sum = smoothing * F.lit(prior).cast("double")
+        encoded = F.try_divide(F.col("seen_label_sum") + imagined_sum, F.col("seen_rows") + smoothing)
+        return cls(list(names), totals.select("column_name", *names, *folds, encoded.alias("encoded")), prior, fold)
 
     def apply(self, table: DataFrame) -> DataFrame:
         """Add `<name>_encoded` for every fitted column."""
         encoded = table
         for name in self.names:
-            levels = self.levels.where(F.col("column_name") == name).select(name, F.col("encoded").alias("_encoded"))
+            key = [name, self.fold] if self.fold else [name]
+            levels = self.levels.where(F.col("column_name") == name).select(*key, F.col("encoded").alias("_encoded"))
             encoded = (
-                ManyToOne.measured(table, levels, [name])
+                ManyToOne.measured(table, levels, key)
                 .join(encoded, levels, match_nulls=True)
                 .withColumn(f"{name}_encoded", F.coalesce("_encoded", F.lit(self.prior).cast("double")))
                 .drop("_encoded")

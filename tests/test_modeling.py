@@ -4,15 +4,17 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from lotwise.modeling.boosting import best_round, fit_regressor, fit_with_early_stopping
 from lotwise.modeling.evaluation import mean_absolute_error
 from lotwise.modeling.inputs import ModelInputs
-from lotwise.modeling.parameters import BOOSTED, DEFAULTS, parameter_grid
+from lotwise.modeling.parameters import BOOSTED, DEFAULTS, TARGET_ENCODED, parameter_grid
 from lotwise.modeling.regressor import Regressor
 from lotwise.modeling.vectors import TrainingSet
 from lotwise.operators.encoding import mark_categorical
+from lotwise.plans.prediction import prediction_table
 from lotwise.queries import common_sql
 from lotwise.queries.features import holdout_split
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -69,6 +71,55 @@ def test_a_handful_of_rows_gives_finite_predictions(spark, learner, row_count):
     assert np.isfinite(frame(model.predict(planted(spark, 0, 20)))["prediction"]).all()
 
 
+def test_the_rarest_of_many_levels_and_null_are_told_apart(spark):
+    levels = spark.range(7210).selectExpr("CASE WHEN id < 7188 THEN id % 599 WHEN id < 7198 THEN 599 END AS kind")
+    rows = levels.withColumn("label", F.expr("CASE WHEN kind = 599 THEN 5 WHEN kind IS NULL THEN -5 ELSE 0 END"))
+    asked = spark.createDataFrame([(None,), (598,), (599,), (1000,)], "kind long")
+
+    def predictions(**changes):
+        model = fit_regressor(rows, "label", ModelInputs(["kind"], ["kind"]), quick(rounds=1, row_share=1.0, **changes))
+        return [prediction for _, prediction in rows_of(model.predict(asked))]
+
+    assert predictions() == [-5, 0, 5, 0]
+    assert predictions(min_level_rows=11)[2] < 1
+
+
+@pytest.mark.parametrize("learner", DEFAULTS)
+def test_a_fit_depends_on_neither_row_order_nor_cores(spark, monkeypatch, learner):
+    rows, parameters = planted(spark, 0, 25_000, noise=3), quick(learner, rounds=2, row_share=0.5)
+    first = fit_regressor(rows, "label", INPUTS, parameters)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    second = fit_regressor(rows.repartition(5).sortWithinPartitions(F.desc("id")), "label", INPUTS, parameters)
+    assert_same_rows(first.predict(planted(spark, 0, 200)), second.predict(planted(spark, 0, 200)))
+
+
+def test_a_category_of_pure_noise_does_not_lower_the_training_error(spark):
+    rows = spark.range(6000).selectExpr("id % 3000 AS kind", "xxhash64(id) / pow(2, 63) AS label")
+    parameters = quick(TARGET_ENCODED, rounds=2, min_leaf_rows=150)
+    assert error_of(fit_regressor(rows, "label", ModelInputs(["kind"], ["kind"]), parameters), rows) > 0.47
+
+
+def test_a_planted_month_signal_shows_only_when_each_month_is_scored(spark):
+    sales = spark.range(600).selectExpr("id % 2 AS size", "10 + id % 3 AS month").selectExpr("*", "month + size AS label")
+    model = fit_regressor(sales, "label", ModelInputs(["size", "month"], []), quick(rounds=1))
+    parcels = spark.range(2).selectExpr("2016 AS snapshot_year", "id AS parcelid", "id AS size")
+    assert rows_of(prediction_table(parcels, model, [2016], each_month=True)) == [(0, 10, 11, 12), (1, 11, 12, 13)]
+    assert rows_of(prediction_table(parcels, model, [2016])) == [(0, 10, 10, 10), (1, 11, 11, 11)]
+
+
+def test_later_rounds_continue_the_fit_and_no_tree_is_fitted_twice(spark, monkeypatch):
+    fitted, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda learner, rows: fitted.append(learner.getMaxIter()) or fit(learner, rows))
+    train, validation = planted(spark, 0, 300), planted(spark, 300, 600)
+    data = TrainingSet.prepare(train, "label", INPUTS, quick(), validation)
+    model, curve = fit_with_early_stopping(data, quick(rounds=8, patience=3, max_leaves=2, learning_rate=0.3))
+    assert (fitted, len(model.trees)) == ([4, 3, 1], 8)
+    assert curve.validation_mae == sorted(curve.validation_mae, reverse=True)
+    for rounds in (5, 8):
+        cut = replace(model, trees=model.trees.first(rounds))
+        assert error_of(cut, validation) == pytest.approx(curve.validation_mae[rounds - 1])
+
+
 def test_boosting_stops_after_its_patience_and_keeps_the_best_round(spark):
     train, validation = planted(spark, 0, 300, noise=3), planted(spark, 300, 600, noise=3)
     data = TrainingSet.prepare(train, "label", INPUTS, quick(), validation)

@@ -4,6 +4,8 @@ Spark's casts alone accept too much: "1d" and "Infinity" as numbers, "2016" as a
 """
 
 import sys
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +22,18 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
 
 
+@dataclass(frozen=True)
+class Spelling:
+    """How CSV text writes missing values and dates. Without a Spark `date_format`, only yyyy-MM-dd is a date."""
+
+    null_words: Sequence[str] = tuple(NULL_WORDS)
+    date_format: str | None = None
+
+
+# What spreadsheets and data frame libraries commonly write.
+COMMON_SPELLING = Spelling((*NULL_WORDS, "N/A", "nan", "null"), "yyyy-MM-dd[ HH:mm:ss]")
+
+
 def parse_decimal(text: ColumnOrName) -> Column:
     """Read a finite decimal number; sign, exponent and outer spaces are allowed."""
     number = _matching(text, _DECIMAL).try_cast("double")
@@ -36,18 +50,23 @@ def parse_integer(text: ColumnOrName) -> Column:
     return _matching(text, _INTEGER).try_cast("bigint")
 
 
-def parse_date(text: ColumnOrName) -> Column:
-    """Read a real date written yyyy-MM-dd; outer spaces are allowed."""
-    return _matching(text, _DATE).try_cast("date")
+def parse_date(text: ColumnOrName, date_format: str | None = None) -> Column:
+    """Read a real date written in `date_format`, or else as yyyy-MM-dd; outer spaces are allowed."""
+    return F.try_to_date(F.trim(column(text)), date_format) if date_format else _matching(text, _DATE).try_cast("date")
 
 
 def _matching(text: ColumnOrName, pattern: str) -> Column:
     return F.when(column(text).rlike(pattern), column(text))
 
 
-def parse_all(texts: Column, type_name: str) -> Column:
+def parse_all(texts: Column, type_name: str, date_format: str | None = None) -> Column:
     """Read every text of an array as a bigint, double, date or string."""
-    parsers = {"bigint": parse_integer, "double": parse_decimal, "date": parse_date, "string": column}
+    parsers = {
+        "bigint": parse_integer,
+        "double": parse_decimal,
+        "date": lambda text: parse_date(text, date_format),
+        "string": column,
+    }
     if type_name not in parsers:
         raise ValueError(f"Cannot read text as {type_name}; choose from {', '.join(parsers)}.")
     one_by_one = F.transform(texts, parsers[type_name])
@@ -64,10 +83,10 @@ def parse_flag(text: ColumnOrName) -> Column:
     return F.coalesce(parse_decimal(text), F.when(column(text).isin(TRUE_WORDS), 1.0))
 
 
-def without_null_words(text: ColumnOrName) -> Column:
+def without_null_words(text: ColumnOrName, words: Sequence[str] = NULL_WORDS) -> Column:
     """Turn the words that stand for a missing value into null."""
     text = column(text)
-    return F.when(~text.isin(NULL_WORDS), text)
+    return F.when(~text.isin(*words), text)
 
 
 def integer_suffix(text: ColumnOrName, skip: int) -> Column:

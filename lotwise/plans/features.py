@@ -1,5 +1,6 @@
 """The feature job: from raw snapshots to the one table that both training and scoring read."""
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -93,7 +94,7 @@ def property_features(parcels: DataFrame, snapshots: DataFrame, centres: Centres
     """Encode and enrich `parcels`, which are rows of `snapshots`. Their peers are all parcels of the same year.
 
     Vocabularies, ZIP means and neighbours are computed from the few columns that each needs. The wide table is
-    shuffled once, to meet the spatial features, and before anything is added to it.
+    shuffled once, to meet the spatial features: after its long texts are encoded, and before anything is added.
     """
 
     def encoded() -> DataFrame:
@@ -101,11 +102,11 @@ def property_features(parcels: DataFrame, snapshots: DataFrame, centres: Centres
         return (
             parcels.transform(encode_fixed_lists, CODE_LISTS)
             .transform(merge_duplicate_columns)
+            .transform(apply_vocabulary, vocabulary, list(VOCABULARY_THRESHOLDS))
             .repartition(*PARCEL_KEY)
             .transform(parse_flags, FLAGS)
             .withColumns(census_columns())
             .drop("rawcensustractandblock")
-            .transform(apply_vocabulary, vocabulary, list(VOCABULARY_THRESHOLDS))
         )
 
     def surroundings() -> DataFrame:
@@ -128,6 +129,20 @@ def feature_table(spark: SparkSession, settings: Settings) -> StoredTable:
     return StoredTable(spark, settings.output(FEATURES), partition_by=[SNAPSHOT])
 
 
+def current_features(spark: SparkSession, settings: Settings, **expected) -> DataFrame:
+    """Read the stored features, but only if they were made from these years' inputs and have any `expected` notes."""
+    table = feature_table(spark, settings)
+    notes, expected = table.current().notes, {"snapshots": settings.snapshot_origins(spark), **expected}
+    if differing := [name for name, value in expected.items() if notes.get(name) != value]:
+        raise ValueError(f"{table.path} was made with other {' and '.join(differing)}; run the feature job again.")
+    return table.read()
+
+
+def _recipe(settings: Settings, centres: Centres) -> dict:
+    areas = hashlib.sha256(centres.ids.tobytes() + centres.positions.tobytes()).hexdigest()
+    return {"areas": areas, "precision": 32 if settings.downcast else 64}
+
+
 def _checked_snapshots(spark: SparkSession, settings: Settings) -> DataFrame:
     snapshots = settings.snapshots(spark)
     flag_report = StoredTable(spark, settings.output("report/invalid_flags"))
@@ -142,11 +157,12 @@ def _checked_snapshots(spark: SparkSession, settings: Settings) -> DataFrame:
 @tuned_for_wide_tables
 def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
     """Build the `features` table of all parcels. Invalid flags go to `report/invalid_flags`."""
-    centres = load_centres(spark, settings)
+    centres, table = load_centres(spark, settings), feature_table(spark, settings)
+    notes = {"snapshots": settings.snapshot_origins(spark), **_recipe(settings, centres)}
     with scratch.temporary(spark):
         snapshots = _checked_snapshots(spark, settings)
         features = property_features(snapshots, snapshots, centres, settings.years)
-        return feature_table(spark, settings).replace(downcast_doubles(features) if settings.downcast else features)
+        return table.replace(downcast_doubles(features) if settings.downcast else features, **notes)
 
 
 def features_for_sales(spark: SparkSession, settings: Settings, sales: DataFrame) -> DataFrame:
@@ -154,10 +170,10 @@ def features_for_sales(spark: SparkSession, settings: Settings, sales: DataFrame
 
     Most parcels are never sold, so experiments need not wait for the features of all of them.
     """
-    stored = feature_table(spark, settings)
-    if stored.latest():
-        return stored.read()
-    centres, snapshots = load_centres(spark, settings), _checked_snapshots(spark, settings)
+    centres = load_centres(spark, settings)
+    if feature_table(spark, settings).latest():
+        return current_features(spark, settings, **_recipe(settings, centres))
+    snapshots = _checked_snapshots(spark, settings)
     sold_keys = scratch.materialize(sales.select(PARCEL_KEY).distinct(), "sold-keys")
     sold = snapshots.join(sold_keys, PARCEL_KEY, "left_semi")
     features = property_features(sold, snapshots, centres, settings.years)
@@ -172,9 +188,9 @@ def one_hot_layout(snapshots: DataFrame) -> OneHotLayout:
 
 
 @tuned_for_wide_tables
-def run_one_hot(spark: SparkSession, settings: Settings) -> DataFrame:
+def run_one_hot(spark: SparkSession, settings: Settings, layout: OneHotLayout | None = None) -> DataFrame:
     """Write `one_hot`: the snapshots with a 0/1 column per code, for models that take no categories."""
     snapshots = settings.snapshots(spark)
-    layout = one_hot_layout(snapshots)
+    layout = layout or one_hot_layout(snapshots)
     table = StoredTable(spark, settings.output("one_hot"), partition_by=[SNAPSHOT])
     return table.replace(layout.widen(spread(snapshots, PARCEL)), indicators=layout.names)

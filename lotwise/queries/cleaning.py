@@ -10,7 +10,7 @@ from lotwise.operators.sizing import spread
 from lotwise.operators.target_encoding import TargetEncoding
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.exploration import sold_parcels
-from lotwise.plans.features import VOCABULARY_THRESHOLDS, one_hot_layout
+from lotwise.plans.features import VOCABULARY_THRESHOLDS, one_hot_layout, run_one_hot
 from lotwise.plans.validation import run_validation
 from lotwise.queries.defaults import scratch_settings
 from lotwise.schema import CODE_LISTS, FLAGS, LABEL, OUTLIER_THRESHOLD, PARCEL, PARCEL_KEY, SNAPSHOT, YEARS, ZIP
@@ -67,9 +67,10 @@ def encode_min_shift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """Give, per coded column, the number of the indicator that is 1. `one_hot_table` is the wide form."""
+    """Store the wide table of indicators, and give per coded column the number of the one that is 1."""
     snapshots = SNAPSHOTS.read(spark, folder)
     layout = one_hot_layout(snapshots)
+    run_one_hot(spark, scratch_settings(spark, folder), layout)
     slots = [slot.alias(name) for name, slot in layout.slots().items()]
     return snapshots.select(*PARCEL_KEY, *slots, F.lit(len(layout.names)).alias("indicator_count"))
 

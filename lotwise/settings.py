@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.functions.parsing import COMMON_SPELLING, Spelling
 from lotwise.modeling.parameters import BOOSTED, Parameters, parameter_grid
 from lotwise.schema import DROP_GROUPS, OUTLIER_THRESHOLD, YEARS
 from lotwise.sources.inputs import SALES, SNAPSHOTS, full_year
@@ -21,6 +22,8 @@ class Settings:
     years: Sequence[int] = YEARS
     strict: bool = False
     seed: int = 42
+    null_words: Sequence[str] = COMMON_SPELLING.null_words
+    date_format: str = COMMON_SPELLING.date_format
 
     area_count: int = 300
     area_model: str | None = None
@@ -60,13 +63,22 @@ class Settings:
             raise ValueError(f"Missing settings: {', '.join(absent)}.")
         return cls(**values)
 
+    @property
+    def spelling(self) -> Spelling:
+        """Return how the CSV inputs write missing values and dates."""
+        return Spelling(self.null_words, self.date_format)
+
+    def snapshot_origins(self, spark: SparkSession) -> dict[str, list]:
+        """Return a fingerprint of each year's snapshot."""
+        return {str(year): SNAPSHOTS.origin(spark, self.input_folder, year) for year in self.years}
+
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """Read the parcel snapshots of all years as one table."""
-        return SNAPSHOTS.read(spark, self.input_folder, self.years)
+        return SNAPSHOTS.read(spark, self.input_folder, self.years, self.spelling)
 
     def sales(self, spark: SparkSession) -> DataFrame:
         """Read the sales of all years as one table. A sale belongs to its file's year, whatever its date."""
-        return SALES.read(spark, self.input_folder, self.years)
+        return SALES.read(spark, self.input_folder, self.years, self.spelling)
 
     def output(self, name: str) -> str:
         """Return the path of one of the outputs."""

@@ -1,74 +1,110 @@
-"""Reading a large CSV file in parallel although its quoted fields may hold line breaks.
+"""Reading CSV files in parallel although their quoted fields may hold line breaks.
 
-Spark gives such a file to a single task, because a block cannot tell whether it starts inside quotes. But only
-the first and the last line of a broken record have an odd number of quotes. Counting those lines per block tells
-every block where it stands, and numbers the broken records so that their lines can be put together again.
+Spark gives such a file to a single task, because a block cannot tell whether it starts inside quotes. So a first
+pass reads each block both ways and keeps only its edges: the first record and the unfinished last one. Joining
+the edges of a file in order shows how each block starts. A second pass then reads the records between the edges.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwise import scratch
-from lotwise.operators.joins import join_lookup
-
-_BLOCK = ["file_path", "file_block_start"]
-
-
-@dataclass(frozen=True)
-class CsvBlocks:
-    """The `lines` of CSV files, and per block the count of odd lines in it and before it."""
-
-    lines: DataFrame
-    blocks: DataFrame
-
-    @classmethod
-    def scan(cls, spark: SparkSession, path: str) -> "CsvBlocks":
-        """Count the quotes in one pass. All files need the same header, and no record may cover a whole block."""
-        lines = spark.read.text(path, lineSep="\n").select(
-            *(f"_metadata.{name}" for name in _BLOCK),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("text"),
-            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
-        )
-        in_order = Window.partitionBy("file_path").orderBy("file_block_start")
-        blocks = scratch.checkpoint(
-            lines.groupBy(_BLOCK)
-            .agg(F.sum("odd").alias("odd"), F.min_by("text", "place").alias("first_line"))
-            .withColumn("odd_before", F.sum("odd").over(in_order) - F.col("odd"))
-        )
-        all_in_quotes = (F.col("odd_before") % 2 == 1) & (F.col("odd") == 0)
-        per_file = blocks.groupBy("file_path").agg(
-            (F.bool_or(all_in_quotes) | (F.sum("odd") % 2 == 1)).alias("left_open"),
-            F.btrim(F.min_by("first_line", "file_block_start"), F.lit("\r")).alias("header"),
-        )
-        left_open, headers = per_file.agg(F.bool_or("left_open"), F.count_distinct("header")).first()
-        if left_open:
-            raise ValueError(f"A quote is left open in {path}.")
-        if headers > 1:
-            raise ValueError(f"The files of {path} have different headers.")
-        return cls(lines, blocks)
-
-    def has_broken_records(self) -> bool:
-        """Say whether any record spans lines."""
-        return not self.blocks.where(F.col("odd") > 0).isEmpty()
-
-    def records(self) -> DataFrame:
-        """Return the whole `text` of every record, without headers and empty lines."""
-        in_order = Window.partitionBy(*_BLOCK).orderBy("place")
-        lines = (
-            join_lookup(self.lines, self.blocks.select(*_BLOCK, "odd_before"), _BLOCK)
-            .withColumn("odd_so_far", F.col("odd_before") + F.sum("odd").over(in_order))
-            .withColumn("is_header", (F.col("file_block_start") == 0) & (F.row_number().over(in_order) == 1))
-            .where(~F.col("is_header"))
-        )
-        is_piece = (F.col("odd") == 1) | (F.col("odd_so_far") % 2 == 1)
-        pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "place", "text")))
-        mended = (
-            lines.where(is_piece)
-            .groupBy("file_path", F.ceil(F.col("odd_so_far") / 2))
-            .agg(F.array_join(pieces["text"], "\n").alias("text"))
-        )
-        records = lines.where(~is_piece).select("text").union(mended.select("text"))
-        return records.select(F.regexp_replace("text", r"\r\z", "").alias("text")).where(F.col("text") != "")
+from lotwise.operators.sizing import collect_bounded
+
+MAX_RECORD_LINES = 10_000
+_MAX_BLOCKS = 4_000_000
+
+# A line that ends inside quotes. A quote opens a field only at the field's start; elsewhere it is ordinary text.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_PIECES = pa.list_(pa.list_(pa.string()))
+_EDGES = pa.schema({"file": pa.int64(), "start": pa.int64(), "heads": _PIECES, "tails": _PIECES})
+_SEAMS = pa.schema({"block": pa.int64(), "inside": pa.bool_(), "is_header": pa.bool_(), "text": pa.string()})
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Return the whole `text` of every record, without empty lines and headers. All files need the same header."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        "value",
+        (F.col("value").contains('"') & F.col("value").rlike(_ENDS_OPEN)).alias("opens"),
+        (~F.col("value").contains('"') | F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN)).alias("stays_open"),
+    )
+    edges = lines.mapInArrow(_edges, from_arrow_schema(_EDGES))
+    seams = scratch.checkpoint(edges.groupBy("file").applyInArrow(_join_edges, from_arrow_schema(_SEAMS)))
+    header = F.when(F.col("is_header"), F.col("text"))
+    left_open, headers = seams.agg(F.bool_or(F.isnull("text")), F.count_distinct(header)).first()
+    if left_open:
+        raise ValueError(f"A quote is left open in {path}, to its end or for over {MAX_RECORD_LINES:,} lines.")
+    if headers > 1:
+        raise ValueError(f"The files of {path} have different headers.")
+    open_blocks = collect_bounded(seams.where("inside").select("block"), _MAX_BLOCKS, "blocks; use larger ones")
+    start_inside = spark.sparkContext.broadcast(set(open_blocks["block"].to_pylist()))
+
+    def between_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, start), block in _blocks(batches):
+            records = filter(None, map(_Reading(file ^ start in start_inside.value).add, block))
+            next(records, None)
+            while some := list(islice(records, 10_000)):
+                yield pa.record_batch({"text": pa.array(map(_record_text, some), pa.string())})
+
+    inner = lines.mapInArrow(between_edges, "text string")
+    checked = inner.select(F.coalesce("text", F.raise_error(f"A quote is left open in {path}.")).alias("text"))
+    return checked.union(seams.where("NOT is_header AND text != ''").select("text"))
+
+
+class _Reading:
+    """Gathers lines into records. Of a record that grows too long, only the mark None is kept."""
+
+    def __init__(self, inside: bool):
+        self.inside, self.head, self.tail = inside, [], []
+
+    def add(self, line: tuple) -> list[str | None] | None:
+        """Return the lines of the record that this line ends, if it ends one."""
+        _, _, text, opens, stays_open = line
+        if self.inside or text not in ("", "\r"):
+            self.tail.append(text)
+            self.tail = [None] if len(self.tail) > MAX_RECORD_LINES or self.tail[0] is None else self.tail
+        self.inside = stays_open if self.inside else opens
+        if self.inside:
+            return None
+        record, self.head, self.tail = self.tail, self.head or self.tail, []
+        return record
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
+    columns = ((column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns) for batch in batches)
+    return groupby((line for batch in columns for line in zip(*batch)), itemgetter(0, 1))
+
+
+def _record_text(lines: list[str | None]) -> str | None:
+    return None if None in lines or len(lines) > MAX_RECORD_LINES else "\n".join(lines).removesuffix("\r")
+
+
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, start), block in _blocks(batches):
+        outside, inside = _Reading(False), _Reading(True)
+        for line in block:
+            outside.add(line)
+            inside.add(line)
+        edges = {"heads": [outside.head, inside.head], "tails": [outside.tail, inside.tail]}
+        yield pa.RecordBatch.from_pylist([{"file": file, "start": start, **edges}], _EDGES)
+
+
+def _join_edges(blocks: pa.Table) -> pa.Table:
+    """Return, for each block of a file, how it starts and the first record that ends in it, or empty text."""
+    seams, pending, is_header = [], [], True
+    for block in blocks.sort_by("start").to_pylist():
+        inside = bool(pending)
+        head, tail = block["heads"][inside], block["tails"][inside]
+        seam = {"block": block["file"] ^ block["start"], "inside": inside, "is_header": is_header and bool(head)}
+        seams.append({**seam, "text": _record_text(pending + head) if head else ""})
+        pending, is_header = tail if head else pending + tail, is_header and not head
+    return pa.Table.from_pylist([*seams, {"text": None}] if pending else seams, _SEAMS)

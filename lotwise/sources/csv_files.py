@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from lotwise.functions.columns import column
-from lotwise.functions.parsing import parse_decimal, parse_integer, without_null_words
-from lotwise.sources.csv_blocks import CsvBlocks
+from lotwise.functions.parsing import COMMON_SPELLING, Spelling, parse_decimal, parse_integer, without_null_words
+from lotwise.sources.csv_blocks import read_records
 from lotwise.sources.fields import parse_fields
 
 # Quotes are doubled, backslashes are ordinary and spaces belong to the field.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-MAX_UNSPLIT_BYTES = 256 * 1024 * 1024
-
 # The types that inference chooses from. Each holds every value of those before it.
 INFERRED_TYPES = [LongType(), DoubleType(), StringType()]
 
@@ -31,7 +29,9 @@ def narrowest_type(text: Column) -> Column:
     )
 
 
-def read_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, declared: StructType | None = None, spelling: Spelling = COMMON_SPELLING
+) -> DataFrame:
     """Read a CSV file or folder, binding `declared` types by name and inferring the others.
 
     Inference takes one more pass over the undeclared columns. A value that does not fit its type stops the job.
@@ -39,29 +39,22 @@ def read_csv(spark: SparkSession, path: str, declared: StructType | None = None)
     text = _read_as_text(spark, path)
     types = {field.name: field.dataType for field in declared or []}
     if undeclared := [name for name in text.columns if name not in types]:
-        types.update(_infer_types(text, undeclared))
+        types.update(_infer_types(text, undeclared, spelling))
     schema = StructType([StructField(name, types[name]) for name in text.columns])
-    return parse_fields(text, {name: column(name) for name in text.columns}, schema, strict=True)
+    return parse_fields(text, {name: column(name) for name in text.columns}, schema, strict=True, spelling=spelling)
 
 
 def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read small files with a task each, and large ones block by block."""
-    reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
-    by_file = reader.csv(path, multiLine=True)
-    if spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_UNSPLIT_BYTES).isEmpty():
-        return by_file
-    blocks = CsvBlocks.scan(spark, path)
-    if not blocks.has_broken_records():
-        return reader.csv(path, multiLine=False)
-    fields = F.from_csv("text", by_file.schema.toDDL(), {**DIALECT, "header": False, "mode": "FAILFAST"})
-    return blocks.records().select(fields.alias("fields")).select("fields.*")
-
-
-def _infer_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:
+    columns = spark.read.options(**DIALECT).csv(path, multiLine=True).schema.toDDL()
+    fields = F.from_csv("text", columns, {**DIALECT, "header": False, "mode": "FAILFAST"})
+    return read_records(spark, path).select(fields.alias("fields")).select("fields.*")
+
+
+def _infer_types(text: DataFrame, names: list[str], spelling: Spelling) -> dict[str, DataType]:
     widest = (
         text.select(F.posexplode(F.array(*map(column, names))).alias("position", "text"))
         .groupBy("position")
-        .agg(F.max(narrowest_type(without_null_words("text"))))
+        .agg(F.max(narrowest_type(without_null_words("text", spelling.null_words))))
     )
     found = {names[position]: INFERRED_TYPES[choice] for position, choice in widest.take(len(names))}
     return {name: found.get(name, DoubleType()) for name in names}

@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotwise.functions.parsing import parse_all, without_null_words
+from lotwise.functions.parsing import Spelling, parse_all, without_null_words
 
 UNREADABLE = "unreadable_column"
 
 
 def parse_fields(
-    records: DataFrame, texts: Mapping[str, Column], schema: StructType, keep: Sequence[str] = (), strict: bool = False
+    records: DataFrame,
+    texts: Mapping[str, Column],
+    schema: StructType,
+    keep: Sequence[str] = (),
+    strict: bool = False,
+    spelling: Spelling = Spelling(),
 ) -> DataFrame:
     """Return the `keep` columns, then the columns of `schema`, each read from its entry in `texts`.
 
@@ -25,9 +30,12 @@ def parse_fields(
     """
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     names = {kind: [name for name in kinds if kinds[name] == kind] for kind in kinds.values()}
-    raw = {kind: F.transform(F.array(*map(texts.get, own)), without_null_words) for kind, own in names.items()}
+    raw = {
+        kind: F.transform(F.array(*map(texts.get, own)), lambda text: without_null_words(text, spelling.null_words))
+        for kind, own in names.items()
+    }
     parsed = records.select(*keep, *(text.alias(f"_{kind}_texts") for kind, text in raw.items())).withColumns(
-        {f"_{kind}_values": parse_all(F.col(f"_{kind}_texts"), kind) for kind in names}
+        {f"_{kind}_values": parse_all(F.col(f"_{kind}_texts"), kind, spelling.date_format) for kind in names}
     )
     unreadable = {kind: _first_unreadable(kind, own) for kind, own in names.items() if kind != "string"}
     values = [F.expr(f"get(_{kind}_values, {names[kind].index(name)})").alias(name) for name, kind in kinds.items()]

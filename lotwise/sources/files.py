@@ -39,10 +39,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def modified(spark: SparkSession, path: str) -> int:
-    """Return when `path` last changed, in milliseconds since 1970."""
+def fingerprint(spark: SparkSession, path: str) -> list:
+    """Return what tells a file or folder from another, or from itself after a change: its URI, size and time."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    return [qualified(spark, path), size(spark, path), file_system.getFileStatus(location).getModificationTime()]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 from lotwise import scratch
 from lotwise.functions.columns import require_columns
+from lotwise.functions.parsing import COMMON_SPELLING, Spelling
 from lotwise.operators.unions import union_tagged
 from lotwise.schema import SALES_SCHEMA, SNAPSHOT, SNAPSHOT_SCHEMA, YEARS
 from lotwise.sources import files
 from lotwise.sources.csv_files import read_csv
 
+_ORIGIN = "_origin.json"
+
 
 def full_year(year: int) -> int:
     """Read a year from 0 to 99 as one of this century."""
@@ -42,19 +45,34 @@ class YearlyInput:
                 return path
         raise FileNotFoundError(f"Missing input: found neither {' nor '.join(candidates)}.")
 
-    def read_year(self, spark: SparkSession, folder: str, year: int) -> DataFrame:
+    def read_year(self, spark: SparkSession, folder: str, year: int, spelling: Spelling = COMMON_SPELLING) -> DataFrame:
         """Read one year. The declared columns must be there; any others pass through."""
         path = self.find(spark, folder, year)
-        table = read_csv(spark, path, self.schema) if path.endswith(".csv") else spark.read.parquet(path)
+        table = read_csv(spark, path, self.schema, spelling) if path.endswith(".csv") else spark.read.parquet(path)
         require_columns(table, self.schema.names, path)
         return table
 
-    def read(self, spark: SparkSession, folder: str, years: Sequence[int] = YEARS) -> DataFrame:
+    def convert(self, spark: SparkSession, folder: str, year: int, target: str, spelling: Spelling) -> None:
+        """Copy a year into the input folder `target` as Parquet. The copy has the same `origin`."""
+        copy = f"{target}/{self.parquet_name(year)}"
+        self.read_year(spark, folder, year, spelling).write.parquet(copy)
+        files.write_json(spark, f"{copy}/{_ORIGIN}", {"origin": self.origin(spark, folder, year)})
+
+    def origin(self, spark: SparkSession, folder: str, year: int) -> list:
+        """Return a fingerprint of a year's table, by which outputs remember what they were made from."""
+        path = self.find(spark, folder, year)
+        if files.exists(spark, f"{path}/{_ORIGIN}"):
+            return files.read_json(spark, f"{path}/{_ORIGIN}")["origin"]
+        return files.fingerprint(spark, path)
+
+    def read(
+        self, spark: SparkSession, folder: str, years: Sequence[int] = YEARS, spelling: Spelling = COMMON_SPELLING
+    ) -> DataFrame:
         """Read `years` as one table, with each file's year as `snapshot_year`.
 
         Jobs scan their inputs several times, so CSV is parsed once into Parquet in the scratch folder.
         """
-        tables = {full_year(year): self.read_year(spark, folder, year) for year in years}
+        tables = {full_year(year): self.read_year(spark, folder, year, spelling) for year in years}
         pooled = union_tagged(SNAPSHOT, tables)
         any_csv = any(self.find(spark, folder, year).endswith(".csv") for year in years)
         return scratch.materialize(pooled, self.stem) if any_csv else pooled
@@ -62,7 +80,13 @@ class YearlyInput:
     def stream(
         self, spark: SparkSession, folder: str, years: Sequence[int] = YEARS, files_per_batch: int | None = None
     ) -> DataFrame:
-        """Follow the Parquet files of `years` as they arrive, with the declared schema and `snapshot_year`."""
+        """Follow the Parquet files of `years` as they arrive, with the declared schema and `snapshot_year`.
+
+        Each year's file or folder must exist, though a folder may still be empty.
+        """
+        for year in years:
+            if (path := self.find(spark, folder, year)).endswith(".csv"):
+                raise ValueError(f"Streams follow Parquet files only; convert {path} first.")
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         reader = spark.readStream.schema(self.schema).options(**options)
         # A plain path must be a folder. As a pattern, the name matches a single file too.

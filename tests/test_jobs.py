@@ -72,6 +72,18 @@ def test_training_rows_are_the_same_without_the_feature_table(spark, finished, t
     assert categorical_columns(rows) == categorical_columns(stored)
 
 
+@pytest.mark.parametrize("job", [training.run_training_table, prediction.run_scoring])
+def test_features_of_other_years_or_inputs_are_refused(spark, finished, small_folder, job):
+    for other in (replace(finished, years=[2016]), replace(finished, input_folder=small_folder)):
+        with pytest.raises(ValueError, match="made with other snapshots"):
+            job(spark, other)
+
+
+def test_features_of_another_area_model_are_refused(spark, finished, small_folder):
+    with pytest.raises(ValueError, match="made with other areas"):
+        training.run_training_table(spark, replace(finished, area_model=f"{small_folder}/area_centres.parquet"))
+
+
 def test_a_run_scores_again_when_its_saved_model_is_replaced(spark, finished, tmp_path):
     model, settings = Regressor.load(spark, finished.output("model")), replace(finished, saved_model=str(tmp_path))
     *earlier_stages, predictions = versions(finished)

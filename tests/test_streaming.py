@@ -54,3 +54,12 @@ def test_a_replayed_batch_is_skipped(spark, tmp_path, sink):
     for batch_id in (0, 0, 1, 1):
         sink(table)(spark.range(batch_id, batch_id + 1), batch_id)
     assert rows_of(table.read()) == [(0,), (1,)]
+
+
+def test_a_stream_refuses_inputs_that_it_could_not_follow(spark, tmp_path):
+    settings = saved_model_settings(spark, str(tmp_path), years=[2016])
+    with pytest.raises(FileNotFoundError, match="train_2016"):
+        sales.run_label_stream(spark, settings)
+    (tmp_path / "train_2016.csv").write_text("parcelid,transactiondate,logerror\n1,2016-01-02,0\n")
+    with pytest.raises(ValueError, match="Parquet files only"):
+        sales.run_label_stream(spark, settings)

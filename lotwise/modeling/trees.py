@@ -7,6 +7,7 @@ unknown input, goes to 2n. The walk ends where that node does not exist, and the
 
 import itertools
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,11 @@ class TreeEnsemble:
     def __len__(self) -> int:
         return len(pc.unique(self.nodes["tree_id"]))
 
+    @cached_property
+    def tested(self) -> list[str]:
+        """Return the names of the inputs that some node tests."""
+        return sorted(pc.unique(self.nodes["feature_name"]).drop_null().to_pylist())
+
     def first(self, count: int) -> "TreeEnsemble":
         """Return the model as it was after its first `count` trees."""
         return TreeEnsemble(self.nodes.filter(pc.field("tree_id").isin(pc.unique(self.nodes["tree_id"])[:count])))
@@ -70,8 +76,7 @@ class TreeEnsemble:
         Thousands of nested conditions overflow Spark's generated code, so the trees are broadcast as flat arrays and
         walked by whole batches of rows. A tree that tests no input in which the scenarios differ is walked once.
         """
-        tested = set(pc.unique(self.nodes["feature_name"]).to_pylist())
-        used, outputs = [name for name in inputs if name in tested], list(scenarios)
+        used, outputs = [name for name in inputs if name in self.tested], list(scenarios)
         replaced = [name for name in used if any(name in scenario for scenario in scenarios.values())]
         shared = [name for name in used if name not in replaced]
         nodes = self.nodes.drop_columns("gain")
@@ -97,14 +102,16 @@ class _Tree:
     def __init__(self, nodes: Sequence[dict], inputs: Mapping[str, int]):
         places = {node["node_no"]: place for place, node in enumerate(nodes)}
         self.depth = max(places).bit_length() - 1
-        self.next = np.array([places.get(2 * number + side, place) for number, place in places.items() for side in (0, 1)])
+        successors = [places.get(2 * number + side, place) for number, place in places.items() for side in (0, 1)]
+        self.next = np.array(successors)
         self.values = np.array([node["node_value"] for node in nodes])
         # Nodes without a known input test the one after the last, which never passes.
         self.inputs = np.array([inputs.get(node["feature_name"], len(inputs)) for node in nodes])
         self.thresholds = np.where(self.inputs < len(inputs), [node["threshold"] for node in nodes], np.inf)
         listed = [node["categories"] if node["feature_name"] in inputs else None for node in nodes]
         self.has_categories = np.array([own is not None for own in listed])
-        self.categories = np.sort(np.concatenate([_at_node(place, np.array(own or [])) for place, own in enumerate(listed)]))
+        pairs = [_at_node(place, np.array(own)) for place, own in enumerate(listed) if own]
+        self.categories = np.sort(np.concatenate([np.zeros(0, complex), *pairs]))
 
     def predict(self, columns: np.ndarray, layout: np.ndarray) -> np.ndarray:
         """Walk all rows level by level. Input i is row `layout[i]` of `columns`."""

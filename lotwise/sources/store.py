@@ -2,22 +2,26 @@
 
 A folder counts only when its `_finished.json` exists, which is written last. Readers therefore see
 the previous output until the next is whole, a stopped job leaves nothing that looks finished, and a
-rerun replaces an output without deleting anything. Each output expects one writer at a time.
+rerun replaces an output without deleting what earlier runs wrote. Each output expects one writer at a time.
 """
 
+import math
 import posixpath
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotwise import scratch
 from lotwise.functions.columns import select_exactly
 from lotwise.sources import files
 
 _MARKER = "_finished.json"
+_BUCKET = "key_bucket"
 _VERSION_NAME = re.compile(r"output_version=(\d+)")
 
 
@@ -114,13 +118,15 @@ class StoredTable(Output):
 
 
 class KeyedTable(StoredTable):
-    """A stored table with one row per key, to which changes are appended and merged on reading.
+    """A stored table with one row per key, in hash buckets. An upsert rewrites only the buckets that it touches.
 
-    A small delivery thus does not rewrite a large table. `merge` reduces rows to one per key; it must
-    give the same result however often and in whatever order it meets a row, which makes replays safe.
+    `merge` reduces rows to one per key; it must give the same result however often and in whatever order it meets a
+    row, which makes replays safe. Reading is a plain scan. A long run, such as a stream, removes the bucket folders
+    that it wrote itself once two newer versions do without them.
     """
 
-    MAX_PENDING_CHANGES = 16
+    BUCKET_ROWS = 2_000_000
+    MAX_BUCKETS = 1 << 14
 
     def __init__(
         self,
@@ -133,28 +139,53 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.merge = merge
+        self._own_folders: dict[str, str] = {}
 
-    def read(self) -> DataFrame:
-        """Return the merged table. Rows without changes skip the merge."""
+    def replace(self, rows: DataFrame, **notes) -> DataFrame:
+        """Make `rows` the whole table, in as many buckets as they need, and return them as stored."""
+        buckets = min(max(1, math.ceil(rows.count() / self.BUCKET_ROWS)), self.MAX_BUCKETS)
+        return self._write_buckets(rows, [], {**notes, "buckets": buckets, "schema": rows.schema.jsonValue()})
+
+    def upsert(self, rows: DataFrame, **notes) -> None:
+        """Update and insert `rows`. Once buckets have grown to twice their size, the table is dealt into more."""
+        if (before := self.latest()) is None:
+            self.replace(scratch.checkpoint(self.merge(rows)), **notes)
+            return
+        rows, stored = scratch.checkpoint(rows), before.notes
+        touched = self._parts_holding(rows, stored)
+        old = self._scan(touched, stored["schema"])
+        merged = select_exactly(self.merge(old.unionByName(rows, allowMissingColumns=True)), old.columns)
+        written = self._write_buckets(merged, sorted(set(stored["parts"]) - set(touched)), {**stored, **notes})
+        if stored["buckets"] < self.MAX_BUCKETS and written.count() > 2 * self.BUCKET_ROWS * max(1, len(touched)):
+            self.replace(self.read(), **{**stored, **notes})
+        for part in self._own_folders.keys() - {*stored["parts"], *self.current().notes["parts"]}:
+            file_system, own_folder = files.locate(self.spark, self._own_folders.pop(part))
+            file_system.delete(own_folder, True)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """Read only the buckets in which the keys of `rows` would lie."""
         notes = self.current().notes
-        base = self._scan(notes["parts"][:1], notes["schema"])
-        if len(notes["parts"]) == 1:
-            return base
-        changes = self._scan(notes["parts"][1:], notes["schema"])
-        changed_keys = changes.select(self.key)
-        changed = self.merge(base.join(changed_keys, self.key, "left_semi").unionByName(changes))
-        return select_exactly(base.join(changed_keys, self.key, "left_anti").unionByName(changed), base.columns)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Update and insert `rows`, and return them as stored. Once many changes are pending, they are folded in."""
-        stored = self.append(self.merge(rows))
-        if len(self.current().notes["parts"]) - 1 > self.MAX_PENDING_CHANGES:
-            self.compact()
-        return stored
-
-    def compact(self) -> None:
-        """Rewrite the table as one plain Parquet folder."""
-        self.replace(self.read())
+        return self._scan(self._parts_holding(rows, notes), notes["schema"])
+
+    def _bucket(self, notes: dict) -> Column:
+        types = StructType.fromJson(notes["schema"])
+        key_hash = F.xxhash64(*(F.col(name).cast(types[name].dataType) for name in self.key))
+        return F.pmod(key_hash, F.lit(notes["buckets"]))
+
+    def _parts_holding(self, rows: DataFrame, notes: dict) -> list[str]:
+        wanted = {f"{_BUCKET}={bucket}" for (bucket,) in rows.select(self._bucket(notes)).distinct().collect()}
+        return [part for part in notes["parts"] if posixpath.basename(part) in wanted]
+
+    def _write_buckets(self, rows: DataFrame, kept_parts: list[str], notes: dict) -> DataFrame:
+        rows = rows.withColumn(_BUCKET, self._bucket(notes))
+        with self.publish(**notes) as version:
+            gathered = rows.hint("rebalance", _BUCKET) if notes["buckets"] > 1 else rows
+            gathered.write.partitionBy(_BUCKET, *self.partition_by).parquet(version.folder)
+            names = [name for name in files.names_in(self.spark, version.folder) if name.startswith(_BUCKET)]
+            written = {f"{posixpath.basename(version.folder)}/{name}": f"{version.folder}/{name}" for name in names}
+            version.notes["parts"] = [*kept_parts, *written]
+        self._own_folders.update(written)
+        return self._scan(list(written), notes["schema"])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

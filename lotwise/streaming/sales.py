@@ -1,18 +1,21 @@
 """Jobs that follow the sales."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.arithmetic import within
+from lotwise.functions.columns import select_exactly
 from lotwise.functions.dates import week_start, year_month
 from lotwise.modeling.evaluation import mean_absolute_error
 from lotwise.plans.monitoring import score_sales
 from lotwise.plans.prediction import load_snapshot_model
 from lotwise.plans.training import with_parcel_traits
-from lotwise.schema import LABEL, SALE_DATE, SNAPSHOT, ZIP
+from lotwise.schema import LABEL, PARCEL_KEY, SALE_DATE, SNAPSHOT, ZIP
 from lotwise.settings import Settings
 from lotwise.sources.inputs import SALES
-from lotwise.sources.store import StoredTable
+from lotwise.sources.store import KeyedTable, StoredTable
 from lotwise.streaming.sinks import appending, folding, keep_current, run_stream
 
 _TRAINING_TRAITS = [ZIP, "yearbuilt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt"]
@@ -23,17 +26,29 @@ def _arriving_sales(spark: SparkSession, settings: Settings) -> DataFrame:
     return SALES.stream(spark, settings.input_folder, settings.years, settings.files_per_batch)
 
 
+def _parcel_lookup(spark: SparkSession, settings: Settings, table: StoredTable, traits: Sequence[str]) -> KeyedTable:
+    """Keep the needed `traits` of the snapshots in buckets beside `table`, so that a batch reads only its own."""
+    lookup = KeyedTable(spark, f"{table.path}/parcels", PARCEL_KEY, lambda rows: rows, [SNAPSHOT])
+    origin, stored = [settings.snapshot_origins(spark), list(traits)], lookup.latest()
+    if stored is None or stored.notes["origin"] != origin:
+        snapshots = settings.snapshots(spark)
+        needed = [name for name in snapshots.columns if name in {*PARCEL_KEY, *traits}]
+        lookup.replace(select_exactly(snapshots, needed), origin=origin)
+    return lookup
+
+
 def run_training_stream(spark: SparkSession, settings: Settings) -> DataFrame:
     """Append arriving sales, with calendar parts and parcel traits, to `stream/training_rows`."""
-    snapshots = settings.snapshots(spark)
+    table = StoredTable(spark, settings.output("stream/training_rows"), [SNAPSHOT])
+    arriving, parcels = _arriving_sales(spark, settings), _parcel_lookup(spark, settings, table, _TRAINING_TRAITS)
     trainable = F.coalesce(within(LABEL, settings.outlier_threshold), F.lit(False))
 
     # Joining per batch rather than on the stream lets the join salt a parcel with very many sales.
     def enrich(sales: DataFrame) -> DataFrame:
-        return with_parcel_traits(sales, snapshots, _TRAINING_TRAITS).withColumn("trainable", trainable).drop(SALE_DATE)
+        rows = with_parcel_traits(sales, parcels.read_around(sales), _TRAINING_TRAITS)
+        return rows.withColumn("trainable", trainable).drop(SALE_DATE)
 
-    table = StoredTable(spark, settings.output("stream/training_rows"), [SNAPSHOT])
-    return run_stream(_arriving_sales(spark, settings), table, appending(table, enrich), settings.stream_interval)
+    return run_stream(arriving, table, appending(table, enrich), settings.stream_interval)
 
 
 def run_label_stream(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -55,12 +70,12 @@ def run_label_stream(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def run_error_stream(spark: SparkSession, settings: Settings) -> DataFrame:
     """Score arriving sales with `saved_model`, and keep its error per week current in `stream/weekly_errors`."""
-    model = load_snapshot_model(spark, settings)
-    snapshots = settings.snapshots(spark)
+    model, table = load_snapshot_model(spark, settings), StoredTable(spark, settings.output("stream/weekly_errors"))
+    arriving, parcels = _arriving_sales(spark, settings), _parcel_lookup(spark, settings, table, model.trees.tested)
 
     def add_batch(so_far: DataFrame | None, sales: DataFrame) -> DataFrame:
         weeks = (
-            score_sales(sales.where(F.isnotnull(SALE_DATE)), snapshots, model)
+            score_sales(sales.where(F.isnotnull(SALE_DATE)), parcels.read_around(sales), model)
             .groupBy(week_start(SALE_DATE).alias("week_start"))
             .agg(F.count("*").alias("sale_count"), mean_absolute_error(LABEL).alias("mae"))
         )
@@ -70,5 +85,4 @@ def run_error_stream(spark: SparkSession, settings: Settings) -> DataFrame:
         mae = F.sum(F.col("mae") * F.col("sale_count")) / count
         return weeks.unionByName(so_far).groupBy("week_start").agg(count.alias("sale_count"), mae.alias("mae"))
 
-    table = StoredTable(spark, settings.output("stream/weekly_errors"))
-    return run_stream(_arriving_sales(spark, settings), table, folding(table, add_batch), settings.stream_interval)
+    return run_stream(arriving, table, folding(table, add_batch), settings.stream_interval)

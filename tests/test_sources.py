@@ -17,13 +17,14 @@ from lotwise.functions.columns import categorical_columns
 from lotwise.operators.encoding import mark_categorical
 from lotwise.operators.ranking import latest_per_key
 from lotwise.schema import SNAPSHOT_SCHEMA
-from lotwise.sources import csv_files
+from lotwise.settings import Settings
+from lotwise.sources import csv_blocks
 from lotwise.sources.csv_files import read_csv
 from lotwise.sources.inputs import SALES
 from lotwise.sources.predictions import read_predictions, write_predictions
 from lotwise.sources.store import KeyedTable, Output, StoredTable
 from lotwise.sources.typed_csv import read_typed_csv, write_typed_csv
-from tests.support import rows_of, stopping_before_finish
+from tests.support import physical_plan, rows_of, stopping_before_finish
 
 
 def test_declared_types_bind_by_name_and_others_are_inferred(spark, tmp_path):
@@ -42,13 +43,36 @@ def test_declared_types_bind_by_name_and_others_are_inferred(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_blocks(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_BYTES", 0)
+def tiny_blocks(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", 101)
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("block_bytes", [7, 30, 1_000_000])
+def test_the_same_text_gives_the_same_rows_at_any_block_size(spark, tmp_path, tiny_blocks, block_bytes):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    text = 'id,a,b\r\n1,6" pipe,x\r\n2,"p\r\n\n3,no,row\n""q"",\nr",y\n\n4,8" pipe,"\n"\r\n5,z,9"'
+    (tmp_path / "pipes.csv").write_bytes(text.encode("utf-8-sig"))
+    assert rows_of(read_csv(spark, str(tmp_path))) == [
+        (1, '6" pipe', "x"),
+        (2, 'p\r\n\n3,no,row\n"q",\nr', "y"),
+        (4, '8" pipe', "\n"),
+        (5, "z", '9"'),
+    ]
+    assert "Exchange" not in physical_plan(csv_blocks.read_records(spark, str(tmp_path)))
+
+
+def test_null_words_and_the_date_format_are_settings(spark, tmp_path):
+    header = "parcelid,transactiondate,logerror\n"
+    (tmp_path / "train_2016.csv").write_text(f"{header}1,2016-01-02 00:00:00,nan\n2,N/A,null\n")
+    (tmp_path / "train_2017.csv").write_text(f"{header}3,02.01.2017,?\n")
+    common = Settings(str(tmp_path), "", [16])
+    own = Settings(str(tmp_path), "", [17], null_words=["?"], date_format="dd.MM.yyyy")
+    assert rows_of(common.sales(spark)) == [(2016, 1, date(2016, 1, 2), None), (2016, 2, None, None)]
+    assert rows_of(own.sales(spark)) == [(2017, 3, date(2017, 1, 2), None)]
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("texts", [["plain", 'a "b", c'], ["plain", "a\nb", '"\n\n"x"\n1,2,3\n', "é\r\n,"]])
 def test_large_files_are_read_block_by_block(spark, tmp_path, tiny_blocks, texts, ending):
@@ -65,7 +89,10 @@ def test_large_files_are_read_block_by_block(spark, tmp_path, tiny_blocks, texts
     [(['a\n"1\n2\n'], "left open"), (['a\n"' + "1\n" * 500 + '"\n'], "left open"), (["a,b\n", "b,a\n"], "headers")],
     ids=["unclosed", "runaway", "swapped"],
 )
-def test_large_files_that_cannot_be_cut_into_records_are_refused(spark, tmp_path, tiny_blocks, contents, complaint):
+def test_large_files_that_cannot_be_cut_into_records_are_refused(
+    spark, tmp_path, monkeypatch, tiny_blocks, contents, complaint
+):
+    monkeypatch.setattr(csv_blocks, "MAX_RECORD_LINES", 400)
     for part, content in enumerate(contents):
         (tmp_path / f"part_{part}.csv").write_text(content)
     with pytest.raises(ValueError, match=complaint):
@@ -134,13 +161,30 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch
     assert categorical_columns(table.read()) == ["id"]
 
 
-def test_upserts_are_merged_and_in_time_folded_in(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PENDING_CHANGES", 2)
-    table = KeyedTable(spark, str(tmp_path), ["key"], partial(latest_per_key, key=["key"], order=["version"]))
-    changes = [[(1, 1), (2, 1)], [(2, 3), (3, 1), (3, 2)], [(2, 2)], [(2, 3)]]
-    parts = []
-    for rows in changes:
+def keyed_table(spark, folder):
+    return KeyedTable(spark, str(folder), ["key"], partial(latest_per_key, key=["key"], order=["version"]))
+
+
+def test_upserts_are_merged_and_read_by_a_plain_scan(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
+    for rows in [[], [(1, 1), (2, 1)], [(2, 3), (3, 1), (3, 2)], [(2, 2)], [(2, 3)]]:
         table.upsert(spark.createDataFrame(rows, "key int, version int"))
-        parts.append(len(table.current().notes["parts"]))
-    assert parts == [1, 2, 3, 1]
     assert rows_of(table.read()) == [(1, 1), (2, 3), (3, 2)]
+    assert "Exchange" not in physical_plan(table.read())
+
+
+def test_a_growing_table_gets_more_buckets_of_which_an_upsert_rewrites_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 20)
+    earlier_run, table = keyed_table(spark, tmp_path), keyed_table(spark, tmp_path)
+    for size in (10, 160):
+        earlier_run.upsert(spark.range(size).selectExpr("id AS key", "0 AS version"))
+    assert table.current().notes["buckets"] == 8
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+
+    for version in range(1, 9):
+        change = spark.range(1).selectExpr("7 AS key", f"{version} AS version")
+        table.upsert(change)
+    assert earlier_files <= set(tmp_path.rglob("*.parquet"))
+    assert len(set(tmp_path.rglob("*.parquet")) - earlier_files) == 2
+    assert rows_of(table.read()) == [(key, 8 if key == 7 else 0) for key in range(160)]
+    assert len(table.read_around(change).inputFiles()) == 1

@@ -7,12 +7,11 @@ them. Larger groups take two passes:
 1. Space is cut into cells of about equally many donors, so dense towns get small cells. A sample places the
    cuts, as in a range partitioning; it affects the balance, never the result. Every row is searched in its own
    cell, which settles it unless its k-th distance reaches the bounding box of another cell's donors.
-2. The few unsettled rows visit exactly those cells, and their partial lists are merged.
+2. The few unsettled rows meet those cells' donors that lie within their reach, and their partial lists are merged.
 
 A cell with too many rows or donors is sliced by hash on that side, so no task holds more than a tile of each.
 """
 
-import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -22,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
+from lotwise.operators.joins import join_lookup
 from lotwise.operators.kdtree import Boxes, Cuts, cut_evenly, points_of
 from lotwise.operators.neighbor_tiles import TileSearch
 from lotwise.operators.ranking import first_per_key
 from lotwise.operators.sizing import collect_bounded
 from lotwise.operators.unions import union_by_name
-
-log = logging.getLogger(__name__)
+from lotwise.workers import PerWorker
 
 # Cells aim at `CELL_ROWS` donors. Once there are `MAX_CELLS` they grow instead, and past `TILE_ROWS` they are sliced.
 CELL_ROWS = 300_000
@@ -45,10 +44,9 @@ _NEIGHBOR_LIST = "array<struct<squared_distance: double, id: bigint, value: doub
 class NeighborJoin:
     """The Spark side of one search. A record is a row or a donor, as `TileSearch` describes them."""
 
-    def __init__(self, search: TileSearch, summaries: Sequence[Column], min_recall: float):
+    def __init__(self, search: TileSearch, summaries: Sequence[Column]):
         self.search = search
         self.summaries = summaries
-        self.min_recall = min_recall
         self.row_columns = [*search.groups, "id", *search.axes]
         self.cell_key = [*search.groups, "cell"]
 
@@ -82,26 +80,40 @@ class NeighborJoin:
             *self.row_columns,
             settled.alias("settled"),
             F.struct(*self.summaries).alias("summaries"),
-            F.when(~settled, F.struct(*values, "visits")).alias("open"),
+            F.when(~settled, F.struct(*values, "visits", F.col("cell").alias("home"))).alias("open"),
         )
         at_home = scratch.materialize(at_home, "neighbor-lists")
         unsettled = at_home.where(~F.col("settled")).select(*self.row_columns, "open.*")
 
-        lists = [unsettled]
-        if self._needs_visits(unsettled, cells["rows"].to_numpy().sum()):
-            visitors = unsettled.select(*self.row_columns, F.explode("visits").alias("cell"))
-            away = union_by_name([records.where("is_donor"), visitors.withColumn("is_donor", F.lit(False))])
-            lists.append(self._search_tiles(away, self._describe(away)))
+        visitors = unsettled.withColumn("cell", F.explode("visits"))
+        border = self._donors_in_reach(records.where("is_donor"), visitors)
+        guests = visitors.select(*self.row_columns, "cell", F.lit(False).alias("is_donor"))
+        away = scratch.materialize(union_by_name([border, guests]), "borders")
+        lists = [unsettled, self._search_tiles(away, self._describe(away))]
         nearest = [F.slice(F.sort_array(F.flatten(F.collect_list(v))), 1, self.search.k).alias(v) for v in values]
         merged = union_by_name(lists).groupBy(self.row_columns).agg(*nearest).select(*self.row_columns, *self.summaries)
         return at_home.where("settled").select(*self.row_columns, "summaries.*").unionByName(merged)
 
-    def _needs_visits(self, unsettled: DataFrame, row_count: int) -> bool:
-        if self.min_recall >= 1:
-            return True
-        proven = row_count - unsettled.where(F.array_size("visits") > 0).count()
-        log.info("%d of %d rows are proven to have all their neighbours in their own cell", proven, row_count)
-        return proven < self.min_recall * row_count
+    def _donors_in_reach(self, donors: DataFrame, visitors: DataFrame) -> DataFrame:
+        """Box the reach of each cell's visitors, by their home cell and by value, and keep the donors in some box."""
+        corners, inside = [], []
+        for value in self.search.values:
+            # A list that is not full reaches everywhere. The margin absorbs rounding.
+            reach = f"1.000001 * sqrt(coalesce(get({value}, {self.search.k - 1}).squared_distance, double('inf')))"
+            for axis in self.search.axes:
+                corners.append(f"min({axis} - {reach}) AS {value}_{axis}_low")
+                corners.append(f"max({axis} + {reach}) AS {value}_{axis}_top")
+            between = [f"{axis} BETWEEN box.{value}_{axis}_low AND box.{value}_{axis}_top" for axis in self.search.axes]
+            inside.append(" AND ".join([f"{value} IS NOT NULL", *between]))
+        boxes = (
+            visitors.groupBy(*self.cell_key, "home")
+            .agg(F.expr(f"struct({', '.join(corners)}) AS box"))
+            .groupBy(self.cell_key)
+            .agg(F.collect_list("box").alias("boxes"))
+        )
+        in_some_box = F.expr(f"exists(boxes, box -> {' OR '.join(inside)})")
+        reached = join_lookup(donors, boxes, self.cell_key, "inner").where(in_some_box)
+        return reached.drop("boxes")
 
     def _describe(self, records: DataFrame, *measures: Column) -> pa.Table:
         """Count each cell's rows and donors. The check on this table also bounds the broadcasts made from it."""
@@ -133,7 +145,7 @@ class NeighborJoin:
 
     def _search_tiles(self, records: DataFrame, cells: pa.Table, boxes: Mapping | None = None) -> DataFrame:
         """Bring each slice of a cell's rows together with each slice of its donors, one task per such tile."""
-        spark, search = records.sparkSession, self.search
+        spark = records.sparkSession
         counts = cells.select([*self.cell_key, "rows", "donors"])
         layout, tile_count = _lay_out_tiles(counts, spark.sparkContext.defaultParallelism)
         own_slice = "pmod(xxhash64(id), if(is_donor, donor_slices, row_slices))"
@@ -145,14 +157,20 @@ class NeighborJoin:
             .withColumn("other_slice", F.expr("explode(sequence(0, if(is_donor, row_slices, donor_slices) - 1))"))
             .select(*records.columns, "donor_slices", donor_slice.alias("donor_slice"), tile.alias("tile"))
         )
-        lists = ", ".join(f"{name} {_NEIGHBOR_LIST}" for name in search.values)
-        schema = f"{tiled.select(search.kept).schema.toDDL()}, {lists}, visits array<int>"
+        return search_each_tile(self.search, tiled, tile_count, boxes)
+
+
+def search_each_tile(search: TileSearch, tiled: DataFrame, tile_count: int, boxes: Mapping | None = None) -> DataFrame:
+    """Shuffle records by their `tile` number, and search each tile's rows among its donors."""
+    lists = ", ".join(f"{name} {_NEIGHBOR_LIST}" for name in search.values)
+    schema = f"{tiled.select(search.kept).schema.toDDL()}, {lists}, visits array<int>"
+    shared_boxes = PerWorker(tiled.sparkSession, lambda: boxes)
 
-        def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return search.search(batches, boxes)
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search.search(batches, shared_boxes.get())
 
-        tasks = min(max(tile_count, 1), MAX_TASKS)
-        return tiled.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(search_tile, schema)
+    tasks = min(max(tile_count, 1), MAX_TASKS)
+    return tiled.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(search_tile, schema)
 
 
 def _lay_out_tiles(cells: pa.Table, cores: int) -> tuple[pa.Table, int]:

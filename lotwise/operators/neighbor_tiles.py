@@ -31,7 +31,7 @@ class TileSearch:
     @property
     def kept(self) -> list[str]:
         """Return the columns of a row that its result repeats."""
-        return [*self.groups, "id", *self.axes, "donor_slices"]
+        return [*self.groups, "id", *self.axes, "cell", "donor_slices"]
 
     def search(self, tile: Iterator[pa.RecordBatch], boxes: Mapping[tuple, Boxes] | None) -> Iterator[pa.RecordBatch]:
         """Yield the tile's rows with a neighbour list per value, and `visits`: the cells that could improve them.

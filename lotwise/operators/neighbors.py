@@ -5,10 +5,12 @@ A row's neighbours come from its donors: the rows that have all coordinates and
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.neighbor_halo import halo_join
 from lotwise.operators.neighbor_join import NeighborJoin
 from lotwise.operators.neighbor_tiles import TileSearch
 from lotwise.operators.unions import union_by_name
@@ -43,16 +45,18 @@ def nearest_neighbors(
     k: int = NEIGHBORS,
     include_self: bool = False,
     summary: Summary = whole_list,
-    min_recall: float = 1.0,
+    approximate: bool = False,
 ) -> DataFrame:
     """Return `by`, `key`, `coordinates` and, for each of `values`, the `summary` of the `k` nearest donors with it.
 
     `key` is an integer that identifies a row within its `by` group, on both sides; ties go to the lowest. A row
-    with a null coordinate or group gets null. With `min_recall` below 1, the second pass is skipped if at least
-    that share of the rows is proven to have its exact lists without it.
+    with a null coordinate or group gets null. The `approximate` search takes no groups; it shuffles once and may
+    miss a few neighbours at the borders of its cells.
     """
     if k < 1 or not coordinates or not values:
         raise ValueError("A neighbour search needs a positive k, a coordinate and a value.")
+    if approximate and by:
+        raise ValueError("The approximate search takes no groups.")
     groups = {f"group_{index}": name for index, name in enumerate(by)}
     axes = {f"axis_{index}": name for index, name in enumerate(coordinates)}
     carried = {f"value_{index}": name for index, name in enumerate(values)}
@@ -65,7 +69,8 @@ def nearest_neighbors(
     donors = donors.where(located).dropna(how="all", subset=search.values)
 
     summaries = [summary(name, k).alias(name) for name in search.values]
-    found = NeighborJoin(search, summaries, min_recall).run(rows.where(located), donors)
+    join = partial(halo_join, search, summaries) if approximate else NeighborJoin(search, summaries).run
+    found = join(rows.where(located), donors)
     unlocated = rows.where(~located).drop("is_donor")
     return union_by_name([found, unlocated]).toDF(*by, key, *coordinates, *values)
 
@@ -106,11 +111,11 @@ def neighbor_mean(
 
 
 def neighbor_table(
-    table: DataFrame, key: str, coordinates: Sequence[str], k: int = NEIGHBORS, min_recall: float = 1.0
+    table: DataFrame, key: str, coordinates: Sequence[str], k: int = NEIGHBORS, approximate: bool = False
 ) -> DataFrame:
     """List each row's `k` nearest other rows as `key`, `neighbor_rank`, `neighbor_<key>` and `distance`."""
     donors = table.withColumn("neighbors", F.lit(0.0))
-    lists = nearest_neighbors(table, donors, key, coordinates, ["neighbors"], k=k, min_recall=min_recall)
+    lists = nearest_neighbors(table, donors, key, coordinates, ["neighbors"], k=k, approximate=approximate)
     return lists.select(key, F.posexplode("neighbors").alias("position", "neighbor")).select(
         key,
         (F.col("position") + 1).alias("neighbor_rank"),

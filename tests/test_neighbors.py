@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from lotwise.operators import neighbor_join, neighbors
 from lotwise.operators.kdtree import PointIndex
 from lotwise.queries import spatial, spatial_sql
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -108,3 +108,26 @@ def test_the_cheaper_search_keeps_its_recall(spark, monkeypatch, odd_folder, cel
     assert not found.duplicated(["parcelid", "neighbor_parcelid"]).any()
     hits = found["distance"] <= found["parcelid"].map(exact.groupby("parcelid")["distance"].max())
     assert hits.sum() >= 0.95 * len(exact)
+
+
+def test_the_cheaper_search_shuffles_once_and_divides_a_crowd(spark):
+    points = spark.createDataFrame(crowded_points())
+    exact, cheaper = (neighbors.neighbor_table(points, "id", ["x", "y"], approximate=flag) for flag in (False, True))
+    assert physical_plan(cheaper).count(") Exchange") == 1 < physical_plan(exact).count(") Exchange")
+    in_crowd = frame(cheaper.selectExpr("*", "spark_partition_id() AS task")).query("distance == 0")
+    assert len(in_crowd) >= 0.95 * 5 * 251
+    assert in_crowd["task"].nunique() > 1
+
+
+def test_the_second_pass_moves_only_donors_near_borders(spark, monkeypatch):
+    use_small_cells(monkeypatch, 4000)
+    moved, in_reach = [], neighbor_join.NeighborJoin._donors_in_reach
+
+    def recording(*arguments):
+        moved.append(in_reach(*arguments))
+        return moved[-1]
+
+    monkeypatch.setattr(neighbor_join.NeighborJoin, "_donors_in_reach", recording)
+    points = spark.range(10_000).selectExpr("id", "hash(id) AS x", "hash(-id) AS y")
+    assert neighbors.neighbor_table(points, "id", ["x", "y"]).count() == 50_000
+    assert 0 < moved[0].count() < 1500

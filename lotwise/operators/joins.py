@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
 from lotwise.operators.sizing import TableSize
 
 HOT_KEY_ROWS = 200_000
-# Keys beyond the hottest thousand hold under 0.1% of the rows each and are joined unsalted.
-_MAX_SALTED_KEYS = 1000
+# Hot keys are broadcast. A key must also hold this share of the hot keys' rows, so there are at most a million.
+_MIN_HOT_SHARE = 1e-6
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALT = "_salt"
+_HOT, _SALT = "_hot_hash", "_salt"
 
 
 @dataclass(frozen=True)
@@ -25,22 +25,18 @@ class ManyToOne:
 
     keys: Sequence[str]
     broadcast: bool = False
-    hot_hashes: Sequence[int] = ()
+    hot_hashes: DataFrame | None = None
 
     @classmethod
     def shuffled(cls, rows: DataFrame, keys: Sequence[str]) -> "ManyToOne":
         """Find the hot keys of `rows` in a sample. The sample only steers the salting; all rows are joined."""
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-        hottest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
-            .count()
-            .where(F.col("count") >= HOT_KEY_ROWS * fraction)
-            .orderBy(F.desc("count"))
-            .take(_MAX_SALTED_KEYS)
-        )
-        return cls(keys, hot_hashes=[row["hash"] for row in hottest])
+        sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HOT)).count()
+        hot = scratch.checkpoint(sampled.where(F.col("count") >= HOT_KEY_ROWS * fraction))
+        hot_rows = hot.agg(F.sum("count")).first()[0]
+        if not hot_rows:
+            return cls(keys)
+        return cls(keys, hot_hashes=hot.where(F.col("count") >= _MIN_HOT_SHARE * hot_rows).select(_HOT))
 
     @classmethod
     def measured(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "ManyToOne":
@@ -52,7 +48,7 @@ class ManyToOne:
         if how not in ("left", "inner"):
             raise ValueError(f"A many-to-one join is left or inner, not {how!r}.")
         on = list(self.keys)
-        if self.hot_hashes:
+        if self.hot_hashes is not None:
             rows, lookup = self._salted(rows, lookup)
             on.append(_SALT)
         renamed = {name: f"_lookup_{name}" for name in on}
@@ -64,15 +60,17 @@ class ManyToOne:
 
     def _salted(self, rows: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        row_is_hot = F.xxhash64(*self.keys).isin(*self.hot_hashes)
-        # Hashes depend on the type, so the lookup's keys are hashed in the types that the rows use.
-        lookup_keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in self.keys]
-        last_salt = F.when(F.xxhash64(*lookup_keys).isin(*self.hot_hashes), salts - 1).otherwise(0)
+
+        def salted(table: DataFrame, salt: Column) -> DataFrame:
+            # Hashes depend on the type, so both sides' keys are hashed in the types that the rows use.
+            key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in self.keys))
+            marked = table.join(F.broadcast(self.hot_hashes), key_hash == F.col(_HOT), "left")
+            return marked.withColumn(_SALT, salt).drop(_HOT)
+
+        last_salt = F.when(F.isnotnull(_HOT), salts - 1).otherwise(0)
         # The partition number spreads even identical rows, and is the same when a task is retried.
-        return (
-            rows.withColumn(_SALT, F.when(row_is_hot, F.spark_partition_id() % salts).otherwise(0)),
-            lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
-        )
+        own_salt, every_salt = F.spark_partition_id() % (last_salt + 1), F.explode(F.sequence(F.lit(0), last_salt))
+        return salted(rows, own_salt), salted(lookup, every_salt)
 
 
 def join_lookup(

@@ -65,7 +65,8 @@ def _content_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StringType, BinaryType)):
         size = F.octet_length(value)
     elif isinstance(data_type, ArrayType):
-        size = F.aggregate(value, nothing + 16, lambda sum_, item: sum_ + 8 + _content_bytes(item, data_type.elementType))
+        item_type = data_type.elementType
+        size = F.aggregate(value, nothing + 16, lambda total, item: total + 8 + _content_bytes(item, item_type))
     elif isinstance(data_type, StructType):
         size = sum((8 + _content_bytes(value[field.name], field.dataType) for field in data_type), nothing + 8)
     return F.coalesce(size, nothing)

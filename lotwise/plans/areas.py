@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise import scratch
 from lotwise.operators.areas import AREA, AREA_DISTANCE, Centres, fit_centres, refine_centres
 from lotwise.operators.groups import PeerGroups
+from lotwise.operators.joins import join_large
 from lotwise.schema import COORDINATES, LABEL, PARCEL_KEY, SNAPSHOT
 from lotwise.settings import Settings
 from lotwise.sources.store import StoredTable, read_table
@@ -48,18 +49,23 @@ def summarise_areas(snapshots: DataFrame, sales: DataFrame, centres: Centres, ye
     sales_per_parcel = sales.groupBy(*PARCEL_KEY).agg(
         F.count("*").alias("sales"), F.count(LABEL).alias("labels"), F.sum(LABEL).alias("label_sum")
     )
-    measured = (
-        centres.assign(snapshots.join(sales_per_parcel, PARCEL_KEY, "left"))
+    of_parcels = (
+        centres.assign(snapshots)
         .groupBy(SNAPSHOT, AREA)
         .agg(
             F.count("*").alias("parcel_count"),
             F.avg(AREA_DISTANCE).alias("mean_distance"),
             F.max(AREA_DISTANCE).alias("max_distance"),
             F.avg("taxvaluedollarcnt").alias("mean_tax_value"),
-            F.sum("sales").alias("sale_count"),
-            F.try_divide(F.sum("label_sum"), F.sum("labels")).alias(f"mean_{LABEL}"),
         )
     )
+    mean_label = F.try_divide(F.sum("label_sum"), F.sum("labels"))
+    of_sales = (
+        centres.assign(join_large(sales_per_parcel, snapshots, PARCEL_KEY, "inner"))
+        .groupBy(SNAPSHOT, AREA)
+        .agg(F.sum("sales").alias("sale_count"), mean_label.alias(f"mean_{LABEL}"))
+    )
+    measured = of_parcels.join(of_sales, [SNAPSHOT, AREA], "left")
     every_area = centres.to_table(snapshots.sparkSession).select(F.explode(F.lit(list(years))).alias(SNAPSHOT), AREA)
     summary = every_area.join(scratch.checkpoint(measured), [SNAPSHOT, AREA], "left")
     return summary.fillna(0, ["parcel_count", "sale_count"])

@@ -101,8 +101,9 @@ def _report_mismatches(audit: DataFrame, strict: bool) -> None:
 def code_level_counts(sales: DataFrame, snapshots: DataFrame, years: Sequence[int]) -> DataFrame:
     """Count each raw code per snapshot and among sales, to find levels that are new or never trained on."""
     sales_per_parcel = sales.groupBy(*PARCEL_KEY).agg(F.count("*").alias("sale_count"))
+    sold = join_large(sales_per_parcel, snapshots, PARCEL_KEY, "inner").select(*CODE_LISTS, "sale_count")
     weights = {**{f"count_{year}": F.col(SNAPSHOT) == year for year in years}, "sale_count": F.col("sale_count")}
-    return level_counts(snapshots.join(sales_per_parcel, PARCEL_KEY, "left"), list(CODE_LISTS), weights)
+    return level_counts(union_by_name([snapshots.select(SNAPSHOT, *CODE_LISTS), sold]), list(CODE_LISTS), weights)
 
 
 @tuned_for_wide_tables

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.dates import year_month
 from lotwise.modeling.evaluation import mean_absolute_error
 from lotwise.modeling.trees import PREDICTION
+from lotwise.operators.joins import join_large, join_lookup
 from lotwise.plans.exploration import sold_parcels
 from lotwise.plans.prediction import OCTOBER, PREDICTED_MONTHS, Model, score_months
 from lotwise.plans.training import with_calendar
@@ -35,9 +36,11 @@ def error_by_zip(sales: DataFrame, parcels: DataFrame, model: Model) -> DataFram
 
 def error_by_month_mode(sales: DataFrame, parcels: DataFrame, model: Model, years: Sequence[int]) -> DataFrame:
     """Compare copying October with scoring each month, on the sales that the prediction table covers."""
-    in_all_years = parcels.groupBy(PARCEL).count().where(F.col("count") == len(years))
     predicted = (F.year(SALE_DATE) == F.col(SNAPSHOT)) & F.month(SALE_DATE).isin(PREDICTED_MONTHS) & F.isnotnull(LABEL)
-    covered = sold_parcels(sales.where(predicted), parcels.join(in_all_years, PARCEL, "left_semi"))
+    sales = sales.where(predicted)
+    listings = join_large(sales.select(PARCEL).distinct(), parcels.select(PARCEL), [PARCEL], "inner")
+    in_all_years = listings.groupBy(PARCEL).count().where(F.col("count") == len(years)).select(PARCEL)
+    covered = sold_parcels(join_lookup(sales, in_all_years, [PARCEL], "inner"), parcels)
     return (
         score_months(covered, model, {"october": OCTOBER, "own_month": F.month(SALE_DATE)})
         .groupBy(year_month(SALE_DATE).alias("sale_period"))

@@ -1,5 +1,7 @@
 """What keeps the operators working on large and skewed tables: size checks, salting and pushdown."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,15 +44,22 @@ def skewed(spark):
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, skewed, join, how):
     lookup = spark.range(2000).selectExpr("int(id) AS key", "-id AS value")
     joined = join(skewed, lookup, ["key"], how)
-    assert "Broadcast" not in physical_plan(joined)
+    broadcast_columns = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)#", physical_plan(joined))
+    assert broadcast_columns == ["_hot_hash", "_hot_hash"]
     assert_same_rows(joined, skewed.join(lookup, "key", how))
     assert joined.select("key", F.spark_partition_id()).where("key = 7").distinct().count() > 1
 
 
+def test_thousands_of_hot_keys_are_all_salted(spark, as_if_large):
+    rows = spark.range(1500 * 400).selectExpr("id % 1500 AS key")
+    assert joins.ManyToOne.shuffled(rows, ["key"]).hot_hashes.count() == 1500
+
+
 def test_a_lookup_is_measured_in_bytes(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10_000)
     assert sizing.TableSize.measure(spark.range(10).selectExpr("repeat('x', 10) AS text")).fits_broadcast
     assert not sizing.TableSize.measure(spark.range(10).selectExpr("repeat('x', 1000) AS text")).fits_broadcast
+    assert not sizing.TableSize.measure(spark.range(10).selectExpr("array(struct(repeat('x', 1000)))")).fits_broadcast
 
 
 def test_collecting_more_than_the_bound_is_an_error(spark):

@@ -140,6 +140,7 @@ class Decoder:
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Return the bytes of each list."""
         ids = token_ids.flatten().fill_null(-1).to_numpy()
-        data, offsets = flatten_bytes(self._tokens.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)))
+        ids = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
+        data, offsets = flatten_bytes(self._tokens.take(ids))
         sizes = token_ids.value_lengths().fill_null(0).to_numpy()
         return cut_bytes(data, offsets[offsets_of(sizes)]).cast(pa.binary())

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from lotwise.llm.batches import places_in_runs
 
@@ -38,7 +39,7 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray, settings: NetworkSettings
     counts = np.maximum(1, -(-np.diff(offsets) // stride))
     owners = np.repeat(np.arange(len(counts)), counts)
     starts = offsets[owners] + stride * places_in_runs(counts)
-    every_window = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, settings.window_bytes)), settings.window_bytes)
+    every_window = sliding_window_view(np.pad(data, (0, settings.window_bytes)), settings.window_bytes)
     windows = every_window[starts].astype(np.int16)
     windows[(windows >= ord("A")) & (windows <= ord("Z"))] += ord("a") - ord("A")
     windows[np.arange(settings.window_bytes) >= (offsets[owners + 1] - starts)[:, None]] = PADDING
@@ -105,7 +106,7 @@ class ByteNetwork:
         # Only the bytes under a filter's largest response matter: an array of (window, filter, byte) for each bank.
         winners = []
         for bank in self.banks:
-            patches = np.lib.stride_tricks.sliding_window_view(embedded, bank.shape[1], axis=1)[:, ::size]
+            patches = sliding_window_view(embedded, bank.shape[1], axis=1)[:, ::size]
             best = (bank @ np.ascontiguousarray(patches).transpose(0, 2, 1)).argmax(axis=2)
             winners.append(windows[rows[:, None, None], best[:, :, None] + np.arange(bank.shape[1] // size)])
         inputs = [self.embedding[won].reshape(len(windows), *bank.shape) for won, bank in zip(winners, self.banks)]

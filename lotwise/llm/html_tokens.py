@@ -15,7 +15,7 @@ LAYOUT_TAGS = frozenset(
     "article aside button center details dialog div fieldset footer form header hgroup main menu nav section select "
     "table tbody td tfoot th thead tr".split()
 )
-_BREAKS = frozenset({"br", "hr"})
+_BREAKS = frozenset({"body", "br", "hr", "html", "legend"})
 _INVISIBLE = "iframe|noscript|script|style|svg|template|textarea|title"
 # Start tags that end an open element whose end tag was left out.
 _IMPLIED_ENDS = {

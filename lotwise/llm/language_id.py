@@ -44,7 +44,7 @@ class LanguageIdentifier:
         Hashes of the texts choose documents and excerpts, so row order does not matter and copies count once. Rows
         with a null label or without a letter are not learned from. If no rows are left, no language is known.
         """
-        labelled = documents.select(column(text_column).alias("text"), column(label_column).cast("string").alias("lang"))
+        labelled = documents.select(column(text_column), column(label_column).cast("string")).toDF("text", "lang")
         sample = _sample(labelled.where(F.col("lang").isNotNull()), max_samples)
         if not sample.num_rows:
             return cls([], None, settings)

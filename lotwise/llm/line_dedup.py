@@ -99,7 +99,8 @@ class LineIndex:
             .agg(F.collect_set(F.col("line").cast("int")).alias("dropped"))
         )
         numbers = F.coalesce("dropped", F.array().cast("array<int>"))
-        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), numbers), lambda n: F.get("lines", n))
+        kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), numbers)
+        kept = F.transform(kept_numbers, lambda number: F.get("lines", number))
         cleaned = (
             F.col("row")
             .withField(quoted(text_column), F.array_join(kept, "\n"))

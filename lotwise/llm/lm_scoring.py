@@ -6,32 +6,30 @@ fixed size. All others share one id, whose probability is divided among them by
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
 from lotwise.functions.columns import column
-from lotwise.llm.batches import (
-    cut_bytes,
-    flatten_bytes,
-    offsets_of,
-    text_bytes,
-    text_slices,
-    with_text_results,
-)
+from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of, text_bytes, text_slices, with_text_results
 from lotwise.llm.maxent import CLASS_SIZE, MaxEntModel, WordClasses
 from lotwise.operators.joins import ManyToOne
 from lotwise.workers import PerWorker
 
 _RARE = 0
 _GRADIENT_SHARDS = 64
+# How many tasks' counts are added up in one place.
+_FAN_IN = 512
 _SLICE_BYTES = 5 * 1024 * 1024
 
 
@@ -94,12 +92,13 @@ class LanguageModel:
         shared = self._shared(np.log10(frequencies / frequencies.sum()))
         texts = documents.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
         schema = "n_tokens long, base_score double, score double, rare array<binary>"
-        scored = with_text_results(texts, "text", schema, lambda texts: _score_texts(texts, *shared.get()), _SLICE_BYTES)
+        scored = with_text_results(texts, "text", schema, lambda some: _score_texts(some, *shared.get()), _SLICE_BYTES)
         scored = scratch.materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "scores")
 
         rare = scored.select("row", F.explode("rare").alias("token"))
         counted = ManyToOne.shuffled(rare, ["token"]).join(rare, self.counts, "inner")
-        known = counted.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
+        log_count = F.log10(F.col("count") + 1)
+        known = counted.groupBy("row").agg(F.count("*").alias("known"), F.sum(log_count).alias("logs"))
         within_rare = F.coalesce("logs", F.lit(0.0)) - F.col("n_rare") * math.log10(frequencies[_RARE])
         completed = scored.withColumn("n_rare", F.size("rare")).drop("rare").join(known, "row", "left")
         return completed.select(
@@ -119,19 +118,23 @@ class LanguageModel:
         tasks = max(1, math.ceil(self.train_tokens / settings.steps / settings.tokens_per_task))
         current, evidence = self, np.full_like(self.model.weights, settings.damping)
         for step in range(settings.steps):
-            batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step).coalesce(tasks)
-            observed, expected = current._feature_counts(batch)
+            batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step)
+            observed, expected = current._feature_counts(batch, tasks)
             evidence += (observed + expected) / 2
             weights = current.model.weights + settings.learning_rate * (observed - expected) / evidence
             current = replace(current, model=replace(current.model, weights=weights))
         return current
 
-    def _feature_counts(self, texts: DataFrame) -> np.ndarray:
-        """Sum the tasks' counts shard by shard on the executors, so that only the totals are collected."""
-        schema = "shard long, counts binary"
-        parts = texts.mapInArrow(partial(_task_feature_counts, shared=self._shared()), schema)
+    def _feature_counts(self, texts: DataFrame, tasks: int) -> np.ndarray:
+        """Sum the tasks' counts shard by shard in a tree on the executors, so that only the totals are collected."""
+        schema = "shard long, task long, counts binary"
+        parts = texts.coalesce(tasks).mapInArrow(partial(_task_feature_counts, shared=self._shared()), schema)
+        while tasks > 1:
+            tasks = math.ceil(tasks / _FAN_IN)
+            grouped = parts.withColumn("task", F.col("task") % tasks).repartition("shard", "task")
+            parts = grouped.sortWithinPartitions("shard", "task").mapInArrow(_sum_shards, schema)
         totals = np.zeros((2, *self.model.weights.shape), np.float32)
-        for row in parts.repartition("shard").mapInArrow(_sum_shards, schema).toArrow().to_pylist():
+        for row in parts.toArrow().to_pylist():
             totals.reshape(_GRADIENT_SHARDS, -1)[row["shard"]] = np.frombuffer(row["counts"], np.float32)
         return totals
 
@@ -161,7 +164,10 @@ def _ids(tokens: pa.DictionaryArray, words: pa.Array) -> np.ndarray:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slices = (_tokenize(rows["text"])[0] for rows in text_slices([batch], _SLICE_BYTES))
-        counts = [pa.table({"token": own.dictionary.cast(pa.binary()), "n": np.bincount(own.indices)}) for own in slices]
+        counts = [
+            pa.table({"token": tokens.dictionary.cast(pa.binary()), "n": np.bincount(tokens.indices)})
+            for tokens in slices
+        ]
         summed = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("n", "sum")])
         yield from summed.rename_columns({"n_sum": "count"}).to_batches()
 
@@ -172,20 +178,18 @@ def _task_feature_counts(batches: Iterator[pa.RecordBatch], shared: PerWorker) -
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens, text_sizes = _tokenize(rows["text"])
         model.add_feature_counts(_ids(tokens, words), text_sizes, totals)
-    yield from _shard_rows(dict(enumerate(totals.reshape(_GRADIENT_SHARDS, -1))))
+    for shard, counts in enumerate(totals.reshape(_GRADIENT_SHARDS, -1)):
+        yield _shard_row(shard, TaskContext.get().partitionId(), counts)
 
 
 def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = {}
-    for batch in batches:
-        for shard, counts in zip(batch["shard"].to_pylist(), batch["counts"]):
-            totals[shard] = totals.get(shard, np.float64(0)) + np.frombuffer(counts.as_buffer(), np.float32)
-    yield from _shard_rows(totals)
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for (shard, task), parts in groupby(rows, itemgetter("shard", "task")):
+        yield _shard_row(shard, task, sum(np.frombuffer(part["counts"], np.float32).astype(float) for part in parts))
 
 
-def _shard_rows(totals: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for shard, counts in totals.items():
-        yield pa.record_batch({"shard": [shard], "counts": [counts.astype(np.float32).tobytes()]})
+def _shard_row(shard: int, task: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": [shard], "task": [task], "counts": [counts.astype(np.float32).tobytes()]})
 
 
 def _score_texts(texts: pa.Array, words: pa.Array, model: MaxEntModel, unigram_logs: np.ndarray) -> list:

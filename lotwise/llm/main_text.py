@@ -32,13 +32,13 @@ _LEAD = 2
 
 
 def main_blocks(page: Term, wrapper: Term | None) -> list[int]:
-    """Return, in page order, the numbers of the article's blocks. Where the wrapper lacks a term, the page's own stands in."""
+    """Return the numbers of the article's blocks in order. Where the wrapper lacks a term, the page's own stands in."""
     return sorted(_Region.of(page, wrapper, page.characters).article_blocks())
 
 
 @dataclass(frozen=True)
 class _Region:
-    """A term of one page beside the wrapper's. `weight` is the varying, unlinked text that it holds on a typical page."""
+    """A term of one page beside the wrapper's. `weight` is its varying, unlinked text on a typical page."""
 
     own: Term
     site: Term
@@ -53,7 +53,8 @@ class _Region:
             weight = (site.characters - site.link_characters) / site.pages
             return cls(own, site, [], weight if site.digest is None else weight / site.pages, False)
         known = {term.key: term for term in site.children}
-        content = [term for term in own.children if term.characters and not _is_furniture(term, page_characters, in_article)]
+        with_text = (term for term in own.children if term.characters)
+        content = [term for term in with_text if not _is_furniture(term, page_characters, in_article)]
         children = [cls.of(term, known.get(term.key), page_characters, in_article) for term in content]
         declares_article = own.tag in ("article", "main") or any(child.declares_article for child in children)
         return cls(own, site, children, sum(child.weight for child in children), declares_article)

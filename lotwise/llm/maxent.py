@@ -34,7 +34,7 @@ class WordClasses:
 
     @classmethod
     def by_frequency(cls, frequencies: np.ndarray) -> "WordClasses":
-        """Group the rarest words or classes again and again, as a Huffman code does, so frequent words lie in few classes."""
+        """Group the rarest words or classes repeatedly, as a Huffman code does. Frequent words lie in few classes."""
         words = len(frequencies)
         classes = max(1, -(-(words - 1) // (CLASS_SIZE - 1)))
         mass = frequencies.astype(np.float64).tolist()
@@ -43,8 +43,8 @@ class WordClasses:
         for number in range(classes):
             members = []
             for _ in range(CLASS_SIZE if number else words - (classes - 1) * (CLASS_SIZE - 1)):
-                word_next = waiting_words and not (waiting_classes and mass[waiting_classes[0]] < mass[waiting_words[0]])
-                members.append((waiting_words if word_next else waiting_classes).popleft())
+                queues = filter(None, (waiting_words, waiting_classes))
+                members.append(min(queues, key=lambda queue: mass[queue[0]]).popleft())
             parents[members], slots[members] = number, range(len(members))
             mass.append(sum(mass[member] for member in members))
             waiting_classes.append(words + number)
@@ -119,7 +119,7 @@ class MaxEntModel:
             tokens, members = tokens.take(nested), classes.words + inside.take(nested)
 
     def _histories(self, ids: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
-        """Hash, for each feature and token, the words that the feature looks back at. Before a text's start they are 0."""
+        """Hash the words that each feature looks back at from each token. Before a text's start they are 0."""
         places, words = places_in_runs(text_sizes), ids.astype(np.uint64) + np.uint64(1)
         histories = np.empty((len(self.features), len(ids)), np.uint64)
         for number, distances in enumerate(self.features):

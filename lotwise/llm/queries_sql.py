@@ -14,7 +14,8 @@ passages AS (
     SELECT row_no, unnest(range(1, len(words) - width + 2)) AS start,
         unnest([array_to_string(words[n : n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)]) AS passage
     FROM texts, (SELECT DISTINCT width FROM windows)),
-hits AS (SELECT row_no, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage)),
+hits AS (
+    SELECT row_no, item_id, unnest(range(start, start + width)) AS place FROM passages JOIN windows USING (passage)),
 totals AS (
     SELECT row_no, count(DISTINCT place) AS places, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
     FROM hits GROUP BY row_no)

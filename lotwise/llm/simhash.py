@@ -84,7 +84,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 def covering_masks(radius: int, agreed: int = 0) -> list[int]:
     """Return masks, as signed numbers, of which at least one avoids any `radius` bits outside the mask `agreed`.
 
-    The free bits are dealt over the non-zero vectors of `radius` + 1 dimensions. Each such vector gives a mask: `agreed`
+    The free bits are dealt over the non-zero vectors of `radius` + 1 dimensions. Each vector gives a mask: `agreed`
     and the bits whose own vector has an odd product with it. Some vector is orthogonal to any `radius` others.
     """
     vectors = range(1, 2 ** (radius + 1))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwise.functions.columns import column
-from lotwise.llm.batches import bounded_ranges, cut_bytes, offsets_of, text_bytes, text_slices
+from lotwise.llm.batches import bounded_ranges, cut_bytes, text_bytes, text_slices
 from lotwise.llm.chunk_cache import ENCODING_SLICE_BYTES, Encode
 from lotwise.llm.elias_fano import EliasFano
 from lotwise.llm.tokenizer_files import load_encoder

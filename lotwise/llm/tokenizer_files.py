@@ -22,7 +22,7 @@ _TEXTS_AT_ONCE = 500
 
 
 def load_encoder(definition: str) -> Encode:
-    """Return a function that gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, uncut and unpadded."""
+    """Return a function that gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, at full length."""
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)

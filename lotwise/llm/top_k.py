@@ -68,12 +68,13 @@ def top_inner_products(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vectors = rows.select(column(id_column).cast("long"), column(vector_column).cast("array<long>")).toDF("id", "vector")
+    typed = rows.select(column(id_column).cast("long"), column(vector_column).cast("array<long>"))
+    vectors = typed.toDF("id", "vector")
     return vectors.where(F.col("id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
 def _in_blocks(rows: DataFrame, name: str, block_components: int, at_least: int) -> tuple[DataFrame, int]:
-    """Number the rows' blocks in the column `name`. The rows are stored first, so a retried task sees the same blocks."""
+    """Number the rows' blocks in the column `name`. They are stored first, so a retried task sees the same blocks."""
     rows = scratch.materialize(rows.withColumn(name, F.xxhash64(F.monotonically_increasing_id())), "vectors")
     count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks = max(at_least, math.ceil(count * (dimensions or 1) / block_components))
@@ -93,7 +94,8 @@ def _search_blocks(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     best = DualTreeSearch(query_tree, queries["id"].to_numpy(), data_tree, data["id"].to_numpy(), k)
     found = best.scores != NO_SCORE
     askers = np.repeat(query_tree.order, found.sum(axis=1))
-    return pa.table([queries["id"].take(askers), queries["variant"].take(askers), best.ids[found], best.scores[found]], names)
+    asker_columns = [queries[name].take(askers) for name in ("id", "variant")]
+    return pa.table([*asker_columns, best.ids[found], best.scores[found]], names)
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:

@@ -88,7 +88,7 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def host_reputation(outcomes: DataFrame, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
-    """Return the beta posterior of each `host` in `outcomes` (`host`, `bad`) as its `mean` and its `weight` in pages."""
+    """Return the beta posterior of each `host` in `outcomes` (`host`, `bad`): its `mean`, and its `weight` in pages."""
     counts = outcomes.groupBy("host").agg(F.count("bad").alias("pages"), F.count_if("bad").alias("bad"))
     hosts = scratch.checkpoint(counts.withColumns(_ancestors(F.col("host"), compound_suffixes)))
     posterior = hosts.groupBy("web").agg(((F.sum("bad") + 1) / (F.sum("pages") + 2)).alias("mean"))
@@ -117,7 +117,7 @@ def _ancestors(host: Column, compound_suffixes: Sequence[str]) -> dict[str, Colu
 def _prior_strength(members: DataFrame) -> float:
     """Estimate by moments how many pages the prior is worth.
 
-    Under a prior of mean p and strength s, the variance of the bad pages among n is n p (1 - p) (1 + (n - 1) / (s + 1)).
+    Under a prior of mean p and strength s, the bad pages among n have the variance n p (1 - p) (1 + (n - 1) / (s + 1)).
     """
     pages, prior = F.col("pages").cast("double"), F.col("prior")
     binomial = pages * prior * (1 - prior)

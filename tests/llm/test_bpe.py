@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from lotwise.llm import bpe, chunk_cache
 from lotwise.llm.queries import RANK_FILE
-from tests.llm.support import ODD_DOCUMENTS, assert_clashing_columns_kept, prose, table, tokenizer_file, with_clashing_columns
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    assert_clashing_columns_kept,
+    prose,
+    table,
+    tokenizer_file,
+    with_clashing_columns,
+)
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 AWKWARD_TEXTS = st.lists(st.sampled_from([*" \n\t\r 　\x1c\x85'.,-_1٣aAsé東😀", "  ", "'ll", "the", "tion"])).map("".join)
@@ -36,7 +43,8 @@ def expected(ranks):
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=chunk_cache.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=chunk_cache.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def through(cache, texts):

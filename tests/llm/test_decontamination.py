@@ -5,7 +5,7 @@ from tests.llm.support import ODD_DOCUMENTS, assert_clashing_columns_kept, bag,
 from tests.support import physical_plan
 
 ITEMS = "item_id long, text string"
-BENCHMARK = [(1, "a b c d e"), (1, "a b c d e"), (10, "C, D; e f"), (2, "Élan vital"), (None, "q r"), (3, None), (4, "!")]
+BENCHMARK = [*[(1, "a b c d e")] * 2, (10, "C, D; e f"), (2, "Élan vital"), (None, "q r"), (3, None), (4, "!")]
 DOCUMENTS = [
     (1, "-- x A b-c d e f. Then élan vital, Élan VITAL!"),
     (2, "a b c x d e f"),

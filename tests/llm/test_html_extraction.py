@@ -11,6 +11,7 @@ from lotwise.llm.wrappers import page_wrapper
 from tests.llm.support import assert_clashing_columns_kept, bag, prose, table, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
+SOUP = "<div> </div> <p> </p> <li> <td> <tr> <article> <h1> x y < <!-- '".split()
 LAYOUTS = {
     "semantic": (
         "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{body}"
@@ -42,7 +43,7 @@ def site_page(layout, number):
         menu="<ul>" + "".join(f"<li><a href=/>{prose(number + item, 9)}</a>" for item in range(8)) + "</ul>",
         notice=prose(0, 200),
         other=prose(-number, 8),
-        comments="".join(f"<div class=r><h4>Reader</h4><p>{prose(number + n, 20)}</p></div>" for n in range(number % 7)),
+        comments="".join(f"<div class=r><h4>Reader</h4><p>{prose(number + n, 20)}</div>" for n in range(number % 7)),
     )
     return f"<!DOCTYPE html><html><head><title>{title}</title></head><body>{page}", " ".join([title, *paragraphs])
 
@@ -64,7 +65,8 @@ def test_mismatches_become_slots_optionals_and_repeats():
     assert wrapper_of(first).expression() == "<body><h1>CONSTANT</h1><ul><li>CONSTANT</li></ul></body>"
     expected = "<body><h1>CONSTANT</h1>(<p sale>CONSTANT</p>)?<ul>(<li>SLOT</li>)+</ul></body>"
     assert wrapper_of(first, second).expression() == wrapper_of(second, first).expression() == expected
-    assert "<dl>((<dt>SLOT</dt>)?(<dd>SLOT</dd>)?)+</dl>" in wrapper_of("<dl><dt>a<dd>b<dt>c<dd>d", "<dl><dt>e<dd>f").expression()
+    pairs = wrapper_of("<dl><dt>a<dd>b<dt>c<dd>d", "<dl><dt>e<dd>f")
+    assert "<dl>((<dt>SLOT</dt>)?(<dd>SLOT</dd>)?)+</dl>" in pairs.expression()
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -79,7 +81,7 @@ def test_a_wrapper_finds_the_article_also_on_pages_that_it_has_not_seen(layout):
     [
         ("<p>un<b>bro</b>ken<br>line &amp;lt; &#233;&eacute;\n\t x < y</P>next", "unbroken line &lt; éé x < y next"),
         ("<script>a='</p>'</script><style>p{}</style><!-- <p>no --><p title='a>b'>yes", "yes"),
-        ("<article><p>see <a href=/>this link</a><p hidden>no<table><tr><td>1<td>2</table></article>", "see this link 1 2"),
+        ("<article><p>see <a href=/>this link</a><p hidden>no<table><tr><td>1<td>2</table>", "see this link 1 2"),
         ("<article><p>a<div class=ad>no</div><p>b<ul><li>c</ul><p>d</article></div></div>", "a b c d"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu", ""),
@@ -92,7 +94,7 @@ def test_a_single_page_is_its_own_wrapper(page, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> </p> <li> <td> <tr> <article> <h1> x y < <!-- '".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SOUP)), min_size=1))
 def test_any_tag_soup_is_balanced_and_can_be_aligned(soups):
     pages = ["".join(soup) for soup in soups]
     wrapper = wrapper_of(*pages)
@@ -116,8 +118,9 @@ def test_each_host_gets_its_own_wrapper(spark, either_join):
 
 def test_wrappers_are_bounded_and_independent_of_row_order(spark, monkeypatch):
     monkeypatch.setattr(html_extraction, "MAX_WRAPPER_TERMS", 60)
-    pages = [(n, "http://a/", site_page("named", n)[0] + f"<div class={prose(n, 3).replace(' ', '')}>") for n in range(200)]
-    [first], [second] = (html_extraction.infer_wrappers(table(spark, rows, PAGES)).collect() for rows in (pages, pages[::-1]))
+    one_offs = [f"<div class={prose(number, 3).replace(' ', '')}>" for number in range(200)]
+    pages = [(number, "http://a/", site_page("named", number)[0] + box) for number, box in enumerate(one_offs)]
+    first, second = (html_extraction.infer_wrappers(table(spark, rows, PAGES)).first() for rows in (pages, pages[::-1]))
     wrapper = html_extraction.read_wrapper(first.wrapper)
     assert first == second
     assert wrapper.pages == len(pages)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -48,9 +49,11 @@ def test_the_drawn_counts_estimate_the_numerical_gradient():
     assert np.linalg.norm(counts[0] - counts[1] - numerical) < 0.03 * np.linalg.norm(numerical)
 
 
-def test_word_order_is_learned_whatever_the_order_of_the_rows(spark):
+def test_word_order_is_learned_whatever_the_order_of_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("lotwise.llm.lm_scoring._FAN_IN", 2)
     rows = [(seed, chain(seed)) for seed in range(300)]
-    model, other = (LanguageModel.fit(table(spark, own).repartition(n), SMALL) for own, n in ((rows, 1), (rows[::-1], 3)))
+    model = LanguageModel.fit(table(spark, rows).coalesce(1), SMALL)
+    other = LanguageModel.fit(table(spark, rows[::-1]).repartition(3), replace(SMALL, tokens_per_task=100))
     assert np.array_equal(model.model.weights, other.model.weights)
     backwards = " ".join(chain(1000).split()[::-1])
     natural, scrambled = sorted(model.score(table(spark, [(1, chain(1000)), (2, backwards)])).collect())

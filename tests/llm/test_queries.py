@@ -31,7 +31,8 @@ def folder(tmp_path_factory, small_folder):
     target = tmp_path_factory.mktemp("texts")
     for name, rows in ODD_ROWS.items():
         sample = pq.read_table(f"{small_folder}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), target / f"{name}.parquet")
+        extended = pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)])
+        pq.write_table(extended, target / f"{name}.parquet")
     return str(target)
 
 

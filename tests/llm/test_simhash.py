@@ -39,7 +39,8 @@ def plain_groups(documents):
     signed = [(doc_id, plain_fingerprint(text)) for doc_id, text in documents]
     groups = plain_components([own for _, own in signed], 2)
     for doc_id, own in signed:
-        yield doc_id, own, min((other for other, value in signed if value in groups[own] and other is not None), default=None)
+        linked_ids = [other for other, value in signed if value in groups[own] and other is not None]
+        yield doc_id, own, min(linked_ids, default=None)
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])

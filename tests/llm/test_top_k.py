@@ -32,7 +32,8 @@ def search(points, ids, asked, k, leaf_size):
 @given(st.integers(0, 5), st.integers(1, 120), st.integers(1, 12), st.sampled_from([1, 3, 100, 2**29]), st.integers(0))
 def test_the_search_is_exact_with_ties_repeated_ids_and_large_components(dimensions, size, k, largest, seed):
     draw = np.random.default_rng(seed)
-    search(draw.integers(-largest, largest, (size, dimensions)), draw.integers(0, size, size), 30, k, draw.choice([1, 4, 32]))
+    points, ids = draw.integers(-largest, largest, (size, dimensions)), draw.integers(0, size, size)
+    search(points, ids, 30, k, leaf_size=draw.choice([1, 4, 32]))
 
 
 def test_every_node_covers_its_points_and_its_children_divide_them():
@@ -64,7 +65,8 @@ def test_blocks_are_merged_and_odd_rows_take_no_part(spark, monkeypatch):
 def test_few_or_no_rows_give_short_lists(spark):
     two, none = table(spark, [(1, [2]), (2, [3])], VECTORS), table(spark, [], VECTORS)
     assert sorted(top_k.top_inner_products(two, two, k=5).collect()) == [(1, 1, 2, 6), (2, 1, 1, 6)]
-    assert top_k.top_inner_products(two, none, k=5).collect() == top_k.top_inner_products(none, two, k=5).collect() == []
+    assert top_k.top_inner_products(two, none, k=5).collect() == []
+    assert top_k.top_inner_products(none, two, k=5).collect() == []
 
 
 def test_quantizing_floors_and_refuses_unusable_vectors(spark):

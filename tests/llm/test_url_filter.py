@@ -37,7 +37,7 @@ def test_evidence_flows_from_the_domain_to_hosts_with_little_of_their_own(spark)
     pages_and_bad = {f"h{host}.good{host % 5}.co.uk": (20, host % 2) for host in range(20)}
     pages_and_bad |= {f"h{host}.junk.co.uk": (20, 19) for host in range(4)}
     pages_and_bad |= {"rogue.good0.co.uk": (60, 58), "unlucky.good1.co.uk": (1, 1)}
-    outcomes = [(f"http://{host}/", page < bad) for host, (pages, bad) in pages_and_bad.items() for page in range(pages)]
+    outcomes = [(f"http://{host}/", n < bad) for host, (pages, bad) in pages_and_bad.items() for n in range(pages)]
     verdicts = {
         "http://h0.junk.co.uk/": BLOCK,
         "http://h0.junk.co.uk/help": ALLOW,

@@ -1,8 +1,10 @@
-"""From raw documents to token ids: identify languages, remove shared lines, near duplicates and benchmark leaks, encode.
+"""From raw documents to token ids, without unknown languages, shared lines, near duplicates and benchmark leaks.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the input tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from lotwise import scratch
 from lotwise.llm import bpe, decontamination, line_dedup, simhash
 from lotwise.llm.language_id import LanguageIdentifier
 from lotwise.llm.queries import RANK_FILE, read_table, token_digests, tokenizer_path
+from lotwise.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the labelled languages, which includes null texts and those without letters.
+    """Drop the documents that are clearly in none of the labelled languages, and texts that are null or lack letters.
 
     Documents without a label are judged like the others. If none has a label, no language is known and all go.
     """
@@ -21,14 +24,14 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and recount `n_chars`. A null or emptied text stays, as empty."""
+    """Remove the lines that ten or more documents share, and recount `n_chars`. Null and emptied texts stay, empty."""
     cleaned = line_dedup.remove_shared_lines(docs.select(F.struct("*").alias("row"), "text"), min_documents=10)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cleaned.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, and so are all blank texts."""
+    """Keep the row with the smallest id of each SimHash group. Repeated rows are a group, as are all blank texts."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
@@ -39,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's `token_ids`, with their number and digests of them and of their decoding. Null has none."""
+    """Return each document's `token_ids`, their number, and digests of them and of their decoding. Null has none."""
     encoded = bpe.encode_texts(docs, bpe.read_ranks(spark, tokenizer_path(RANK_FILE)), decode=True)
     return encoded.select("doc_id", *token_digests(), "token_ids")
 
@@ -59,3 +62,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input_folder", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--master", help="Spark master, when not run through spark-submit")
+    options = parser.parse_args()
+    spark = build_session(options.master)
+    with scratch.temporary(spark):
+        run(spark, options.input_folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

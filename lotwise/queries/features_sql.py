@@ -2,7 +2,6 @@
 
 from lotwise.queries.cleaning_sql import FIXED_LIST_CODES, PARSED_FLAGS, VOCABULARY_IDS
 from lotwise.queries.common_sql import CALENDAR, SALES, SNAPSHOTS, decimal, each, integer
-from lotwise.queries.features import SHOWN_FEATURES, SHOWN_INPUTS, SHOWN_TRAINING
 from lotwise.queries.spatial_sql import NEAREST_AREAS, NEIGHBOR_MEANS
 from lotwise.schema import CODE_LISTS, FLAGS
 
@@ -81,8 +80,37 @@ _FEATURES = f"""(
     {" ".join(f"JOIN ({family}) USING (snapshot_year, parcelid)" for family in _FAMILIES)})"""
 _TRAINING = f"(SELECT *, {CALENDAR} FROM {SALES} s LEFT JOIN {_FEATURES} f USING (snapshot_year, parcelid))"
 
-PROPERTY_FEATURES = f"SELECT {', '.join(SHOWN_FEATURES)} FROM {_FEATURES}"
+_SURROUNDINGS = """area_id, area_center_distance, neighbor_mean_taxvaluedollarcnt_wrt_latitude_longitude,
+    neighbor_mean_finishedsquarefeet15_wrt_latitude_longitude, neighbor_mean_yearbuilt_wrt_latitude_longitude,
+    neighbor_mean_roomcnt_wrt_latitude_longitude"""
+_ADDED = f"""census_track_letter_half, bathroom_count, full_bath_room_count, derived_room_cnt, avg_area_per_room,
+    derived_avg_area_per_room, missing_finished_area, missing_total_area, missing_bathroom_cnt_calc,
+    average_garage_size, structure_tax_value_ratio, land_tax_value_ratio, property_tax_per_sqft, {_SURROUNDINGS},
+    location_1, location_2, location_3, location_4, regionidzip_groupcnt,
+    regionidzip_lotsizesquarefeet_diff, regionidzip_lotsizesquarefeet_percent,
+    regionidzip_yearbuilt_diff, regionidzip_yearbuilt_percent,
+    regionidzip_calculatedfinishedsquarefeet_diff, regionidzip_calculatedfinishedsquarefeet_percent,
+    regionidzip_structuretaxvaluedollarcnt_diff, regionidzip_structuretaxvaluedollarcnt_percent,
+    regionidzip_landtaxvaluedollarcnt_diff, regionidzip_landtaxvaluedollarcnt_percent,
+    regionidzip_taxamount_diff, regionidzip_taxamount_percent,
+    regionidzip_property_tax_per_sqft_diff, regionidzip_property_tax_per_sqft_percent"""
 
-TRAINING_TABLE = f"SELECT {', '.join(SHOWN_TRAINING)} FROM {_TRAINING}"
+PROPERTY_FEATURES = f"""
+SELECT snapshot_year, parcelid, finishedsquarefeet50, propertylandusetypeid, regionidzip, taxdelinquencyflag,
+    propertyzoningdescid, propertycountylandusecodeid, {_ADDED}
+FROM {_FEATURES}"""
 
-MODEL_INPUTS = f"SELECT {', '.join(SHOWN_INPUTS)} FROM {_TRAINING} WHERE abs(logerror) <= 0.4"
+TRAINING_TABLE = f"""
+SELECT snapshot_year, parcelid, logerror, propertylandusetypeid, propertyzoningdescid, {_ADDED}, year, month, quarter
+FROM {_TRAINING}"""
+
+MODEL_INPUTS = f"""
+SELECT snapshot_year, parcelid, logerror, airconditioningtypeid, bedroomcnt, calculatedfinishedsquarefeet,
+    finishedsquarefeet12, finishedsquarefeet15, finishedsquarefeet50, garagecarcnt, garagetotalsqft, hashottuborspa,
+    heatingorsystemtypeid, latitude, longitude, lotsizesquarefeet, propertylandusetypeid, regionidzip, roomcnt,
+    threequarterbathnbr, yearbuilt, structuretaxvaluedollarcnt, taxvaluedollarcnt, landtaxvaluedollarcnt, taxamount,
+    taxdelinquencyflag, censustractandblock, census_track_front_half, census_track_letter_half, bathroom_count,
+    derived_avg_area_per_room, missing_bathroom_cnt_calc, property_tax_per_sqft, {_SURROUNDINGS}, location_1,
+    regionidzip_groupcnt, regionidzip_property_tax_per_sqft_diff, regionidzip_property_tax_per_sqft_percent,
+    year, month, quarter
+FROM {_TRAINING} WHERE abs(logerror) <= 0.4"""

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -30,9 +31,13 @@ TABLES = [
     "model_nodes",
 ]
 
+_EXPLAINING = Lock()
+
 
 def data_folder(scale: str) -> str:
     """Return the folder of one scale of the test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -80,7 +85,7 @@ def frame(table: DataFrame) -> pd.DataFrame:
 
 def physical_plan(table: DataFrame) -> str:
     """Return the physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
+    with _EXPLAINING, redirect_stdout(StringIO()) as printed:
         table.explain("formatted")
     return printed.getvalue()
 

@@ -77,3 +77,9 @@ def test_refined_centres_load_as_an_area_model(spark, small_folder):
     refined = run_area_refinement(spark, settings)
     later = scratch_settings(spark, small_folder, area_model=settings.output("areas"))
     assert_same_rows(load_centres(spark, later).to_table(spark), refined.drop("point_count"))
+
+
+def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("lotwise.operators.areas._MAX_SETTLING_STEPS", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_centres(spark.range(50).selectExpr("id AS x", "id % 7 AS y"), ["x", "y"], 3, seed=0)

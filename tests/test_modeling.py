@@ -100,7 +100,7 @@ def test_a_category_of_pure_noise_does_not_lower_the_training_error(spark):
 
 
 def test_a_planted_month_signal_shows_only_when_each_month_is_scored(spark):
-    sales = spark.range(600).selectExpr("id % 2 AS size", "10 + id % 3 AS month").selectExpr("*", "month + size AS label")
+    sales = spark.range(600).selectExpr("id % 2 AS size", "10 + id % 3 AS month", "month + size AS label")
     model = fit_regressor(sales, "label", ModelInputs(["size", "month"], []), quick(rounds=1))
     parcels = spark.range(2).selectExpr("2016 AS snapshot_year", "id AS parcelid", "id AS size")
     assert rows_of(prediction_table(parcels, model, [2016], each_month=True)) == [(0, 10, 11, 12), (1, 11, 12, 13)]
@@ -109,7 +109,12 @@ def test_a_planted_month_signal_shows_only_when_each_month_is_scored(spark):
 
 def test_later_rounds_continue_the_fit_and_no_tree_is_fitted_twice(spark, monkeypatch):
     fitted, fit = [], GBTRegressor.fit
-    monkeypatch.setattr(GBTRegressor, "fit", lambda learner, rows: fitted.append(learner.getMaxIter()) or fit(learner, rows))
+
+    def recording(learner, rows):
+        fitted.append(learner.getMaxIter())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTRegressor, "fit", recording)
     train, validation = planted(spark, 0, 300), planted(spark, 300, 600)
     data = TrainingSet.prepare(train, "label", INPUTS, quick(), validation)
     model, curve = fit_with_early_stopping(data, quick(rounds=8, patience=3, max_leaves=2, learning_rate=0.3))

@@ -1,8 +1,8 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token. All training tokens are
-counted exactly, in a table that grows with the corpus. The most frequent ones have ids in the model, which is of
-fixed size. All others share one id, whose probability is divided among them by their counts in that table.
+counted exactly, in a table that grows with the corpus. The most frequent short ones have ids in the model, which is
+of bounded size. All others share one id, whose probability is divided among them by their counts in that table.
 """
 
 import math
@@ -27,6 +27,7 @@ from lotwise.operators.joins import ManyToOne
 from lotwise.workers import PerWorker
 
 _RARE = 0
+_LONGEST_WORD_BYTES = 64
 _GRADIENT_SHARDS = 64
 # How many tasks' counts are added up in one place.
 _FAN_IN = 512
@@ -72,8 +73,9 @@ class LanguageModel:
         # There are at most sqrt(2 N) different counts among N tokens.
         histogram = counts.groupBy(F.col("count").alias("value")).count().toArrow().sort_by([("value", "descending")])
         values, tokens = histogram["value"].to_numpy(), histogram["count"].to_numpy()
-        too_rare = int(values[np.cumsum(tokens) > settings.max_words].max(initial=0))
-        frequent = counts.where(F.col("count") > too_rare).toArrow().sort_by("token")
+        too_rare = int(values[np.cumsum(tokens) > settings.max_words].max(initial=1))
+        is_frequent = (F.col("count") > too_rare) & (F.length("token") <= _LONGEST_WORD_BYTES)
+        frequent = counts.where(is_frequent).toArrow().sort_by("token")
         total, distinct, word_counts = int(values @ tokens), int(tokens.sum()), frequent["count"].to_numpy()
 
         classes = WordClasses.by_frequency(_smoothed(word_counts, total, distinct))

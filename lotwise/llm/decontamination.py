@@ -42,16 +42,19 @@ def find_overlaps(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     windows = scratch.checkpoint(_benchmark_windows(benchmark, window))
-    document = F.struct(*document_key(id_column, text_column), F.monotonically_increasing_id().alias("copy"))
+    # Identical rows are counted within their partition, which spreads them and is the same when a task is retried.
+    document = F.struct(*document_key(id_column, text_column), F.spark_partition_id().alias("partition"))
     candidates = _candidates(documents.select(document.alias("document"), _words(text_column)), windows)
     verified = ManyToOne.measured(candidates, windows, ["window"]).join(candidates, windows)
 
     covered = F.sequence("start", F.col("start") + F.col("length") - 1)
     found = verified.groupBy("document", "n_words").agg(
-        _sorted_union(covered).alias("hit"), _sorted_union(F.col("item_ids")).alias("item_ids")
+        _sorted_union(covered).alias("hit"),
+        _sorted_union(F.col("item_ids")).alias("item_ids"),
+        F.count_if(F.col("start") == 0).alias("copies"),
     )
     n_hit = F.size("hit").cast("long")
-    return found.select(
+    return found.withColumn("copy", _each(1, F.col("copies"))).select(
         *(F.col("document")[name].alias(name) for name in DOCUMENT_KEY),
         "n_words",
         n_hit.alias("n_hit"),
@@ -97,8 +100,8 @@ def _words(text_column: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+"), 0).alias("words")
 
 
-def _starts(last: Column) -> Column:
-    return F.explode(F.sequence(F.lit(1), F.greatest(last, F.lit(1)))).alias("start")
+def _each(first: int, last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.greatest(last, F.lit(first))))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -107,27 +110,28 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         benchmark.select("item_id", _words("text"))
         .where(F.size("words") > 0)
-        .select("*", _starts(F.size("words") - window + 1))
+        .withColumn("start", _each(1, F.size("words") - window + 1))
         .groupBy(F.array_join(words, " ").alias("window"), F.size(words).alias("length"))
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
 
 def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
-    """Return the windows of documents that may be benchmark windows, and at least one row for each document."""
+    """Return the windows of documents that may be benchmark windows, and for each document a row with `start` 0."""
     lengths = windows.agg(F.collect_set("length")).first()[0]
     hashed_words = min([_HASHED_WORDS, *lengths])
 
     def hash_at(words: Column, start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + place - 1) for place in range(hashed_words))).alias("hash")
+        return F.xxhash64(*(F.get(words, start + place - 1) for place in range(hashed_words)))
 
-    hashes = scratch.checkpoint(windows.select(hash_at(F.split("window", " "), F.lit(1)), "length").distinct())
-    positions = documents.select("*", _starts(F.size("words")))
+    hashes = windows.select(hash_at(F.split("window", " "), F.lit(1)).alias("hash"), "length")
+    hashes = scratch.checkpoint(hashes.distinct())
+    positions, at_word = documents.withColumn("start", _each(0, F.size("words"))), F.col("start") > 0
     if TableSize.measure(hashes).fits_broadcast:
-        probes = positions.select("*", hash_at(F.col("words"), F.col("start")))
-        positions = probes.join(F.broadcast(hashes), "hash", "left").where("length IS NOT NULL OR start = 1")
+        probes = positions.withColumn("hash", F.when(at_word, hash_at(F.col("words"), F.col("start"))))
+        positions = probes.join(F.broadcast(hashes), "hash", "left").where("length IS NOT NULL OR start = 0")
     else:
-        positions = positions.withColumn("length", F.explode_outer(F.lit(lengths).cast("array<int>")))
+        positions = positions.withColumn("length", F.explode_outer(F.when(at_word, F.lit(lengths).cast("array<int>"))))
     spelled_out = F.array_join(F.slice("words", F.col("start"), F.col("length")), " ")
     n_words = F.size("words").cast("long")
     return positions.select("document", n_words.alias("n_words"), "start", spelled_out.alias("window"))

@@ -18,21 +18,26 @@ from lotwise import scratch
 from lotwise.operators.sizing import collect_bounded
 
 MAX_RECORD_LINES = 10_000
-_MAX_BLOCKS = 4_000_000
+_MAX_BLOCKS = 2_000_000
+_BLOCK_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 # A line that ends inside quotes. A quote opens a field only at the field's start; elsewhere it is ordinary text.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
 _ENDS_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _PIECES = pa.list_(pa.list_(pa.string()))
-_EDGES = pa.schema({"file": pa.int64(), "start": pa.int64(), "heads": _PIECES, "tails": _PIECES})
+_EDGES = pa.schema({"file": pa.int64(), "start": pa.int64(), "block": pa.int64(), "heads": _PIECES, "tails": _PIECES})
 _SEAMS = pa.schema({"block": pa.int64(), "inside": pa.bool_(), "is_header": pa.bool_(), "text": pa.string()})
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Return the whole `text` of every record, without empty lines and headers. All files need the same header."""
+    # Both passes must see the same blocks, whose size would otherwise follow the number of live executors.
+    if spark.conf.get(_BLOCK_COUNT_SETTING, None) is None:
+        spark.conf.set(_BLOCK_COUNT_SETTING, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length").alias("block"),
         "value",
         (F.col("value").contains('"') & F.col("value").rlike(_ENDS_OPEN)).alias("opens"),
         (~F.col("value").contains('"') | F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN)).alias("stays_open"),
@@ -45,12 +50,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"A quote is left open in {path}, to its end or for over {MAX_RECORD_LINES:,} lines.")
     if headers > 1:
         raise ValueError(f"The files of {path} have different headers.")
-    open_blocks = collect_bounded(seams.where("inside").select("block"), _MAX_BLOCKS, "blocks; use larger ones")
-    start_inside = spark.sparkContext.broadcast(set(open_blocks["block"].to_pylist()))
+    states = collect_bounded(seams.select("block", "inside"), _MAX_BLOCKS, "blocks; use larger ones").to_pydict()
+    starts_inside = spark.sparkContext.broadcast(dict(zip(states["block"], states["inside"])))
 
     def between_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), block in _blocks(batches):
-            records = filter(None, map(_Reading(file ^ start in start_inside.value).add, block))
+        for (_, _, block), own_lines in _blocks(batches):
+            if block not in starts_inside.value:
+                raise RuntimeError(f"The files of {path} or their block size changed while they were read.")
+            records = filter(None, map(_Reading(starts_inside.value[block]).add, own_lines))
             next(records, None)
             while some := list(islice(records, 10_000)):
                 yield pa.record_batch({"text": pa.array(map(_record_text, some), pa.string())})
@@ -68,7 +75,7 @@ class _Reading:
 
     def add(self, line: tuple) -> list[str | None] | None:
         """Return the lines of the record that this line ends, if it ends one."""
-        _, _, text, opens, stays_open = line
+        text, opens, stays_open = line[3:]
         if self.inside or text not in ("", "\r"):
             self.tail.append(text)
             self.tail = [None] if len(self.tail) > MAX_RECORD_LINES or self.tail[0] is None else self.tail
@@ -81,7 +88,7 @@ class _Reading:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     columns = ((column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns) for batch in batches)
-    return groupby((line for batch in columns for line in zip(*batch)), itemgetter(0, 1))
+    return groupby((line for batch in columns for line in zip(*batch)), itemgetter(0, 1, 2))
 
 
 def _record_text(lines: list[str | None]) -> str | None:
@@ -89,13 +96,13 @@ def _record_text(lines: list[str | None]) -> str | None:
 
 
 def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, start), block in _blocks(batches):
+    for (file, start, block), own_lines in _blocks(batches):
         outside, inside = _Reading(False), _Reading(True)
-        for line in block:
+        for line in own_lines:
             outside.add(line)
             inside.add(line)
         edges = {"heads": [outside.head, inside.head], "tails": [outside.tail, inside.tail]}
-        yield pa.RecordBatch.from_pylist([{"file": file, "start": start, **edges}], _EDGES)
+        yield pa.RecordBatch.from_pylist([{"file": file, "start": start, "block": block, **edges}], _EDGES)
 
 
 def _join_edges(blocks: pa.Table) -> pa.Table:
@@ -104,7 +111,7 @@ def _join_edges(blocks: pa.Table) -> pa.Table:
     for block in blocks.sort_by("start").to_pylist():
         inside = bool(pending)
         head, tail = block["heads"][inside], block["tails"][inside]
-        seam = {"block": block["file"] ^ block["start"], "inside": inside, "is_header": is_header and bool(head)}
+        seam = {"block": block["block"], "inside": inside, "is_header": is_header and bool(head)}
         seams.append({**seam, "text": _record_text(pending + head) if head else ""})
         pending, is_header = tail if head else pending + tail, is_header and not head
     return pa.Table.from_pylist([*seams, {"text": None}] if pending else seams, _SEAMS)

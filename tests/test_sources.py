@@ -63,6 +63,14 @@ def test_the_same_text_gives_the_same_rows_at_any_block_size(spark, tmp_path, ti
     assert "Exchange" not in physical_plan(csv_blocks.read_records(spark, str(tmp_path)))
 
 
+def test_a_change_of_blocks_between_the_passes_is_an_error(spark, tmp_path, tiny_blocks):
+    (tmp_path / "ones.csv").write_text("a\n" + "1\n" * 200)
+    records = csv_blocks.read_records(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 202)
+    with pytest.raises(PySparkException, match="changed while they were read"):
+        records.collect()
+
+
 def test_null_words_and_the_date_format_are_settings(spark, tmp_path):
     header = "parcelid,transactiondate,logerror\n"
     (tmp_path / "train_2016.csv").write_text(f"{header}1,2016-01-02 00:00:00,nan\n2,N/A,null\n")

@@ -21,8 +21,6 @@ from lotwise.operators.unions import union_by_name
 from lotwise.workers import PerWorker
 
 _MIN_CELLS = 8
-_SAMPLED_POINTS_PER_CELL = 64
-_MAX_SAMPLED_POINTS = 1 << 21
 # The halo is this many times as wide as the typical distance to the k-th neighbour in the donor's cell.
 _HALO_WIDTH = 1.5
 _DRAWS = 1 << 40
@@ -35,7 +33,7 @@ def halo_join(search: TileSearch, summaries: Sequence[Column], rows: DataFrame,
     count = donors.count()
     cells = min(max(_MIN_CELLS, count / neighbor_join.CELL_ROWS), neighbor_join.MAX_CELLS)
     depth = math.ceil(math.log2(cells))
-    wanted = min(_SAMPLED_POINTS_PER_CELL << depth, _MAX_SAMPLED_POINTS)
+    wanted = neighbor_join.sample_size(depth)
     drawn = donors.where(_draw("sample") * count < wanted).select(places).toDF(*search.axes)
     sample = np.unique(points_of(collect_bounded(drawn, 4 * wanted, "sampled points"), search.axes), axis=1)
     cuts, widths = _cells_and_halos(sample, depth, count, search.candidates)

@@ -37,6 +37,7 @@ MAX_TASKS = 1 << 18
 
 _MAX_CELLS_OVER_ALL_GROUPS = 1 << 19
 _SAMPLED_POINTS_PER_CELL = 64
+_MAX_SAMPLED_POINTS = 1 << 21
 _MIN_SLICE_ROWS = 5000
 _NEIGHBOR_LIST = "array<struct<squared_distance: double, id: bigint, value: double>>"
 
@@ -191,15 +192,20 @@ def _lay_out_tiles(cells: pa.Table, cores: int) -> tuple[pa.Table, int]:
     return layout, int(tiles.sum())
 
 
+def sample_size(depth: int) -> int:
+    """Return how many points to collect in order to place `depth` levels of cuts."""
+    return min(_SAMPLED_POINTS_PER_CELL << depth, _MAX_SAMPLED_POINTS)
+
+
 def _plan_cells(points: DataFrame, point_count: int, group_sizes: np.ndarray) -> Cuts:
     """Choose cuts that leave the largest group's cells well below `CELL_ROWS`."""
     most_cells = min(MAX_CELLS, _MAX_CELLS_OVER_ALL_GROUPS // len(group_sizes))
     depth = min(math.ceil(math.log2(1.5 * group_sizes.max() / CELL_ROWS)), most_cells.bit_length() - 1)
-    wanted = _SAMPLED_POINTS_PER_CELL << depth
+    wanted = sample_size(depth)
     fraction = min(1.0, wanted / point_count)
     sample = collect_bounded(points.sample(fraction, seed=0), 4 * wanted, "sampled points")
     # A crowded point counts once, like the few donors that remain of it.
     distinct = np.unique(points_of(sample, sample.column_names), axis=1)
-    depth = min(depth, (distinct.shape[1] // _SAMPLED_POINTS_PER_CELL).bit_length())
+    depth = min(depth, (distinct.shape[1] // (wanted >> depth)).bit_length())
     equal_shares = np.linspace(0, distinct.shape[1] - 1, distinct.shape[1] >> depth << depth, dtype=np.int64)
     return cut_evenly(distinct[:, equal_shares], depth)[0]

@@ -49,7 +49,10 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
 
 
 def _text_ranges(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
-    return bounded_ranges(pc.binary_length(texts).to_numpy(), slice_bytes)
+    for rows in bounded_ranges(pc.binary_length(texts).to_numpy(), slice_bytes):
+        yield rows
+        # Arrow would keep the memory of a slice's largest step, and a worker lives as long as its executor.
+        pa.default_memory_pool().release_unused()
 
 
 def flatten_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.columns import column
 from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of, with_text_results
-from lotwise.llm.chunk_cache import ENCODING_SLICE_BYTES, SPLIT_PATTERN, ChunkCache, as_strings, end_to_end
+from lotwise.llm.chunk_cache import SPLIT_PATTERN, ChunkCache, as_strings, end_to_end
 from lotwise.sources import files
 from lotwise.workers import PerWorker
 
-_REMEMBERED_PAIRS = 300_000
+_SLICE_BYTES = 3 * 1024 * 1024
+_REMEMBERED_PAIRS = 200_000
 _NO_MERGE = float("inf")
 
 
@@ -53,7 +54,7 @@ def encode_texts(
         return [token_ids, decoder.decode(token_ids)] if decode else [token_ids]
 
     schema = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
-    return with_text_results(documents, text_column, schema, encode, ENCODING_SLICE_BYTES)
+    return with_text_results(documents, text_column, schema, encode, _SLICE_BYTES)
 
 
 def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "token_ids") -> DataFrame:

@@ -21,8 +21,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 CACHE_BYTES = 48 * 1024 * 1024
-# Every call reads through the cache, so texts should come in slices of about this size.
-ENCODING_SLICE_BYTES = 8 * 1024 * 1024
 
 # The kind of each ASCII byte that is known to be one of these. All other bytes are of kind 0.
 _SPACE, _SIGN, _DIGIT, _LETTER = range(1, 5)
@@ -31,7 +29,10 @@ _KINDS = bytes(sum(kind for kind, own in _CHARACTERS.items() if chr(byte) in own
 
 
 class ChunkCache:
-    """Encodes texts through `encode_chunks`, which it calls for the chunks that it does not remember."""
+    """Encodes texts through `encode_chunks`, which it calls for the chunks that it does not remember.
+
+    Every call reads through the whole cache, so texts should come a few megabytes at a time.
+    """
 
     def __init__(self, encode_chunks: Encode):
         self._encode_chunks = encode_chunks

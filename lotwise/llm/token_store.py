@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lotwise.functions.columns import column
 from lotwise.llm.batches import bounded_ranges, cut_bytes, text_bytes, text_slices
-from lotwise.llm.chunk_cache import ENCODING_SLICE_BYTES, Encode
+from lotwise.llm.chunk_cache import Encode
 from lotwise.llm.elias_fano import EliasFano
 from lotwise.llm.tokenizer_files import load_encoder
 from lotwise.operators.joins import ManyToOne
@@ -32,6 +32,7 @@ from lotwise.workers import PerWorker
 
 TOKENS_PER_SEGMENT = 256 * 1024
 
+_SLICE_BYTES = 8 * 1024 * 1024
 _SEGMENT = pa.schema(
     {
         "shard": pa.int32(),
@@ -105,7 +106,7 @@ def _shard_segments(
     batches: Iterator[pa.RecordBatch], encoder: PerWorker[Encode], end_id: int
 ) -> Iterator[pa.RecordBatch]:
     shard, written = TaskContext.get().partitionId(), 0
-    for documents in text_slices(batches, ENCODING_SLICE_BYTES):
+    for documents in text_slices(batches, _SLICE_BYTES):
         ids, offsets = encoder.get()(documents["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         for rows in bounded_ranges(np.diff(offsets), TOKENS_PER_SEGMENT):

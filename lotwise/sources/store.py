@@ -148,14 +148,14 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Update and insert `rows`. Once buckets have grown to twice their size, the table is dealt into more."""
-        if (before := self.latest()) is None:
-            self.replace(scratch.checkpoint(self.merge(rows)), **notes)
-            return
-        rows, stored = scratch.checkpoint(rows), before.notes
-        touched = self._parts_holding(rows, stored)
-        old = self._scan(touched, stored["schema"])
-        merged = select_exactly(self.merge(old.unionByName(rows, allowMissingColumns=True)), old.columns)
-        written = self._write_buckets(merged, sorted(set(stored["parts"]) - set(touched)), {**stored, **notes})
+        if before := self.latest():
+            rows, stored = scratch.checkpoint(rows), before.notes
+            touched = self._parts_holding(rows, stored)
+            rows = self._scan(touched, stored["schema"]).unionByName(rows, allowMissingColumns=True)
+        else:
+            touched, stored = [], {"parts": [], "buckets": 1, "schema": self.merge(rows).schema.jsonValue()}
+        untouched = sorted(set(stored["parts"]) - set(touched))
+        written = self._write_buckets(self.merge(rows), untouched, {**stored, **notes})
         if stored["buckets"] < self.MAX_BUCKETS and written.count() > 2 * self.BUCKET_ROWS * max(1, len(touched)):
             self.replace(self.read(), **{**stored, **notes})
         for part in self._own_folders.keys() - {*stored["parts"], *self.current().notes["parts"]}:

@@ -38,6 +38,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_LONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*")
 _WORD_START = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -66,7 +67,7 @@ def tokenize(page: str) -> Iterator[Start | Block | None]:
     parts, link_characters, in_link, position, too_deep = [], 0, False, 0, 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
-            parts.append(html.unescape(page[position : markup.start()]))
+            parts.append(_decoded(page[position : markup.start()]))
             link_characters += len(parts[-1].strip()) if in_link else 0
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if tag == "a":
@@ -89,10 +90,15 @@ def tokenize(page: str) -> Iterator[Start | Block | None]:
                     yield Start(tag, _names(markup["attributes"]))
                 else:
                     too_deep += 1
-    yield from _block([*parts, html.unescape(page[position:])], link_characters)
+    yield from _block([*parts, _decoded(page[position:])], link_characters)
     yield from (END for _ in open_tags)
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to read a number of thousands of digits.
+    return html.unescape(_LONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _block(parts: list[str], link_characters: int) -> Iterator[Block]:
     if text := " ".join("".join(parts).split()):
         yield Block(text, min(link_characters, len(text)))

@@ -7,6 +7,7 @@ which hold the most text that varies. Tags and class names that say what an elem
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from lotwise.llm.html_tokens import HEADINGS, LAYOUT_TAGS
 from lotwise.llm.wrappers import TEXT, Term
@@ -63,7 +64,7 @@ class _Region:
     def is_box(self) -> bool:
         return self.own.tag in LAYOUT_TAGS
 
-    @property
+    @cached_property
     def prominence(self) -> float:
         """Return the weight with each list of records, such as comments or teasers, counted as one record."""
         inner = sum(child.prominence for child in self.children if child.is_box)

@@ -86,8 +86,9 @@ def test_a_wrapper_finds_the_article_also_on_pages_that_it_has_not_seen(layout):
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu", ""),
         ("<p>cut off<a href='x", "cut off"),
+        ("&#" + "9" * 5000 + ";", "\ufffd"),
     ],
-    ids=["inline", "invisible", "table", "order", "deep", "menu", "truncated"],
+    ids=["inline", "invisible", "table", "order", "deep", "menu", "truncated", "huge reference"],
 )
 def test_a_single_page_is_its_own_wrapper(page, text):
     assert main_text(page) == text

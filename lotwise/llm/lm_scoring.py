@@ -14,7 +14,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from lotwise import scratch
 from lotwise.functions.columns import column
 from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of, text_bytes, text_slices, with_text_results
 from lotwise.llm.maxent import CLASS_SIZE, MaxEntModel, WordClasses
+from lotwise.llm.word_index import WordIndex
 from lotwise.operators.joins import ManyToOne
 from lotwise.workers import PerWorker
 
@@ -75,7 +75,7 @@ class LanguageModel:
         values, tokens = histogram["value"].to_numpy(), histogram["count"].to_numpy()
         too_rare = int(values[np.cumsum(tokens) > settings.max_words].max(initial=1))
         is_frequent = (F.col("count") > too_rare) & (F.length("token") <= _LONGEST_WORD_BYTES)
-        frequent = counts.where(is_frequent).toArrow().sort_by("token")
+        frequent = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
         total, distinct, word_counts = int(values @ tokens), int(tokens.sum()), frequent["count"].to_numpy()
 
         classes = WordClasses.by_frequency(_smoothed(word_counts, total, distinct))
@@ -112,8 +112,8 @@ class LanguageModel:
         )
 
     def _shared(self, *more: np.ndarray) -> PerWorker:
-        parts = (self.words.cast(pa.large_binary()), self.model, *more)
-        return PerWorker(self.counts.sparkSession, lambda: parts)
+        words, model = self.words, self.model
+        return PerWorker(self.counts.sparkSession, lambda: (WordIndex(words), model, *more))
 
     def _trained(self, texts: DataFrame, settings: TrainingSettings) -> "LanguageModel":
         """Step along each batch's gradient, scaled for each weight by the counts that it has gathered so far."""
@@ -159,8 +159,8 @@ def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return cut_bytes(letters, offsets_of(sizes)).dictionary_encode(), np.diff(words_before) + 1
 
 
-def _ids(tokens: pa.DictionaryArray, words: pa.Array) -> np.ndarray:
-    return pc.add(pc.index_in(tokens.dictionary, words), 1).fill_null(_RARE).take(tokens.indices).to_numpy()
+def _ids(tokens: pa.DictionaryArray, words: WordIndex) -> np.ndarray:
+    return words.numbers(tokens.dictionary).take(tokens.indices.to_numpy())
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +194,7 @@ def _shard_row(shard: int, task: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard], "task": [task], "counts": [counts.astype(np.float32).tobytes()]})
 
 
-def _score_texts(texts: pa.Array, words: pa.Array, model: MaxEntModel, unigram_logs: np.ndarray) -> list:
+def _score_texts(texts: pa.Array, words: WordIndex, model: MaxEntModel, unigram_logs: np.ndarray) -> list:
     """Score the texts' ids, and list the rare tokens, whose share of their id's probability is still missing."""
     tokens, text_sizes = _tokenize(texts)
     ids, offsets = _ids(tokens, words), offsets_of(text_sizes)

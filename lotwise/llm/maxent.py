@@ -8,6 +8,7 @@ weight, plus a weight for each n-gram or skip feature of the history. These weig
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -17,6 +18,7 @@ from lotwise.llm.bits import mix
 CLASS_SIZE = 16
 
 _TOKENS_AT_ONCE = 4096
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,11 @@ class MaxEntModel:
 
     def log_probabilities(self, ids: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
         """Return the natural log of each token's probability, for texts laid end to end."""
-        probabilities = np.ones(len(ids))
+        logs, ones = np.zeros(len(ids), np.float32), np.ones(CLASS_SIZE, np.float32)
         for choices in self._choices(ids, text_sizes):
             chosen_odds = choices.odds.take(CLASS_SIZE * np.arange(len(choices.chosen)) + choices.chosen)
-            probabilities[choices.tokens] *= chosen_odds / np.einsum("ij->i", choices.odds)
-        return np.log(probabilities)
+            np.add.at(logs, choices.tokens, np.log(chosen_odds / (choices.odds @ ones)))
+        return logs.astype(np.float64)
 
     def add_feature_counts(self, ids: np.ndarray, text_sizes: np.ndarray, counts: np.ndarray) -> None:
         """Count each weight's use by the texts' own choices in `counts[0]`, and by the model's in `counts[1]`.
@@ -100,23 +102,31 @@ class MaxEntModel:
                 np.add.at(observed, rows + choices.chosen, counts.dtype.type(1))
                 np.add.at(expected, rows + drawn, counts.dtype.type(1))
 
+    @cached_property
+    def _exponentials(self) -> tuple[np.ndarray, np.ndarray]:
+        """Exponentiate both tables once, so that each softmax only multiplies."""
+        return _aligned_exp(self.classes.log_shares), _aligned_exp(self.weights)
+
     def _choices(self, ids: np.ndarray, text_sizes: np.ndarray) -> Iterator[_Choices]:
         """Follow the tokens from their words out to the outermost class."""
         classes, histories = self.classes, self._histories(ids, text_sizes)
         shift = np.uint64(65 - len(self.weights).bit_length())
         multipliers = mix(np.arange(1, len(classes.log_shares) + 1, dtype=np.uint64)) | np.uint64(1)
-        tokens, members = np.arange(len(ids)), ids
-        while len(tokens):
-            inside, chosen = classes.parents.take(members), classes.slots.take(members)
-            for start in range(0, len(tokens), _TOKENS_AT_ONCE):
-                part = slice(start, start + _TOKENS_AT_ONCE)
-                rows = (histories.take(tokens[part], axis=1) * multipliers.take(inside[part]) >> shift).view(np.intp)
-                logits = classes.log_shares.take(inside[part], axis=0)
-                for own in rows:
-                    logits += self.weights.take(own, axis=0)
-                yield _Choices(tokens[part], rows, chosen[part], np.exp(logits, out=logits))
-            nested = np.flatnonzero(inside < len(multipliers) - 1)
-            tokens, members = tokens.take(nested), classes.words + inside.take(nested)
+        shares, factors = self._exponentials
+        for start in range(0, len(ids), _TOKENS_AT_ONCE):
+            members = ids[start : start + _TOKENS_AT_ONCE].astype(np.intp)
+            tokens = np.arange(start, start + len(members))
+            while len(tokens):
+                inside = classes.parents.take(members).astype(np.intp)
+                rows = histories.take(tokens, axis=1)
+                rows *= multipliers.take(inside)
+                rows >>= shift
+                odds = shares.take(inside, axis=0)
+                for own in rows.view(np.intp):
+                    odds *= factors.take(own, axis=0)
+                yield _Choices(tokens, rows.view(np.intp), classes.slots.take(members), odds)
+                nested = np.flatnonzero(inside < len(multipliers) - 1)
+                tokens, members = tokens.take(nested), classes.words + inside.take(nested)
 
     def _histories(self, ids: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
         """Hash the words that each feature looks back at from each token. Before a text's start they are 0."""
@@ -127,3 +137,10 @@ class MaxEntModel:
             for distance in distances:
                 histories[number] = mix(histories[number] + np.roll(words, distance) * (places >= distance))
         return histories
+
+
+def _aligned_exp(table: np.ndarray) -> np.ndarray:
+    """Return the exponentials with each row on a single cache line, because rows are read in random order."""
+    memory = np.empty(table.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE_BYTES
+    return np.exp(table, out=memory[start : start + table.nbytes].view(table.dtype).reshape(table.shape))

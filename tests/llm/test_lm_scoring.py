@@ -6,10 +6,14 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lotwise.llm.lm_scoring import LanguageModel, TrainingSettings
 from lotwise.llm.maxent import CLASS_SIZE, MaxEntModel, WordClasses
+from lotwise.llm.word_index import WordIndex
 from tests.llm.support import ODD_DOCUMENTS, table, with_clashing_columns
 
 SMALL = TrainingSettings(max_words=100, table_bits=14, steps=2, tokens_per_task=50_000)
@@ -43,12 +47,19 @@ def test_the_drawn_counts_estimate_the_numerical_gradient():
     model.add_feature_counts(ids, sizes, counts)
     before = model.log_probabilities(ids, sizes).sum()
     for place in np.ndindex(numerical.shape):
-        model.weights[place] += 0.01
-        numerical[place] = (model.log_probabilities(ids, sizes).sum() - before) / 0.01
-        model.weights[place] -= 0.01
+        nudged = replace(model, weights=model.weights.copy())
+        nudged.weights[place] += 0.01
+        numerical[place] = (nudged.log_probabilities(ids, sizes).sum() - before) / 0.01
     assert np.linalg.norm(counts[0] - counts[1] - numerical) < 0.03 * np.linalg.norm(numerical)
 
 
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=3), unique=True), st.lists(st.binary(max_size=3) | st.binary(min_size=300)))
+def test_the_word_index_finds_exactly_the_listed_words(listed, others):
+    found = WordIndex(pa.array(listed, pa.binary())).numbers(pa.array(listed + others, pa.large_binary()))
+    assert found.tolist() == [listed.index(word) + 1 if word in listed else 0 for word in listed + others]
+
+
 def test_word_order_is_learned_whatever_the_order_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr("lotwise.llm.lm_scoring._FAN_IN", 2)
     rows = [(seed, chain(seed)) for seed in range(300)]

@@ -31,7 +31,8 @@ _LONGEST_WORD_BYTES = 64
 _GRADIENT_SHARDS = 64
 # How many tasks' counts are added up in one place.
 _FAN_IN = 512
-_SLICE_BYTES = 5 * 1024 * 1024
+# Counting gains from merging many repeats at once, and the model from arrays that stay in the processor's cache.
+_COUNTING_SLICE_BYTES, _SLICE_BYTES = 5 * 1024 * 1024, 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -165,7 +166,7 @@ def _ids(tokens: pa.DictionaryArray, words: WordIndex) -> np.ndarray:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slices = (_tokenize(rows["text"])[0] for rows in text_slices([batch], _SLICE_BYTES))
+        slices = (_tokenize(rows["text"])[0] for rows in text_slices([batch], _COUNTING_SLICE_BYTES))
         counts = [
             pa.table({"token": tokens.dictionary.cast(pa.binary()), "n": np.bincount(tokens.indices)})
             for tokens in slices

@@ -8,7 +8,8 @@ weight, plus a weight for each n-gram or skip feature of the history. These weig
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import imul
 
 import numpy as np
 
@@ -17,8 +18,9 @@ from lotwise.llm.bits import mix
 
 CLASS_SIZE = 16
 
-_TOKENS_AT_ONCE = 4096
-_CACHE_LINE_BYTES = 64
+_TOKENS_AT_ONCE = 16_384
+# For use, a weight w is rounded to the byte 64 exp(w / 4): in steps of 0.06 near zero, and up to 5.5 either way.
+_NEUTRAL_BYTE = 64
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,10 @@ class MaxEntModel:
 
     def log_probabilities(self, ids: np.ndarray, text_sizes: np.ndarray) -> np.ndarray:
         """Return the natural log of each token's probability, for texts laid end to end."""
-        logs, ones = np.zeros(len(ids), np.float32), np.ones(CLASS_SIZE, np.float32)
+        logs = np.zeros(len(ids), np.float32)
         for choices in self._choices(ids, text_sizes):
             chosen_odds = choices.odds.take(CLASS_SIZE * np.arange(len(choices.chosen)) + choices.chosen)
-            np.add.at(logs, choices.tokens, np.log(chosen_odds / (choices.odds @ ones)))
+            np.add.at(logs, choices.tokens, np.log(chosen_odds / np.einsum("ij->i", choices.odds)))
         return logs.astype(np.float64)
 
     def add_feature_counts(self, ids: np.ndarray, text_sizes: np.ndarray, counts: np.ndarray) -> None:
@@ -104,15 +106,16 @@ class MaxEntModel:
 
     @cached_property
     def _exponentials(self) -> tuple[np.ndarray, np.ndarray]:
-        """Exponentiate both tables once, so that each softmax only multiplies."""
-        return _aligned_exp(self.classes.log_shares), _aligned_exp(self.weights)
+        """Return the shares and the weights' bytes. Rows are read in random order, so a small table is much faster."""
+        weight_bytes = np.clip(np.rint(_NEUTRAL_BYTE * np.exp(self.weights / 4)), _NEUTRAL_BYTE // 4, 255)
+        return np.exp(self.classes.log_shares), weight_bytes.astype(np.uint8)
 
     def _choices(self, ids: np.ndarray, text_sizes: np.ndarray) -> Iterator[_Choices]:
         """Follow the tokens from their words out to the outermost class."""
         classes, histories = self.classes, self._histories(ids, text_sizes)
         shift = np.uint64(65 - len(self.weights).bit_length())
         multipliers = mix(np.arange(1, len(classes.log_shares) + 1, dtype=np.uint64)) | np.uint64(1)
-        shares, factors = self._exponentials
+        shares, weight_bytes = self._exponentials
         for start in range(0, len(ids), _TOKENS_AT_ONCE):
             members = ids[start : start + _TOKENS_AT_ONCE].astype(np.intp)
             tokens = np.arange(start, start + len(members))
@@ -121,9 +124,11 @@ class MaxEntModel:
                 rows = histories.take(tokens, axis=1)
                 rows *= multipliers.take(inside)
                 rows >>= shift
-                odds = shares.take(inside, axis=0)
-                for own in rows.view(np.intp):
-                    odds *= factors.take(own, axis=0)
+                factors = (weight_bytes.take(own, axis=0).astype(np.float32) for own in rows.view(np.intp))
+                odds = reduce(imul, factors)
+                odds *= _NEUTRAL_BYTE ** -len(rows)
+                np.square(np.square(odds, out=odds), out=odds)
+                odds *= shares.take(inside, axis=0)
                 yield _Choices(tokens, rows.view(np.intp), classes.slots.take(members), odds)
                 nested = np.flatnonzero(inside < len(multipliers) - 1)
                 tokens, members = tokens.take(nested), classes.words + inside.take(nested)
@@ -137,10 +142,3 @@ class MaxEntModel:
             for distance in distances:
                 histories[number] = mix(histories[number] + np.roll(words, distance) * (places >= distance))
         return histories
-
-
-def _aligned_exp(table: np.ndarray) -> np.ndarray:
-    """Return the exponentials with each row on a single cache line, because rows are read in random order."""
-    memory = np.empty(table.nbytes + _CACHE_LINE_BYTES, np.uint8)
-    start = -memory.ctypes.data % _CACHE_LINE_BYTES
-    return np.exp(table, out=memory[start : start + table.nbytes].view(table.dtype).reshape(table.shape))

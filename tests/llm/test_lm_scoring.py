@@ -45,11 +45,14 @@ def test_the_drawn_counts_estimate_the_numerical_gradient():
     ids = np.random.default_rng(0).integers(0, 20, sizes.sum())
     counts, numerical = np.zeros((2, *model.weights.shape), np.int64), np.zeros(model.weights.shape)
     model.add_feature_counts(ids, sizes, counts)
-    before = model.log_probabilities(ids, sizes).sum()
     for place in np.ndindex(numerical.shape):
-        nudged = replace(model, weights=model.weights.copy())
-        nudged.weights[place] += 0.01
-        numerical[place] = (nudged.log_probabilities(ids, sizes).sum() - before) / 0.01
+        # Weights act as bytes, so the difference is taken between the two neighbouring bytes.
+        ends, likelihoods = 4 * np.log((np.rint(64 * np.exp(model.weights[place] / 4)) + [-1, 1]) / 64), []
+        for end in ends:
+            nudged = replace(model, weights=model.weights.copy())
+            nudged.weights[place] = end
+            likelihoods.append(nudged.log_probabilities(ids, sizes).sum())
+        numerical[place] = (likelihoods[1] - likelihoods[0]) / (ends[1] - ends[0])
     assert np.linalg.norm(counts[0] - counts[1] - numerical) < 0.03 * np.linalg.norm(numerical)
 
 

@@ -32,7 +32,7 @@ _GRADIENT_SHARDS = 64
 # How many tasks' counts are added up in one place.
 _FAN_IN = 512
 # Counting gains from merging many repeats at once, and the model from arrays that stay in the processor's cache.
-_COUNTING_SLICE_BYTES, _SLICE_BYTES = 5 * 1024 * 1024, 1024 * 1024
+_COUNTING_SLICE_BYTES, _SLICE_BYTES = 5 * 1024 * 1024, 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,8 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from all of `documents`. A null text is empty, and repeated rows all count."""
         texts = documents.select(text_bytes(text_column).alias("text"))
-        counts = texts.mapInArrow(_count_tokens, "token binary, count long")
+        # The tasks have already added up their own repeats, so Spark need not try again before the shuffle.
+        counts = texts.mapInArrow(_count_tokens, "token binary, count long").repartition("token")
         counts = scratch.materialize(counts.groupBy("token").agg(F.sum("count").alias("count")), "token-counts")
         # There are at most sqrt(2 N) different counts among N tokens.
         histogram = counts.groupBy(F.col("count").alias("value")).count().toArrow().sort_by([("value", "descending")])

@@ -92,7 +92,16 @@ class MaxEntModel:
         The model's choices are drawn from its softmaxes, so the difference is an unbiased estimate of the gradient of
         the log-likelihood. A draw depends on its text alone, so sums do not depend on how texts are dealt out.
         """
-        observed, expected = counts[0].ravel(), counts[1].ravel()
+        # In 16 bits, both counts of a row share one cache line. A wrong total shows that they were too narrow.
+        for width in (np.uint16, np.uint64):
+            side_by_side = np.zeros((len(self.weights), 2, CLASS_SIZE), width)
+            if self._count_choices(ids, text_sizes, side_by_side.ravel()) == side_by_side.sum():
+                break
+        np.add(counts, side_by_side.transpose(1, 0, 2), out=counts, casting="unsafe")
+
+    def _count_choices(self, ids: np.ndarray, text_sizes: np.ndarray, cells: np.ndarray) -> int:
+        """Count the own and the drawn choices in alternating rows of `cells`, and return how many were counted."""
+        one, counted = cells.dtype.type(1), 0
         text_hashes = np.add.reduceat(mix(ids.astype(np.uint64)), offsets_of(text_sizes)[:-1])
         seeds = mix(np.repeat(text_hashes, text_sizes) + places_in_runs(text_sizes).astype(np.uint64))
         running_sum = np.tri(CLASS_SIZE, dtype=np.float32)
@@ -100,9 +109,11 @@ class MaxEntModel:
             uniform = (mix(seeds.take(choices.tokens) + choices.rows[0].view(np.uint64)) >> np.uint64(40)) / 2**24
             cumulative = running_sum @ choices.odds.T
             drawn = (cumulative[:-1] <= uniform.astype(np.float32) * cumulative[-1]).sum(axis=0, dtype=np.uint8)
-            for rows in CLASS_SIZE * choices.rows:
-                np.add.at(observed, rows + choices.chosen, counts.dtype.type(1))
-                np.add.at(expected, rows + drawn, counts.dtype.type(1))
+            for rows in 2 * CLASS_SIZE * choices.rows:
+                np.add.at(cells, rows + choices.chosen, one)
+                np.add.at(cells, rows + (CLASS_SIZE + drawn), one)
+            counted += 2 * choices.rows.size
+        return counted
 
     @cached_property
     def _exponentials(self) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,13 @@ def test_the_drawn_counts_estimate_the_numerical_gradient():
     assert np.linalg.norm(counts[0] - counts[1] - numerical) < 0.03 * np.linalg.norm(numerical)
 
 
+def test_counts_beyond_sixteen_bits_are_not_lost():
+    model = random_model(2)
+    counts = np.zeros((2, *model.weights.shape), np.uint32)
+    model.add_feature_counts(np.zeros(70_000, int), np.array([70_000]), counts)
+    assert counts.sum(axis=(1, 2)).tolist() == [70_000 * len(model.features)] * 2
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=3), unique=True), st.lists(st.binary(max_size=3) | st.binary(min_size=300)))
 def test_the_word_index_finds_exactly_the_listed_words(listed, others):

@@ -22,7 +22,7 @@ from lotwise import scratch
 from lotwise.functions.columns import column
 from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of, text_bytes, text_slices, with_text_results
 from lotwise.llm.maxent import CLASS_SIZE, MaxEntModel, WordClasses
-from lotwise.llm.word_index import WordIndex
+from lotwise.llm.word_index import WordIndex, count_words
 from lotwise.operators.joins import ManyToOne
 from lotwise.workers import PerWorker
 
@@ -148,7 +148,7 @@ def _smoothed(word_counts: np.ndarray, total: int, distinct: int) -> np.ndarray:
     return np.concatenate([[total + distinct + 1 - (word_counts + 1).sum()], word_counts + 1])
 
 
-def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the tokens of all texts end to end, and each text's number of them. The end token is the empty word."""
     data, offsets = flatten_bytes(texts)
     visible = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
@@ -158,22 +158,14 @@ def _tokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     words_before = np.searchsorted(starts, offsets)
     sizes = np.insert(lasts - starts + 1, words_before[1:], 0)
     letters = np.frombuffer(data.tobytes().lower().translate(None, b" \t\n\v\f\r"), np.uint8)
-    return cut_bytes(letters, offsets_of(sizes)).dictionary_encode(), np.diff(words_before) + 1
-
-
-def _ids(tokens: pa.DictionaryArray, words: WordIndex) -> np.ndarray:
-    return words.numbers(tokens.dictionary).take(tokens.indices.to_numpy())
+    return cut_bytes(letters, offsets_of(sizes)), np.diff(words_before) + 1
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        slices = (_tokenize(rows["text"])[0] for rows in text_slices([batch], _COUNTING_SLICE_BYTES))
-        counts = [
-            pa.table({"token": tokens.dictionary.cast(pa.binary()), "n": np.bincount(tokens.indices)})
-            for tokens in slices
-        ]
-        summed = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("n", "sum")])
-        yield from summed.rename_columns({"n_sum": "count"}).to_batches()
+        counts = [count_words(_tokenize(rows["text"])[0]) for rows in text_slices([batch], _COUNTING_SLICE_BYTES)]
+        summed = pa.concat_tables(counts).group_by("token", use_threads=False).aggregate([("count", "sum")])
+        yield from summed.rename_columns({"count_sum": "count"}).to_batches()
 
 
 def _task_feature_counts(batches: Iterator[pa.RecordBatch], shared: PerWorker) -> Iterator[pa.RecordBatch]:
@@ -181,7 +173,7 @@ def _task_feature_counts(batches: Iterator[pa.RecordBatch], shared: PerWorker) -
     totals = np.zeros((2, *model.weights.shape), np.uint32)
     for rows in text_slices(batches, _SLICE_BYTES):
         tokens, text_sizes = _tokenize(rows["text"])
-        model.add_feature_counts(_ids(tokens, words), text_sizes, totals)
+        model.add_feature_counts(words.numbers(tokens), text_sizes, totals)
     for shard, counts in enumerate(totals.reshape(_GRADIENT_SHARDS, -1)):
         yield _shard_row(shard, TaskContext.get().partitionId(), counts)
 
@@ -199,9 +191,9 @@ def _shard_row(shard: int, task: int, counts: np.ndarray) -> pa.RecordBatch:
 def _score_texts(texts: pa.Array, words: WordIndex, model: MaxEntModel, unigram_logs: np.ndarray) -> list:
     """Score the texts' ids, and list the rare tokens, whose share of their id's probability is still missing."""
     tokens, text_sizes = _tokenize(texts)
-    ids, offsets = _ids(tokens, words), offsets_of(text_sizes)
+    ids, offsets = words.numbers(tokens), offsets_of(text_sizes)
     rare = np.flatnonzero(ids == _RARE)
-    rare_tokens = tokens.take(rare).dictionary_decode().cast(pa.binary())
+    rare_tokens = tokens.take(rare).cast(pa.binary())
     return [
         text_sizes,
         np.add.reduceat(unigram_logs[ids], offsets[:-1]),

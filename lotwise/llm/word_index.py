@@ -1,33 +1,89 @@
-"""Looking up many words at once in a fixed list. Unlike Arrow's own lookup, the index is built only once."""
+"""Counting many words at once, and looking them up in a fixed list.
+
+Nearly all words are short enough to be packed into one or two integers, which compare much faster than byte strings.
+"""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lotwise.llm.batches import flatten_bytes, places_in_runs
+from lotwise.llm.batches import cut_bytes, flatten_bytes, offsets_of, places_in_runs
 from lotwise.llm.bits import mix
 
 _PLACE_WEIGHTS = mix(np.arange(1, 257, dtype=np.uint64))
+_FIRST_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+# A packed word ends in a byte that holds its size.
+_SIZE_SHIFT = np.uint64(56)
+_SINGLE_BYTES, _PAIR_BYTES = 7, 15
 
 
 class WordIndex:
-    """Distinct words as bytes, numbered from 1 and found by their sorted hashes."""
+    """Distinct words as bytes, numbered from 1, in a hash table with linear probing. Earlier words are found faster."""
 
     def __init__(self, words: pa.Array):
         self._words = words.cast(pa.large_binary())
-        self._hashes, self._places = np.unique(_hash(words), return_index=True)
+        self._table = np.zeros(2 << len(words).bit_length(), np.int32)
+        heads, tails = _keys(words)
+        self._heads, self._tails = np.pad(heads, (1, 0)), np.pad(tails, (1, 0))
+        waiting, slots = np.arange(1, len(words) + 1), self._first_slots(heads, tails)
+        while len(waiting):
+            wanted, first = np.unique(slots, return_index=True)
+            free = self._table[wanted] == 0
+            self._table[wanted[free]] = waiting[first[free]]
+            unplaced = self._table[slots] != waiting
+            waiting, slots = waiting[unplaced], (slots[unplaced] + 1) % len(self._table)
 
     def numbers(self, asked: pa.Array) -> np.ndarray:
         """Return each word's number, or 0 if it is not listed. A match of hashes is checked against the word."""
-        numbers, hashes = np.zeros(len(asked), np.int32), _hash(asked)
-        if len(self._hashes):
-            in_order = np.argsort(hashes)
-            nearest = np.searchsorted(self._hashes[:-1], hashes[in_order])
-            matches = self._hashes[nearest] == hashes[in_order]
-            numbers[in_order[matches]] = self._places[nearest[matches]] + 1
-            numbers *= np.asarray(pc.equal(self._words.take(np.maximum(numbers - 1, 0)), asked))
+        heads, tails = _keys(asked)
+        slots = self._first_slots(heads, tails)
+        numbers = self._table.take(slots)
+        waiting = np.flatnonzero(self._are_other_words(numbers, heads, tails))
+        while len(waiting):
+            slots[waiting] += 1
+            numbers[waiting] = found = self._table.take(slots[waiting], mode="wrap")
+            waiting = waiting[self._are_other_words(found, heads[waiting], tails[waiting])]
+        hashed = np.flatnonzero((tails >> _SIZE_SHIFT > _PAIR_BYTES) & (numbers > 0))
+        numbers[hashed] *= np.asarray(pc.equal(self._words.take(numbers[hashed] - 1), asked.take(hashed)))
         return numbers
 
+    def _first_slots(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        return mix(heads + tails * _PLACE_WEIGHTS[0]).view(np.intp) & (len(self._table) - 1)
+
+    def _are_other_words(self, numbers: np.ndarray, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
+        return (numbers > 0) & ((self._heads.take(numbers) != heads) | (self._tails.take(numbers) != tails))
+
+
+def count_words(words: pa.Array) -> pa.Table:
+    """Return each distinct word as `token`, with its `count`."""
+    data, offsets = flatten_bytes(words)
+    sizes = np.diff(offsets)
+    is_short = sizes <= _SINGLE_BYTES
+    packed = _first_bytes(data, offsets[:-1], sizes) | sizes.view(np.uint64) << _SIZE_SHIFT
+    distinct, short_counts = np.unique(packed[is_short], return_counts=True)
+    letters = distinct.astype("<u8").view(np.uint8).reshape(-1, 8)
+    short = cut_bytes(letters[np.arange(8) < letters[:, -1:]], offsets_of(letters[:, -1]))
+    counted = [(short, short_counts), pc.value_counts(words.filter(~is_short)).flatten()]
+    return pa.concat_tables(pa.table({"token": own.cast(pa.binary()), "count": counts}) for own, counts in counted)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return two integers that spell out each word. For a word that is too long, the second is a hash."""
+    data, offsets = flatten_bytes(words)
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    tails = np.minimum(sizes, _PAIR_BYTES + 1).view(np.uint64) << _SIZE_SHIFT
+    longer = np.flatnonzero(sizes > 8)
+    spelled, hashed = longer[sizes[longer] <= _PAIR_BYTES], longer[sizes[longer] > _PAIR_BYTES]
+    tails[spelled] |= _first_bytes(data, starts[spelled] + 8, sizes[spelled] - 8)
+    tails[hashed] |= _hash(words.take(hashed)) >> np.uint64(8)
+    return _first_bytes(data, starts, sizes), tails
+
+
+def _first_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Return up to eight bytes from each start as one integer."""
+    from_every_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    return from_every_byte[starts] & _FIRST_BYTES.take(sizes, mode="clip")
+
 
 def _hash(words: pa.Array) -> np.ndarray:
     data, offsets = flatten_bytes(words)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from lotwise.llm.lm_scoring import LanguageModel, TrainingSettings
 from lotwise.llm.maxent import CLASS_SIZE, MaxEntModel, WordClasses
-from lotwise.llm.word_index import WordIndex
+from lotwise.llm.word_index import WordIndex, count_words
 from tests.llm.support import ODD_DOCUMENTS, table, with_clashing_columns
 
 SMALL = TrainingSettings(max_words=100, table_bits=14, steps=2, tokens_per_task=50_000)
@@ -70,6 +70,20 @@ def test_the_word_index_finds_exactly_the_listed_words(listed, others):
     assert found.tolist() == [listed.index(word) + 1 if word in listed else 0 for word in listed + others]
 
 
+def test_words_that_differ_in_one_byte_or_in_size_are_told_apart():
+    words = [bytes(size) for size in range(20)]
+    words += [bytes(place) + b"\xff" + bytes(size - place) for size in range(20) for place in range(size + 1)]
+    found = WordIndex(pa.array(words[::2], pa.binary())).numbers(pa.array(words, pa.large_binary()))
+    assert found.tolist() == [0 if place % 2 else place // 2 + 1 for place in range(len(words))]
+
+
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=1) | st.integers(0, 20).map(bytes) | st.binary(min_size=6, max_size=9)))
+def test_words_are_counted_exactly(words):
+    counts = count_words(pa.array(words, pa.large_binary())).to_pydict()
+    assert sorted(zip(counts["token"], counts["count"])) == sorted(Counter(words).items())
+
+
 def test_word_order_is_learned_whatever_the_order_of_the_rows(spark, monkeypatch):
     monkeypatch.setattr("lotwise.llm.lm_scoring._FAN_IN", 2)
     rows = [(seed, chain(seed)) for seed in range(300)]

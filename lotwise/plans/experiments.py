@@ -16,7 +16,7 @@ from lotwise.modeling.parameters import PARAMETER_SCHEMA, Parameters
 from lotwise.modeling.trees import PREDICTION
 from lotwise.modeling.vectors import TrainingSet
 from lotwise.operators.sizing import small_table
-from lotwise.plans.training import learnable_rows, model_inputs, split_sales, training_rows, training_table
+from lotwise.plans.training import current_training, learnable_rows, model_inputs, split_sales, training_rows
 from lotwise.schema import LABEL, PARCEL, PARCEL_KEY, SALE_DATE, SNAPSHOT
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
@@ -72,7 +72,7 @@ def run_holdout_fit(spark: SparkSession, settings: Settings) -> DataFrame:
 @tuned_for_wide_tables
 def run_early_stopping(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit until validation stops improving. Save the best round in `best_round_model`, and report the curve."""
-    training = training_table(spark, settings).read()
+    training = current_training(spark, settings)
     holdout, inputs = Holdout.of(training, settings), model_inputs(training, settings)
     parameters = settings.first_parameters()
     model, curve = fit_with_early_stopping(holdout.prepare(inputs, parameters), parameters)
@@ -83,7 +83,7 @@ def run_early_stopping(spark: SparkSession, settings: Settings) -> DataFrame:
 @tuned_for_wide_tables
 def run_search(spark: SparkSession, settings: Settings) -> DataFrame:
     """Fit every parameter combination on one split. Save each model in `search_models`, and report its errors."""
-    training = training_table(spark, settings).read()
+    training = current_training(spark, settings)
     holdout, inputs = Holdout.of(training, settings), model_inputs(training, settings)
     grid = settings.parameter_grid()
     one_of_each = {parameters.preparation: parameters for parameters in grid}
@@ -108,7 +108,7 @@ def run_search(spark: SparkSession, settings: Settings) -> DataFrame:
 @tuned_for_wide_tables
 def run_ablation(spark: SparkSession, settings: Settings) -> DataFrame:
     """Refit with each dropped column group put back, and report what it does to the errors."""
-    training = training_table(spark, settings).read()
+    training = current_training(spark, settings)
     holdout = Holdout.of(training, settings)
 
     def attempt(restored: str) -> dict:

@@ -18,10 +18,12 @@ from lotwise.operators.neighbors import neighbor_means
 from lotwise.operators.sizing import spread
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.areas import load_centres
+from lotwise.plans.corrected import STORED_SNAPSHOTS, current_snapshots, loaded_file_count
 from lotwise.plans.validation import invalid_flags
 from lotwise.schema import CODE_LISTS, COORDINATES, FLAGS, PARCEL, PARCEL_KEY, SNAPSHOT, ZIP
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
+from lotwise.sources.inputs import SNAPSHOTS
 from lotwise.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -130,21 +132,33 @@ def feature_table(spark: SparkSession, settings: Settings) -> StoredTable:
 
 
 def current_features(spark: SparkSession, settings: Settings, **expected) -> DataFrame:
-    """Read the stored features, but only if they were made from these years' inputs and have any `expected` notes."""
+    """Read the stored features, but only if they were made from the current parcels and have any `expected` notes."""
     table = feature_table(spark, settings)
-    notes, expected = table.current().notes, {"snapshots": settings.snapshot_origins(spark), **expected}
+    notes, expected = table.current().notes, {**_sources(spark, settings), **expected}
     if differing := [name for name, value in expected.items() if notes.get(name) != value]:
         raise ValueError(f"{table.path} was made with other {' and '.join(differing)}; run the feature job again.")
     return table.read()
 
 
+def features_are_current(spark: SparkSession, settings: Settings) -> bool:
+    """Say whether the feature job would make the table that is already stored."""
+    stored = feature_table(spark, settings).latest()
+    expected = {**_sources(spark, settings), **_recipe(settings, load_centres(spark, settings))}
+    return stored is not None and expected.items() <= stored.notes.items()
+
+
+def _sources(spark: SparkSession, settings: Settings) -> dict:
+    deliveries = loaded_file_count(spark, settings, STORED_SNAPSHOTS)
+    return {"snapshots": settings.origins(spark, SNAPSHOTS), "deliveries": deliveries}
+
+
 def _recipe(settings: Settings, centres: Centres) -> dict:
     areas = hashlib.sha256(centres.ids.tobytes() + centres.positions.tobytes()).hexdigest()
     return {"areas": areas, "precision": 32 if settings.downcast else 64}
 
 
 def _checked_snapshots(spark: SparkSession, settings: Settings) -> DataFrame:
-    snapshots = settings.snapshots(spark)
+    snapshots = current_snapshots(spark, settings)
     flag_report = StoredTable(spark, settings.output("report/invalid_flags"))
     if invalid := flag_report.replace(invalid_flags(snapshots)).count():
         message = f"{invalid} flags are invalid; they are listed in {flag_report.path}."
@@ -158,7 +172,7 @@ def _checked_snapshots(spark: SparkSession, settings: Settings) -> DataFrame:
 def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
     """Build the `features` table of all parcels. Invalid flags go to `report/invalid_flags`."""
     centres, table = load_centres(spark, settings), feature_table(spark, settings)
-    notes = {"snapshots": settings.snapshot_origins(spark), **_recipe(settings, centres)}
+    notes = {**_sources(spark, settings), **_recipe(settings, centres)}
     with scratch.temporary(spark):
         snapshots = _checked_snapshots(spark, settings)
         features = property_features(snapshots, snapshots, centres, settings.years)

@@ -10,7 +10,8 @@ from lotwise.functions.dates import calendar_parts
 from lotwise.modeling.inputs import ModelInputs, holdout_split
 from lotwise.operators.cleaning import drop_outliers
 from lotwise.operators.joins import join_large
-from lotwise.plans.features import FEATURES, feature_table, features_for_sales
+from lotwise.plans.corrected import STORED_SALES, STORED_SNAPSHOTS, current_sales, loaded_file_count
+from lotwise.plans.features import FEATURES, current_features, feature_table, features_for_sales
 from lotwise.schema import BASE_YEAR, DROP_GROUPS, LABEL, PARCEL_KEY, SALE_DATE, SALE_KEY, SALES_SCHEMA, SNAPSHOT
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
@@ -42,7 +43,7 @@ def with_parcel_traits(sales: DataFrame, snapshots: DataFrame, traits: list[str]
 
 def training_rows(spark: SparkSession, settings: Settings) -> DataFrame:
     """Give every sale its parcel's features and calendar parts. Without a parcel, the features are null."""
-    sales = settings.sales(spark).select(*PARCEL_KEY, SALE_DATE, LABEL, sale_key().alias(SALE_KEY))
+    sales = current_sales(spark, settings).select(*PARCEL_KEY, SALE_DATE, LABEL, sale_key().alias(SALE_KEY))
     return with_calendar(join_large(sales, features_for_sales(spark, settings, sales), PARCEL_KEY))
 
 
@@ -69,11 +70,32 @@ def training_table(spark: SparkSession, settings: Settings) -> StoredTable:
     return StoredTable(spark, settings.output(TRAINING), partition_by=[SNAPSHOT])
 
 
+def current_training(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Read the stored training table, but only if no delivery has been taken in since it was made."""
+    table = training_table(spark, settings)
+    if table.current().notes.get("deliveries", [0, 0]) != _sources(spark, settings)["deliveries"]:
+        raise ValueError(f"{table.path} was made with other deliveries; run the refresh job.")
+    return table.read()
+
+
+def training_is_current(spark: SparkSession, settings: Settings) -> bool:
+    """Say whether the stored training table was made from the stored features and all deliveries."""
+    stored = training_table(spark, settings).latest()
+    return stored is not None and _sources(spark, settings).items() <= stored.notes.items()
+
+
+def _sources(spark: SparkSession, settings: Settings) -> dict:
+    features = feature_table(spark, settings).latest()
+    deliveries = [loaded_file_count(spark, settings, name) for name in (STORED_SNAPSHOTS, STORED_SALES)]
+    return {"features": features and features.folder, "deliveries": deliveries}
+
+
 @tuned_for_wide_tables
 def run_training_table(spark: SparkSession, settings: Settings) -> DataFrame:
     """Join the sales to their features, and write `training` and a `training_preview` CSV."""
+    notes = _sources(spark, settings)
     with scratch.temporary(spark):
-        stored = training_table(spark, settings).replace(training_rows(spark, settings).drop(SALE_DATE))
+        stored = training_table(spark, settings).replace(training_rows(spark, settings).drop(SALE_DATE), **notes)
     with Output(spark, settings.output("training_preview")).publish() as version:
         write_csv(stored.limit(PREVIEW_ROWS), version.folder)
     return stored
@@ -82,6 +104,6 @@ def run_training_table(spark: SparkSession, settings: Settings) -> DataFrame:
 @tuned_for_wide_tables
 def run_export(spark: SparkSession, settings: Settings) -> DataFrame:
     """Copy the feature and training tables to `export/` as typed CSV, for tools that cannot read Parquet."""
-    for name, table in ((FEATURES, feature_table), (TRAINING, training_table)):
-        write_typed_csv(table(spark, settings).read(), settings.output(f"export/{name}"))
+    for name, read in ((FEATURES, current_features), (TRAINING, current_training)):
+        write_typed_csv(read(spark, settings), settings.output(f"export/{name}"))
     return read_typed_csv(spark, settings.output(f"export/{TRAINING}"))

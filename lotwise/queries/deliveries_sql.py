@@ -3,6 +3,7 @@
 from pyspark.sql.types import StructType
 
 from lotwise.queries.common_sql import CALENDAR, SALES, SNAPSHOTS, decimal, integer
+from lotwise.queries.features_sql import PROPERTY_FEATURES
 from lotwise.queries.scoring_sql import scored, sold_in
 from lotwise.schema import SALES_SCHEMA, SNAPSHOT_SCHEMA
 
@@ -82,3 +83,23 @@ WITH latest AS MATERIALIZED {_LATEST_RECORDS}
 SELECT snapshot_year, parcelid, o.rounded AS old_prediction, n.rounded AS new_prediction
 FROM {scored(sold_in("latest", "10"))} n
 LEFT JOIN {scored(sold_in(_REPLACED_PARCELS, "10"))} o USING (snapshot_year, parcelid)"""
+
+# Neighbour means are stated for 2016 and 2017 only, although deliveries may bring parcels of other years.
+_CORRECTED_FEATURES = PROPERTY_FEATURES.replace(SNAPSHOTS, "corrected").replace("properties_", "corrected_")
+REFRESHED_FEATURES = f"""
+WITH corrected AS MATERIALIZED (SELECT * EXCLUDE (source_file) FROM ({CORRECTED_SNAPSHOTS})),
+corrected_2016 AS (SELECT * EXCLUDE (snapshot_year) FROM corrected WHERE snapshot_year = 2016),
+corrected_2017 AS (SELECT * EXCLUDE (snapshot_year) FROM corrected WHERE snapshot_year = 2017),
+porch_fields AS (
+    WITH {_lines("property_csv_lines")}
+    SELECT file_name, line_no, texts[list_position(names, 'porchcnt')] AS porch_text FROM records),
+porches AS (
+    SELECT snapshot_year, parcelid, {decimal("porch_text")} AS porchcnt
+    FROM ({DELIVERED_PARCELS}) JOIN porch_fields USING (file_name, line_no)
+    QUALIFY row_number() OVER (PARTITION BY snapshot_year, parcelid ORDER BY file_name DESC, line_no DESC) = 1),
+sale_counts AS (
+    SELECT snapshot_year, parcelid, count(*) AS sales
+    FROM (FROM {SALES} UNION ALL BY NAME FROM ({DELIVERED_SALES})) GROUP BY ALL)
+SELECT f.*, porchcnt, coalesce(sales, 0) AS sale_count
+FROM ({_CORRECTED_FEATURES}) f
+LEFT JOIN porches USING (snapshot_year, parcelid) LEFT JOIN sale_counts USING (snapshot_year, parcelid)"""

@@ -89,7 +89,7 @@ def _neighbor_mean(target: str, axes: Sequence[str], suffix: str) -> str:
 
 
 NEIGHBOR_MEANS = f"SELECT * FROM (SELECT snapshot_year, parcelid FROM {SNAPSHOTS})" + "".join(
-    f" JOIN ({_neighbor_mean(target, _POSITION, 'latitude_longitude')}) USING (snapshot_year, parcelid)"
+    f" LEFT JOIN ({_neighbor_mean(target, _POSITION, 'latitude_longitude')}) USING (snapshot_year, parcelid)"
     for target in ("taxvaluedollarcnt", "finishedsquarefeet15", "yearbuilt", "roomcnt")
 )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.functions.parsing import COMMON_SPELLING, Spelling
 from lotwise.modeling.parameters import BOOSTED, Parameters, parameter_grid
 from lotwise.schema import DROP_GROUPS, OUTLIER_THRESHOLD, YEARS
-from lotwise.sources.inputs import SALES, SNAPSHOTS, full_year
+from lotwise.sources.inputs import SALES, SNAPSHOTS, YearlyInput, full_year
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,11 @@ class Settings:
     learner: str = BOOSTED
     parameters: Mapping[str, object] = field(default_factory=dict)
     parallel_fits: int = 4
+    min_level_sales: int = 100
 
     saved_model: str | None = None
     each_month: bool = False
+    prediction_file: str | None = None
 
     delivery_years: Sequence[int] | None = None
     files_per_batch: int | None = None
@@ -68,9 +70,9 @@ class Settings:
         """Return how the CSV inputs write missing values and dates."""
         return Spelling(self.null_words, self.date_format)
 
-    def snapshot_origins(self, spark: SparkSession) -> dict[str, list]:
-        """Return a fingerprint of each year's snapshot."""
-        return {str(year): SNAPSHOTS.origin(spark, self.input_folder, year) for year in self.years}
+    def origins(self, spark: SparkSession, kind: YearlyInput) -> dict[str, list]:
+        """Return a fingerprint of each year's input of one kind."""
+        return {str(year): kind.origin(spark, self.input_folder, year) for year in self.years}
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
         """Read the parcel snapshots of all years as one table."""

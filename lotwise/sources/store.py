@@ -147,15 +147,20 @@ class KeyedTable(StoredTable):
         return self._write_buckets(rows, [], {**notes, "buckets": buckets, "schema": rows.schema.jsonValue()})
 
     def upsert(self, rows: DataFrame, **notes) -> None:
-        """Update and insert `rows`. Once buckets have grown to twice their size, the table is dealt into more."""
+        """Update and insert `rows`. Columns that they add are null in all other rows.
+
+        Once buckets have grown to twice their size, the table is dealt into more.
+        """
         if before := self.latest():
             rows, stored = scratch.checkpoint(rows), before.notes
             touched = self._parts_holding(rows, stored)
             rows = self._scan(touched, stored["schema"]).unionByName(rows, allowMissingColumns=True)
         else:
-            touched, stored = [], {"parts": [], "buckets": 1, "schema": self.merge(rows).schema.jsonValue()}
+            touched, stored = [], {"parts": [], "buckets": 1, "schema": StructType().jsonValue()}
         untouched = sorted(set(stored["parts"]) - set(touched))
-        written = self._write_buckets(self.merge(rows), untouched, {**stored, **notes})
+        merged, known = self.merge(rows), StructType.fromJson(stored["schema"])
+        notes["schema"] = StructType([*known, *merged.drop(*known.names).schema]).jsonValue()
+        written = self._write_buckets(merged, untouched, {**stored, **notes})
         if stored["buckets"] < self.MAX_BUCKETS and written.count() > 2 * self.BUCKET_ROWS * max(1, len(touched)):
             self.replace(self.read(), **{**stored, **notes})
         for part in self._own_folders.keys() - {*stored["parts"], *self.current().notes["parts"]}:

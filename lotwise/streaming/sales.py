@@ -14,7 +14,7 @@ from lotwise.plans.prediction import load_snapshot_model
 from lotwise.plans.training import with_parcel_traits
 from lotwise.schema import LABEL, PARCEL_KEY, SALE_DATE, SNAPSHOT, ZIP
 from lotwise.settings import Settings
-from lotwise.sources.inputs import SALES
+from lotwise.sources.inputs import SALES, SNAPSHOTS
 from lotwise.sources.store import KeyedTable, StoredTable
 from lotwise.streaming.sinks import appending, folding, keep_current, run_stream
 
@@ -29,7 +29,7 @@ def _arriving_sales(spark: SparkSession, settings: Settings) -> DataFrame:
 def _parcel_lookup(spark: SparkSession, settings: Settings, table: StoredTable, traits: Sequence[str]) -> KeyedTable:
     """Keep the needed `traits` of the snapshots in buckets beside `table`, so that a batch reads only its own."""
     lookup = KeyedTable(spark, f"{table.path}/parcels", PARCEL_KEY, lambda rows: rows, [SNAPSHOT])
-    origin, stored = [settings.snapshot_origins(spark), list(traits)], lookup.latest()
+    origin, stored = [settings.origins(spark, SNAPSHOTS), list(traits)], lookup.latest()
     if stored is None or stored.notes["origin"] != origin:
         snapshots = settings.snapshots(spark)
         needed = [name for name in snapshots.columns if name in {*PARCEL_KEY, *traits}]

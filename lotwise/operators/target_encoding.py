@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.operators.joins import ManyToOne
+from lotwise.operators.joins import ManyToOne, join_lookup
 
 DEFAULT_SMOOTHING = 17.0
 
@@ -39,7 +39,8 @@ class TargetEncoding:
         """Learn all columns in one pass. Each mean is pulled towards the prior by `smoothing` imagined rows.
 
         With a `fold` column, each fold of `rows` is encoded by the other folds alone. Rows that a model trains on
-        need this, because the mean of a rare level would otherwise give their own label away.
+        need this, because the mean of a rare level would otherwise give their own label away. Even the prior is that
+        of the other folds, so a fold that has no others is encoded as null.
         """
         folds = [fold] if fold else []
         grouped_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
@@ -48,13 +49,15 @@ class TargetEncoding:
             .groupingSets([[name, *folds] for name in names], *names, *folds)
             .agg(grouped_name.alias("column_name"), F.count("*").alias("rows"), F.sum(label).alias("label_sum"))
         )
-        level = Window.partitionBy("column_name", *names)
-        seen = {f"seen_{name}": F.sum(name).over(level) - F.col(name) if fold else F.col(name) for name in _TOTALS}
-        totals = scratch.checkpoint(totals.withColumns(seen))
-        prior = totals.where(F.col("column_name") == names[0]).agg(F.sum("label_sum") / F.sum("rows")).first()[0]
-        imagined_sum = smoothing * F.lit(prior).cast("double")
-        encoded = F.try_divide(F.col("seen_label_sum") + imagined_sum, F.col("seen_rows") + smoothing)
-        return cls(list(names), totals.select("column_name", *names, *folds, encoded.alias("encoded")), prior, fold)
+        totals = scratch.checkpoint(totals)
+        if fold:
+            prior, totals = None, scratch.checkpoint(_totals_of_other_folds(totals, names, fold))
+        else:
+            prior = totals.where(F.col("column_name") == names[0]).agg(F.sum("label_sum") / F.sum("rows")).first()[0]
+            totals = totals.withColumn("_prior", F.lit(prior).cast("double"))
+        smoothed = F.try_divide(F.col("label_sum") + smoothing * F.col("_prior"), F.col("rows") + smoothing)
+        levels = totals.select("column_name", *names, *folds, F.coalesce(smoothed, "_prior").alias("encoded"))
+        return cls(list(names), levels, prior, fold)
 
     def apply(self, table: DataFrame) -> DataFrame:
         """Add `<name>_encoded` for every fitted column."""
@@ -69,3 +72,21 @@ class TargetEncoding:
                 .drop("_encoded")
             )
         return encoded
+
+
+def _totals_of_other_folds(totals: DataFrame, names: Sequence[str], fold: str) -> DataFrame:
+    """Replace the totals of each level and fold by the level's in all other folds, and add those folds' `_prior`."""
+    priors = (
+        totals.groupBy("column_name", fold)
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        .withColumns(_sums_of_other_rows(Window.partitionBy("column_name").orderBy(fold)))
+        .select("column_name", fold, F.try_divide("label_sum", "rows").alias("_prior"))
+    )
+    others = totals.withColumns(_sums_of_other_rows(Window.partitionBy("column_name", *names).orderBy(fold)))
+    return join_lookup(others, priors, ["column_name", fold], match_nulls=True)
+
+
+def _sums_of_other_rows(window: WindowSpec) -> dict[str, Column]:
+    # Subtracting a row from the sum of all would leave a trace of its labels in the rounding.
+    before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
+    return {name: F.zeroifnull(F.sum(name).over(before)) + F.zeroifnull(F.sum(name).over(after)) for name in _TOTALS}

@@ -9,6 +9,7 @@ from lotwise.operators import cleaning, encoding
 from lotwise.operators.sizing import spread
 from lotwise.operators.target_encoding import TargetEncoding
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
+from lotwise.plans.categories import MAIN_CODES, run_category_encoding, run_level_pooling
 from lotwise.plans.exploration import sold_parcels
 from lotwise.plans.features import VOCABULARY_THRESHOLDS, one_hot_layout, run_one_hot
 from lotwise.plans.validation import run_validation
@@ -17,8 +18,6 @@ from lotwise.schema import CODE_LISTS, FLAGS, LABEL, OUTLIER_THRESHOLD, PARCEL,
 from lotwise.sources.inputs import SALES, SNAPSHOTS
 from lotwise.sources.typed_csv import read_typed_csv, write_typed_csv
 
-_MAIN_CATEGORIES = ["heatingorsystemtypeid", "propertylandusetypeid", "airconditioningtypeid"]
-
 
 def parse_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Turn every parcel's three text flags into numbers, and count those that cannot be read."""
@@ -50,7 +49,7 @@ def typed_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the snapshots over as typed CSV, and return them as the receiving job reads them."""
     path = scratch.new_folder(spark, "typed-csv")
     snapshots = spread(SNAPSHOTS.read(spark, folder), PARCEL)
-    write_typed_csv(encoding.mark_categorical(snapshots, _MAIN_CATEGORIES), path)
+    write_typed_csv(encoding.mark_categorical(snapshots, MAIN_CODES), path)
     return read_typed_csv(spark, path)
 
 
@@ -96,7 +95,17 @@ def encode_shared_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def target_encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Give the later year's parcels the smoothed mean label of their categories in the earlier year."""
     earlier, later = YEARS
-    names = [*_MAIN_CATEGORIES, ZIP, "propertyzoningdesc"]
+    names = [*MAIN_CODES, ZIP, "propertyzoningdesc"]
     sales = cleaning.drop_outliers(SALES.read(spark, folder, [earlier]), LABEL, OUTLIER_THRESHOLD)
     learned = TargetEncoding.fit(sold_parcels(sales, SNAPSHOTS.read(spark, folder, [earlier])), names, LABEL)
     return learned.apply(SNAPSHOTS.read(spark, folder, [later]).select(PARCEL, *names)).drop(*names)
+
+
+def out_of_fold_category_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the training sales' categories by smoothed mean labels that leave out their own parcel's fold."""
+    return run_category_encoding(spark, scratch_settings(spark, folder))
+
+
+def pool_rare_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Number every parcel's categories, with one shared level for the values of fewer than 100 training sales."""
+    return run_level_pooling(spark, scratch_settings(spark, folder))

@@ -1,6 +1,6 @@
 """What the cleaning and encoding queries return, in DuckDB's SQL."""
 
-from lotwise.queries.common_sql import SNAPSHOTS, decimal, each
+from lotwise.queries.common_sql import SALES, SNAPSHOTS, SOLD, decimal, each
 from lotwise.schema import CENSUS_IDS, CODE_LISTS, FLAGS, NUMERIC_TRAITS
 
 
@@ -89,3 +89,24 @@ _ENCODED = """(
 TARGET_ENCODED_CATEGORIES = f"""
 WITH fit AS (SELECT * FROM train_2016 JOIN properties_2016 USING (parcelid) WHERE abs(logerror) <= 0.4)
 SELECT parcelid, {each(_ENCODED, _ENCODED_COLUMNS)} FROM properties_2017 p"""
+
+_CATEGORIES = [*_ENCODED_COLUMNS[:3], "propertycountylandusecode", "propertyzoningdesc"]
+_OUT_OF_FOLD = """(
+    SELECT (coalesce(sum(o.logerror), 0) + 17 * prior) / (count(*) + 17)
+    FROM fit o WHERE o.fold_no <> s.fold_no AND o.{0} IS NOT DISTINCT FROM s.{0}) AS {0}_encoded"""
+OUT_OF_FOLD_STATISTICS = f"""
+WITH fit AS MATERIALIZED (
+    SELECT *, ((parcelid % 5 + 5) % 5)::INT AS fold_no
+    FROM {SALES} s LEFT JOIN {SNAPSHOTS} p USING (snapshot_year, parcelid) WHERE abs(logerror) <= 0.4),
+priors AS (SELECT own, avg(logerror) AS prior FROM range(5) folds (own) JOIN fit ON fold_no <> own GROUP BY own)
+SELECT snapshot_year, parcelid, transactiondate, logerror, fold_no, {each(_OUT_OF_FOLD, _CATEGORIES)}
+FROM fit s LEFT JOIN priors ON fold_no = own"""
+
+_KEPT = """kept_{0} AS (
+    SELECT {0} AS value, row_number() OVER (ORDER BY {0}) - 1 AS level
+    FROM fit WHERE {0} IS NOT NULL GROUP BY {0} HAVING count(*) >= 100)"""
+_LEVEL = """if({0} IS NULL, -1,
+    coalesce((SELECT level FROM kept_{0} WHERE value = {0}), (SELECT count(*) FROM kept_{0})))::INT AS {0}_level"""
+POOLED_LEVELS = f"""
+WITH fit AS MATERIALIZED (FROM {SOLD} WHERE abs(logerror) <= 0.4), {each(_KEPT, _CATEGORIES)}
+SELECT snapshot_year, parcelid, {each(_LEVEL, _CATEGORIES)} FROM {SNAPSHOTS}"""

@@ -9,11 +9,14 @@ from lotwise import scratch
 from lotwise.modeling.parameters import DEFAULTS
 from lotwise.plans import (
     areas,
+    categories,
+    comparison,
     deliveries,
     experiments,
     exploration,
     features,
     prediction,
+    refresh,
     training,
     validation,
     workflow,
@@ -33,17 +36,22 @@ JOBS = {
     "training-table": training.run_training_table,
     "export": training.run_export,
     "one-hot": features.run_one_hot,
+    "encode-categories": categories.run_category_encoding,
+    "pool-levels": categories.run_level_pooling,
     "fit": experiments.run_holdout_fit,
     "early-stopping": experiments.run_early_stopping,
     "search": experiments.run_search,
     "ablation": experiments.run_ablation,
     "backtest": experiments.run_backtest,
+    "compare": comparison.run_comparison,
+    "evaluate": comparison.run_file_evaluation,
     "refit": prediction.run_refit,
     "predict": prediction.run_prediction,
     "load-parcels": deliveries.run_parcel_load,
     "load-sales": deliveries.run_sales_load,
     "upsert-parcels": deliveries.run_parcel_upsert,
     "append-sales": deliveries.run_sales_append,
+    "refresh": refresh.run_refresh,
     "rescore": deliveries.run_rescoring,
     "stream-training-rows": sales.run_training_stream,
     "stream-labels": sales.run_label_stream,
@@ -74,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--learner", choices=DEFAULTS, help="how the trees treat categories")
     parser.add_argument("--saved-model", help="saved model to score with instead of refitting")
     parser.add_argument("--each-month", action="store_true", help="score each month instead of copying October")
+    parser.add_argument("--prediction-file", help="prediction CSV to evaluate")
     parser.add_argument("--strict", action="store_true", help="stop on invalid flags and unpaired sales")
     return parser
 

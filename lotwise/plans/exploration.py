@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise import scratch
 from lotwise.concurrency import run_together
+from lotwise.functions.columns import select_exactly
 from lotwise.functions.parsing import parse_decimal
 from lotwise.operators.audits import mismatching_rows
 from lotwise.operators.cleaning import binarize_flags
@@ -31,6 +32,15 @@ def sold_parcels(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     return join_large(sales, snapshots, PARCEL_KEY, "inner")
 
 
+def sales_and_unsold_parcels(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Put all inputs in one table: each sale with its parcel's traits if any, and each parcel that has no sale."""
+    sold = join_large(sales, snapshots, PARCEL_KEY).withColumn("is_sale", F.lit(True))
+    unsold = snapshots.join(sales.select(PARCEL_KEY).distinct(), PARCEL_KEY, "left_anti")
+    rows = sold.unionByName(unsold.withColumn("is_sale", F.lit(False)), allowMissingColumns=True)
+    leading = [*PARCEL_KEY, "is_sale", SALE_DATE, LABEL]
+    return select_exactly(rows, [*leading, *rows.drop(*leading).columns])
+
+
 def with_numeric_census_ids(parcels: DataFrame) -> DataFrame:
     """Read both census ids as numbers, null where they are unreadable."""
     return parcels.withColumns({name: parse_decimal(name) for name in CENSUS_IDS})

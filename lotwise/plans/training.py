@@ -16,6 +16,7 @@ from lotwise.schema import BASE_YEAR, DROP_GROUPS, LABEL, PARCEL_KEY, SALE_DATE,
 from lotwise.session import tuned_for_wide_tables
 from lotwise.settings import Settings
 from lotwise.sources.csv_files import write_csv
+from lotwise.sources.inputs import SALES
 from lotwise.sources.store import Output, StoredTable
 from lotwise.sources.typed_csv import read_typed_csv, write_typed_csv
 
@@ -73,21 +74,25 @@ def training_table(spark: SparkSession, settings: Settings) -> StoredTable:
 def current_training(spark: SparkSession, settings: Settings) -> DataFrame:
     """Read the stored training table, but only if no delivery has been taken in since it was made."""
     table = training_table(spark, settings)
-    if table.current().notes.get("deliveries", [0, 0]) != _sources(spark, settings)["deliveries"]:
+    if table.current().notes.get("deliveries", [0, 0]) != _deliveries(spark, settings):
         raise ValueError(f"{table.path} was made with other deliveries; run the refresh job.")
     return table.read()
 
 
 def training_is_current(spark: SparkSession, settings: Settings) -> bool:
-    """Say whether the stored training table was made from the stored features and all deliveries."""
+    """Say whether the stored training table was made from the stored features and the current sales."""
     stored = training_table(spark, settings).latest()
     return stored is not None and _sources(spark, settings).items() <= stored.notes.items()
 
 
 def _sources(spark: SparkSession, settings: Settings) -> dict:
     features = feature_table(spark, settings).latest()
-    deliveries = [loaded_file_count(spark, settings, name) for name in (STORED_SNAPSHOTS, STORED_SALES)]
-    return {"features": features and features.folder, "deliveries": deliveries}
+    sales = settings.origins(spark, SALES)
+    return {"features": features and features.folder, "sales": sales, "deliveries": _deliveries(spark, settings)}
+
+
+def _deliveries(spark: SparkSession, settings: Settings) -> list[int]:
+    return [loaded_file_count(spark, settings, name) for name in (STORED_SNAPSHOTS, STORED_SALES)]
 
 
 @tuned_for_wide_tables

@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents, and removing the passages or the documents.
 
 Words are runs of digits, letters a to z in either case, and characters beyond ASCII. Every position of a document
-probes a broadcast set of hashes of the benchmark's windows. Only positions that hit it have their window spelled
-out and compared with the benchmark's, so a hash collision cannot mark a word. All of it runs as Spark expressions.
+probes a broadcast set of hashes of the windows' first words. Only positions that hit it have their window spelled out,
+probe the hashes of whole windows, and are then compared with the benchmark's text, so a hash collision cannot mark a
+word. All of it runs as Spark expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from lotwise import scratch
 from lotwise.functions.columns import column, quoted
 from lotwise.functions.text import ascii_lower
+from lotwise.llm.hash_set import keep_listed
 from lotwise.llm.rows import DOCUMENT_KEY, attach, document_key
 from lotwise.operators.joins import ManyToOne
-from lotwise.operators.sizing import TableSize
 
 # All of ASCII but digits and letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-# A window is hashed by its first words alone. Five are nearly as selective as thirteen, and cheaper.
+# A window is at first hashed by its opening words alone. Five are nearly as selective as thirteen, and cheaper.
 _HASHED_WORDS = 5
 
 
@@ -118,23 +119,33 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 def _candidates(documents: DataFrame, windows: DataFrame) -> DataFrame:
     """Return the windows of documents that may be benchmark windows, and for each document a row with `start` 0."""
-    lengths = windows.agg(F.collect_set("length")).first()[0]
-    hashed_words = min([_HASHED_WORDS, *lengths])
-
-    def hash_at(words: Column, start: Column) -> Column:
-        return F.xxhash64(*(F.get(words, start + place - 1) for place in range(hashed_words)))
-
-    hashes = windows.select(hash_at(F.split("window", " "), F.lit(1)).alias("hash"), "length")
-    hashes = scratch.checkpoint(hashes.distinct())
-    positions, at_word = documents.withColumn("start", _each(0, F.size("words"))), F.col("start") > 0
-    if TableSize.measure(hashes).fits_broadcast:
-        probes = positions.withColumn("hash", F.when(at_word, hash_at(F.col("words"), F.col("start"))))
-        positions = probes.join(F.broadcast(hashes), "hash", "left").where("length IS NOT NULL OR start = 0")
-    else:
-        positions = positions.withColumn("length", F.explode_outer(F.when(at_word, F.lit(lengths).cast("array<int>"))))
-    spelled_out = F.array_join(F.slice("words", F.col("start"), F.col("length")), " ")
-    n_words = F.size("words").cast("long")
-    return positions.select("document", n_words.alias("n_words"), "start", spelled_out.alias("window"))
+    lengths = sorted(windows.agg(F.collect_set("length")).first()[0])
+    # Each width of opening has its own scan, so that one short item does not make all other probes unselective.
+    widths = sorted({min(length, _HASHED_WORDS) for length in lengths}) or [_HASHED_WORDS]
+    start, width = F.col("start"), F.col("width")
+    positions = (
+        documents.withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("start", _each(0, F.size("words")))
+        .where((start > 0) | (width == widths[0]))
+    )
+    openings = windows.select(_opening_hash(F.split("window", " "), F.lit(1), F.col("length")).alias("hash"))
+    positions = keep_listed(positions, F.when(start > 0, _opening_hash(F.col("words"), start, width)), openings)
+
+    long_lengths = F.lit([length for length in lengths if length >= _HASHED_WORDS]).cast("array<int>")
+    own_lengths = F.when(width < _HASHED_WORDS, F.array(width)).otherwise(long_lengths)
+    spelled_out = positions.withColumn("length", F.explode_outer(F.when(start > 0, own_lengths))).select(
+        "document",
+        F.size("words").cast("long").alias("n_words"),
+        "start",
+        F.array_join(F.slice("words", start, F.col("length")), " ").alias("window"),
+    )
+    whole_hash = F.xxhash64("window")
+    return keep_listed(spelled_out, F.when(start > 0, whole_hash), windows.select(whole_hash.alias("hash")))
+
+
+def _opening_hash(words: Column, start: Column, width: Column) -> Column:
+    """Hash the `width` words from `start` on, but no more than `_HASHED_WORDS`."""
+    return F.xxhash64(*(F.when(width > place, F.get(words, start + place - 1)) for place in range(_HASHED_WORDS)))
 
 
 def _sorted_union(arrays: Column) -> Column:

@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages."""
 
+from lotwise.llm import decontamination
 from lotwise.llm.decontamination import find_overlaps, remove_documents, remove_spans
-from tests.llm.support import ODD_DOCUMENTS, assert_clashing_columns_kept, bag, table, with_clashing_columns
+from tests.llm.support import ODD_DOCUMENTS, assert_clashing_columns_kept, bag, prose, table, with_clashing_columns
 from tests.support import physical_plan
 
 ITEMS = "item_id long, text string"
@@ -34,6 +35,35 @@ def test_words_in_whole_windows_and_short_items_are_hit(spark, either_join):
     ]
 
 
+def test_items_of_every_length_are_found_as_by_comparing_all_windows(spark, either_join):
+    texts = [prose(seed, 120).split() for seed in range(20)]
+    items = {size: texts[size][-size:] if size % 2 else texts[size][7 : 7 + size] for size in range(1, 18)}
+
+    def plain_overlap(words):
+        hits = [
+            (item_id, range(start, start + len(window)))
+            for item_id, item in items.items()
+            for window in (item[first : first + 13] for first in range(max(1, len(item) - 12)))
+            for start in range(len(words))
+            if words[start : start + len(window)] == window
+        ]
+        return len({place for _, places in hits for place in places}), sorted({item_id for item_id, _ in hits})
+
+    documents = table(spark, list(enumerate(map(" ".join, texts))))
+    found = find_overlaps(documents, table(spark, [(key, " ".join(item)) for key, item in items.items()], ITEMS))
+    assert [(row.n_hit, row.item_ids) for row in sorted(found.collect())] == [*map(plain_overlap, texts)]
+
+
+def test_clean_windows_never_reach_the_comparison_even_beside_a_one_word_item(spark, either_join, monkeypatch):
+    compared, measured = [], decontamination.ManyToOne.measured
+    monkeypatch.setattr(
+        decontamination.ManyToOne, "measured", lambda rows, *more: compared.append(rows) or measured(rows, *more)
+    )
+    documents = table(spark, [(seed, prose(seed, 500)) for seed in range(20)])
+    find_overlaps(documents, table(spark, [(1, "zebra"), (2, prose(99, 400))], ITEMS))
+    assert compared[0].count() == 20
+
+
 def test_removal_leaves_all_other_rows_and_columns_alone(spark):
     documents = with_clashing_columns(table(spark, DOCUMENTS + ODD_DOCUMENTS))
     overlaps = overlaps_of(spark, documents)

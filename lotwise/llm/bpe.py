@@ -7,6 +7,7 @@ compatible. The tail of a piece has only one such sequence, so the search enters
 """
 
 import base64
+import re
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -28,6 +29,17 @@ _SLICE_BYTES = 3 * 1024 * 1024
 _REMEMBERED_PAIRS = 200_000
 _NO_MERGE = float("inf")
 
+# The code points of letters and digits that are newer than Unicode 16. Rank files are split as if they were signs.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS) + "]")
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """Read a rank file, whose lines hold a token in Base64 and its id. Lower ids are merged first."""
@@ -70,12 +82,18 @@ def decode_ids(rows: DataFrame, ranks: Mapping[bytes, int], ids_column: str = "t
     return rows.withColumn("decoded", F.arrow_udf(decode, "binary")(column(ids_column)))
 
 
+def split_pieces(text: str) -> list[str]:
+    """Cut a text into the pieces that are encoded separately, by the character classes of Unicode 16."""
+    if text.isascii() or not _NEWER.search(text):
+        return _PIECE.findall(text)
+    return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(_NEWER.sub("#", text))]
+
+
 class Encoder:
     """Encodes text as BPE merges would. Bytes are held as the Latin-1 characters of the same numbers."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._automaton = ahocorasick.Automaton()
         for token in self._ranks:
@@ -85,7 +103,7 @@ class Encoder:
 
     def encode(self, text: str) -> list[int]:
         """Return the ids of a text."""
-        return [rank for piece in self._split(text) for rank in self._encode_piece(piece)]
+        return [rank for piece in split_pieces(text) for rank in self._encode_piece(piece)]
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of several texts end to end, and the offsets of the texts in them."""

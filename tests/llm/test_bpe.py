@@ -53,11 +53,24 @@ def through(cache, texts):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(AWKWARD_TEXTS | st.text(st.characters(exclude_categories=["Cn", "Cs"])), max_size=4))
+@given(st.lists(AWKWARD_TEXTS | st.text(st.characters(exclude_categories=["Cs"])), max_size=4))
 def test_any_texts_get_the_librarys_ids(encoder, expected, texts):
     assert through(chunk_cache.ChunkCache(encoder.encode_all), texts) == [expected(text) for text in texts]
 
 
+@pytest.mark.parametrize(("kind", "example"), [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_letters_and_digits_are_the_librarys_in_all_of_unicode(kind, example):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    only_this_kind = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    joining = {own for own in characters if len(bpe.split_pieces(example + own)) == 1}
+    assert joining == set(bytes(only_this_kind.encode_ordinary(characters)).decode())
+
+
+def test_a_recently_added_letter_is_split_like_a_sign(encoder, expected):
+    text = "the \U000323b0's and\u088f'll 1\U00011de0's"
+    assert encoder.encode(text) == expected(text)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_arbitrary_rank_orders_and_unreachable_tokens_are_merged_alike(seed):
     draw = random.Random(seed)

@@ -83,6 +83,23 @@ def _split(points: np.ndarray, scale: float, leaf_size: int) -> tuple[np.ndarray
     return by_child, [*large, *(small[shared].sum() for shared in bounded_ranges(small, leaf_size // 2))]
 
 
+def product_bounds(
+    centre: np.ndarray, radius: float, centres: np.ndarray, radii: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the lowest and the highest inner product that a point of one ball can have with one of each other ball."""
+    norm, norms = np.linalg.norm(centre), np.sqrt(np.einsum("ij,ij->i", centres, centres))
+    slack = radius * norms + radii * norm + radius * radii + _ROUNDING * (norm + radius) * (norms + radii)
+    middle = centres @ centre
+    return middle - slack, middle + slack
+
+
+def guaranteed_score(lowest: np.ndarray, sizes: np.ndarray, rows_needed: int) -> float:
+    """Return a score that `rows_needed` rows are sure to reach, given their balls' `lowest` scores and `sizes`."""
+    best_first = np.argsort(-lowest)
+    enough = np.searchsorted(np.cumsum(sizes[best_first]), rows_needed)
+    return lowest[best_first[enough]] if enough < len(lowest) else -np.inf
+
+
 class DualTreeSearch:
     """Finds each query's `k` best rows of the data: highest score first, then smallest id, never the query's own id.
 
@@ -93,9 +110,9 @@ class DualTreeSearch:
     def __init__(self, queries: CoverTree, query_ids: np.ndarray, data: CoverTree, data_ids: np.ndarray, k: int):
         self._queries, self._query_ids = queries, query_ids[queries.order]
         self._data, self._data_ids, self._k = data, data_ids[data.order], k
-        self._most_own_rows = np.unique(data_ids, return_counts=True)[1].max()
-        self._centre_norms = np.linalg.norm(data.centres, axis=1)
-        largest = (np.linalg.norm(queries.centres[0]) + queries.radii[0]) * (self._centre_norms[0] + data.radii[0])
+        # Among so many rows, every query finds k that do not have its own id.
+        self._rows_needed = k + np.unique(data_ids, return_counts=True)[1].max()
+        largest = np.prod([np.linalg.norm(tree.centres[0]) + tree.radii[0] for tree in (queries, data)])
         self._rows = data.points.astype(np.float64 if largest < _LARGEST_EXACT_DOUBLE else np.int64)
         self.scores = np.full((len(query_ids), k), NO_SCORE)
         self.ids = np.zeros((len(query_ids), k), np.int64)
@@ -107,7 +124,7 @@ class DualTreeSearch:
         data, is_leaf = self._data, not self._queries.child_counts[group]
         while True:
             lowest, highest = self._bounds(group, frontier)
-            frontier = frontier[highest >= self._guaranteed(lowest, data.sizes[frontier])]
+            frontier = frontier[highest >= guaranteed_score(lowest, data.sizes[frontier], self._rows_needed)]
             opens = (data.child_counts[frontier] > 0) & (is_leaf | (data.radii[frontier] >= self._queries.radii[group]))
             if not opens.any():
                 break
@@ -119,16 +136,7 @@ class DualTreeSearch:
 
     def _bounds(self, group: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         centre, radius = self._queries.centres[group], self._queries.radii[group]
-        norm, norms, radii = np.linalg.norm(centre), self._centre_norms[nodes], self._data.radii[nodes]
-        slack = radius * norms + radii * norm + radius * radii + _ROUNDING * (norm + radius) * (norms + radii)
-        middle = self._data.centres[nodes] @ centre
-        return middle - slack, middle + slack
-
-    def _guaranteed(self, lowest: np.ndarray, sizes: np.ndarray) -> float:
-        """Return a score that every query of a group is sure to reach k times, even without the rows of its own id."""
-        best_first = np.argsort(-lowest)
-        enough = np.searchsorted(np.cumsum(sizes[best_first]), self._k + self._most_own_rows)
-        return lowest[best_first[enough]] if enough < len(lowest) else -np.inf
+        return product_bounds(centre, radius, self._data.centres[nodes], self._data.radii[nodes])
 
     def _score_leaves(self, group: int, leaves: np.ndarray) -> None:
         """Score the most promising leaves first, and stop when no other can beat the group's worst k-th score."""

@@ -1,8 +1,8 @@
 """Exact top-k search by inner product between two tables of integer vectors.
 
-Queries and data are dealt into blocks of bounded size. Each pair of blocks is searched in one task with two cover
-trees, and the blocks' best rows are merged per query. Blocks are dealt evenly whatever the vectors, so a crowd of
-identical ones burdens no single task.
+Queries and data are dealt into blocks of bounded size, close vectors together, and a row is sent only to the blocks
+that its cell's bounds cannot rule out. Each pair of blocks is searched in one task with two cover trees, and the
+blocks' best rows are merged per query. A crowd of identical vectors spans several blocks, and burdens no single task.
 """
 
 import math
@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise import scratch
 from lotwise.functions.columns import ColumnOrName, column
 from lotwise.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from lotwise.llm.vector_cells import Blocks, Cells, as_matrix, sample_centres
 
 # Vector components in a block: 32,768 data rows or 8,192 queries at 64 dimensions.
 DATA_BLOCK_COMPONENTS = 2**21
@@ -23,6 +23,7 @@ QUERY_BLOCK_COMPONENTS = 2**19
 
 # Below this squared length, no inner product overflows 64 bits.
 _MAX_SQUARED_LENGTH = 2.0**62
+_PAIR = ["query_block", "data_block"]
 
 
 def quantize(vector: ColumnOrName, scale: int = 64) -> Column:
@@ -48,21 +49,14 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    cores = data.sparkSession.sparkContext.defaultParallelism
     asked = _usable(queries, id_column, vector_column).distinct().withColumn("variant", F.xxhash64("vector"))
-    asked, query_blocks = _in_blocks(asked, "query_block", QUERY_BLOCK_COMPONENTS, at_least=1)
-    stored = _usable(data, id_column, vector_column)
-    stored, data_blocks = _in_blocks(stored, "data_block", DATA_BLOCK_COMPONENTS, math.ceil(cores / query_blocks))
+    asked, stored = _in_block_pairs(asked, _usable(data, id_column, vector_column), k)
 
     def search(query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
         return _search_blocks(query_rows, data_rows, k)
 
-    # Searching costs far more than its input's size suggests, so the number of tasks is set here.
-    tasks, pair = min(4 * query_blocks * data_blocks, 64 * cores), ["query_block", "data_block"]
-    asked = asked.withColumn("data_block", _every_block(data_blocks)).repartition(tasks, *pair)
-    stored = stored.withColumn("query_block", _every_block(query_blocks)).repartition(tasks, *pair)
     schema = "query_id long, variant long, vec_id long, score long"
-    found = asked.groupBy(pair).cogroup(stored.groupBy(pair)).applyInArrow(search, schema)
+    found = asked.groupBy(_PAIR).cogroup(stored.groupBy(_PAIR)).applyInArrow(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -73,16 +67,17 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & F.forall("vector", lambda component: component.isNotNull()))
 
 
-def _in_blocks(rows: DataFrame, name: str, block_components: int, at_least: int) -> tuple[DataFrame, int]:
-    """Number the rows' blocks in the column `name`. They are stored first, so a retried task sees the same blocks."""
-    rows = scratch.materialize(rows.withColumn(name, F.xxhash64(F.monotonically_increasing_id())), "vectors")
-    count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(at_least, math.ceil(count * (dimensions or 1) / block_components))
-    return rows.withColumn(name, F.pmod(name, F.lit(blocks)).cast("int")), blocks
-
-
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _in_block_pairs(queries: DataFrame, data: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Return both sides partitioned by pairs of blocks. A query meets each of its `k` best rows in exactly one pair."""
+    cores, centres = data.sparkSession.sparkContext.defaultParallelism, sample_centres(data)
+    asked = Blocks.of(Cells.around(centres, queries), "query_block", QUERY_BLOCK_COMPONENTS)
+    stored = Blocks.of(Cells.around(centres, data), "data_block", DATA_BLOCK_COMPONENTS, math.ceil(cores / asked.count))
+    most_own_rows = stored.cells.rows.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    meets = asked.cells.reach(stored.cells, k + most_own_rows)
+    # Searching costs far more than its input's size suggests, so the number of tasks is set here.
+    tasks = min(4 * asked.count * stored.count, 64 * cores)
+    sides = asked.sent_to(stored, meets), stored.sent_to(asked, meets.T)
+    return tuple(side.repartition(tasks, *_PAIR) for side in sides)
 
 
 def _search_blocks(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
@@ -90,15 +85,9 @@ def _search_blocks(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     if not queries.num_rows or not data.num_rows:
         return pa.table([np.zeros(0, np.int64)] * len(names), names)
     dimensions = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (queries, data))
-    query_tree, data_tree = (CoverTree.build(_matrix(rows["vector"], dimensions)) for rows in (queries, data))
+    query_tree, data_tree = (CoverTree.build(as_matrix(rows["vector"], dimensions)) for rows in (queries, data))
     best = DualTreeSearch(query_tree, queries["id"].to_numpy(), data_tree, data["id"].to_numpy(), k)
     found = best.scores != NO_SCORE
     askers = np.repeat(query_tree.order, found.sum(axis=1))
     asker_columns = [queries[name].take(askers) for name in ("id", "variant")]
     return pa.table([*asker_columns, best.ids[found], best.scores[found]], names)
-
-
-def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)
-    return matrix

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.llm import top_k
+from lotwise.llm import top_k, vector_cells
 from lotwise.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
 from tests.llm.support import bag, table, with_clashing_columns
 
@@ -62,6 +62,27 @@ def test_blocks_are_merged_and_odd_rows_take_no_part(spark, monkeypatch):
     assert bag(found) == bag(by_all_pairs(usable[:25], [*usable, usable[1]], 7))
 
 
+@pytest.mark.parametrize(("max_cells", "share_sent"), [(1, 1.0), (5, 1.0), (200, 0.25)])
+def test_far_clusters_never_meet_and_no_result_depends_on_the_sample(spark, monkeypatch, max_cells, share_sent):
+    monkeypatch.setattr(vector_cells, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(top_k, "DATA_BLOCK_COMPONENTS", 100 * 16)
+    monkeypatch.setattr(top_k, "QUERY_BLOCK_COMPONENTS", 10 * 16)
+    sent, sent_to = [], vector_cells.Blocks.sent_to
+    monkeypatch.setattr(vector_cells.Blocks, "sent_to", lambda *given: sent.append(sent_to(*given)) or sent[-1])
+    draw = np.random.default_rng(0)
+    points = (draw.normal(0, 100, (20, 16))[draw.integers(0, 20, 2000)] + draw.normal(0, 3, (2000, 16))).astype(int)
+    rows = list(enumerate(points.tolist()))
+    found = top_k.top_inner_products(table(spark, rows[:100], VECTORS), table(spark, rows, VECTORS), k=5)
+    assert bag(found) == bag(by_all_pairs(rows[:100], rows, 5))
+    assert sum(side.count() for side in sent) <= share_sent * (100 * 20 + 2000 * 10)
+
+
+def test_a_crowd_with_the_querys_own_id_prunes_nothing(spark):
+    rows = [*[(1, [100, 0])] * 50, (2, [-100, 0]), (3, [0, 100])]
+    found = top_k.top_inner_products(table(spark, rows[:1], VECTORS), table(spark, rows, VECTORS), k=2)
+    assert sorted(found.collect()) == [(1, 1, 3, 0), (1, 2, 2, -10_000)]
+
+
 def test_few_or_no_rows_give_short_lists(spark):
     two, none = table(spark, [(1, [2]), (2, [3])], VECTORS), table(spark, [], VECTORS)
     assert sorted(top_k.top_inner_products(two, two, k=5).collect()) == [(1, 1, 2, 6), (2, 1, 1, 6)]

@@ -82,11 +82,17 @@ class Output:
 
 
 class StoredTable(Output):
-    """A Parquet table that keeps its column order, types and categorical marks."""
+    """A Parquet table that keeps its column order, types and categorical marks.
+
+    A long run, such as a stream, removes the folders that it wrote itself once two newer versions do without them.
+    """
+
+    PARTS_PER_MERGE = 16
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path)
         self.partition_by = list(partition_by)
+        self._own_folders: dict[str, str] = {}
 
     def read(self) -> DataFrame:
         """Return the table as of its newest finished version."""
@@ -97,20 +103,39 @@ class StoredTable(Output):
         """Make `rows` the whole table, and return them as stored."""
         return self._write(rows, [], rows.schema.jsonValue(), notes)
 
-    def append(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add all of `rows` or, after a failure, none of them. Return the added rows as stored."""
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add all of `rows` or, after a failure, none of them.
+
+        Parts carry over like the digits of a counter: 16 appends merge into one part, 16 of those into one, and so on.
+        The number of parts, and how often a row is rewritten, thus grow with the logarithm of the number of appends.
+        """
         before = self.latest()
         if before is None:
-            return self.replace(rows, **notes)
-        return self._write(rows, before.notes["parts"], before.notes["schema"], notes)
+            self.replace(rows, **notes)
+            return
+        parts, schema = before.notes["parts"], before.notes["schema"]
+        kept = len(parts)
+        carry = notes["appends"] = before.notes.get("appends", 0) + 1
+        while carry % self.PARTS_PER_MERGE == 0:
+            kept, carry = kept - (self.PARTS_PER_MERGE - 1), carry // self.PARTS_PER_MERGE
+        if parts[kept:]:
+            rows = self._scan(parts[kept:], schema).unionByName(rows, allowMissingColumns=True)
+        self._write(rows, parts[:kept], schema, notes)
+        self._remove_own_folders(but=parts)
 
     def _write(self, rows: DataFrame, kept_parts: list[str], schema: dict, notes: dict) -> DataFrame:
         with self.publish(**notes) as version:
             rows.write.partitionBy(self.partition_by).parquet(version.folder)
             part = posixpath.basename(version.folder)
             version.notes.update(parts=[*kept_parts, part], schema=schema)
+        self._own_folders[part] = version.folder
         return self._scan([part], schema)
 
+    def _remove_own_folders(self, but: list[str]) -> None:
+        for part in self._own_folders.keys() - {*but, *self.current().notes["parts"]}:
+            file_system, own_folder = files.locate(self.spark, self._own_folders.pop(part))
+            file_system.delete(own_folder, True)
+
     def _scan(self, parts: list[str], schema: dict) -> DataFrame:
         columns = StructType.fromJson(schema)
         reader = self.spark.read.schema(columns).option("basePath", self.path)
@@ -121,8 +146,7 @@ class KeyedTable(StoredTable):
     """A stored table with one row per key, in hash buckets. An upsert rewrites only the buckets that it touches.
 
     `merge` reduces rows to one per key; it must give the same result however often and in whatever order it meets a
-    row, which makes replays safe. Reading is a plain scan. A long run, such as a stream, removes the bucket folders
-    that it wrote itself once two newer versions do without them.
+    row, which makes replays safe. Reading is a plain scan.
     """
 
     BUCKET_ROWS = 2_000_000
@@ -139,7 +163,6 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.merge = merge
-        self._own_folders: dict[str, str] = {}
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make `rows` the whole table, in as many buckets as they need, and return them as stored."""
@@ -163,9 +186,7 @@ class KeyedTable(StoredTable):
         written = self._write_buckets(merged, untouched, {**stored, **notes})
         if stored["buckets"] < self.MAX_BUCKETS and written.count() > 2 * self.BUCKET_ROWS * max(1, len(touched)):
             self.replace(self.read(), **{**stored, **notes})
-        for part in self._own_folders.keys() - {*stored["parts"], *self.current().notes["parts"]}:
-            file_system, own_folder = files.locate(self.spark, self._own_folders.pop(part))
-            file_system.delete(own_folder, True)
+        self._remove_own_folders(but=stored["parts"])
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Read only the buckets in which the keys of `rows` would lie."""

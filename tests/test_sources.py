@@ -169,6 +169,27 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch
     assert categorical_columns(table.read()) == ["id"]
 
 
+def test_many_appends_leave_few_parts_and_spare_the_files_of_earlier_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "PARTS_PER_MERGE", 3)
+    earlier_run, table = (StoredTable(spark, f"{tmp_path}/numbers", partition_by=["odd"]) for _ in range(2))
+    batches = [spark.range(number, number + 1).selectExpr("int(id % 2) AS odd", "id") for number in range(11)]
+    for batch in batches[:2]:
+        earlier_run.append(batch)
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    for batch in batches[2:9]:
+        table.append(batch)
+    with stopping_before_finish(monkeypatch, "numbers"):
+        table.append(batches[9])
+    assert table.read().count() == 9
+
+    for batch in batches[9:]:
+        table.append(batch)
+    assert sorted(table.read().collect()) == sorted((number % 2, number) for number in range(11))
+    assert len(table.current().notes["parts"]) == 3
+    assert earlier_files <= set(tmp_path.rglob("*.parquet"))
+    assert len(list(tmp_path.rglob("_finished.json"))) == 4
+
+
 def keyed_table(spark, folder):
     return KeyedTable(spark, str(folder), ["key"], partial(latest_per_key, key=["key"], order=["version"]))
 

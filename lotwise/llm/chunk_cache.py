@@ -82,5 +82,7 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     before, own, after = kinds[:-2], kinds[1:-1], kinds[2:]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-2] = (own == _SPACE) & ((before > _SPACE) | (after == _LETTER)) | (own == _SIGN) & (before == _LETTER)
+    # What follows a text's last byte belongs to the next text, and says nothing about this one.
+    is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

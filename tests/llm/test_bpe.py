@@ -92,6 +92,14 @@ def test_a_long_piece_takes_linear_time(encoder, expected):
     assert seconds(piece * 16) < 64 * seconds(piece)
 
 
+def test_a_text_is_encoded_alike_whatever_its_neighbours():
+    ranks = BYTES | {b"\n\n": 256, b"  ": 257, b" \n": 258, b" a": 259, b"..": 260}
+    short = ["".join(own) for size in range(4) for own in itertools.product("a. \n", repeat=size)]
+    texts = [text for pair in itertools.product(short, repeat=2) for text in pair]
+    cache = chunk_cache.ChunkCache(bpe.Encoder(ranks).encode_all)
+    assert through(cache, texts) == [*map(library_encoder(ranks), texts)]
+
+
 def test_a_full_cache_forgets_without_changing_ids(encoder, expected, monkeypatch):
     monkeypatch.setattr(chunk_cache, "CACHE_BYTES", 2000)
     cache = chunk_cache.ChunkCache(encoder.encode_all)

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
@@ -51,6 +51,7 @@ def test_boundaries_take_little_more_than_the_least_possible_space():
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join) | st.text(), max_size=4))
+@example(["\n\n", "A", "end.\n\n", "", "Next"])
 def test_any_texts_get_the_librarys_ids(encoders, texts):
     encode, library = encoders
     ids, offsets = encode(pa.array([text.encode() for text in texts], pa.binary()))

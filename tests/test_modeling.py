@@ -12,7 +12,7 @@ from lotwise.modeling.evaluation import mean_absolute_error
 from lotwise.modeling.inputs import ModelInputs
 from lotwise.modeling.parameters import BOOSTED, DEFAULTS, TARGET_ENCODED, parameter_grid
 from lotwise.modeling.regressor import Regressor
-from lotwise.modeling.vectors import TrainingSet
+from lotwise.modeling.vectors import TrainingSet, fitting_tasks
 from lotwise.operators.encoding import mark_categorical
 from lotwise.plans.prediction import prediction_table
 from lotwise.queries import common_sql
@@ -93,6 +93,11 @@ def test_a_fit_depends_on_neither_row_order_nor_cores(spark, monkeypatch, learne
     assert_same_rows(first.predict(planted(spark, 0, 200)), second.predict(planted(spark, 0, 200)))
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(0, 1), (34_000, 4), (340_000, 12), (3_400_000, 12), (20_000_000, 24)])
+def test_fitting_tasks_are_filled_before_more_of_them_send_histograms(rows, tasks):
+    assert fitting_tasks(rows) == tasks
+
+
 def test_a_category_of_pure_noise_does_not_lower_the_training_error(spark):
     rows = spark.range(6000).selectExpr("id % 3000 AS kind", "xxhash64(id) / pow(2, 63) AS label")
     parameters = quick(TARGET_ENCODED, rounds=2, min_leaf_rows=150)

@@ -87,7 +87,7 @@ class TreeEnsemble:
             columns = np.array([value.to_numpy(zero_copy_only=False) for value in (*values, zero)])
             own_rows = len(shared) + np.arange(len(outputs) * len(replaced)).reshape(len(outputs), -1)
             layouts = [np.concatenate([np.arange(len(shared)), own, [len(values)]]) for own in own_rows]
-            sums = _sum_trees(forest.get(), columns, layouts)
+            sums = _sum_trees(*forest.get(), columns, layouts)
             return pa.ListArray.from_arrays(np.arange(len(zero) + 1, dtype=np.int32) * len(outputs), sums.T.ravel())
 
         own = {name: F.expr(f"double({quoted(name)})") for name in used}
@@ -99,7 +99,7 @@ class TreeEnsemble:
 class _Tree:
     """One tree as arrays over its nodes. A walk that has ended stays where it is. Null inputs are NaN."""
 
-    def __init__(self, nodes: Sequence[dict], inputs: Mapping[str, int]):
+    def __init__(self, nodes: Sequence[dict], inputs: Mapping[str, int], levels: np.ndarray):
         places = {node["node_no"]: place for place, node in enumerate(nodes)}
         self.depth = max(places).bit_length() - 1
         successors = [places.get(2 * number + side, place) for number, place in places.items() for side in (0, 1)]
@@ -110,44 +110,59 @@ class _Tree:
         self.thresholds = np.where(self.inputs < len(inputs), [node["threshold"] for node in nodes], np.inf)
         listed = [node["categories"] if node["feature_name"] in inputs else None for node in nodes]
         self.has_categories = np.array([own is not None for own in listed])
-        pairs = [_at_node(place, np.array(own)) for place, own in enumerate(listed) if own]
-        self.categories = np.sort(np.concatenate([np.zeros(0, complex), *pairs]))
-
-    def predict(self, columns: np.ndarray, layout: np.ndarray) -> np.ndarray:
-        """Walk all rows level by level. Input i is row `layout[i]` of `columns`."""
+        self.thresholds[self.has_categories] = np.inf
+        # Each node with categories has a line of flags, one per level code. All others share the empty first line.
+        width = len(levels) + 1
+        self.lines = self.has_categories.cumsum() * self.has_categories * width
+        self.flag_count = self.lines.max() + width
+        raised = [line + _level_codes(np.array(own), levels) for line, own in zip(self.lines, listed) if own]
+        self.raised = np.concatenate([np.zeros(0, int), *raised])
+
+    def predict(self, columns: np.ndarray, codes: np.ndarray, layout: np.ndarray) -> np.ndarray:
+        """Walk all rows level by level. Input i is row `layout[i]` of `columns` and, as a category, of `codes`."""
         rows, starts = np.arange(columns.shape[1]), layout[self.inputs] * columns.shape[1]
-        node = np.zeros_like(rows)
+        node, flags = np.zeros_like(rows), np.zeros(self.flag_count, bool)
+        flags[self.raised] = True
         for _ in range(self.depth):
-            value = columns.take(starts.take(node) + rows)
-            goes_right = value > self.thresholds.take(node)
-            if self.has_categories.any():
-                asked = np.flatnonzero(self.has_categories.take(node))
-                keys = _at_node(node[asked], value[asked])
-                goes_right[asked] = self.categories.searchsorted(keys, "right") > self.categories.searchsorted(keys)
+            tested = starts.take(node) + rows
+            goes_right = columns.take(tested) > self.thresholds.take(node)
+            if len(self.raised):
+                goes_right |= flags.take(self.lines.take(node) + codes.take(tested))
             node = self.next.take(2 * node + goes_right)
         return self.values.take(node)
 
 
-def _at_node(places: np.ndarray | int, levels: np.ndarray) -> np.ndarray:
-    """Pair nodes with category levels as complex numbers, which sort by node first. Null sorts as infinity."""
-    pairs = np.empty(len(levels), complex)
-    pairs.real, pairs.imag = places, np.where(np.isnan(levels), np.inf, levels)
-    return pairs
+def _level_codes(values: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Return each value's place in the sorted `levels`, or one past the last. The last, infinity, stands for null."""
+    values = np.fmin(values, np.inf)
+    places = levels.searchsorted(values)
+    return np.where(levels.take(places) == values, places, len(levels))
 
 
-def _flat_trees(nodes: pa.Table, inputs: Sequence[str]) -> list[_Tree]:
+def _flat_trees(nodes: pa.Table, inputs: Sequence[str]) -> tuple[list[_Tree], np.ndarray]:
+    """Return the trees, and all the category levels that they list."""
+    levels = np.union1d(np.fmin(pc.list_flatten(nodes["categories"]).to_numpy(), np.inf), [np.inf])
     rows = (node for batch in nodes.to_batches(10_000) for node in batch.to_pylist())
     places = {name: place for place, name in enumerate(inputs)}
-    return [_Tree(list(own), places) for _, own in itertools.groupby(rows, lambda node: node["tree_id"])]
+    trees = itertools.groupby(rows, lambda node: node["tree_id"])
+    return [_Tree(list(own), places, levels) for _, own in trees], levels
 
 
-def _sum_trees(trees: Sequence[_Tree], columns: np.ndarray, layouts: Sequence[np.ndarray]) -> np.ndarray:
-    """Return a row of sums for each scenario's layout."""
+def _sum_trees(
+    trees: Sequence[_Tree], levels: np.ndarray, columns: np.ndarray, layouts: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Return a row of sums for each scenario's layout. Categories are looked up once for all trees."""
+    is_category, codes = np.zeros(len(layouts[0]), bool), np.zeros(columns.shape, np.int32)
+    for tree in trees:
+        is_category[tree.inputs[tree.has_categories]] = True
+    for row in np.unique(np.array(layouts)[:, is_category]):
+        codes[row] = _level_codes(columns[row], levels)
     differs = np.zeros(len(layouts[0]), bool)
     for layout in layouts[1:]:
         for place in np.flatnonzero(layout != layouts[0]):
             differs[place] |= not np.array_equal(columns[layout[place]], columns[layouts[0][place]], equal_nan=True)
     sums = np.zeros((len(layouts), columns.shape[1]))
     for tree in trees:
-        sums += [tree.predict(columns, layout) for layout in (layouts if differs[tree.inputs].any() else layouts[:1])]
+        walked = layouts if differs[tree.inputs].any() else layouts[:1]
+        sums += [tree.predict(columns, codes, layout) for layout in walked]
     return sums

@@ -85,14 +85,19 @@ def join_lookup(
 def join_large(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table that grows with the data and has one row per key, such as the parcels of sales.
 
-    If `rows` prove few, as in a micro-batch, their keys filter `other` at its scan, so only matches are shuffled.
+    The keys of `rows` filter `other` at its scan, so hardly more than the matches are shuffled.
     """
     wanted = rows.select(*keys)
     size = TableSize.measure(wanted)
-    if size.fits_broadcast:
-        other = other.join(F.broadcast(wanted), list(keys), "left_semi")
     method = ManyToOne.shuffled(rows, keys) if size.rows > HOT_KEY_ROWS else ManyToOne(keys)
-    return method.join(rows, other, how)
+    return method.join(rows, likely_matches(other, wanted, size), how)
+
+
+def likely_matches(table: DataFrame, wanted: DataFrame, size: TableSize | None = None) -> DataFrame:
+    """Keep the rows with a `wanted` key, without a shuffle. If the keys' `size` is large, a few others stay too."""
+    if (size or TableSize.measure(wanted)).fits_broadcast:
+        return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return split_by_keys(table, wanted)[0]
 
 
 def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -57,3 +57,10 @@ def test_a_sparse_join_shuffles_little_more_than_its_matches(parcels, sales, how
     joined = joins.join_sparse(parcels, counts, ["parcelid"], how)
     assert 0 < largest_shuffle(joined) < 600
     assert_same_rows(joined, parcels.join(counts, "parcelid", how))
+
+
+def test_many_sales_meet_their_parcels_without_a_shuffle_of_all_parcels(parcels, sales):
+    key = ["snapshot_year", "parcelid"]
+    joined = joins.join_large(sales, parcels, key)
+    assert 0 < largest_shuffle(joined) < 600
+    assert_same_rows(joined, sales.join(parcels, key, "left"))

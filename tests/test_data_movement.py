@@ -64,3 +64,9 @@ def test_many_sales_meet_their_parcels_without_a_shuffle_of_all_parcels(parcels,
     joined = joins.join_large(sales, parcels, key)
     assert 0 < largest_shuffle(joined) < 600
     assert_same_rows(joined, sales.join(parcels, key, "left"))
+
+
+def test_jobs_store_their_tables_with_zstd(spark, parcels, tmp_path):
+    tuned_for_wide_tables(lambda active: StoredTable(active, str(tmp_path)).replace(parcels))(spark)
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")}
+    assert codecs == {"ZSTD"}

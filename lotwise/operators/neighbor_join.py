@@ -1,7 +1,7 @@
 """How an exact k-nearest-neighbour join is spread over the cluster.
 
 Of the donors that share a point, only the few with the lowest ids can ever be chosen, so the others are left
-out first. If each group's donors then fit into one cell, every slice of its rows is searched against all of
+out. If each group's donors then fit into one cell, every slice of its rows is searched against all of
 them. Larger groups take two passes:
 
 1. Space is cut into cells of about equally many donors, so dense towns get small cells. A sample places the
@@ -50,16 +50,16 @@ class NeighborJoin:
         self.summaries = summaries
         self.row_columns = [*search.groups, "id", *search.axes]
         self.cell_key = [*search.groups, "cell"]
+        self.alike = [*search.groups, *search.axes, *(F.isnull(name) for name in search.values)]
 
     def run(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
         """Return each row with the summaries of its neighbour lists."""
-        alike = [*self.search.groups, *self.search.axes, *(F.isnull(name) for name in self.search.values)]
-        records = union_by_name([first_per_key(donors, alike, ["id"], self.search.candidates), rows])
-        points = F.approx_count_distinct(F.when(F.col("is_donor"), F.xxhash64(*alike))).alias("points")
+        points = F.approx_count_distinct(F.when(F.col("is_donor"), F.xxhash64(*self.alike))).alias("points")
         groups = self._describe(union_by_name([donors, rows]).withColumn("cell", F.lit(0)), points)
         donor_counts = groups["donors"].to_numpy()
         remaining = np.minimum(donor_counts, groups["points"].to_numpy() * self.search.candidates)
         if remaining.max(initial=0) <= CELL_ROWS:
+            records = union_by_name([self._thinned(donors), rows])
             cells = groups.drop_columns("donors").append_column("donors", pa.array(remaining))
             lists = self._search_tiles(records.withColumn("cell", F.lit(0)), cells)
             return lists.select(*self.row_columns, *self.summaries)
@@ -70,11 +70,28 @@ class NeighborJoin:
         def cell_of(*axes: pa.Array) -> pa.Array:
             return pa.array(cuts.leaf_of(np.array(axes)), pa.int32())
 
-        return self._in_two_passes(scratch.materialize(records.withColumn("cell", cell_of(*self.search.axes)), "cells"))
-
-    def _in_two_passes(self, records: DataFrame) -> DataFrame:
+        # The mark keeps Spark from repeating the call in the filters that it derives from joins.
+        cell = cell_of.asNondeterministic()(*self.search.axes)
+        return self._in_two_passes(rows.withColumn("cell", cell), donors.withColumn("cell", cell))
+
+    def _thinned(self, donors: DataFrame) -> DataFrame:
+        return first_per_key(donors, self.alike, ["id"], self.search.candidates)
+
+    def _without_large_crowds(self, rows: DataFrame, donors: DataFrame) -> tuple[DataFrame, pa.Table]:
+        """Thin the donors of overfull cells, and describe all cells. Tasks thin smaller crowds without a shuffle."""
+        cells = self._describe(union_by_name([donors, rows]), *self._box_measures())
+        overfull = cells.filter(cells["donors"].to_numpy() > 2 * CELL_ROWS).select(self.cell_key)
+        if not overfull.num_rows:
+            return donors, cells
+        overfull = F.broadcast(donors.sparkSession.createDataFrame(overfull))
+        thinned = scratch.materialize(self._thinned(donors.join(overfull, self.cell_key, "left_semi")), "crowds")
+        donors = donors.join(overfull, self.cell_key, "left_anti").unionByName(thinned)
+        return donors, self._describe(union_by_name([donors, rows]), *self._box_measures())
+
+    def _in_two_passes(self, rows: DataFrame, donors: DataFrame) -> DataFrame:
         values = self.search.values
-        cells = self._describe(records, *self._box_measures())
+        donors, cells = self._without_large_crowds(rows, donors)
+        records = union_by_name([donors, rows])
         # With sliced donors a row has several lists from its own cell, so it must pass through the merge.
         settled = (F.col("donor_slices") == 1) & (F.array_size("visits") == 0)
         at_home = self._search_tiles(records, cells, self._boxes(cells)).select(
@@ -87,7 +104,7 @@ class NeighborJoin:
         unsettled = at_home.where(~F.col("settled")).select(*self.row_columns, "open.*")
 
         visitors = unsettled.withColumn("cell", F.explode("visits"))
-        border = self._donors_in_reach(records.where("is_donor"), visitors)
+        border = self._donors_in_reach(donors, visitors)
         guests = visitors.select(*self.row_columns, "cell", F.lit(False).alias("is_donor"))
         away = scratch.materialize(union_by_name([border, guests]), "borders")
         lists = [unsettled, self._search_tiles(away, self._describe(away))]

@@ -40,12 +40,21 @@ class TileSearch:
         """
         batches = list(tile)
         of_donors = [batch.select(["id", *self.axes, *self.values]).filter(batch["is_donor"]) for batch in batches]
-        donors = _Donors(self, pa.Table.from_batches(of_donors).sort_by("id"))
+        donors = _Donors(self, self._thinned(pa.Table.from_batches(of_donors).sort_by("id")))
         for batch in batches:
             rows = batch.filter(pc.invert(batch["is_donor"]))
             if rows.num_rows:
                 yield self._search_batch(rows, donors, boxes)
 
+    def _thinned(self, donors: pa.Table) -> pa.Table:
+        """Keep the first `candidates` of the donors that share a point and lack the same values."""
+        alike = np.array([*points_of(donors, self.axes), *(np.isnan(donors[name].to_numpy()) for name in self.values)])
+        order = np.lexsort(alike)
+        earlier, later = order[: -self.candidates], order[self.candidates :]
+        kept = np.ones(len(order), bool)
+        kept[later] = (alike[:, earlier] != alike[:, later]).any(axis=0)
+        return donors.filter(kept)
+
     def _search_batch(self, rows: pa.RecordBatch, donors: "_Donors", boxes: Mapping | None) -> pa.RecordBatch:
         place, points = rows.slice(0, 1).to_pylist()[0], points_of(rows, self.axes)
         result, visits = rows.select(self.kept), [np.empty((2, 0), dtype=np.int64)]

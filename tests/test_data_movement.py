@@ -70,3 +70,17 @@ def test_jobs_store_their_tables_with_zstd(spark, parcels, tmp_path):
     tuned_for_wide_tables(lambda active: StoredTable(active, str(tmp_path)).replace(parcels))(spark)
     codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")}
     assert codecs == {"ZSTD"}
+
+
+def test_scattered_points_are_shuffled_once_before_their_first_search(spark, monkeypatch):
+    plans, materialize = [], scratch.materialize
+
+    def recording(table, purpose):
+        plans.append(physical_plan(table))
+        return materialize(table, purpose)
+
+    monkeypatch.setattr(scratch, "materialize", recording)
+    monkeypatch.setattr(neighbor_join, "CELL_ROWS", 1000)
+    neighbors.neighbor_table(spark.range(1200).selectExpr("id", "hash(id) AS x", "hash(-id) AS y"), "id", ["x", "y"])
+    assert "FlatMapGroupsInArrow" in plans[0]
+    assert plans[0].count(") Exchange") == 1

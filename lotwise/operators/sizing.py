@@ -14,6 +14,7 @@ from lotwise.functions.columns import column
 from lotwise.sources import files
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+SORT_BYTES = 192 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 32
 
 _FEW_FILES = 32
@@ -72,6 +73,14 @@ def _content_bytes(value: Column, data_type: DataType) -> Column:
     return F.coalesce(size, nothing)
 
 
+def partition_for_sorting(table: DataFrame, rows: int, *key: str) -> DataFrame:
+    """Shuffle `rows` rows of numbers by their unique `key`, into enough tasks for each to sort its own in memory."""
+    tasks = math.ceil(rows * (_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) / SORT_BYTES)
+    if tasks <= int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return table.repartition(*key)
+    return table.repartition(tasks, *key)
+
+
 def spread(table: DataFrame, *key: str) -> DataFrame:
     """Shuffle a table by its unique `key` if its files would leave most cores idle, and leave it alone otherwise.
 

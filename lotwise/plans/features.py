@@ -15,7 +15,7 @@ from lotwise.operators.cleaning import combine_columns, downcast_doubles, parse_
 from lotwise.operators.encoding import OneHotLayout, encode_fixed_lists
 from lotwise.operators.groups import PeerGroups
 from lotwise.operators.neighbors import neighbor_means
-from lotwise.operators.sizing import spread
+from lotwise.operators.sizing import partition_for_sorting, spread
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
 from lotwise.plans.areas import load_centres
 from lotwise.plans.corrected import STORED_SNAPSHOTS, current_snapshots, loaded_file_count
@@ -105,7 +105,7 @@ def property_features(parcels: DataFrame, snapshots: DataFrame, centres: Centres
             parcels.transform(encode_fixed_lists, CODE_LISTS)
             .transform(merge_duplicate_columns)
             .transform(apply_vocabulary, vocabulary, list(VOCABULARY_THRESHOLDS))
-            .repartition(*PARCEL_KEY)
+            .transform(partition_for_sorting, parcels.count(), *PARCEL_KEY)
             .transform(parse_flags, FLAGS)
             .withColumns(census_columns())
             .drop("rawcensustractandblock")

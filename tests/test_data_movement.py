@@ -84,3 +84,8 @@ def test_scattered_points_are_shuffled_once_before_their_first_search(spark, mon
     neighbors.neighbor_table(spark.range(1200).selectExpr("id", "hash(id) AS x", "hash(-id) AS y"), "id", ["x", "y"])
     assert "FlatMapGroupsInArrow" in plans[0]
     assert plans[0].count(") Exchange") == 1
+
+
+def test_larger_tables_are_sorted_in_more_tasks(parcels, monkeypatch):
+    monkeypatch.setattr(sizing, "SORT_BYTES", 56_000)
+    assert sizing.partition_for_sorting(parcels, 10_000, "parcelid").rdd.getNumPartitions() == 10

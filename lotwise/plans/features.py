@@ -14,6 +14,7 @@ from lotwise.operators.areas import Centres
 from lotwise.operators.cleaning import combine_columns, downcast_doubles, parse_flags
 from lotwise.operators.encoding import OneHotLayout, encode_fixed_lists
 from lotwise.operators.groups import PeerGroups
+from lotwise.operators.joins import likely_matches
 from lotwise.operators.neighbors import neighbor_means
 from lotwise.operators.sizing import partition_for_sorting, spread
 from lotwise.operators.vocabulary import apply_vocabulary, fit_vocabulary
@@ -180,7 +181,7 @@ def run_features(spark: SparkSession, settings: Settings) -> DataFrame:
 
 
 def features_for_sales(spark: SparkSession, settings: Settings, sales: DataFrame) -> DataFrame:
-    """Return the stored feature table or, if there is none yet, the rows of it that `sales` would match.
+    """Return the stored feature table or, if there is none yet, at least the rows of it that `sales` would match.
 
     Most parcels are never sold, so experiments need not wait for the features of all of them.
     """
@@ -188,8 +189,7 @@ def features_for_sales(spark: SparkSession, settings: Settings, sales: DataFrame
     if feature_table(spark, settings).latest():
         return current_features(spark, settings, **_recipe(settings, centres))
     snapshots = _checked_snapshots(spark, settings)
-    sold_keys = scratch.materialize(sales.select(PARCEL_KEY).distinct(), "sold-keys")
-    sold = snapshots.join(sold_keys, PARCEL_KEY, "left_semi")
+    sold = likely_matches(snapshots, sales.select(PARCEL_KEY))
     features = property_features(sold, snapshots, centres, settings.years)
     return downcast_doubles(features) if settings.downcast else features
 

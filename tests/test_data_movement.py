@@ -89,3 +89,12 @@ def test_scattered_points_are_shuffled_once_before_their_first_search(spark, mon
 def test_larger_tables_are_sorted_in_more_tasks(parcels, monkeypatch):
     monkeypatch.setattr(sizing, "SORT_BYTES", 56_000)
     assert sizing.partition_for_sorting(parcels, 10_000, "parcelid").rdd.getNumPartitions() == 10
+
+
+def test_sold_parcels_are_picked_for_their_features_without_a_shuffle(spark, parcels, sales, small_folder, monkeypatch):
+    monkeypatch.setattr(features, "_checked_snapshots", lambda *_: parcels)
+    monkeypatch.setattr(features, "property_features", lambda sold, *_: sold)
+    sold = features.features_for_sales(spark, scratch_settings(spark, small_folder), sales)
+    assert largest_shuffle(sold) == 0
+    assert sold.count() < 600
+    assert_same_rows(sold.join(sales, "parcelid", "left_semi"), parcels.join(sales, "parcelid", "left_semi"))

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from lotwise import scratch
 from lotwise.functions.columns import select_exactly
+from lotwise.operators.key_filter import split_by_keys
 from lotwise.sources import files
 
 _MARKER = "_finished.json"
@@ -172,18 +173,23 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Update and insert `rows`. Columns that they add are null in all other rows.
 
+        Where several buckets are touched, stored rows that share their key with no other are copied without a shuffle.
         Once buckets have grown to twice their size, the table is dealt into more.
         """
+        unchanged = None
         if before := self.latest():
             rows, stored = scratch.checkpoint(rows), before.notes
             touched = self._parts_holding(rows, stored)
-            rows = self._scan(touched, stored["schema"]).unionByName(rows, allowMissingColumns=True)
+            rivals = self._scan(touched, stored["schema"])
+            if len(touched) > 1:
+                rivals, unchanged = split_by_keys(rivals, self._repeated_keys(rivals, rows))
+            rows = rivals.unionByName(rows, allowMissingColumns=True)
         else:
             touched, stored = [], {"parts": [], "buckets": 1, "schema": StructType().jsonValue()}
         untouched = sorted(set(stored["parts"]) - set(touched))
         merged, known = self.merge(rows), StructType.fromJson(stored["schema"])
         notes["schema"] = StructType([*known, *merged.drop(*known.names).schema]).jsonValue()
-        written = self._write_buckets(merged, untouched, {**stored, **notes})
+        written = self._write_buckets(merged, untouched, {**stored, **notes}, unchanged)
         if stored["buckets"] < self.MAX_BUCKETS and written.count() > 2 * self.BUCKET_ROWS * max(1, len(touched)):
             self.replace(self.read(), **{**stored, **notes})
         self._remove_own_folders(but=stored["parts"])
@@ -202,10 +208,20 @@ class KeyedTable(StoredTable):
         wanted = {f"{_BUCKET}={bucket}" for (bucket,) in rows.select(self._bucket(notes)).distinct().collect()}
         return [part for part in notes["parts"] if posixpath.basename(part) in wanted]
 
-    def _write_buckets(self, rows: DataFrame, kept_parts: list[str], notes: dict) -> DataFrame:
+    def _repeated_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        counts = stored.select(self.key).union(rows.select(self.key)).groupBy(self.key).agg(F.count("*").alias("_rows"))
+        return scratch.checkpoint(counts.where(F.col("_rows") > 1).select(self.key))
+
+    def _write_buckets(
+        self, rows: DataFrame, kept_parts: list[str], notes: dict, copied: DataFrame | None = None
+    ) -> DataFrame:
+        """Gather `rows` by bucket and write them. The `copied` rows were read from buckets, so need no gathering."""
         rows = rows.withColumn(_BUCKET, self._bucket(notes))
         with self.publish(**notes) as version:
             gathered = rows.hint("rebalance", _BUCKET) if notes["buckets"] > 1 else rows
+            if copied is not None:
+                copied = copied.withColumn(_BUCKET, self._bucket(notes))
+                gathered = gathered.unionByName(copied, allowMissingColumns=True)
             gathered.write.partitionBy(_BUCKET, *self.partition_by).parquet(version.folder)
             names = [name for name in files.names_in(self.spark, version.folder) if name.startswith(_BUCKET)]
             written = {f"{posixpath.basename(version.folder)}/{name}": f"{version.folder}/{name}" for name in names}

@@ -98,3 +98,21 @@ def test_sold_parcels_are_picked_for_their_features_without_a_shuffle(spark, par
     assert largest_shuffle(sold) == 0
     assert sold.count() < 600
     assert_same_rows(sold.join(sales, "parcelid", "left_semi"), parcels.join(sales, "parcelid", "left_semi"))
+
+
+def test_an_upsert_into_many_buckets_does_not_shuffle_the_unchanged_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "BUCKET_ROWS", 2000)
+    latest = partial(latest_per_key, key=["key"], order=["version"])
+    stored = spark.range(5010).selectExpr("nullif(id % 5000, 50) AS key", "id AS version")
+    changes = spark.range(110).selectExpr("nullif(id * 50, 50) AS key", "4001L AS version", "id AS porches")
+    table, moved, write = KeyedTable(spark, str(tmp_path), ["key"], latest), [], type(stored).write.fget
+    table.replace(stored)
+
+    def recording(rows):
+        moved.append(largest_shuffle(rows))
+        return write(rows)
+
+    monkeypatch.setattr(type(stored), "write", property(recording))
+    table.upsert(changes)
+    assert 0 < max(moved) < 300
+    assert_same_rows(table.read(), latest(stored.unionByName(changes, allowMissingColumns=True)))

@@ -13,7 +13,7 @@ from lotwise.functions.parsing import parse_decimal
 from lotwise.operators.audits import mismatching_rows
 from lotwise.operators.cleaning import binarize_flags
 from lotwise.operators.correlation import correlation_matrix
-from lotwise.operators.joins import join_large
+from lotwise.operators.joins import join_large, join_sparse
 from lotwise.operators.profiling import level_counts, profile_with_values, smallest_positive_values
 from lotwise.operators.unions import union_by_name
 from lotwise.schema import CENSUS_IDS, CODE_LISTS, LABEL, PARCEL_KEY, SALE_DATE, SNAPSHOT, TEXT_CODES
@@ -35,7 +35,7 @@ def sold_parcels(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
 def sales_and_unsold_parcels(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Put all inputs in one table: each sale with its parcel's traits if any, and each parcel that has no sale."""
     sold = join_large(sales, snapshots, PARCEL_KEY).withColumn("is_sale", F.lit(True))
-    unsold = snapshots.join(sales.select(PARCEL_KEY).distinct(), PARCEL_KEY, "left_anti")
+    unsold = join_sparse(snapshots, sales.select(PARCEL_KEY).distinct(), PARCEL_KEY, "left_anti")
     rows = sold.unionByName(unsold.withColumn("is_sale", F.lit(False)), allowMissingColumns=True)
     leading = [*PARCEL_KEY, "is_sale", SALE_DATE, LABEL]
     return select_exactly(rows, [*leading, *rows.drop(*leading).columns])

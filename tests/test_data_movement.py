@@ -116,3 +116,9 @@ def test_an_upsert_into_many_buckets_does_not_shuffle_the_unchanged_rows(spark,
     table.upsert(changes)
     assert 0 < max(moved) < 300
     assert_same_rows(table.read(), latest(stored.unionByName(changes, allowMissingColumns=True)))
+
+
+def test_unsold_parcels_are_listed_without_being_shuffled(parcels, sales):
+    rows = exploration.sales_and_unsold_parcels(sales, parcels)
+    assert 0 < largest_shuffle(rows) < 600
+    assert dict(rows.groupBy("is_sale").count().collect()) == {True: 500, False: 9601}

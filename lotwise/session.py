@@ -13,6 +13,8 @@ T = TypeVar("T")
 WIDE_TABLE_TUNING = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
 WRITE_TUNING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # With a single open file, a task that writes partitions must first hold and sort all of its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -122,3 +122,18 @@ def test_unsold_parcels_are_listed_without_being_shuffled(parcels, sales):
     rows = exploration.sales_and_unsold_parcels(sales, parcels)
     assert 0 < largest_shuffle(rows) < 600
     assert dict(rows.groupBy("is_sale").count().collect()) == {True: 500, False: 9601}
+
+
+def test_a_job_writes_partitions_before_it_has_read_all_rows(spark, tmp_path):
+    def waiting_for_a_file(batches):
+        yield from batches
+        deadline = time.monotonic() + 30
+        while not any(tmp_path.rglob("*.parquet")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds all of its rows back.")
+            time.sleep(0.1)
+
+    rows = spark.range(100_000, numPartitions=1).selectExpr("id", "id % 2 AS year")
+    rows = rows.mapInArrow(waiting_for_a_file, rows.schema)
+    job = tuned_for_wide_tables(lambda active: StoredTable(active, str(tmp_path), ["year"]).replace(rows))
+    assert job(spark).count() == 100_000

@@ -21,11 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise import scratch
-from lotwise.operators.joins import join_lookup
 from lotwise.operators.kdtree import Boxes, Cuts, cut_evenly, points_of
 from lotwise.operators.neighbor_tiles import TileSearch
 from lotwise.operators.ranking import first_per_key
-from lotwise.operators.sizing import collect_bounded
+from lotwise.operators.sizing import TableSize, collect_bounded
 from lotwise.operators.unions import union_by_name
 from lotwise.workers import PerWorker
 
@@ -113,25 +112,27 @@ class NeighborJoin:
         return at_home.where("settled").select(*self.row_columns, "summaries.*").unionByName(merged)
 
     def _donors_in_reach(self, donors: DataFrame, visitors: DataFrame) -> DataFrame:
-        """Box the reach of each cell's visitors, by their home cell and by value, and keep the donors in some box."""
-        corners, inside = [], []
+        """Box the reach of each cell's visitors, by their home cell and by value, and keep the donors in some box.
+
+        Only visitors of similar reach share a box, so that a remote one does not widen it along the whole border.
+        """
+        corners, inside, reaches = [], [], []
         for value in self.search.values:
             # A list that is not full reaches everywhere. The margin absorbs rounding.
             reach = f"1.000001 * sqrt(coalesce(get({value}, {self.search.k - 1}).squared_distance, double('inf')))"
+            reaches.append(F.expr(reach))
             for axis in self.search.axes:
                 corners.append(f"min({axis} - {reach}) AS {value}_{axis}_low")
                 corners.append(f"max({axis} + {reach}) AS {value}_{axis}_top")
             between = [f"{axis} BETWEEN box.{value}_{axis}_low AND box.{value}_{axis}_top" for axis in self.search.axes]
             inside.append(" AND ".join([f"{value} IS NOT NULL", *between]))
-        boxes = (
-            visitors.groupBy(*self.cell_key, "home")
-            .agg(F.expr(f"struct({', '.join(corners)}) AS box"))
-            .groupBy(self.cell_key)
-            .agg(F.collect_list("box").alias("boxes"))
-        )
-        in_some_box = F.expr(f"exists(boxes, box -> {' OR '.join(inside)})")
-        reached = join_lookup(donors, boxes, self.cell_key, "inner").where(in_some_box)
-        return reached.drop("boxes")
+        magnitude = F.rint(F.log2(F.array_max(F.array(*reaches))))
+        box = F.expr(f"struct({', '.join(corners)}) AS box")
+        boxes = visitors.groupBy(*self.cell_key, "home", magnitude).agg(box).select(*self.cell_key, "box")
+        boxes = scratch.checkpoint(boxes.withColumnsRenamed({name: f"box_{name}" for name in self.cell_key}))
+        in_box = [*(F.col(name) == F.col(f"box_{name}") for name in self.cell_key), F.expr(" OR ".join(inside))]
+        few = TableSize.measure(boxes).fits_broadcast
+        return donors.join(F.broadcast(boxes) if few else boxes, in_box, "left_semi")
 
     def _describe(self, records: DataFrame, *measures: Column) -> pa.Table:
         """Count each cell's rows and donors. The check on this table also bounds the broadcasts made from it."""

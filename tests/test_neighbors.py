@@ -131,3 +131,20 @@ def test_the_second_pass_moves_only_donors_near_borders(spark, monkeypatch):
     points = spark.range(10_000).selectExpr("id", "hash(id) AS x", "hash(-id) AS y")
     assert neighbors.neighbor_table(points, "id", ["x", "y"]).count() == 50_000
     assert 0 < moved[0].count() < 1500
+
+
+def test_remote_points_do_not_widen_the_border_for_all_others(spark, monkeypatch):
+    dense = spark.range(10_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(-id) / 2e9 AS y")
+    remote = spark.range(1, 9).selectExpr("-id", "1.9 * cos(id * pi() / 4)", "1.9 * sin(id * pi() / 4)")
+    points = dense.union(remote)
+    in_one_cell = neighbors.neighbor_table(points, "id", ["x", "y"]).toArrow()
+    use_small_cells(monkeypatch, 4000)
+    moved, in_reach = [], neighbor_join.NeighborJoin._donors_in_reach
+
+    def recording(*arguments):
+        moved.append(in_reach(*arguments))
+        return moved[-1]
+
+    monkeypatch.setattr(neighbor_join.NeighborJoin, "_donors_in_reach", recording)
+    assert_same_rows(neighbors.neighbor_table(points, "id", ["x", "y"]), in_one_cell)
+    assert 0 < moved[0].count() < 1500

@@ -1,6 +1,7 @@
 """Measuring models on sales that they have not seen: single fits, searches, ablations and backtests."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -14,7 +15,7 @@ from lotwise.modeling.evaluation import HOLDOUT_SCHEMA, holdout_errors, mean_abs
 from lotwise.modeling.inputs import SPLIT, TRAIN, VALIDATION, ModelInputs
 from lotwise.modeling.parameters import PARAMETER_SCHEMA, Parameters
 from lotwise.modeling.trees import PREDICTION
-from lotwise.modeling.vectors import TrainingSet
+from lotwise.modeling.vectors import TrainingSet, fits_at_once
 from lotwise.operators.sizing import small_table
 from lotwise.plans.training import current_training, learnable_rows, model_inputs, split_sales, training_rows
 from lotwise.schema import LABEL, PARCEL, PARCEL_KEY, SALE_DATE, SNAPSHOT
@@ -33,18 +34,25 @@ class Holdout:
     train: DataFrame
     validation: DataFrame
     train_mean: float | None
+    train_rows: int
 
     @classmethod
     def of(cls, training: DataFrame, settings: Settings) -> "Holdout":
         """Split training rows as the settings say."""
         rows = split_sales(training, settings)
         train, validation = (rows.where(F.col(SPLIT) == side) for side in (TRAIN, VALIDATION))
-        return cls(rows, train, validation, train.agg(F.avg(LABEL)).first()[0])
+        return cls(rows, train, validation, *train.agg(F.avg(LABEL), F.count("*")).first())
 
     def prepare(self, inputs: ModelInputs, parameters: Parameters) -> TrainingSet:
         """Turn both sides into vectors."""
         return TrainingSet.prepare(self.train, LABEL, inputs, parameters, self.validation)
 
+    def run_fits(self, fits: Sequence[Callable[[], dict]], most_at_once: int) -> list[dict]:
+        """Run fits to this split side by side, or in turns if they are large, and return their results in order."""
+        spark = self.rows.sparkSession
+        at_once = fits_at_once(self.train_rows, spark.sparkContext.defaultParallelism, most_at_once)
+        return run_together(spark, fits, at_once)
+
     def errors(self, scored: DataFrame) -> dict[str, float | None]:
         """Measure and log the errors on both sides, given a model's predictions for `rows`."""
         errors = holdout_errors(scored, LABEL, self.train_mean)
@@ -100,7 +108,7 @@ def run_search(spark: SparkSession, settings: Settings) -> DataFrame:
             partial(attempt, parameters, f"{models.folder}/combination_{number:03d}")
             for number, parameters in enumerate(grid, start=1)
         ]
-        results = run_together(spark, attempts, settings.parallel_fits)
+        results = holdout.run_fits(attempts, settings.parallel_fits)
     schema = f"{PARAMETER_SCHEMA}, rounds_kept int, {HOLDOUT_SCHEMA}, model_path string"
     return StoredTable(spark, settings.output("report/search")).replace(small_table(spark, results, schema))
 
@@ -119,7 +127,7 @@ def run_ablation(spark: SparkSession, settings: Settings) -> DataFrame:
         return {"restored_group": restored, "input_count": len(inputs.names), **errors}
 
     attempts = [partial(attempt, restored) for restored in ["none", *settings.drop_groups]]
-    results = run_together(spark, attempts, settings.parallel_fits)
+    results = holdout.run_fits(attempts, settings.parallel_fits)
     schema = f"restored_group string, input_count int, {HOLDOUT_SCHEMA}"
     return StoredTable(spark, settings.output("report/ablation")).replace(small_table(spark, results, schema))
 

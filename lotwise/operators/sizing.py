@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from lotwise.functions.columns import column
+from lotwise.operators.packing import Packing
 from lotwise.sources import files
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -73,12 +74,17 @@ def _content_bytes(value: Column, data_type: DataType) -> Column:
     return F.coalesce(size, nothing)
 
 
-def partition_for_sorting(table: DataFrame, rows: int, *key: str) -> DataFrame:
-    """Shuffle `rows` rows of numbers by their unique `key`, into enough tasks for each to sort its own in memory."""
+def partition_for_sorting(table: DataFrame, rows: int, *key: str, packed: bool = False) -> DataFrame:
+    """Shuffle `rows` rows of numbers by their unique `key`, into enough tasks for each to sort its own in memory.
+
+    With `packed`, a table that fills several tasks is read once more, so that its whole numbers can travel packed.
+    """
     tasks = math.ceil(rows * (_ROW_OVERHEAD_BYTES + 8 * len(table.columns)) / SORT_BYTES)
-    if tasks <= int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return table.repartition(*key)
-    return table.repartition(tasks, *key)
+    layout = key if tasks <= int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")) else (tasks, *key)
+    if not packed or tasks <= 1:
+        return table.repartition(*layout)
+    packing = Packing.fit(table, keep=key)
+    return packing.unpack(packing.pack(table).repartition(*layout))
 
 
 def spread(table: DataFrame, *key: str) -> DataFrame:

@@ -98,6 +98,7 @@ def property_features(parcels: DataFrame, snapshots: DataFrame, centres: Centres
 
     Vocabularies, ZIP means and neighbours are computed from the few columns that each needs. The wide table is
     shuffled once, to meet the spatial features: after its long texts are encoded, and before anything is added.
+    Packing it for that shuffle costs a scan of the snapshots, which pays off only if all of their rows move.
     """
 
     def encoded() -> DataFrame:
@@ -106,7 +107,7 @@ def property_features(parcels: DataFrame, snapshots: DataFrame, centres: Centres
             parcels.transform(encode_fixed_lists, CODE_LISTS)
             .transform(merge_duplicate_columns)
             .transform(apply_vocabulary, vocabulary, list(VOCABULARY_THRESHOLDS))
-            .transform(partition_for_sorting, parcels.count(), *PARCEL_KEY)
+            .transform(partition_for_sorting, parcels.count(), *PARCEL_KEY, packed=parcels is snapshots)
             .transform(parse_flags, FLAGS)
             .withColumns(census_columns())
             .drop("rawcensustractandblock")

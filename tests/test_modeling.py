@@ -17,7 +17,7 @@ from lotwise.operators.encoding import mark_categorical
 from lotwise.plans.prediction import prediction_table
 from lotwise.queries import common_sql
 from lotwise.queries.features import holdout_split
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 INPUTS = ModelInputs(["size", "kind", "constant", "blank"], ["kind"])
 
@@ -98,6 +98,14 @@ def test_fitting_tasks_are_filled_before_more_of_them_send_histograms(rows, task
     assert fitting_tasks(rows) == tasks
 
 
+@pytest.mark.parametrize("learner", DEFAULTS)
+def test_training_vectors_are_shuffled_once_and_not_copied(spark, learner):
+    train = TrainingSet.prepare(planted(spark, 0, 25_000), "label", INPUTS, quick(learner)).train
+    assert "Exchange" not in physical_plan(train)
+    assert b"ShuffledRowRDD" in train.rdd.toDebugString()
+    assert (train.count(), train.rdd.getNumPartitions()) == (25_000, fitting_tasks(25_000))
+
+
 def test_a_category_of_pure_noise_does_not_lower_the_training_error(spark):
     rows = spark.range(6000).selectExpr("id % 3000 AS kind", "xxhash64(id) / pow(2, 63) AS label")
     parameters = quick(TARGET_ENCODED, rounds=2, min_leaf_rows=150)

@@ -64,14 +64,7 @@ class NeighborJoin:
             return lists.select(*self.row_columns, *self.summaries)
 
         cuts = _plan_cells(donors.select(self.search.axes), int(donor_counts.sum()), remaining)
-
-        @F.arrow_udf("int")
-        def cell_of(*axes: pa.Array) -> pa.Array:
-            return pa.array(cuts.leaf_of(np.array(axes)), pa.int32())
-
-        # The mark keeps Spark from repeating the call in the filters that it derives from joins.
-        cell = cell_of.asNondeterministic()(*self.search.axes)
-        return self._in_two_passes(rows.withColumn("cell", cell), donors.withColumn("cell", cell))
+        return self._in_two_passes(*(with_cell(records, cuts, self.search.axes) for records in (rows, donors)))
 
     def _thinned(self, donors: DataFrame) -> DataFrame:
         return first_per_key(donors, self.alike, ["id"], self.search.candidates)
@@ -126,11 +119,16 @@ class NeighborJoin:
                 corners.append(f"max({axis} + {reach}) AS {value}_{axis}_top")
             between = [f"{axis} BETWEEN box.{value}_{axis}_low AND box.{value}_{axis}_top" for axis in self.search.axes]
             inside.append(" AND ".join([f"{value} IS NOT NULL", *between]))
-        magnitude = F.rint(F.log2(F.array_max(F.array(*reaches))))
-        box = F.expr(f"struct({', '.join(corners)}) AS box")
-        boxes = visitors.groupBy(*self.cell_key, "home", magnitude).agg(box).select(*self.cell_key, "box")
+        # Most donors lie far from a box, and one test against the outline of all its values rejects them.
+        farthest, outline, near = F.array_max(F.array(*reaches)), {}, []
+        for axis in self.search.axes:
+            outline |= {f"{axis}_low": F.min(F.col(axis) - farthest), f"{axis}_top": F.max(F.col(axis) + farthest)}
+            near.append(F.col(axis).between(F.col(f"{axis}_low"), F.col(f"{axis}_top")))
+        box = [F.expr(f"struct({', '.join(corners)}) AS box"), *(end.alias(name) for name, end in outline.items())]
+        magnitude = F.rint(F.log2(farthest))
+        boxes = visitors.groupBy(*self.cell_key, "home", magnitude).agg(*box).select(*self.cell_key, "box", *outline)
         boxes = scratch.checkpoint(boxes.withColumnsRenamed({name: f"box_{name}" for name in self.cell_key}))
-        in_box = [*(F.col(name) == F.col(f"box_{name}") for name in self.cell_key), F.expr(" OR ".join(inside))]
+        in_box = [*(F.col(name) == F.col(f"box_{name}") for name in self.cell_key), *near, F.expr(" OR ".join(inside))]
         few = TableSize.measure(boxes).fits_broadcast
         return donors.join(F.broadcast(boxes) if few else boxes, in_box, "left_semi")
 
@@ -179,6 +177,19 @@ class NeighborJoin:
         return search_each_tile(self.search, tiled, tile_count, boxes)
 
 
+def with_cell(records: DataFrame, cuts: Cuts, axes: Sequence[str]) -> DataFrame:
+    """Add the `cell` that each record lies in. Every pass over the donors repeats this, so it stays in the JVM."""
+    axis, position = F.lit(cuts.axis.astype(np.int32)), F.lit(cuts.position)
+    node = F.col("cell")
+    value = F.coalesce(*(F.when(axis[node] == number, F.col(name)) for number, name in enumerate(axes)))
+    # Never being null keeps Spark from repeating the walk in the filters that it derives from joins.
+    child = 2 * node + F.when(value >= position[node], 1).otherwise(0)
+    records = records.withColumn("cell", F.lit(1))
+    for _ in range(cuts.depth):
+        records = records.withColumn("cell", child)
+    return records.withColumn("cell", node - (1 << cuts.depth))
+
+
 def search_each_tile(search: TileSearch, tiled: DataFrame, tile_count: int, boxes: Mapping | None = None) -> DataFrame:
     """Shuffle records by their `tile` number, and search each tile's rows among its donors."""
     lists = ", ".join(f"{name} {_NEIGHBOR_LIST}" for name in search.values)

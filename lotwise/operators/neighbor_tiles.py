@@ -11,6 +11,8 @@ from lotwise.operators.kdtree import Boxes, PointIndex, points_of
 
 # With a few spare candidates, one search serves all the values that most donors have.
 _SPARE_CANDIDATES = 2
+# For the rare row that still falls short of such a value, a wider search costs less than another index.
+_WIDER_SEARCH = 8
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,12 @@ class TileSearch:
     def _thinned(self, donors: pa.Table) -> pa.Table:
         """Keep the first `candidates` of the donors that share a point and lack the same values."""
         alike = np.array([*points_of(donors, self.axes), *(np.isnan(donors[name].to_numpy()) for name in self.values)])
-        order = np.lexsort(alike)
+        # Donors that are alike have equal sums, so only those with a frequent sum need the full sort.
+        _, sums, counts = np.unique(sum(alike), return_inverse=True, return_counts=True)
+        crowded = np.flatnonzero(counts[sums] > self.candidates)
+        order = crowded[np.lexsort(alike[:, crowded])]
         earlier, later = order[: -self.candidates], order[self.candidates :]
-        kept = np.ones(len(order), bool)
+        kept = np.ones(len(sums), bool)
         kept[later] = (alike[:, earlier] != alike[:, later]).any(axis=0)
         return donors.filter(kept)
 
@@ -89,10 +94,16 @@ class _Donors:
         allowed = self._allowed(found, ids)
         for name, values in self.values.items():
             chosen, squared = self._first_usable(found, found_squared, allowed & ~np.isnan(values[found]))
+            if len(short := np.flatnonzero(chosen[:, -1] < 0)) and np.isnan(values).mean() < 0.5:
+                chosen[short], squared[short] = self._among_more(values, points[:, short], ids[short])
             if len(short := np.flatnonzero(chosen[:, -1] < 0)):
                 chosen[short], squared[short] = self._nearest_with(name, points[:, short], ids[short])
             yield name, chosen, squared
 
+    def _among_more(self, values: np.ndarray, points: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, squared = self.index.nearest(points, _WIDER_SEARCH * self.search.candidates)
+        return self._first_usable(found, squared, self._allowed(found, ids) & ~np.isnan(values[found]))
+
     def _nearest_with(self, name: str, points: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if name not in self.by_value:
             holders = np.flatnonzero(~np.isnan(self.values[name]))
